@@ -1,0 +1,21 @@
+"""Fitting and applying a two-class model."""
+
+from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.storage import cached
+
+
+def with_probability(rows: DataFrame, training: DataFrame, estimator: Estimator, name: str) -> DataFrame:
+    """Fit on the ``features`` and ``label`` of ``training``, and add each row's probability of label 1.
+
+    Without examples of both labels there is nothing to tell apart, and every row gets the smoothed base rate.
+    """
+    with cached(training):
+        examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if positives in (0, examples):
+            return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
+        model = estimator.fit(training)
+    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
