@@ -73,9 +73,9 @@ def title_pivot_discovered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_country_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    """Every title with its running number within its country, by date added; undated titles come first."""
+    """Every title with its running number within its country, by date added and then by name; nulls come first."""
     titles = _dated_titles(spark, folder).select("title", "country", "date_added")
-    return number_rows(titles, ["country"], ["date_added"], "row_number")
+    return number_rows(titles, ["country"], ["date_added", "title"], "row_number")
 
 
 def title_newest_per_country(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
