@@ -28,6 +28,6 @@ def review_sentiment_model(spark: SparkSession, folder: str, training_end: str =
     )
     reviews = HashingTF(numFeatures=HASHED_WORDS, inputCol="filtered_words", outputCol="features").transform(reviews)
     # Counts are left unscaled, so that the penalty holds back rare words more than common ones.
-    estimator = LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
+    estimator = LogisticRegression(regParam=0.02, standardization=False, maxIter=15)
     scored = with_probability(reviews, reviews.where("is_training").select("features", "label"), estimator, "probability")
     return scored.select("review_id", "label", "is_training", "probability")

@@ -1,37 +1,78 @@
 """What reviews are about, by latent Dirichlet allocation over their word counts."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.aggregates import collect_in_order
-from quayside.operators.vocabulary import learn_vocabulary, vectorize
+from quayside.operators.layout import spread
+from quayside.operators.vocabulary import learn_vocabulary, terms_by_index, vectorize
 from quayside.operators.words import with_words, word_rows
+from quayside.sinks.files import output_folder, replace_files
 from quayside.sources.tables import read_review_texts
-from quayside.storage import materialize
+from quayside.storage import child, materialize
+
+# Both priors are flatter than Spark's defaults, with which a few topics absorb the words that all reviews use.
+CONCENTRATION = 0.5
+MIN_REVIEWS_PER_STEP = 2_000
 
 
 def review_topics(
     spark: SparkSession,
     folder: str,
-    topics: int = 8,
+    output: str | None = None,
+    topics: int = 16,
     leading_words: int = 10,
     vocabulary_size: int = 5_000,
-    iterations: int = 20,
+    steps: int = 15,
 ) -> DataFrame:
-    """Each review's mixture of topics, its main topic and that topic's leading words.
+    """Each review's mixture of topics, with its main topic and that topic's leading words.
 
-    A review without any vocabulary word gets an even mixture and no main topic.
+    The words of all topics go to ``<output>/topics``. A review without any vocabulary word has an even
+    mixture and no main topic.
     """
     reviews = read_review_texts(spark, folder)
     vocabulary = materialize(learn_vocabulary(word_rows(reviews, "review_text"), vocabulary_size), "vocabulary")
     vectors = vectorize(with_words(reviews, "review_text"), "filtered_words", vocabulary)
-    vectors = materialize(vectors.select("review_id", "features"), "review-vectors")
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=min(1.0, 2 / iterations), learningOffset=2.0, seed=1).fit(vectors)
-
-    described = model.describeTopics(leading_words).select("topic", F.posexplode("termIndices").alias("place", "term_index"))
-    words = described.join(vocabulary, "term_index").groupBy("topic").agg(collect_in_order("term", "place").alias("topic_words"))
-    mixtures = model.transform(vectors).select("review_id", vector_to_array(F.col("topicDistribution")).alias("topic_mixture"))
-    main = F.array_position("topic_mixture", F.array_max("topic_mixture")) - 1
-    return mixtures.withColumn("topic", main.cast("int")).join(words, "topic", "left")
+    vectors = vectors.select("review_id", "features", (F.array_size("terms") > 0).alias("has_words"))
+    vectors = spread(materialize(vectors, "review-vectors"))
+
+    mixture, described = F.array_repeat(F.lit(1 / topics), topics), []
+    if terms := terms_by_index(vocabulary).to_pylist():
+        model = _fit(vectors.where("has_words"), topics, steps)
+        vectors = model.transform(vectors)
+        mixture = F.when(F.col("has_words"), vector_to_array(F.col("topicDistribution"))).otherwise(mixture)
+        described = list(enumerate(_leading_words(model, terms, leading_words)))
+    words = spark.createDataFrame(described, "topic int, topic_words array<string>")
+    words = replace_files(words.coalesce(1), child(output_folder(spark, output, "review-topics"), "topics"))
+
+    main = F.when(F.col("has_words"), F.array_position("topic_mixture", F.array_max("topic_mixture")) - 1)
+    mixtures = vectors.withColumn("topic_mixture", mixture).withColumn("topic", main.cast("int"))
+    # The broadcast side has one row per topic.
+    labelled = mixtures.join(F.broadcast(words), "topic", "left")
+    return labelled.select("review_id", "topic_mixture", "topic", "topic_words")
+
+
+def _fit(vectors: DataFrame, topics: int, steps: int) -> LDAModel:
+    # The online optimizer's mini-batches add up to one pass over a large collection and several over a small one.
+    batch_share = min(1.0, max(1 / steps, MIN_REVIEWS_PER_STEP / vectors.count()))
+    return LDA(
+        k=topics,
+        maxIter=steps,
+        subsamplingRate=batch_share,
+        learningOffset=1.0,
+        docConcentration=[CONCENTRATION],
+        topicConcentration=CONCENTRATION,
+        optimizeDocConcentration=False,
+        seed=1,
+    ).fit(vectors)
+
+
+def _leading_words(model: LDAModel, terms: list[str], count: int) -> list[list[str]]:
+    """Each topic's words by how much they add to its divergence from the collection, so common words sink."""
+    weights = model.topicsMatrix().toArray()
+    in_topic = weights / weights.sum(axis=0)
+    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+    divergence = in_topic * np.log(in_topic / overall)
+    return [[terms[index] for index in np.argsort(-scores)[:count]] for scores in divergence.T]

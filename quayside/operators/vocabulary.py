@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -47,6 +47,11 @@ def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VOCABULARY).parquet(path)
 
 
+def terms_by_index(vocabulary: DataFrame) -> pa.Array:
+    """Fetch the terms of a vocabulary that fits in memory, each at its index."""
+    return vocabulary.toArrow().sort_by("term_index")["term"].combine_chunks()
+
+
 def vectorize(
     rows: DataFrame, words: str, vocabulary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -64,8 +69,7 @@ def vectorize(
 
 
 def _vectors_by_lookup(rows: DataFrame, words: str, vocabulary: DataFrame) -> DataFrame:
-    in_order = vocabulary.toArrow().sort_by("term_index")["term"].combine_chunks()
-    shared = rows.sparkSession.sparkContext.broadcast(in_order)
+    shared = rows.sparkSession.sparkContext.broadcast(terms_by_index(vocabulary))
 
     @F.arrow_udf(_VECTOR)
     def count_terms(lists: pa.Array) -> pa.Array:
@@ -95,7 +99,7 @@ def _vectors_by_join(rows: DataFrame, words: str, vocabulary: DataFrame, size: i
     cell = F.struct("term_index", "term", "count")
     gathered = cells.join(vocabulary, "term").groupBy("_row").agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
 
-    def listed(field: str):
+    def listed(field: str) -> Column:
         return F.coalesce(F.col("_cells")[field], F.array())
 
     # SQL has no constructor for vectors, but it can read their JSON form.

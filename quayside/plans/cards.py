@@ -128,12 +128,10 @@ def customer_fraud_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def card_months_over_limit(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a card's spending, net of refunds, was above its highest recorded limit."""
     transactions = read_table(spark, folder, "card_transactions").distinct()
-    month = F.trunc(paid_at().cast("date"), "month")
-    payments = transactions.select(
-        F.col("credit_card_id").alias("card_number"), month.alias("month_start"), amount().alias("amount")
-    )
-    spending = payments.dropna().groupBy("card_number", "month_start").agg(
-        F.count("*").alias("transaction_count"), F.sum("amount").cast(MONEY_TOTAL).alias("net_spend")
+    payments = transactions.withColumn("month_start", F.trunc(paid_at().cast("date"), "month"))
+    payments = payments.withColumn("amount", F.when(F.col("month_start").isNotNull(), amount()))
+    spending = payments.groupBy(F.col("credit_card_id").alias("card_number"), "month_start").agg(
+        F.count("amount").alias("transaction_count"), F.sum("amount").cast(MONEY_TOTAL).alias("net_spend")
     )
     cards = read_table(spark, folder, "cards").groupBy("card_number")
     limits = cards.agg(F.max(parse_digits(F.col("credit_limit"), 12)).alias("credit_limit"))

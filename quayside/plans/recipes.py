@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import distinct_items
+from quayside.operators.layout import spread
 from quayside.operators.pairs import frequent_pairs
 from quayside.sources.tables import read_table
 from quayside.storage import materialize
@@ -32,7 +33,7 @@ def recipe_ingredient_pairs(spark: SparkSession, folder: str, min_recipes: int =
     ``lift`` is how many times more often they meet than they would if they were chosen independently.
     """
     items = distinct_items(F.col("ingredient_parts"), lambda part: F.lower(F.trim(part)))
-    baskets = materialize(read_table(spark, folder, "recipes").select(items.alias("items")), "baskets")
+    baskets = materialize(spread(read_table(spark, folder, "recipes")).select(items.alias("items")), "baskets")
     recipes = baskets.agg(F.count_if(F.array_size("items") > 0)).scalar()
     # Stored, the counts enter each join through a shuffle of their own, in which Spark can split a staple.
     usage = materialize(baskets.select(F.explode("items").alias("item")).groupBy("item").count(), "ingredient-usage")

@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Drop every row whose ``key``, by default all its columns, has been seen before, however long ago.
+def drop_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that a task meets close together, without state. Columns must not be nested.
 
-    Spark shuffles a stream's rows before it compares any, so a flood of copies would reach one task. Each
-    task therefore first drops the copies within its own batches. Columns must not be nested.
+    Spark shuffles a stream's rows before it compares any, so a flood of copies would otherwise reach one task.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
-    return thinned.dropDuplicates(list(key or stream.columns))
+    return stream.mapInArrow(distinct, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Drop every row whose ``key``, by default all its columns, has been seen before, however long ago."""
+    return drop_nearby_copies(stream).dropDuplicates(list(key or stream.columns))
 
 
 def join_streams(large: DataFrame, small: DataFrame, key: str, slices: int) -> DataFrame:

@@ -9,7 +9,7 @@ from quayside.sinks.files import output_folder, stores_result
 from quayside.sources.tables import read_table, stream_table
 from quayside.storage import cached, child, read_or_empty
 from quayside.streaming.runner import run_stream
-from quayside.streaming.state import first_arrivals, join_streams
+from quayside.streaming.state import drop_nearby_copies, first_arrivals, join_streams
 from quayside.streaming.tables import append_batch
 
 # Flags are few beside transactions, so repeating them this often adds only about half to the join's state.
@@ -57,7 +57,7 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """Append an alert to ``<output>/alerts`` once both a transaction and its flag are in, naming the customer.
 
-    Both streams lose their repeats before they meet, so no alert is raised twice.
+    No alert is raised twice. Repeated transactions are dropped after the join, where few are left to remember.
     """
     output = output_folder(spark, output, "fraud-alerts")
     table, staged = child(output, "alerts"), child(output, "alerts_staged")
@@ -65,11 +65,11 @@ def stream_fraud_alerts(
     transactions = stream_table(spark, folder, "card_transactions", max_files)
     transactions = transactions.select(*payment, F.col("credit_card_id").alias("card_number"))
     flagged = join_streams(
-        first_arrivals(transactions.dropna(subset=["transaction_id", "card_number"])),
+        drop_nearby_copies(transactions.dropna(subset=["transaction_id", "card_number"])),
         first_arrivals(stream_table(spark, folder, "fraud_flags", max_files).dropna()),
         "transaction_id",
         TRANSACTION_ID_SLICES,
-    )
+    ).dropDuplicates()
     cards = read_table(spark, folder, "cards").select("card_number", "cust_id").distinct()
     owners = cards.join(read_table(spark, folder, "cardholders"), "cust_id", "left_semi")
 
