@@ -11,10 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from quayside import jobs, models, plans, streaming
+from quayside.scratch import discarding_intermediates
 from quayside.session import build_session, object_store_settings
-from quayside.sinks.files import replace_files
+from quayside.sinks.files import write_folder
 from quayside.storage import child
 
+log = logging.getLogger(__name__)
+
 Job = Callable[..., DataFrame]
 
 _SHARED_PARAMETERS = ("spark", "folder", "output")
@@ -56,6 +59,8 @@ def _add_shared_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--input", required=True, help="folder of tables or delivered files")
     command.add_argument("--output", required=needs_output, help="folder for all results; else show a preview")
     command.add_argument("--format", default="parquet", help="format of <output>/result (default: parquet)")
+    command.add_argument("--show", type=int, default=20, help="rows in the preview (default: 20)")
+    command.add_argument("--wide", action="store_true", help="do not shorten values in the preview")
     command.add_argument("--s3-endpoint", help="S3-compatible store that serves s3a:// paths")
     command.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
 
@@ -96,9 +101,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
 
-    result = job(spark, arguments.input, **options)
-    if not output:
-        result.printSchema()
-        result.show()
-    elif not getattr(job, "stores_result", False):
-        replace_files(result, child(output, "result"), arguments.format)
+    with discarding_intermediates(spark):
+        result = job(spark, arguments.input, **options)
+        if not output:
+            result.printSchema()
+            result.show(arguments.show, truncate=not arguments.wide)
+        elif not getattr(job, "stores_result", False):
+            write_folder(result, child(output, "result"), arguments.format)
+    log.info("%s finished%s", job.__name__, f"; its results are in {output}" if output else "")

@@ -55,10 +55,22 @@ def json_members(text: Column, members: str) -> Column:
     return F.from_json(F.when(is_json_object(text), text), members, _STRICT)
 
 
+def _as_array(text: Column) -> Column:
+    return F.when(_opens_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+
+
 def json_record_count(text: Column) -> Column:
-    """1 for an object, the length of an array that holds only objects, and null for anything else."""
-    objects = F.from_json(F.when(is_json(text), text), "array<struct<>>", _STRICT)
-    return F.aggregate(objects, F.lit(0).cast("bigint"), lambda count, item: F.when(item.isNotNull(), count + 1))
+    """1 for an object, the length of an array that holds only objects, and null for anything else.
+
+    As in ``is_json``, a closing value proves that the parser got through the whole text. The members of the
+    objects are checked but not built, which makes this much cheaper than loading them.
+    """
+    closing = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), _as_array(text), F.lit(',[{"_closing":'), closing, F.lit("}]]"))
+    lists = F.from_json(wrapped, "array<array<struct<_closing string>>>", _STRICT)
+    count = F.aggregate(F.get(lists, 0), F.lit(0).cast("bigint"), lambda n, item: F.when(item.isNotNull(), n + 1))
+    whole = (F.array_size(lists) == 2) & (F.get(lists, 1)["_closing"] == F.array(closing))
+    return F.when(whole & ((count == 1) | ~_opens_object(text)), count)
 
 
 def json_records(text: Column, schema: StructType) -> Column:
@@ -70,7 +82,7 @@ def json_records(text: Column, schema: StructType) -> Column:
     """
     records = ArrayType(schema)
     shape = _with_variant_leaves(records)
-    document = F.when(_opens_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    document = _as_array(text)
     untyped = F.coalesce(F.try_parse_json(document).try_cast(shape), F.from_json(document, shape, _STRICT))
     return _typed(untyped, records)
 

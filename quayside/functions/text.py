@@ -1,13 +1,14 @@
 """Cleaning and tokenizing English text."""
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What cleaning deletes: every character but spaces and the range A-z and, where that character is a "<",
-# the rest of its markup tag. Java matches this four times faster than a choice between tag and character.
-# A-z also holds the six signs between the two alphabets, [ \ ] ^ _ and `; the strict pattern deletes those.
-NOISE_PATTERN = "[^A-z ](?:(?<=<)[^>]*+>)?+"
-STRICT_NOISE_PATTERN = "[^A-Za-z ](?:(?<=<)[^>]*+>)?+"
+# What cleaning deletes: markup tags, and every character that is not a letter or a space. The range A-z also
+# keeps the six signs between the two alphabets, [ \ ] ^ _ and `; the strict pattern deletes those too.
+NOISE_PATTERN = "<[^>]*>|[^a-zA-z ]"
+STRICT_NOISE_PATTERN = "<[^>]*>|[^a-zA-Z ]"
 
 # Spark ML's 181 default English stop words.
 STOP_WORDS = """
@@ -25,8 +26,12 @@ STOP_WORDS = """
 
 
 def clean_text(text: Column, noise: str = NOISE_PATTERN) -> Column:
-    """Delete every match of ``noise``, then squeeze each run of spaces to one. Case and edge spaces stay."""
-    return F.regexp_replace(F.regexp_replace(text, noise, ""), "  +", " ")
+    """Delete every match of ``noise``, then squeeze each run of spaces to one. Case and edge spaces stay.
+
+    ``noise`` is not tried at letters and spaces: stepping over their runs is several times faster.
+    """
+    kept = F.regexp_replace(text, f"([{ascii_letters} ]*)(?:{noise})?", "$1")
+    return F.regexp_replace(kept, "  +", " ")
 
 
 def split_words(cleaned: Column) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import text_array
 from quayside.functions.csv_text import csv_header, csv_records
 from quayside.functions.json_text import is_blank_json, json_record_count
+from quayside.scratch import materialize
 from quayside.sources.csv_deliveries import expected_header
 from quayside.sources.deliveries import read_csv_files, read_json_files
 from quayside.sources.files import CORRUPT_RECORD
 from quayside.sources.json_deliveries import sound_files
-from quayside.storage import materialize
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:

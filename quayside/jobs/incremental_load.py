@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZTyp
 
 from quayside.plans.cards import paid_at
 from quayside.schemas import CARD_TRANSACTIONS, TEXT, record
-from quayside.sinks.files import output_folder, set_aside, stores_result
+from quayside.sinks.files import output_folder, set_aside, stores_result, write_folder, write_partitions
 from quayside.sources.csv_deliveries import declared_records, rejected_files
 from quayside.sources.deliveries import read_csv_files
 from quayside.storage import child, highest_marker, read_or_empty, touch
@@ -63,7 +63,7 @@ def _plan(files: DataFrame, output: str, load: int) -> None:
     spark = files.sparkSession
     firsts = files.groupBy("file_name").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
     new = firsts.join(_ledger(spark, output).where(F.col("load") < load), "file_name", "left_anti")
-    new.select("file_name", "first.*").write.parquet(child(output, "loaded_files", f"load={load}"), mode="overwrite")
+    write_folder(new.select("file_name", "first.*"), child(output, "loaded_files", f"load={load}"))
     touch(spark, _marker(output, "PLANNED", load))
 
 
@@ -83,5 +83,4 @@ def _carry_out(files: DataFrame, output: str, load: int) -> None:
 def _write_records(files: DataFrame, table: str, load: int) -> None:
     month = F.when(paid_at().isNotNull(), F.substring("transaction_time", 1, 7)).otherwise("unknown")
     records = declared_records(files, DATASET).withColumns({"transaction_month": month, "load": F.lit(load)})
-    writer = records.select(*_TABLE.names).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table, mode="overwrite", partitionBy=["transaction_month", "load"])
+    write_partitions(records.select(*_TABLE.names), table, ["transaction_month", "load"])

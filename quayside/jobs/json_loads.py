@@ -35,7 +35,9 @@ def qa_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @stores_result
-def qa_nested_export(spark: SparkSession, folder: str, output: str | None = None, files: int | None = None) -> DataFrame:
+def qa_nested_export(
+    spark: SparkSession, folder: str, output: str | None = None, files: int | None = None
+) -> DataFrame:
     """Write the articles without their unanswered parts to ``<output>/articles``, one JSON line each."""
     articles = prune_unanswered(read_table(spark, folder, "qa_articles"))
     return replace_files(articles, child(output_folder(spark, output, "article-export"), "articles"), "json", files)

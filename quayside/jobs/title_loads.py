@@ -17,6 +17,27 @@ from quayside.sources.tables import resolve_null_markers
 OPTIONAL_COLUMNS = ("audio_language",)
 
 
+def typed_titles(titles: DataFrame) -> DataFrame:
+    """Turn ``date_added`` into a date and ``release_year`` into a number; unreadable ones become null."""
+    return titles.withColumns(
+        {"date_added": parse_written_date(F.col("date_added")), "release_year": parse_integer(F.col("release_year"))}
+    )
+
+
+def releases_by_country(titles: DataFrame) -> DataFrame:
+    """Rows, titles with an id, and the first and last ``date_added`` per country; busiest country first."""
+    return (
+        titles.groupBy("country")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("show_id").alias("number_of_releases"),
+            F.min("date_added").alias("first_release_date"),
+            F.max("date_added").alias("last_release_date"),
+        )
+        .orderBy(F.desc("number_of_releases"), "country")
+    )
+
+
 def title_csv_text_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered title record as text. Columns are found by name, so files may differ in their layout."""
     columns = [*TITLES.names, *OPTIONAL_COLUMNS]
@@ -30,8 +51,7 @@ def title_csv_typed_load(spark: SparkSession, folder: str, output: str | None =
     A cell that cannot be read becomes null, and its record stays.
     """
     records = take_in(read_csv_files(spark, folder, "titles"), "titles", output)
-    typed = {"date_added": parse_written_date(F.col("date_added")), "release_year": parse_integer(F.col("release_year"))}
-    return resolve_null_markers(records, TITLES.names).withColumns(typed).select("file_id", *TITLES.names)
+    return typed_titles(resolve_null_markers(records, TITLES.names)).select("file_id", *TITLES.names)
 
 
 def title_filter_extracts(
@@ -61,14 +81,4 @@ def title_country_report(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered records and titles per country, with the first and last date added; busiest country first."""
     files = read_csv_files(spark, folder, "titles")
     titles = named_records(files, ["country", "show_id", "date_added"], NULL_MARKER).select("fields.*")
-    return (
-        titles.withColumn("date_added", parse_written_date(F.col("date_added")))
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("show_id").alias("number_of_releases"),
-            F.min("date_added").alias("first_release_date"),
-            F.max("date_added").alias("last_release_date"),
-        )
-        .orderBy(F.desc("number_of_releases"), "country")
-    )
+    return releases_by_country(titles.withColumn("date_added", parse_written_date(F.col("date_added"))))

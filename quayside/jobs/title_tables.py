@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from quayside.functions.parsing import NULL_MARKER
 from quayside.operators.aggregates import latest_per_key
 from quayside.schemas import TITLES, text_record
+from quayside.scratch import materialize
 from quayside.sinks.catalog import CatalogTable, ensure_schema
 from quayside.sinks.files import output_folder, set_aside, stores_result
 from quayside.sinks.snapshots import SnapshotTable
 from quayside.sources.csv_deliveries import header_names, named_records
 from quayside.sources.deliveries import read_csv_files
 from quayside.sources.tables import read_titles
-from quayside.storage import child, materialize
+from quayside.storage import child
 
 SCHEMA_NAME = "datasets"
 SCHEMA_COMMENT = "Tables loaded from delivered files"

@@ -1,44 +1,83 @@
-"""How likely a payment is to be fraud, judged by its amount, its hour and the kind of merchant."""
+"""How likely a payment is to be fraud, judged by its amount, its hour and the kind of merchant.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+The model is a naive Bayes scorecard: each value of each trait is worth points, and a payment's points add up
+to its log odds of fraud. It is fitted in one aggregation, and stored as a small table that analysts can read.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.models.classify import with_probability
+from quayside.operators.ranking import top_k_per_group
 from quayside.plans.cards import amount, mark_fraud, paid_at
 from quayside.schemas import CARD_TRANSACTIONS
+from quayside.scratch import materialize
+from quayside.sinks.files import output_folder, replace_files
 from quayside.sources.tables import read_table
+from quayside.storage import child
+
+# Every payment has the same baseline, whose points are the log odds of fraud among all payments.
+TRAITS = ["baseline", "amount_from", "hour", "merchant"]
+
+# This bounds the scorecard, which is broadcast. Rarer values score no points, like values never seen.
+MAX_VALUES_PER_TRAIT = 1_000
+
+
+def describe_payments(transactions: DataFrame) -> DataFrame:
+    """The transactions that have an id, a readable amount and a readable time, with their traits as text.
+
+    Amounts fall in bands that double in width; refunds and small change are in the lowest.
+    """
+    band = F.pow(2, F.floor(F.log2(F.greatest(amount().cast("double"), F.lit(1.0))))).cast("bigint")
+    values = [F.lit("all"), band, F.hour(paid_at()), F.coalesce(F.upper("transaction_segment"), F.lit(""))]
+    valid = transactions.where(F.col("transaction_id").isNotNull() & amount().isNotNull() & paid_at().isNotNull())
+    return valid.withColumns({trait: value.cast("string") for trait, value in zip(TRAITS, values, strict=True)})
 
-HASHED_FEATURES = 2**12
 
+def fit_scorecard(payments: DataFrame) -> DataFrame:
+    """The ``points`` of each ``trait`` and ``value``, from described payments with a ``label`` of 0 or 1.
 
-def fraud_risk_model(spark: SparkSession, folder: str, training_end: str = "2021-10-01") -> DataFrame:
-    """The risk of each different valid transaction, from a logistic regression on those before ``training_end``.
+    Each value is smoothed with one more fraud at the overall odds, so that a few payments prove little.
+    """
+    sightings = payments.unpivot("label", TRAITS, "trait", "value")
+    counts = sightings.groupBy("trait", "value").agg(F.count("*").alias("payments"), F.sum("label").alias("frauds"))
+    counts = top_k_per_group(counts, ["trait"], [F.desc("payments"), "value"], MAX_VALUES_PER_TRAIT, "place")
+
+    frauds, others, trait = F.col("frauds"), F.col("payments") - F.col("frauds"), Window.partitionBy("trait")
+    overall_odds = (F.sum(frauds).over(trait) + 1) / (F.sum(others).over(trait) + 1)
+    odds_ratio = (frauds + 1) / (others * overall_odds + 1)
+    points = F.log(F.when(F.col("trait") == "baseline", overall_odds).otherwise(odds_ratio))
+    return counts.select("trait", "value", "payments", "frauds", points.alias("points"))
+
+
+def with_risk(payments: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Add ``risk``, from 0 to 1, to described payments. They are not shuffled, and may be a stream."""
+    scored = payments.withColumn("log_odds", F.lit(0.0))
+    for trait in TRAITS:
+        points = scorecard.where(F.col("trait") == trait).select(F.col("value").alias(trait), "points")
+        scored = scored.join(F.broadcast(points), trait, "left")
+        scored = scored.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("points")).drop("points")
+    return scored.select(*payments.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk"))
 
-    The label is 1 for confirmed fraud. All traits are coarse, so the training rows collapse into a few
-    thousand weighted cells, and the optimizer's iterations never touch the transactions themselves.
+
+def fraud_risk_model(
+    spark: SparkSession, folder: str, output: str | None = None, training_end: str = "2021-10-01"
+) -> DataFrame:
+    """Learn from confirmed fraud before ``training_end``, and give each different valid transaction its risk.
+
+    The scorecard is saved in ``<output>/scorecard``.
     """
-    source = read_table(spark, folder, "card_transactions").where(F.col("transaction_id").isNotNull())
-    valid = source.where(amount().isNotNull() & paid_at().isNotNull()).distinct()
-    doublings = F.floor(2 * F.log2(1 + F.greatest(amount().cast("double"), F.lit(0.0)))) / 2
-    traits = {
-        "size": doublings,
-        "size_band": F.floor(doublings).cast("string"),
-        "hour": F.hour(paid_at()).cast("string"),
-        "quarter_of_day": F.floor(F.hour(paid_at()) / 6).cast("string"),
-        "merchant": F.upper("transaction_segment"),
-    }
-    payments = mark_fraud(valid, read_table(spark, folder, "fraud_flags"), source).withColumns(
-        {
-            "label": F.col("is_fraud").cast("int"),
-            "is_training": paid_at() < F.lit(training_end).cast("timestamp_ntz"),
-            **traits,
-        }
+    transactions = read_table(spark, folder, "card_transactions")
+    marked = mark_fraud(transactions.distinct(), read_table(spark, folder, "fraud_flags"), transactions)
+    payments = describe_payments(marked).withColumns(
+        {"label": F.col("is_fraud").cast("int"), "is_training": paid_at() < F.lit(training_end).cast("timestamp_ntz")}
     )
-    cells = payments.where("is_training").groupBy(*traits, "label").count()
+    payments = materialize(payments, "labelled-payments")
+    saved = child(output_folder(spark, output, "fraud-risk"), "scorecard")
+    scorecard = replace_files(fit_scorecard(payments.where("is_training")), saved)
+    return with_risk(payments, scorecard).select(*CARD_TRANSACTIONS.names, "label", "is_training", "risk")
+
 
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(traits), outputCol="features")
-    estimator = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, maxIter=25)
-    scored = with_probability(hasher.transform(payments), hasher.transform(cells), estimator, "risk")
-    return scored.select(*CARD_TRANSACTIONS.names, "label", "is_training", "risk")
+def fraud_risk_scores(spark: SparkSession, folder: str, scorecard: str) -> DataFrame:
+    """The risk of every valid transaction according to an already saved scorecard."""
+    payments = describe_payments(read_table(spark, folder, "card_transactions"))
+    return with_risk(payments, spark.read.parquet(scorecard)).drop(*TRAITS)

@@ -3,35 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import hot_keys, salted_join
+from quayside.operators.joins import lookup_join
 from quayside.plans.reviews import HIGHEST_SCORE, LOWEST_SCORE, TRAINING_END, written_before
+from quayside.scratch import materialize
 from quayside.sources.tables import read_table
-from quayside.storage import materialize
 
 
-def review_score_prediction(
-    spark: SparkSession, folder: str, training_end: str = TRAINING_END, shrinkage: float = 3.0
-) -> DataFrame:
-    """Predict each scored review as the overall mean plus its product's and its reviewer's tendency.
+def with_predicted_score(reviews: DataFrame, shrinkage: float) -> DataFrame:
+    """Add ``predicted_score``: the overall mean plus the product's and the user's tendency.
 
     This is the baseline predictor of Koren, "Factor in the Neighbors" (2010). A tendency is the mean deviation
-    in the reviews before ``training_end``, pulled towards 0 as if there were ``shrinkage`` further average
-    reviews; reviewers are measured after allowing for the products they chose. Unseen ones have tendency 0.
+    in the rows marked ``is_training``, pulled towards 0 as if there were ``shrinkage`` further average reviews.
+    Users are measured after allowing for the products they chose. Unseen ones have tendency 0.
     """
-    reviews = (
-        read_table(spark, folder, "reviews")
-        .where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
-        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("review_id", "user_id", "product_id", "score", written_before(training_end).alias("is_training"))
-    )
     (mean,) = reviews.where("is_training").agg(F.avg("score")).first()
     predicted = reviews.withColumn("estimate", F.lit(mean or (LOWEST_SCORE + HIGHEST_SCORE) / 2))
 
-    tendency = F.sum(F.col("score") - F.col("estimate")) / (F.count("*") + shrinkage)
+    tendency = (F.sum(F.col("score") - F.col("estimate")) / (F.count("*") + shrinkage)).alias("tendency")
     for party in ("product_id", "user_id"):
-        tendencies = materialize(predicted.where("is_training").groupBy(party).agg(tendency.alias("tendency")), "tendencies")
-        predicted = salted_join(predicted, tendencies, party, "left", left_hot=hot_keys(reviews, party))
+        tendencies = materialize(predicted.where("is_training").groupBy(party).agg(tendency), "tendencies")
+        predicted = lookup_join(predicted, tendencies, party, "left", source=reviews)
         predicted = predicted.withColumn("estimate", F.col("estimate") + F.zeroifnull("tendency")).drop("tendency")
 
     on_scale = F.least(F.greatest("estimate", F.lit(float(LOWEST_SCORE))), F.lit(float(HIGHEST_SCORE)))
-    return predicted.select("review_id", "score", "is_training", on_scale.alias("predicted_score"))
+    return predicted.select(*reviews.columns, on_scale.alias("predicted_score"))
+
+
+def review_score_prediction(
+    spark: SparkSession, folder: str, training_end: str = TRAINING_END, shrinkage: float = 3.0
+) -> DataFrame:
+    """Predict the score of each review from the tendencies of its product and its user before ``training_end``."""
+    reviews = (
+        read_table(spark, folder, "reviews")
+        .where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
+        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("review_id", "user_id", "product_id", "score", written_before(training_end).alias("is_training"))
+    )
+    return with_predicted_score(reviews, shrinkage).drop("user_id", "product_id")

@@ -2,32 +2,44 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.models.classify import with_probability
 from quayside.operators.words import with_words
-from quayside.sources.tables import read_review_texts
 from quayside.plans.reviews import TRAINING_END, written_before
+from quayside.scratch import materialize
+from quayside.sources.tables import read_review_texts
 
+# Hashing fixes the size of the model, however many different words there are.
 HASHED_WORDS = 2**16
 
 
+def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Fit on the ``features`` and ``label`` of ``training``, and add each row's ``probability`` of label 1.
+
+    Without examples of both labels there is nothing to tell apart, and every row gets the smoothed base rate.
+    """
+    examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, examples):
+        return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
+    # Counts are left unscaled, so that the penalty holds back rare words more than common ones.
+    model = LogisticRegression(regParam=0.02, standardization=False, maxIter=15).fit(training)
+    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+
+
 def review_sentiment_model(spark: SparkSession, folder: str, training_end: str = TRAINING_END) -> DataFrame:
     """Each review's probability of being positive, from a logistic regression on its hashed word counts.
 
-    Scores 4 and 5 are label 1, scores 1 and 2 label 0. Labelled reviews before ``training_end`` are learned
-    from. Hashing fixes the model's size, however many different words there are.
+    Scores 4 and 5 are label 1, scores 1 and 2 label 0. Labelled reviews before ``training_end`` are learned from.
     """
     label = F.when(F.col("score").isin(4, 5), 1).when(F.col("score").isin(1, 2), 0)
-    reviews = with_words(read_review_texts(spark, folder), "review_text").select(
+    counter = HashingTF(numFeatures=HASHED_WORDS, inputCol="filtered_words", outputCol="features")
+    reviews = counter.transform(with_words(read_review_texts(spark, folder), "review_text")).select(
         "review_id",
         label.alias("label"),
         (label.isNotNull() & written_before(training_end)).alias("is_training"),
-        "filtered_words",
+        "features",
     )
-    reviews = HashingTF(numFeatures=HASHED_WORDS, inputCol="filtered_words", outputCol="features").transform(reviews)
-    # Counts are left unscaled, so that the penalty holds back rare words more than common ones.
-    estimator = LogisticRegression(regParam=0.02, standardization=False, maxIter=15)
-    scored = with_probability(reviews, reviews.where("is_training").select("features", "label"), estimator, "probability")
-    return scored.select("review_id", "label", "is_training", "probability")
+    reviews = materialize(reviews, "review-features")
+    return with_probability(reviews, reviews.where("is_training")).drop("features")

@@ -1,6 +1,7 @@
 """What reviews are about, by latent Dirichlet allocation over their word counts."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from quayside.operators.layout import spread
 from quayside.operators.vocabulary import learn_vocabulary, terms_by_index, vectorize
 from quayside.operators.words import with_words, word_rows
+from quayside.scratch import materialize
 from quayside.sinks.files import output_folder, replace_files
 from quayside.sources.tables import read_review_texts
-from quayside.storage import child, materialize
+from quayside.storage import child
 
 # Both priors are flatter than Spark's defaults, with which a few topics absorb the words that all reviews use.
 CONCENTRATION = 0.5
 MIN_REVIEWS_PER_STEP = 2_000
 
+_TOPIC_WORDS = pa.schema({"topic": pa.int32(), "topic_words": pa.list_(pa.string())})
+
 
 def review_topics(
     spark: SparkSession,
@@ -43,8 +47,9 @@ def review_topics(
         model = _fit(vectors.where("has_words"), topics, steps)
         vectors = model.transform(vectors)
         mixture = F.when(F.col("has_words"), vector_to_array(F.col("topicDistribution"))).otherwise(mixture)
-        described = list(enumerate(_leading_words(model, terms, leading_words)))
-    words = spark.createDataFrame(described, "topic int, topic_words array<string>")
+        described = _leading_words(model, terms, leading_words)
+    listing = pa.table({"topic": range(len(described)), "topic_words": described}, _TOPIC_WORDS)
+    words = spark.createDataFrame(listing)
     words = replace_files(words.coalesce(1), child(output_folder(spark, output, "review-topics"), "topics"))
 
     main = F.when(F.col("has_words"), F.array_position("topic_mixture", F.array_max("topic_mixture")) - 1)

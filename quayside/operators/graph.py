@@ -1,11 +1,11 @@
 """Graph measures as joins and aggregations. No step gathers the neighbours of a node, so hubs do no harm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import ROWS_PER_SLICE, hot_keys, salted_join
+from quayside.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
 from quayside.operators.pairs import frequent_pairs
-from quayside.storage import materialize
+from quayside.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -20,15 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where(F.col("node") != F.col("parent")).distinct(), "components")
-    size = moved = links.count()
-    while moved:
-        links = materialize(_contract(links.select("node", "parent"), size > ROWS_PER_SLICE), "components")
-        size, moved = links.agg(F.count("*"), F.count_if("moved")).first()
+    unsettled = True
+    while unsettled:
+        links = materialize(_contract(links.select("node", "parent")), "components")
+        unsettled = not links.where("moved").isEmpty()
     return links.select("node", "parent")
 
 
-def _contract(links: DataFrame, may_have_hubs: bool) -> DataFrame:
-    hubs = {end: hot_keys(links, end) if may_have_hubs else () for end in ("node", "parent")}
+def _contract(links: DataFrame) -> DataFrame:
+    hubs = {end: () if fits_broadcast(links) else hot_keys(links, end) for end in ("node", "parent")}
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
 
     # Large star: every link moves on to the lowest parent of its parent.
@@ -54,37 +54,34 @@ def shared_group_pagerank(groups: DataFrame, iterations: int, damping: float = 0
     left out. The edges, which grow with the square of a group's size, are never built: rank flows from the
     nodes into their groups and back out, so an iteration costs as much as there are memberships.
     """
-    relays = _relays(groups)
-    memberships = relays.select("relay", "weight", F.array_size("items").alias("size"), F.explode("items").alias("node"))
-    degrees = memberships.groupBy("node").agg(F.sum(F.col("weight") * F.col("size")).alias("degree"))
-    degrees = materialize(degrees, "degrees")
-    hubs = hot_keys(memberships, "node")
-    outlets = materialize(salted_join(memberships.select("node", "relay"), degrees, "node", left_hot=hubs), "outlets")
-
-    even_share = 1 / max(degrees.count(), 1)
-    ranks = degrees.select("node", F.lit(even_share).alias("rank"))
+    named = _relays(groups).withColumns({"others": F.array_size("items") - 1, "name": F.explode("items")})
+    nodes = named.groupBy("name").agg(F.sum(F.col("weight") * F.col("others")).alias("degree"))
+    # The iterations shuffle numbers in place of names.
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    members = materialize(lookup_join(named, nodes, "name").select("node", "degree", "relay", "weight"), "members")
+    hubs = () if fits_broadcast(members) else hot_keys(members, "node")
+
+    even_share = 1 / max(nodes.count(), 1)
+    sent = F.col("sent")
+    received = F.col("weight") * (F.sum(sent).over(Window.partitionBy("relay")) - sent)
+    ranks = nodes.select("node", F.lit(even_share).alias("rank"))
     for iteration in range(1, iterations + 1):
-        sent = salted_join(outlets, ranks, "node", left_hot=hubs)
-        pooled = sent.groupBy("relay").agg(F.sum(F.col("rank") / F.col("degree")).alias("pool"))
-        received = relays.join(pooled, "relay").select(
-            F.explode("items").alias("node"), (F.col("weight") * F.col("pool")).alias("share")
-        )
-        ranks = received.groupBy("node").agg(((1 - damping) * even_share + damping * F.sum("share")).alias("rank"))
+        senders = salted_join(members, ranks, "node", left_hot=hubs)
+        shares = senders.withColumn("sent", F.col("rank") / F.col("degree")).select("node", received.alias("share"))
+        ranks = shares.groupBy("node").agg(((1 - damping) * even_share + damping * F.sum("share")).alias("rank"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks, "ranks")
-    return degrees.join(ranks, "node")
+    return nodes.join(ranks, "node").select(F.col("name").alias("node"), "degree", "rank")
 
 
 def _relays(groups: DataFrame) -> DataFrame:
-    """Weighted sets of nodes, such that the weights that join two nodes add up to 1 exactly for neighbours.
+    """Weighted sets of nodes, such that the weights that join two neighbours add up to exactly 1.
 
-    Every group has weight 1. That counts a pair once per group it shares, and makes each node its own
-    neighbour, so repeated pairs and single nodes are added with the negative weights that cancel the excess.
+    Every group has weight 1. That counts a pair once per group it shares, so each pair that shares several is
+    added with the negative weight that cancels the excess. No set is larger than one row of ``groups``.
     """
     groups = groups.where(F.array_size("items") > 1).select(F.sort_array("items").alias("items"))
     groups = materialize(groups.distinct(), "groups")
     repeated = frequent_pairs(groups, min_support=2).select(F.array("item_a", "item_b"), 1 - F.col("support"))
-    sets = groups.withColumn("weight", F.lit(1)).union(repeated)
-    loops = sets.select(F.explode("items").alias("node"), "weight").groupBy("node").agg(F.sum("weight").alias("weight"))
-    relays = sets.union(loops.select(F.array("node"), -F.col("weight")))
+    relays = groups.withColumn("weight", F.lit(1)).union(repeated)
     return materialize(relays.withColumn("relay", F.monotonically_increasing_id()), "relays")

@@ -2,12 +2,12 @@
 
 Adaptive execution splits a skewed join by itself if both sides come straight from a shuffle, and plain
 ``join`` is the right call then. It cannot when one side is an aggregate on the join key, nor for the right
-side of a left join. ``salted_join`` is for those cases.
+side of a left join. ``lookup_join`` and ``expanding_join`` are for those two cases.
 """
 
 import math
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ SAMPLED_PER_SLICE = 100
 # A key that is not among the thousand commonest holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
+# Together these bound the keys that ``join_counts`` broadcasts to 32 MB.
+MAX_COMMON_KEYS = 1_000_000
+MAX_COMMON_KEY_BYTES = 32
+
+JoinType = Literal["inner", "left", "left_anti"]
+
 
 class HotKey(NamedTuple):
     """A key value and the number of slices to cut its rows into."""
@@ -27,6 +33,44 @@ class HotKey(NamedTuple):
     slices: int
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: JoinType = "inner", *, source: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to a ``lookup`` that has one row per key.
+
+    Spark broadcasts a small lookup; for a large one the hot keys are found and salted. If ``rows`` are costly
+    to compute, pass the scan that they derive from as ``source``, and the keys are sampled there.
+    """
+    hot = () if fits_broadcast(lookup) else hot_keys(rows if source is None else source, key)
+    return salted_join(rows, lookup, key, how, left_hot=hot)
+
+
+def expanding_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Left join in which one row may meet any number of ``details``."""
+    hot = () if fits_broadcast(details) else hot_keys(details, key)
+    return salted_join(rows, details, key, "left", right_hot=hot)
+
+
+def join_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to ``counts``, their own ``count`` per text ``key``, where a few keys make up most rows.
+
+    Words are such keys. The common ones are broadcast, so their rows stay where they are, and only the long
+    tail is shuffled. Both tables are read more than once, so they should be stored.
+    """
+    total = counts.agg(F.sum("count")).scalar()
+    # No more than n keys can each hold 1/n of the rows.
+    is_common = (F.col("count") >= total / MAX_COMMON_KEYS) & (F.octet_length(key) <= MAX_COMMON_KEY_BYTES)
+    common = F.broadcast(counts.where(is_common))
+    tail = rows.join(common, key, "left_anti").join(counts.where(~is_common), key)
+    return rows.join(common, key).unionByName(tail)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[HotKey]:
     """The keys that have more than ``rows_per_slice`` rows, estimated from a sample of that one column.
 
@@ -44,7 +88,7 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    how: Literal["inner", "left"] = "inner",
+    how: JoinType = "inner",
     *,
     left_hot: Sequence[HotKey] = (),
     right_hot: Sequence[HotKey] = (),
@@ -55,8 +99,8 @@ def salted_join(
     In a left join, the keys in ``right_hot`` must occur in ``right``, as those from ``hot_keys(right, key)``
     do.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    if how not in get_args(JoinType) or (how == "left_anti" and right_hot):
+        raise ValueError(f"salting these sides would change the result of a {how!r} join")
     right_hot = [hot for hot in right_hot if hot.value is not None]
     salts = []
     if left_hot:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import chunks
 from quayside.operators.ranking import top_k_per_group
+from quayside.scratch import materialize
 from quayside.session import shuffle_partitions
-from quayside.storage import materialize
 
 SHORT_BASKET = 128
 
@@ -26,11 +26,11 @@ def frequent_pairs(baskets: DataFrame, min_support: int, short_basket: int = SHO
     tiles = baskets.where(~is_long).select(
         F.col("items").alias("left"), F.col("items").alias("right"), F.lit(1).alias("copies")
     )
-    long_baskets = baskets.where(is_long).groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("copies"))
-    long_baskets = materialize(long_baskets.withColumn("basket", F.monotonically_increasing_id()), "long-baskets")
-    if long_baskets.isEmpty():
+    if baskets.where(is_long).isEmpty():
         return _count_pairs(tiles).where(F.col("support") >= min_support)
 
+    alike = baskets.where(is_long).groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("copies"))
+    long_baskets = materialize(alike.withColumn("basket", F.monotonically_increasing_id()), "long-baskets")
     members = long_baskets.select(
         "basket", "copies", F.array_size("items").alias("size"), F.explode("items").alias("item")
     )
@@ -56,7 +56,8 @@ def _longest_baskets(members: DataFrame, allowance: int) -> DataFrame:
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:
     """Cut the triangle of each basket's pairs into squares, and deal the squares out over the tasks."""
-    baskets = members.groupBy("basket", "copies").agg(chunks(F.sort_array(F.collect_list("item")), side).alias("chunks"))
+    items = F.sort_array(F.collect_list("item"))
+    baskets = members.groupBy("basket", "copies").agg(chunks(items, side).alias("chunks"))
     rows = baskets.select("copies", "chunks", F.posexplode("chunks").alias("position", "left"))
     from_diagonal = F.slice("chunks", F.col("position") + 1, F.array_size("chunks"))
     tiles = rows.select("left", F.explode(from_diagonal).alias("right"), "copies")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.storage import materialize
+from quayside.scratch import materialize
 
 Ordering = Sequence[Column | str]
 

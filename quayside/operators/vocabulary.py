@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from quayside.operators.ranking import top_k
 from quayside.schemas import TEXT, record
-from quayside.storage import materialize
+from quayside.scratch import materialize
+from quayside.sinks.files import write_folder
 
 DEFAULT_SIZE = 262_144
 MAX_BROADCAST_BYTES = 64 * 1024**2
@@ -39,7 +40,7 @@ def learn_vocabulary(words: DataFrame, max_size: int = DEFAULT_SIZE) -> DataFram
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> None:
     """Write a vocabulary, replacing any earlier one at ``path``."""
-    vocabulary.write.parquet(path, mode="overwrite")
+    write_folder(vocabulary, path)
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import parse_amount, parse_digits, parse_timestamp
-from quayside.operators.joins import hot_keys, salted_join
+from quayside.operators.joins import expanding_join, lookup_join
 from quayside.operators.profiling import audit_foreign_key
 from quayside.operators.sketches import approx_quantiles
+from quayside.schemas import CARD_DATASETS
 from quayside.sources.tables import read_table
 
 # The flag of confirmed fraud. "0" means cleared, and null that the investigation is still open.
@@ -65,11 +66,57 @@ def mark_fraud(rows: DataFrame, flags: DataFrame, source: DataFrame) -> DataFram
     ``source`` is the scan that ``rows`` derive from, in which hot ids are cheap to find.
     """
     confirmed = flags.where(F.col("fraud_flag") == CONFIRMED).select("transaction_id").distinct()
-    confirmed = confirmed.withColumn("is_fraud", F.lit(True))
-    marked = salted_join(rows, confirmed, "transaction_id", "left", left_hot=hot_keys(source, "transaction_id"))
+    marked = lookup_join(rows, confirmed.withColumn("is_fraud", F.lit(True)), "transaction_id", "left", source=source)
     return marked.fillna({"is_fraud": False})
 
 
+def fraud_rates(holders: DataFrame, cards: DataFrame, transactions: DataFrame, flags: DataFrame) -> DataFrame:
+    """Different transaction ids, and the share with confirmed fraud, per customer and merchant segment."""
+    owners = cards.select(F.col("card_number").alias("credit_card_id"), "cust_id").distinct()
+    segments = holders.select("cust_id", "customer_segment").distinct()
+    card_segments = attach_holders(owners, segments).drop("cust_id").distinct()
+
+    by = ["customer_segment", "transaction_segment"]
+    transactions = transactions.where(F.col("transaction_id").isNotNull())
+    reached = transactions.join(card_segments, "credit_card_id").select(*by, "transaction_id").distinct()
+    counts = mark_fraud(reached, flags, transactions).groupBy(*by).agg(
+        F.count("*").alias("transaction_count"), F.count_if("is_fraud").alias("fraud_count")
+    )
+    return counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("transaction_count"))
+
+
+def fraud_exposure(holders: DataFrame, cards: DataFrame, transactions: DataFrame, flags: DataFrame) -> DataFrame:
+    """Different cards, different transactions and confirmed fraud per customer; zeros where there are none."""
+    transactions = transactions.where(F.col("credit_card_id").isNotNull())
+    marked = mark_fraud(transactions.distinct(), flags, transactions)
+    # Summing per card first reduces the busiest card to one row before the join on the card number.
+    usage = marked.groupBy(F.col("credit_card_id").alias("card_number")).agg(
+        F.count("*").alias("transactions"),
+        F.count_if("is_fraud").alias("frauds"),
+        F.sum(F.when(F.col("is_fraud"), amount())).alias("lost"),
+    )
+
+    cards = cards.select("card_number", "cust_id").dropna()
+    totals = lookup_join(cards.distinct(), usage, "card_number", "left", source=cards).groupBy("cust_id").agg(
+        F.count("*").alias("card_count"),
+        F.sum("transactions").alias("transaction_count"),
+        F.sum("frauds").alias("fraud_count"),
+        F.sum("lost").cast(MONEY_TOTAL).alias("fraud_amount"),
+    )
+    return holders.select("cust_id").dropna().distinct().join(totals, "cust_id", "left").fillna(0)
+
+
+def monthly_spending(transactions: DataFrame) -> DataFrame:
+    """The number and net sum of each card's different transactions per month, where time and amount are valid."""
+    payments = transactions.distinct().withColumn("month_start", F.trunc(paid_at().cast("date"), "month"))
+    # Invalid rows are left out by their null amount: a filter would be pushed down and parse every row twice.
+    payments = payments.withColumn("amount", F.when(F.col("month_start").isNotNull(), amount()))
+    spending = payments.groupBy(F.col("credit_card_id").alias("card_number"), "month_start").agg(
+        F.count("amount").alias("transaction_count"), F.sum("amount").cast(MONEY_TOTAL).alias("net_spend")
+    )
+    return spending.where(F.col("transaction_count") > 0)
+
+
 def cards_with_holders(spark: SparkSession, folder: str) -> DataFrame:
     """Each card beside its holder's age and segment."""
     return attach_holders(read_table(spark, folder, "cards"), read_table(spark, folder, "cardholders"))
@@ -78,7 +125,7 @@ def cards_with_holders(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_with_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with each of its flags, or with a null flag if it was never investigated."""
     transactions, flags = read_table(spark, folder, "card_transactions"), read_table(spark, folder, "fraud_flags")
-    return salted_join(transactions, flags, "transaction_id", "left", right_hot=hot_keys(flags, "transaction_id"))
+    return expanding_join(transactions, flags, "transaction_id")
 
 
 def flagged_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,51 +135,17 @@ def flagged_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The share of transactions that are confirmed fraud, per customer segment and kind of merchant."""
-    transactions = read_table(spark, folder, "card_transactions").where(F.col("transaction_id").isNotNull())
-    cards = read_table(spark, folder, "cards").select("card_number", "cust_id").distinct()
-    holders = read_table(spark, folder, "cardholders").select("cust_id", "customer_segment").distinct()
-    card_segments = attach_holders(cards, holders).select(F.col("card_number").alias("credit_card_id"), "customer_segment")
-
-    segments = ["customer_segment", "transaction_segment"]
-    reached = transactions.join(card_segments.distinct(), "credit_card_id").select(*segments, "transaction_id")
-    marked = mark_fraud(reached.distinct(), read_table(spark, folder, "fraud_flags"), transactions)
-    counts = marked.groupBy(*segments).agg(
-        F.count("*").alias("transaction_count"), F.count_if("is_fraud").alias("fraud_count")
-    )
-    return counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("transaction_count"))
+    return fraud_rates(*(read_table(spark, folder, name) for name in CARD_DATASETS))
 
 
 def customer_fraud_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's cards, transactions and confirmed fraud. A shared card counts for each holder."""
-    transactions = read_table(spark, folder, "card_transactions").where(F.col("credit_card_id").isNotNull())
-    marked = mark_fraud(transactions.distinct(), read_table(spark, folder, "fraud_flags"), transactions)
-    # Summing per card first reduces the busiest card to one row before the join on the card number.
-    usage = marked.groupBy(F.col("credit_card_id").alias("card_number")).agg(
-        F.count("*").alias("transactions"),
-        F.count_if("is_fraud").alias("frauds"),
-        F.sum(F.when(F.col("is_fraud"), amount())).alias("lost"),
-    )
-
-    cards = read_table(spark, folder, "cards").select("card_number", "cust_id").dropna()
-    owned = salted_join(cards.distinct(), usage, "card_number", "left", left_hot=hot_keys(cards, "card_number"))
-    totals = owned.groupBy("cust_id").agg(
-        F.count("*").alias("card_count"),
-        F.sum("transactions").alias("transaction_count"),
-        F.sum("frauds").alias("fraud_count"),
-        F.sum("lost").cast(MONEY_TOTAL).alias("fraud_amount"),
-    )
-    customers = read_table(spark, folder, "cardholders").select("cust_id").dropna().distinct()
-    return customers.join(totals, "cust_id", "left").fillna(0)
+    return fraud_exposure(*(read_table(spark, folder, name) for name in CARD_DATASETS))
 
 
 def card_months_over_limit(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a card's spending, net of refunds, was above its highest recorded limit."""
-    transactions = read_table(spark, folder, "card_transactions").distinct()
-    payments = transactions.withColumn("month_start", F.trunc(paid_at().cast("date"), "month"))
-    payments = payments.withColumn("amount", F.when(F.col("month_start").isNotNull(), amount()))
-    spending = payments.groupBy(F.col("credit_card_id").alias("card_number"), "month_start").agg(
-        F.count("amount").alias("transaction_count"), F.sum("amount").cast(MONEY_TOTAL).alias("net_spend")
-    )
+    spending = monthly_spending(read_table(spark, folder, "card_transactions"))
     cards = read_table(spark, folder, "cards").groupBy("card_number")
     limits = cards.agg(F.max(parse_digits(F.col("credit_limit"), 12)).alias("credit_limit"))
     over = spending.join(limits, "card_number").where(F.col("net_spend") > F.col("credit_limit"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import distinct_items
 from quayside.operators.layout import spread
 from quayside.operators.pairs import frequent_pairs
+from quayside.scratch import materialize
 from quayside.sources.tables import read_table
-from quayside.storage import materialize
 
 
 def recipes_with_ingredient(spark: SparkSession, folder: str, ingredient: str = "apple") -> DataFrame:
@@ -41,4 +41,5 @@ def recipe_ingredient_pairs(spark: SparkSession, folder: str, min_recipes: int =
     pairs = frequent_pairs(baskets, min_recipes)
     pairs = pairs.join(usage.toDF("item_a", "uses_a"), "item_a").join(usage.toDF("item_b", "uses_b"), "item_b")
     lift = F.col("support").cast("double") * recipes / (F.col("uses_a").cast("double") * F.col("uses_b"))
-    return pairs.select("item_a", "item_b", "support", lift).toDF("ingredient_a", "ingredient_b", "recipe_count", "lift")
+    lifted = pairs.select("item_a", "item_b", "support", lift)
+    return lifted.toDF("ingredient_a", "ingredient_b", "recipe_count", "lift")

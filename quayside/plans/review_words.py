@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import hot_keys, salted_join
+from quayside.operators.joins import join_counts
 from quayside.operators.ranking import top_k, top_k_per_group
 from quayside.operators.sketches import approx_frequent_items
 from quayside.operators.words import with_words, word_rows
 from quayside.plans.reviews import HIGHEST_SCORE, LOWEST_SCORE
+from quayside.scratch import materialize
 from quayside.sources.tables import read_review_texts
-from quayside.storage import materialize
 
 
 def review_text_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +61,11 @@ def review_product_keywords(spark: SparkSession, folder: str, top: int = 5) -> D
     usage = materialize(words.groupBy("product_id", "word").agg(F.count("*").alias("word_count")), "word-usage")
 
     products = usage.agg(F.count_distinct("product_id")).scalar()
-    rarity = usage.groupBy("word").count().select("word", F.log((products + 1) / (F.col("count") + 1)).alias("rarity"))
-    weighted = salted_join(usage, rarity, "word", left_hot=hot_keys(usage, "word"))
-    weighted = weighted.withColumn("weight", F.col("word_count") * F.col("rarity"))
-    # Rounding keeps the last bits of a logarithm from deciding between words of equal weight.
-    heaviest_first = [F.round("weight", 6).desc(), "word"]
+    products_per_word = materialize(usage.groupBy("word").count(), "word-spread")
+    rarity = F.log((products + 1) / (F.col("count") + 1))
+    weighted = join_counts(usage, products_per_word, "word").withColumn("weight", F.col("word_count") * rarity)
+    # Rounding to six decimals keeps the last bits of a logarithm from deciding between words of equal weight.
+    heaviest_first = [F.rint(F.col("weight") * 1e6).desc(), "word"]
     keywords = top_k_per_group(weighted, ["product_id"], heaviest_first, top, "word_rank")
     return keywords.select("product_id", "word_rank", "word", "word_count", "weight")
 

@@ -7,11 +7,11 @@ from quayside.functions.arrays import digest
 from quayside.functions.json_text import json_members
 from quayside.functions.parsing import parse_digits, parse_epoch_day
 from quayside.operators.graph import connected_components
-from quayside.operators.joins import hot_keys, salted_join
+from quayside.operators.joins import lookup_join
 from quayside.operators.sketches import approx_distinct
 from quayside.plans.profiles import latest_profiles
+from quayside.scratch import materialize
 from quayside.sources.tables import read_table
-from quayside.storage import materialize
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 5
 
@@ -37,6 +37,42 @@ def written_before(day: str) -> Column:
     return F.coalesce(review_day() < F.lit(day).cast("date"), F.lit(False))
 
 
+def collapse_copies(reviews: DataFrame) -> DataFrame:
+    """The review with the lowest id of each set of copies, with ``copy_count`` and ``product_count``."""
+    # Copies are counted by digest, and the text moves only once, on the unique review id.
+    firsts = reviews.groupBy(digest(*COPY_COLUMNS).alias("review")).agg(
+        F.min("review_id").alias("review_id"),
+        F.count("*").alias("copy_count"),
+        F.count_distinct("product_id").alias("product_count"),
+    )
+    return reviews.join(firsts.drop("review"), "review_id")
+
+
+def copy_links(reviews: DataFrame) -> DataFrame:
+    """Pairs of products that share a copied review.
+
+    Each product is paired with only the lowest one that has the same review, which connects as much as all pairs.
+    """
+    complete = reviews.dropna(subset=[*COPY_COLUMNS, "product_id"])
+    postings = materialize(complete.select(digest(*COPY_COLUMNS).alias("review"), "product_id"), "postings")
+    ends = postings.groupBy("review").agg(F.min("product_id").alias("lowest"), F.max("product_id").alias("highest"))
+    shared = ends.where(F.col("lowest") != F.col("highest"))
+    return lookup_join(postings, shared, "review").select("product_id", "lowest")
+
+
+def variant_families(reviews: DataFrame) -> DataFrame:
+    """Each reviewed product with the ``family_id`` and ``family_size`` of the products linked to it by copies."""
+    variants = connected_components(copy_links(reviews)).toDF("product_id", "family_id")
+    sizes = variants.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
+    members = lookup_join(variants, sizes, "family_id").unionByName(sizes.withColumn("product_id", F.col("family_id")))
+    products = reviews.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    return products.join(members, "product_id", "left").select(
+        "product_id",
+        F.coalesce("family_id", "product_id").alias("family_id"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
+    )
+
+
 def review_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: reviews, reviewers, the spread and mean of scores, and the share of helpful votes.
 
@@ -68,38 +104,14 @@ def review_approx_reviewers(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviews_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """The first review of each set of copies, with the number of copies and of products that they cover."""
-    reviews = read_table(spark, folder, "reviews")
-    # Copies are counted by digest, and the text moves only once, on the unique review id.
-    firsts = reviews.groupBy(digest(*COPY_COLUMNS)).agg(
-        F.min("review_id").alias("review_id"),
-        F.count("*").alias("copy_count"),
-        F.count_distinct("product_id").alias("product_count"),
-    )
-    return reviews.join(firsts, "review_id").select(
+    return collapse_copies(read_table(spark, folder, "reviews")).select(
         "review_id", "product_id", "user_id", "score", "review_time", "review_text", "copy_count", "product_count"
     )
 
 
 def product_variant_families(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's family: all products that a chain of copied reviews ties it to, named after the lowest."""
-    reviews = read_table(spark, folder, "reviews").where(F.col("product_id").isNotNull())
-    postings = reviews.dropna(subset=COPY_COLUMNS).select(digest(*COPY_COLUMNS).alias("review"), "product_id")
-    postings = materialize(postings.distinct(), "postings")
-    # Linking each product to the lowest one with the same review connects as much as linking all pairs.
-    anchors = postings.groupBy("review").agg(F.min("product_id").alias("anchor"), F.count("*").alias("products"))
-    shared = anchors.where(F.col("products") > 1)
-    links = salted_join(postings, shared, "review", left_hot=hot_keys(postings, "review"))
-    variants = connected_components(links.select("product_id", "anchor")).toDF("product_id", "family_id")
-
-    sizes = variants.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
-    members = salted_join(variants, sizes, "family_id", left_hot=hot_keys(variants, "family_id"))
-    members = members.unionByName(sizes.withColumn("product_id", F.col("family_id")))
-    products = reviews.select("product_id").distinct()
-    return products.join(members, "product_id", "left").select(
-        "product_id",
-        F.coalesce("family_id", "product_id").alias("family_id"),
-        F.coalesce("family_size", F.lit(1)).alias("family_size"),
-    )
+    return variant_families(read_table(spark, folder, "reviews"))
 
 
 def review_scores_by_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +120,8 @@ def review_scores_by_age(spark: SparkSession, folder: str) -> DataFrame:
     ages = latest_profiles(messages).withColumn("age", json_members(F.col("json_data"), "age string")["age"])
     band = (F.floor(parse_digits(F.col("age"), 3) / 10) * 10).cast("int")
     # Summing per reviewer first leaves one row per key on both sides of the join.
-    reviewers = (
-        read_table(spark, folder, "reviews")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("reviews"), F.sum(valid_score()).alias("points"), F.count(valid_score()).alias("scores"))
+    reviewers = read_table(spark, folder, "reviews").groupBy("user_id").agg(
+        F.count("*").alias("reviews"), F.sum(valid_score()).alias("points"), F.count(valid_score()).alias("scores")
     )
     return (
         reviewers.join(ages.select("user_id", band.alias("age_band")), "user_id", "left")

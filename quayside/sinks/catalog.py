@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quayside.storage import any_match, child, exists, work_folder
+from quayside.scratch import work_folder
+from quayside.storage import any_match, child, exists, no_rows
 
 
 class SchemaConflict(ValueError):
@@ -68,7 +69,7 @@ class CatalogTable:
         folder = self._unregistered_folder()
         catalog.createTable(self.name, path=folder, source=self.file_format, schema=columns)
         if folder:
-            self.spark.createDataFrame([], columns).write.insertInto(self.name, overwrite=True)
+            no_rows(self.spark, columns).write.insertInto(self.name, overwrite=True)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, creating the table if need be. Columns match by name, in any letter case.

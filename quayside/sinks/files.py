@@ -1,11 +1,13 @@
 """Output folders: results, and the reports of what a job set aside."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage import child, work_folder
+from quayside.functions.csv_text import DIALECT
+from quayside.scratch import work_folder
+from quayside.storage import child, is_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,35 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     return str(output) if output else work_folder(spark, purpose)
 
 
+def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` in place of any earlier output. A path that holds anything else is refused, not cleared."""
+    if not is_replaceable(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not the output of a job; choose another output folder")
+    writer = rows.write.options(**_format_options(file_format))
+    writer.save(path, file_format, "overwrite", list(partition_by) or None, partitionOverwriteMode="static")
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write those partitions of a Parquet table that ``rows`` fall in, and leave all others as they are."""
+    rows.write.save(path, "parquet", "overwrite", list(partition_by), partitionOverwriteMode="dynamic")
+
+
 def replace_files(rows: DataFrame, path: str, file_format: str = "parquet", files: int | None = None) -> DataFrame:
     """Write ``rows`` in place of any earlier output, and return them as read back with the same schema.
 
-    JSON is written as one line per row. ``files`` fixes the number of files at the cost of a shuffle; by
-    default every task writes its own.
+    JSON is written as one line per row, CSV with a header. ``files`` fixes the number of files at the cost of
+    a shuffle; by default every task writes its own.
     """
-    laid_out = rows if files is None else rows.repartition(files)
-    laid_out.write.save(path, format=file_format, mode="overwrite")
-    return rows.sparkSession.read.load(path, format=file_format, schema=rows.schema)
+    write_folder(rows if files is None else rows.repartition(files), path, file_format)
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **_format_options(file_format))
+
+
+def _format_options(file_format: str) -> dict[str, str | bool]:
+    if file_format != "csv":
+        return {}
+    # Spark's CSV writer trims every value unless it is told not to.
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return {**DIALECT, **untrimmed, "header": True, "multiLine": True, "lineSep": "\n"}
 
 
 def set_aside(rows: DataFrame, output: str, name: str) -> int:

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import lookup_join
+from quayside.scratch import materialize
+from quayside.sinks.files import write_folder
 from quayside.storage import child, highest_marker, touch
 
 _MARKER = "_VERSION_"
@@ -34,18 +37,20 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
         version = self.version() + 1
-        rows.write.parquet(self._snapshot(version), mode="overwrite")
+        write_folder(rows, self._snapshot(version))
         touch(self.spark, child(self._snapshot(version), f"{_MARKER}{version}"))
 
     def upsert(self, changes: DataFrame, key: str) -> None:
         """Let each change replace all stored rows that have its key, or add it if there are none.
 
-        ``changes`` has one row per non-null key and is read twice. The table's last column,
-        ``merge_action``, tells whether this merge "updated", "inserted" or "kept" a row.
+        ``changes`` has one row per non-null key. While their keys are few enough to broadcast, the stored
+        rows are not shuffled. The table's last column, ``merge_action``, tells whether this merge "updated",
+        "inserted" or "kept" a row.
         """
-        stored = self.read().select(*changes.columns)
-        kept = stored.join(changes.select(key), key, "left_anti").withColumn("merge_action", F.lit("kept"))
-        known = stored.select(key).distinct().withColumn("merge_action", F.lit("updated"))
+        changes = materialize(changes, "changes")
+        stored, keys = self.read().select(*changes.columns), changes.select(key)
+        kept = lookup_join(stored, keys, key, "left_anti").withColumn("merge_action", F.lit("kept"))
+        known = stored.select(key).distinct().join(keys, key, "left_semi").withColumn("merge_action", F.lit("updated"))
         merged = changes.join(known, key, "left").fillna({"merge_action": "inserted"})
         self.replace(kept.unionByName(merged).select(*changes.columns, "merge_action"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.parsing import without_null_marker
 from quayside.operators.layout import spread
 from quayside.schemas import TABLES, TITLES
-from quayside.storage import child
+from quayside.storage import child, exists
 
 BATCH_BYTES_PER_CORE = 512 * 1024**2
 
@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The files of a Parquet table as a stream, in batches of ``max_files`` or else of a size to fill the cluster."""
+    """The files of a table as a stream, in batches of ``max_files`` or else of a size that fills the cluster."""
+    if not exists(spark, table_path(folder, name)):
+        raise FileNotFoundError(f"{folder} holds no table {name}")
     if max_files:
         limit = {"maxFilesPerTrigger": max_files}
     else:

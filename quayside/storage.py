@@ -1,34 +1,31 @@
-"""Paths on any Hadoop file system, and the shared folder that holds intermediate results."""
-
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+"""Paths on any Hadoop file system: local, HDFS or an object store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Entries that Spark leaves in a folder that it has written, or begun to write.
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*}"
+
 
 def child(folder: str, *names: str) -> str:
     """Join path segments with slashes, which suits URIs and local paths alike."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def _matches(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()
 
 
@@ -37,6 +34,16 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is free, an empty folder, or the output of an earlier Spark job."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    if file_system.getFileStatus(location).isFile():
+        return False
+    return any_match(spark, child(path, _SPARK_OUTPUT)) or not any_match(spark, child(path, "*"))
+
+
 def highest_marker(spark: SparkSession, prefix: str) -> int:
     """The greatest n for which a file ``<prefix><n>`` exists, or 0. The prefix ends in an underscore."""
     names = [status.getPath().getName() for status in _matches(spark, f"{prefix}*")]
@@ -45,49 +52,17 @@ def highest_marker(spark: SparkSession, prefix: str) -> int:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it is never seen half written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location).close()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that no other run uses, below the shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or _checkpoint_folder(spark)
-    return child(root, f"{purpose}-{uuid.uuid4().hex}")
-
-
-def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        own_folder = tempfile.mkdtemp(prefix="quayside-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage, so a lost executor costs only a re-read, and it gives the optimizer the true size
-    of the rows when it decides whether to broadcast them.
-    """
-    folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Their lineage is kept, so lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The columns of ``schema`` from a Parquet folder, or no rows if nothing has been written there yet."""
     if not exists(spark, folder):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder).select(*schema.names)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_text import json_members
 from quayside.plans.profiles import PERSON_MEMBERS, latest_profiles
+from quayside.scratch import cached
 from quayside.sinks.files import output_folder, stores_result
 from quayside.sources.tables import stream_table
-from quayside.storage import cached, child, highest_marker, read_or_empty, touch
+from quayside.storage import child, highest_marker, read_or_empty, touch
 from quayside.streaming.runner import run_stream
 from quayside.streaming.state import first_arrivals
 from quayside.streaming.tables import MergedTable, append_batch
@@ -30,7 +31,8 @@ def stream_profile_ingest(
     output = output_folder(spark, output, "profile-ingest")
     table, envelope = child(output, "profiles"), ["message_id", "user_id", "sent_at"]
     feed = stream_table(spark, folder, "profile_messages", max_files).select(*envelope, "json_data")
-    messages = first_arrivals(feed, ["message_id"]).withColumn("person", json_members(F.col("json_data"), PERSON_MEMBERS))
+    person = json_members(F.col("json_data"), PERSON_MEMBERS)
+    messages = first_arrivals(feed, ["message_id"]).withColumn("person", person)
 
     def profiles(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("person").isNotNull()).select(*envelope, "person.*")

@@ -35,7 +35,8 @@ def stream_review_word_counts(
 ) -> DataFrame:
     """Keep each month's word counts in ``<output>/word_counts``. Reviews without a valid time have a null month."""
     output = output_folder(spark, output, "word-counts")
-    reviews = stream_table(spark, folder, "reviews", max_files).withColumn("month_start", F.trunc(review_day(), "month"))
+    reviews = stream_table(spark, folder, "reviews", max_files)
+    reviews = reviews.withColumn("month_start", F.trunc(review_day(), "month"))
     words = word_rows(reviews, "review_text", ["month_start"]).withColumn("word_count", F.lit(1).cast("bigint"))
     table = _monthly_totals(child(output, "word_counts"), words, ["word_count"])
     run_stream(words, table.merge, output, interval)

@@ -10,7 +10,7 @@ from quayside.storage import child
 BatchWriter = Callable[[DataFrame, int], None]
 
 # No row is ever too late for these jobs, so their state has no watermark and grows with the data. RocksDB
-# keeps it on disk, and uploads only each batch's changes to the checkpoint.
+# keeps it on disk, and uploads only each batch's changes to the checkpoint. The session's own settings win.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,7 +31,9 @@ def run_stream(stream: DataFrame, write_batch: BatchWriter, output: str, interva
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
-    with scoped_settings(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    defaults = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    with scoped_settings(spark, defaults):
         query = writer.start(checkpointLocation=child(output, "checkpoint"))
     try:
         query.awaitTermination()

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.aggregates import column_values
-from quayside.storage import cached, child, exists, read_or_empty, touch
+from quayside.scratch import cached
+from quayside.sinks.files import write_folder, write_partitions
+from quayside.storage import child, exists, read_or_empty, touch
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Append a batch as a partition of its own, which a second attempt simply overwrites."""
-    rows.write.parquet(child(folder, f"batch={batch_id}"), mode="overwrite")
+    write_folder(rows, child(folder, f"batch={batch_id}"))
 
 
 @dataclass(frozen=True)
@@ -40,23 +42,22 @@ class MergedTable:
         staged only copies them again, so a stop at any point neither loses rows nor counts the batch twice.
         """
         if batch_id == 0:
-            self._write(self.combine(batch), overwrite="static")
+            write_folder(self._laid_out(self.combine(batch)), self.folder, partition_by=[self.partition_by])
             return
         spark, staged = batch.sparkSession, f"{self.folder}_staged"
         marker = child(staged, f"_BATCH_{batch_id}")
         if not exists(spark, marker):
             self._stage(self.combine(batch), staged)
             touch(spark, marker)
-        self._write(read_or_empty(spark, staged, self.schema), overwrite="dynamic")
+        write_partitions(self._laid_out(read_or_empty(spark, staged, self.schema)), self.folder, [self.partition_by])
 
     def _stage(self, changes: DataFrame, staged: str) -> None:
         with cached(changes):
             touched, partition = column_values(changes, self.partition_by), F.col(self.partition_by)
             affected = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
             stored = self.read(changes.sparkSession).where(affected)
-            self.combine(stored.unionByName(changes)).write.parquet(staged, mode="overwrite")
+            write_folder(self.combine(stored.unionByName(changes)), staged)
 
-    def _write(self, rows: DataFrame, overwrite: str) -> None:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.folder, mode="overwrite", partitionBy=self.partition_by)
+        return rows.hint("rebalance", self.partition_by)

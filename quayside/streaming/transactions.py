@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import lookup_join
 from quayside.plans.cards import amount, paid_at
 from quayside.schemas import CARD_TRANSACTIONS
-from quayside.sinks.files import output_folder, stores_result
+from quayside.scratch import cached
+from quayside.sinks.files import output_folder, stores_result, write_folder
 from quayside.sources.tables import read_table, stream_table
-from quayside.storage import cached, child, read_or_empty
+from quayside.storage import child, read_or_empty
 from quayside.streaming.runner import run_stream
 from quayside.streaming.state import drop_nearby_copies, first_arrivals, join_streams
 from quayside.streaming.tables import append_batch
@@ -70,8 +72,9 @@ def stream_fraud_alerts(
         "transaction_id",
         TRANSACTION_ID_SLICES,
     ).dropDuplicates()
-    cards = read_table(spark, folder, "cards").select("card_number", "cust_id").distinct()
-    owners = cards.join(read_table(spark, folder, "cardholders"), "cust_id", "left_semi")
+    cards = read_table(spark, folder, "cards").select("card_number", "cust_id")
+    holders = read_table(spark, folder, "cardholders").select("cust_id").distinct()
+    owners = lookup_join(cards.distinct(), holders, "cust_id", source=cards)
 
     def alerts(rows: DataFrame) -> DataFrame:
         return rows.join(owners, "card_number").select(*payment, "card_number", "cust_id", "fraud_flag")
@@ -79,7 +82,7 @@ def stream_fraud_alerts(
     def write(batch: DataFrame, batch_id: int) -> None:
         # Read back outside the stateful query, the batch has a known size and adaptive execution: Spark
         # broadcasts it if it is small, and splits a busy card if it is not.
-        batch.write.parquet(staged, mode="overwrite")
+        write_folder(batch, staged)
         append_batch(alerts(read_or_empty(spark, staged, batch.schema)), table, batch_id)
 
     with cached(owners):

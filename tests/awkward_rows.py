@@ -251,13 +251,14 @@ MISTYPED_ARTICLE = {
     "title": 12,
     "paragraphs": [{"context": False, "qas": [_question("q", ("2", 5), (2.5, "x"), (2**63, "y")), 1]}, "p"],
 }
+BAD_ENDINGS = ["", ', {"cat', ", null]", ", 1]", ', ""]', ", []]", "] x", "]]"]
 JSON_FILES = delivered(
     ("prizes", json.dumps(PRIZES, indent=2)),
     ("prizes", json.dumps(MISTYPED_PRIZES)),
     ("prizes", '\r\n {"category": "caf\\u00e9 \\ud83d\\ude00", "prize_year": 1e3, "laureates": [{}]}\n'),
     ("prizes", '{"category": "twice", "category": "twice", "laureates": [{"id": "5"}]}'),
     *(("prizes", text) for text in ["[]", "{}", "", " \t\r\n", "\f", "null", "7", '"text"', "<html>Error</html>"]),
-    *(("prizes", '[{"lost": "a"}' + tail) for tail in ["", ', {"cat', ", null]", ", 1]", ', ""]', ", []]", "] x", "]]"]),
+    *(("prizes", '[{"lost": "a"}' + tail) for tail in BAD_ENDINGS),
     ("prizes", '{"lost": "a"}\n{"lost": "b"}'),
     ("qa_articles", json.dumps(QA_ARTICLES, indent=1)),
     ("qa_articles", json.dumps(MISTYPED_ARTICLE)),

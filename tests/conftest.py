@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from quayside.session import build_session
+from quayside.session import build_session, scoped_settings
 from tests.awkward_rows import AWKWARD_TABLES
 from tests.helpers import write_tables
 
@@ -51,3 +51,11 @@ def empty(tmp_path_factory) -> str:
 def folder(request) -> str:
     """Each folder of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Neither broadcast small tables nor merge small partitions, as if the data were large."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, settings):
+        yield

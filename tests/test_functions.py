@@ -131,3 +131,18 @@ def test_json_members_are_text(spark):
 def test_only_objects_count_as_records(spark):
     texts = ["{}", "[]", "[{}, {}]", "[{}, null]", "[[{}]]", "1", None]
     assert apply(spark, json_record_count, texts) == [1, 0, 2, None, None, None, None]
+
+
+def test_damaged_documents_have_no_records(spark):
+    document = '[{"a": [1, -2.5e3, true, null], "b": {"c": "x\\"\\u00e9"}}, {"_closing": 1}]'
+    texts = [document[:end] for end in range(len(document) + 1)]
+    texts += [document[:place] + document[place + 1 :] for place in range(len(document))]
+    texts += [document + tail for tail in ["]", ",[]", ',[{"_closing": 1}]]', " x"]]
+    texts += ["{},{}", "{}],[{}", "null", '""', '[""]', '{"a": NaN}', '{"a": "\t"}', '{"a": "\\q"}', "{'a': 1}"]
+
+    def count(text: str) -> int | None:
+        value = json.loads(text) if _python_accepts(text) else None
+        items = value if isinstance(value, list) else [value]
+        return len(items) if all(isinstance(item, dict) for item in items) else None
+
+    assert apply(spark, json_record_count, texts) == [count(text) for text in texts]

@@ -129,7 +129,8 @@ def test_vector_export_holds_every_stage_of_a_review(spark, tmp_path):
 
 
 def test_saved_vocabulary_applies_to_other_reviews(spark, tmp_path):
-    early = write_tables(tmp_path / "early", reviews=[{"review_id": 1, "review_time": "5", "review_text": "tea cup tea"}])
+    first = {"review_id": 1, "review_time": "5", "review_text": "tea cup tea"}
+    early = write_tables(tmp_path / "early", reviews=[first])
     later = write_tables(tmp_path / "later", reviews=[{"review_id": 2, "review_text": "cup new cup"}])
     review_vectors_saved_vocabulary(spark, early, early)
     assert_rows(review_term_counts(spark, later, f"{early}/vocabulary"), [(2, "cup", 1, 2)])
@@ -152,7 +153,8 @@ def test_merging_the_same_files_again_changes_no_title(spark, awkward, tmp_path)
 
 def deliver_transactions(folder, file_id: int, name: str, *lines: str, top: str = header("card_transactions")) -> str:
     arrival = {"file_id": file_id, "file_name": name, "arrived_at": datetime(2022, 1, 1 + file_id % 10)}
-    return write_tables(folder, csv_files=[{**arrival, "dataset": "card_transactions", "file_text": "\n".join([top, *lines])}])
+    file = {**arrival, "dataset": "card_transactions", "file_text": "\n".join([top, *lines])}
+    return write_tables(folder, csv_files=[file])
 
 
 def test_each_file_name_is_loaded_once_however_late_it_turns_up(spark, tmp_path):

@@ -5,10 +5,11 @@ import random
 import numpy as np
 import pytest
 
-from quayside.models.fraud_risk import fraud_risk_model
+from quayside.models.fraud_risk import fraud_risk_model, fraud_risk_scores
 from quayside.models.score_prediction import review_score_prediction
 from quayside.models.sentiment import review_sentiment_model
 from quayside.models.topics import review_topics
+from quayside.schemas import CARD_TRANSACTIONS
 from tests.helpers import assert_rows, table_rows, write_tables
 
 EARLY, LATE = "1625097599", "1625097600"
@@ -43,22 +44,38 @@ def test_sentiment_depends_only_on_word_counts_and_earlier_labels(spark, tmp_pat
     others = [(1, LATE, "Tea, good!"), (3, EARLY, "good <b>tea"), (2, "soon", "the good tea")] * 20
     folder = reviews_folder(tmp_path, "score review_time review_text", [*training, *others, (None, None, None)])
     rows = review_sentiment_model(spark, folder).orderBy("review_id").collect()
-    assert [(row.label, row.is_training) for row in rows[8:13]] == [(1, True), (0, True), (0, False), (None, False), (0, False)]
+    labels = [(row.label, row.is_training) for row in rows[8:13]]
+    assert labels == [(1, True), (0, True), (0, False), (None, False), (0, False)]
     assert {row.probability for row in rows[10:-1]} == {rows[0].probability}
     assert rows[1].probability < rows[-1].probability < rows[0].probability
 
 
 def test_fraud_risk_scores_each_different_valid_transaction(spark, awkward):
-    scored = fraud_risk_model(spark, awkward).selectExpr("transaction_id", "label", "is_training", "risk BETWEEN 0 AND 1")
+    scored = fraud_risk_model(spark, awkward)
+    scored = scored.selectExpr("transaction_id", "label", "is_training", "risk BETWEEN 0 AND 1")
     labels = [("t1", 1, True), ("t1", 1, True), ("t2", 0, True), ("t3", 0, True), ("t7", 1, False)]
     assert_rows(scored, [(*row, True) for row in labels])
 
 
+def test_saved_scorecard_ignores_later_fraud_and_scores_new_payments(spark, tmp_path):
+    def payments(prefix: str, time: str, value: str, segment: str | None) -> list[dict]:
+        return [dict(zip(CARD_TRANSACTIONS.names, (f"{prefix}{n}", time, None, value, segment))) for n in range(5)]
+
+    risky, safe = payments("r", "2021-01-01 03:00:00", "900", "BET"), payments("s", "2021-01-01 12:00:00", "-5", None)
+    later = payments("l", "2021-10-01 00:00:00", "50", "NEW")
+    flags = [{"transaction_id": row["transaction_id"], "fraud_flag": "1"} for row in risky + later]
+    folder = write_tables(tmp_path, card_transactions=risky + safe + later, fraud_flags=flags)
+    risks = {row.transaction_id: row.risk for row in fraud_risk_model(spark, folder, folder).collect()}
+    assert risks["s0"] < risks["l0"] == 0.5 < risks["r0"]
+    assert_rows(fraud_risk_scores(spark, folder, f"{folder}/scorecard").select("transaction_id", "risk"), risks.items())
+
+
 def test_unseen_reviewers_and_products_get_the_mean_score(spark, tmp_path):
     rows = [("u", "p", 5, EARLY), ("v", "q", 2, EARLY), ("u", "p", 1, LATE), ("new", "new", 1, None)]
     unusable = [(None, "p", 5, EARLY), ("u", None, 5, EARLY), ("u", "p", 47, EARLY)]
     folder = reviews_folder(tmp_path, "user_id product_id score review_time", rows + unusable)
-    high, low, again, unseen = (r.predicted_score for r in review_score_prediction(spark, folder).sort("review_id").collect())
+    predictions = review_score_prediction(spark, folder).sort("review_id").collect()
+    high, low, again, unseen = (row.predicted_score for row in predictions)
     assert low < unseen == 3.5 < high == again
 
 
@@ -78,7 +95,8 @@ def test_topics_recover_separate_subjects(spark, tmp_path):
 
 @pytest.mark.parametrize("model", [review_sentiment_model, review_topics])
 def test_every_awkward_review_is_scored(spark, awkward, model):
-    assert_rows([row[:1] for row in model(spark, awkward).collect()], [(r["review_id"],) for r in table_rows(awkward, "reviews")])
+    expected = [(row["review_id"],) for row in table_rows(awkward, "reviews")]
+    assert_rows([row[:1] for row in model(spark, awkward).collect()], expected)
 
 
 def test_a_single_label_gives_the_base_rate(spark, tmp_path):

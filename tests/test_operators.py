@@ -9,9 +9,9 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators import graph, pairs
+from quayside.operators import graph, joins, pairs
 from quayside.operators.aggregates import column_values, latest_per_key, pivot_count
-from quayside.operators.joins import HotKey, hot_keys, salted_join
+from quayside.operators.joins import HotKey, expanding_join, hot_keys, join_counts, lookup_join, salted_join
 from quayside.operators.ranking import number_rows, top_k, top_k_per_group
 from quayside.operators.sketches import approx_distinct, approx_frequent_items, approx_quantiles
 from quayside.operators.vocabulary import learn_vocabulary, vectorize
@@ -19,16 +19,10 @@ from quayside.session import scoped_settings
 from tests.helpers import assert_rows
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    """Neither broadcast small tables nor merge small partitions, as if the data were large."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with scoped_settings(spark, settings):
-        yield
-
-
 def largest_partition_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    # Using every column keeps the optimizer from removing a join whose columns nobody reads.
+    partitions = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.hash(*rows.columns)))
+    sizes = [row.size for row in partitions.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -59,6 +53,41 @@ def test_salted_join_spreads_identical_rows(spark, fixed_partitions):
     assert largest_partition_share(salted_join(facts, lookup, "key", left_hot=hot_keys(facts, "key"))) < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_large_lookup_is_joined_in_slices(spark, fixed_partitions, how):
+    key = F.when(F.col("id") % 2 == 0, F.least("id", F.lit(6)))
+    facts = spark.range(400_000, numPartitions=8).select(key.alias("key"))
+    lookup = spark.range(3, 10).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
+    joined, plain = lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how)
+    assert_rows(joined.groupBy(*joined.columns).count(), plain.groupBy(*plain.columns).count())
+    assert largest_partition_share(joined) < largest_partition_share(plain)
+
+
+def test_small_lookup_needs_no_search_for_hot_keys(spark, monkeypatch):
+    monkeypatch.delattr(joins, "hot_keys")
+    assert lookup_join(spark.range(100), spark.range(10), "id").count() == 10
+
+
+def test_expanding_join_spreads_the_details_of_one_row(spark, fixed_partitions):
+    details = spark.range(400_000, numPartitions=8).select(F.lit(1).cast("bigint").alias("key"), "id")
+    joined = expanding_join(spark.range(3).toDF("key"), details, "key")
+    assert_rows(joined.groupBy("key").agg(F.count("*"), F.count("id")), [(0, 1, 0), (1, 400_000, 400_000), (2, 1, 0)])
+    assert largest_partition_share(joined) <= 0.5
+
+
+def test_anti_join_refuses_to_slice_its_right_side(spark):
+    with pytest.raises(ValueError, match="left_anti"):
+        salted_join(spark.range(1), spark.range(1), "id", "left_anti", right_hot=[HotKey(0, 2)])
+
+
+def test_counts_reach_common_rare_and_overlong_keys_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_COMMON_KEYS", 4)
+    words = ["common"] * 6 + ["long" * 20] * 6 + ["rare", "rare", "once", None]
+    rows = spark.createDataFrame(enumerate(words), "place int, word string")
+    counts = rows.groupBy("word").count()
+    assert_rows(join_counts(rows, counts, "word"), rows.join(counts, "word"))
+
+
 def test_row_numbers_equal_a_window_when_a_group_spans_many_ranges(spark, fixed_partitions):
     group = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 2 == 0, (F.col("id") % 7).cast("string"))
     day = F.when(F.col("id") % 11 > 0, F.least(F.col("id") % 13, F.lit(3)))
@@ -79,7 +108,8 @@ def test_top_k_breaks_ties_as_told(spark):
 
 
 def test_latest_row_is_kept_whole(spark):
-    rows = spark.createDataFrame([("old", 1, 1), (None, 1, 2), ("undated", 1, None), ("x", None, None)], "v string, k int, t int")
+    versions = [("old", 1, 1), (None, 1, 2), ("undated", 1, None), ("x", None, None)]
+    rows = spark.createDataFrame(versions, "v string, k int, t int")
     assert_rows(latest_per_key(rows, ["k"], ["t"]), [(None, 1, 2), ("x", None, None)])
 
 
@@ -110,9 +140,8 @@ def test_a_huge_basket_counts_without_being_expanded(spark):
     assert_rows(pairs.frequent_pairs(baskets_of(spark, lists), 2), [(1, 2, 2), (1, 3, 2), (2, 3, 2)])
 
 
-def test_components_follow_long_chains_and_hubs(spark, monkeypatch):
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch, fixed_partitions):
     monkeypatch.setattr(graph, "hot_keys", lambda rows, key: [HotKey(999, 3), HotKey(500, 2)])
-    monkeypatch.setattr(graph, "ROWS_PER_SLICE", 0)
     shuffled = random.Random(1).sample(range(100, 160), 60)
     edges = [*zip(range(39), range(1, 40)), *zip(shuffled, shuffled[1:]), *((999, leaf) for leaf in range(500, 550))]
     found = graph.connected_components(spark.createDataFrame(edges * 2 + [(7, 7), (2000, 2000)], "a int, b int"))
@@ -120,7 +149,7 @@ def test_components_follow_long_chains_and_hubs(spark, monkeypatch):
     assert_rows(found, expected + [(n, 500) for n in [*range(501, 550), 999]])
 
 
-def test_pagerank_equals_the_sum_over_explicit_neighbours(spark, monkeypatch):
+def test_pagerank_equals_the_sum_over_explicit_neighbours(spark, monkeypatch, fixed_partitions):
     monkeypatch.setattr(graph, "hot_keys", lambda rows, key: hot_keys(rows, key, 3))
     groups = [[1, 2, 3], [3, 2, 1], [1, 2], [1, 2, 4, 5], [5, 6], [7], [], None, [8, 9], [1, 9]]
     neighbours = defaultdict(set)

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.scratch import discarding_intermediates, materialize, work_folder
 from quayside.sinks.catalog import CatalogTable, SchemaConflict, ensure_schema
 from quayside.sinks.files import replace_files
 from quayside.sinks.snapshots import SnapshotTable
-from quayside.storage import materialize, work_folder
 from tests.helpers import assert_rows
 
 
@@ -29,6 +29,20 @@ def test_output_is_replaced_and_its_file_count_can_be_fixed(spark, tmp_path):
     assert len(list(tmp_path.glob("*.json"))) == 1
 
 
+def test_output_never_replaces_files_that_no_job_wrote(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            replace_files(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
+def test_csv_output_keeps_padding_quotes_and_line_breaks(spark, tmp_path):
+    rows = spark.createDataFrame([(1, ' a "b",\r\nc\\ '), (2, None)], "id int, note string")
+    assert_rows(replace_files(rows, str(tmp_path), "csv"), rows)
+
+
 def test_schema_is_created_once(spark, table):
     ensure_schema(spark, table.schema_name, comment="another")
     assert spark.catalog.getDatabase(table.schema_name).description == "It's for a test"
@@ -93,6 +107,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(5), "test").inputFiles())
 
 
+def test_only_the_intermediate_results_of_a_block_are_discarded(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(5), "earlier")
+    with discarding_intermediates(spark):
+        materialize(earlier, "passing")
+        report = replace_files(earlier, work_folder(spark, "report"))
+        assert list(shared.glob("passing-*"))
+    assert not list(shared.glob("passing-*"))
+    assert earlier.count() == report.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

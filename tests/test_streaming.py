@@ -40,7 +40,9 @@ def run_and_stop_before_the_commit(stream, write_batch, *arguments) -> None:
 
 
 @pytest.mark.parametrize(("module", "name", "statement"), STREAMS, ids=[name for _, name, _ in STREAMS])
-def test_stream_survives_stops_late_rows_and_redeliveries(spark, landing, tmp_path, monkeypatch, module, name, statement):
+def test_stream_survives_stops_late_rows_and_redeliveries(
+    spark, landing, tmp_path, monkeypatch, module, name, statement
+):
     job, output = getattr(module, name), str(tmp_path / "output")
     deliver_third(landing, 0)
     job(spark, landing, output)
@@ -97,3 +99,8 @@ def test_merge_leaves_other_partitions_alone_and_repairs_a_half_replaced_one(spa
     table.merge(counts((2, "b", 5)), 1)
     assert_rows(table.read(spark), [(1, "a", 1), (2, "b", 6), (2, "c", 1)])
     assert set(tmp_path.glob("table/part=1/*")) == untouched
+
+
+def test_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table reviews"):
+        reviews.stream_review_daily_scores(spark, str(tmp_path))
