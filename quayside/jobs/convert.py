@@ -1,16 +1,37 @@
-"""Turn CSV or JSON exports of any size and layout into Parquet, which later jobs can split and prune."""
+"""Turn exports of any size and layout into the Parquet tables that the other jobs read.
+
+``rename`` takes entries like "Type=show_type", for columns that an export names differently from the table.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from quayside.schemas import TABLES
+from quayside.schemas import CSV_DATASETS, JSON_DATASETS, TABLES
 from quayside.sinks.files import replace_files, stores_result
+from quayside.sources.deliveries import read_loose_files
 from quayside.sources.files import read_csv, read_json
 from quayside.sources.tables import table_path
 
 
-def _schema(table: str, columns: str | None) -> StructType | None:
-    return StructType.fromDDL(columns) if columns else TABLES.get(table)
+def _new_names(rename: Sequence[str]) -> dict[str, str]:
+    if malformed := [entry for entry in rename if "=" not in entry]:
+        raise ValueError(f"expected OLD=NEW, got {malformed[0]!r}")
+    return dict(entry.rsplit("=", 1) for entry in rename)
+
+
+def _export_schema(table: str, columns: str | None, rename: Sequence[str]) -> StructType | None:
+    """The table's schema, if it has one, under the column names that the export uses."""
+    schema = StructType.fromDDL(columns) if columns else TABLES.get(table)
+    if schema is None:
+        return None
+    old_names = {new: old for old, new in _new_names(rename).items()}
+    return StructType([StructField(old_names.get(field.name, field.name), field.dataType) for field in schema])
+
+
+def _store(rows: DataFrame, output: str, table: str, rename: Sequence[str]) -> DataFrame:
+    return replace_files(rows.withColumnsRenamed(_new_names(rename)), table_path(output, table))
 
 
 @stores_result
@@ -20,27 +41,65 @@ def convert_csv(
     output: str,
     table: str,
     columns: str | None = None,
+    rename: Sequence[str] = (),
     multiline: bool = False,
     null_marker: str | None = None,
+    separator: str = ",",
+    escape: str = '"',
+    date_format: str | None = None,
 ) -> DataFrame:
     """Store CSV files that share one header as the table ``<output>/<table>.parquet``.
 
     The schema is ``columns`` (like "id bigint, name string"), or the declared one of a known table; then
     malformed records keep their text in ``corrupt_record``. Without either, all columns are text.
     """
-    schema = _schema(table, columns)
-    rows = read_csv(spark, folder, schema, multiline=multiline, null_marker=null_marker, keep_corrupt=bool(schema))
-    return replace_files(rows, table_path(output, table))
+    schema = _export_schema(table, columns, rename)
+    rows = read_csv(
+        spark,
+        folder,
+        schema,
+        multiline=multiline,
+        null_marker=null_marker,
+        keep_corrupt=schema is not None,
+        separator=separator,
+        escape=escape,
+        date_format=date_format,
+    )
+    return _store(rows, output, table, rename)
 
 
 @stores_result
 def convert_json(
-    spark: SparkSession, folder: str, output: str, table: str, columns: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    table: str,
+    columns: str | None = None,
+    rename: Sequence[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Store JSON lines or documents as the table ``<output>/<table>.parquet``.
 
     The schema is ``columns``, or the declared one of a known table, or else inferred. Malformed documents
     keep their text in ``corrupt_record``.
     """
-    rows = read_json(spark, folder, _schema(table, columns), multiline=multiline, keep_corrupt=True)
-    return replace_files(rows, table_path(output, table))
+    rows = read_json(spark, folder, _export_schema(table, columns, rename), multiline=multiline, keep_corrupt=True)
+    return _store(rows, output, table, rename)
+
+
+@stores_result
+def convert_parquet(spark: SparkSession, folder: str, output: str, table: str, rename: Sequence[str] = ()) -> DataFrame:
+    """Store Parquet files as the table ``<output>/<table>.parquet``, with their columns renamed."""
+    return _store(spark.read.parquet(folder), output, table, rename)
+
+
+@stores_result
+def pack_csv_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Pack loose CSV deliveries into ``<output>/csv_files.parquet``, so that later jobs need not list and cut them."""
+    return replace_files(read_loose_files(spark, folder, "csv", CSV_DATASETS), table_path(output, "csv_files"))
+
+
+@stores_result
+def pack_json_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Pack loose JSON deliveries into ``<output>/json_files.parquet``, so that later jobs need not list them."""
+    return replace_files(read_loose_files(spark, folder, "json", JSON_DATASETS), table_path(output, "json_files"))

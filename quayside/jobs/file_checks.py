@@ -53,6 +53,20 @@ def json_file_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def csv_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV file names that arrived more than once, whose records a full load therefore repeats.
+
+    A ``version_count`` above 1 means that the text changed, which a load that takes each name once would miss.
+    """
+    arrivals = read_csv_files(spark, folder).groupBy("dataset", "file_name").agg(
+        F.count("*").alias("arrival_count"),
+        F.count_distinct(F.sha2("file_text", 256)).alias("version_count"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+    )
+    return arrivals.where(F.col("arrival_count") > 1)
+
+
 def json_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every path, such as ``laureates[].id``, in the sound files of each JSON dataset.
 

@@ -22,3 +22,9 @@ JSON_FILE_CHECK = rf"""
            CASE WHEN status = 'corrupt' THEN file_text END AS corrupt_record
     FROM {JSON_FILES}
 """
+
+CSV_RESENT_FILES = """
+    SELECT dataset, file_name, count(*) AS arrival_count, count(DISTINCT file_text) AS version_count,
+           min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+    FROM csv_files GROUP BY ALL HAVING count(*) > 1
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.parsing import NULL_MARKER
 from quayside.operators.aggregates import latest_per_key
+from quayside.operators.profiling import changed_cells
 from quayside.schemas import TITLES, text_record
 from quayside.scratch import materialize
 from quayside.sinks.catalog import CatalogTable, ensure_schema
@@ -18,6 +19,8 @@ from quayside.storage import child
 SCHEMA_NAME = "datasets"
 SCHEMA_COMMENT = "Tables loaded from delivered files"
 
+ARRIVAL_ORDER = ("arrived_at", "file_id", "record_number")
+
 TITLE_DETAILS = text_record(*(name for name in TITLES.names if name != "title"))
 
 
@@ -71,10 +74,26 @@ def title_table_upsert(spark: SparkSession, folder: str, output: str | None = No
     if not catalogue.version():
         catalogue.replace(read_titles(spark, folder))
 
-    records = named_records(read_csv_files(spark, folder, "titles"), TITLES.names, NULL_MARKER)
-    arrival = ["arrived_at", "file_id", "record_number"]
-    records = materialize(records.select(*arrival, "fields.*"), "title-records")
-    has_id = F.col("show_id").isNotNull()
-    set_aside(records.where(~has_id), output, "records_without_id")
-    catalogue.upsert(latest_per_key(records.where(has_id), ["show_id"], arrival).drop(*arrival), "show_id")
+    records = materialize(_delivered_records(spark, folder), "title-records")
+    set_aside(records.where(F.col("show_id").isNull()), output, "records_without_id")
+    catalogue.upsert(_last_arrivals(records), "show_id")
     return catalogue.read()
+
+
+def title_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the delivered records would change: each stored value beside the one that would replace it.
+
+    Run it before ``title_table_upsert`` to catch a delivery that would blank a column. New titles are not listed.
+    """
+    delivered = _last_arrivals(_delivered_records(spark, folder))
+    changes = changed_cells(read_titles(spark, folder), delivered, "show_id")
+    return changes.withColumnsRenamed({"old_value": "stored_value", "new_value": "delivered_value"})
+
+
+def _delivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    records = named_records(read_csv_files(spark, folder, "titles"), TITLES.names, NULL_MARKER)
+    return records.select(*ARRIVAL_ORDER, "fields.*")
+
+
+def _last_arrivals(records: DataFrame) -> DataFrame:
+    return latest_per_key(records.dropna(subset="show_id"), ["show_id"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)

@@ -8,11 +8,20 @@ TITLE_TABLE_PUBLISH = f"SELECT {', '.join(TITLES.names)} FROM {named_title_recor
 
 TITLE_TABLE_RECREATE = f"SELECT * EXCLUDE (title) FROM {CLEAN_TITLES}"
 
+_WINNERS = f"""(
+    {TITLE_TABLE_PUBLISH} WHERE show_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY arrived_at DESC, file_id DESC, line_number DESC) = 1
+)"""
+
+TITLE_CORRECTIONS = f"WITH winners AS MATERIALIZED {_WINNERS}" + " UNION ".join(
+    f"""
+    SELECT show_id, '{name}' AS column_name, t.{name} AS stored_value, winners.{name} AS delivered_value
+    FROM {CLEAN_TITLES} AS t JOIN winners USING (show_id) WHERE stored_value IS DISTINCT FROM delivered_value"""
+    for name in TITLES.names
+)
+
 TITLE_TABLE_UPSERT = f"""
-    WITH winners AS (
-        {TITLE_TABLE_PUBLISH} WHERE show_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY arrived_at DESC, file_id DESC, line_number DESC) = 1
-    )
+    WITH winners AS {_WINNERS}
     SELECT *, 'kept' AS merge_action FROM {CLEAN_TITLES} ANTI JOIN winners USING (show_id)
     UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN {CLEAN_TITLES} USING (show_id)
     UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN {CLEAN_TITLES} USING (show_id)

@@ -1,10 +1,13 @@
-"""Data-quality summaries of columns and keys. Both count by value first, so hot values cost nothing extra."""
+"""Data-quality reports on columns and keys. Summaries count by value first, so hot values cost nothing extra."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import text_array
 from quayside.functions.parsing import NULL_MARKER, is_blank
+from quayside.operators.joins import lookup_join
 
 
 def _rows_where(weight: str, condition: Column) -> Column:
@@ -62,3 +65,29 @@ def audit_foreign_key(keys: DataFrame, references: DataFrame, key_name: str, ref
     orphan_rows = _rows_where("reference_rows", filled & (F.col("key_rows") == 0))
     both = F.array(summary(key_name, "key_rows", F.lit(None)), summary(reference_name, "reference_rows", orphan_rows))
     return counts.agg(both.alias("both")).select(F.inline("both"))
+
+
+def changed_cells(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Each different ``old_value`` that ``new``, which has one row per key, replaces with another ``new_value``.
+
+    Values are compared as text, and null is a value like any other. Keys that either side lacks are left out.
+    """
+    names = [name for name in new.columns if name != key]
+    values = F.array(*(F.col(name).cast("string") for name in names))
+    pairs = lookup_join(old.select(key, values.alias("old_value")), new.select(key, values.alias("new_value")), key)
+    cells = pairs.select(key, F.inline(F.arrays_zip(text_array(names).alias("column_name"), "old_value", "new_value")))
+    return cells.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).distinct()
+
+
+def repair_references(keys: DataFrame, references: DataFrame, normalize: Callable[[Column], Column]) -> DataFrame:
+    """The ``written`` references that match no key, but exactly one ``repaired`` key after ``normalize``.
+
+    Both inputs are one-column tables. ``row_count`` is the number of rows that have the written value.
+    """
+    keys = keys.toDF("written").distinct()
+    counts = references.toDF("written").groupBy("written").agg(F.count("*").alias("row_count"))
+    orphans = counts.join(keys, "written", "left_anti").withColumn("form", normalize(F.col("written")))
+    forms = keys.groupBy(normalize(F.col("written")).alias("form")).agg(
+        F.min("written").alias("repaired"), F.count("*").alias("keys")
+    )
+    return orphans.join(forms.where(F.col("keys") == 1), "form").select("written", "repaired", "row_count")

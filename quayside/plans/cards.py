@@ -4,14 +4,14 @@ Keys compare exactly, and null keys never match. The listings show the data as i
 multiply in them; the totals count a repeated row once.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import parse_amount, parse_digits, parse_timestamp
 from quayside.operators.joins import expanding_join, lookup_join
-from quayside.operators.profiling import audit_foreign_key
+from quayside.operators.profiling import audit_foreign_key, repair_references
 from quayside.operators.sketches import approx_quantiles
 from quayside.schemas import CARD_DATASETS
 from quayside.sources.tables import read_table
@@ -152,17 +152,31 @@ def card_months_over_limit(spark: SparkSession, folder: str) -> DataFrame:
     return over.select("card_number", "month_start", "credit_limit", "transaction_count", "net_spend")
 
 
-def card_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Null, repeated and unmatched keys in the card tables: the rows that joins would drop or multiply."""
+def _key_values(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    table, column = name.split(".")
+    return read_table(spark, folder, table).select(column)
 
-    def values(name: str) -> DataFrame:
-        table, column = name.split(".")
-        return read_table(spark, folder, table).select(column)
 
+def card_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, repeated and unmatched keys in the card tables: the rows that joins would drop or multiply."""
+    values = partial(_key_values, spark, folder)
     audits = [audit_foreign_key(values(key), values(reference), key, reference) for key, reference in FOREIGN_KEYS]
     return reduce(DataFrame.union, audits)
 
 
+def card_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched keys that differ from exactly one known key only in letter case, spaces or hyphens."""
+
+    def bare(value: Column) -> Column:
+        return F.upper(F.replace(F.replace(value, F.lit(" ")), F.lit("-")))
+
+    def repairs(key: str, reference: str) -> DataFrame:
+        found = repair_references(_key_values(spark, folder, key), _key_values(spark, folder, reference), bare)
+        return found.select(F.lit(reference).alias("key_column"), "*")
+
+    return reduce(DataFrame.union, (repairs(key, reference) for key, reference in FOREIGN_KEYS))
+
+
 def transaction_quartiles_by_segment(spark: SparkSession, folder: str, rank_error: float = 0.01) -> DataFrame:
     """Estimated quartiles of the amounts paid to each kind of merchant."""
     amounts = read_table(spark, folder, "card_transactions").withColumn("amount", amount())

@@ -66,3 +66,23 @@ CARD_KEY_AUDIT = " UNION ALL ".join(
         _key_audit("fraud_flags", "transaction_id", "SELECT transaction_id FROM card_transactions"),
     ]
 )
+
+
+def _key_repairs(table: str, column: str, keys: str) -> str:
+    return f"""
+        SELECT '{table}.{column}' AS key_column, written, min(known) AS repaired, row_count
+        FROM (SELECT {column} AS written, count(*) AS row_count FROM {table} GROUP BY 1)
+        JOIN ({keys}) AS k(known)
+            ON upper(regexp_replace(written, '[ -]', '', 'g')) = upper(regexp_replace(known, '[ -]', '', 'g'))
+        GROUP BY written, row_count
+        HAVING count(DISTINCT known) = 1 AND repaired <> written
+    """
+
+
+CARD_KEY_REPAIRS = " UNION ALL ".join(
+    [
+        _key_repairs("cards", "cust_id", "SELECT cust_id FROM cardholders"),
+        _key_repairs("card_transactions", "credit_card_id", "SELECT card_number FROM cards"),
+        _key_repairs("fraud_flags", "transaction_id", "SELECT transaction_id FROM card_transactions"),
+    ]
+)

@@ -104,5 +104,7 @@ TABLES = {
 }
 
 CARD_DATASETS = ("cardholders", "cards", "card_transactions", "fraud_flags")
-CSV_DATASETS = ("titles", "reviews", *CARD_DATASETS)
+# In these, a quoted field may hold line breaks; in the card datasets every line is a record.
+MULTILINE_DATASETS = ("titles", "reviews")
+CSV_DATASETS = (*MULTILINE_DATASETS, *CARD_DATASETS)
 JSON_DATASETS = ("prizes", "qa_articles")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import text_array
 from quayside.functions.csv_text import DIALECT, csv_fields, csv_header, csv_records
 from quayside.operators.aggregates import column_values
-from quayside.schemas import CARD_DATASETS, TABLES, text_record
+from quayside.schemas import MULTILINE_DATASETS, TABLES, text_record
 from quayside.sources.files import CORRUPT_RECORD, with_corrupt_record
 
 
@@ -36,7 +36,7 @@ def declared_records(files: DataFrame, dataset: str) -> DataFrame:
     """
     columns = TABLES[dataset].names
     accepted = files.where((F.col("dataset") == dataset) & (csv_header(F.col("file_text")) == text_array(columns)))
-    records = _numbered_records(accepted, ["file_id"], multiline=dataset not in CARD_DATASETS)
+    records = _numbered_records(accepted, ["file_id"], multiline=dataset in MULTILINE_DATASETS)
     schema = with_corrupt_record(text_record(*columns)).simpleString()
     fields = F.from_csv("record", schema, {**DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD})
     return records.select("file_id", fields.alias("fields")).select("file_id", "fields.*")

@@ -7,20 +7,24 @@ a file in a row that verdict is a filter, and loading needs no shuffle. An input
   opening millions of objects, or
 * loose, in or below entries whose name starts with the dataset: ``titles/a.csv`` or ``titles-0001.csv``.
 
-A file must fit in a task's memory. Read single exports of gigabytes with ``quayside.sources.files``.
+A loose CSV file that is too large for a row is cut into pieces, which count as files of their own named like
+``a.csv#2``. A JSON document must fit in a task's memory; read larger ones with ``quayside.sources.files``.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.layout import spread
-from quayside.schemas import CSV_DATASETS, JSON_DATASETS
+from quayside.schemas import CSV_DATASETS, JSON_DATASETS, MULTILINE_DATASETS
+from quayside.sources.large_csv import cut_into_pieces
 from quayside.sources.tables import read_table, table_path
 from quayside.storage import any_match, child, exists
 
+MAX_WHOLE_CSV_BYTES = 32 * 1024**2
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -41,20 +45,51 @@ def _read_files(
     if exists(spark, table_path(folder, table)):
         files = read_table(spark, folder, table)
         return files.where(F.col("dataset").isin(*datasets)) if datasets else files
-    wanted = datasets or known
-    present = [dataset for dataset in wanted if any_match(spark, child(folder, f"{dataset}*"))]
+    return read_loose_files(spark, folder, extension, datasets or known)
+
+
+def read_loose_files(spark: SparkSession, folder: str, extension: str, datasets: Sequence[str]) -> DataFrame:
+    """The loose files of the given datasets, of which at least one must be present."""
+    present = [dataset for dataset in datasets if any_match(spark, child(folder, f"{dataset}*"))]
     if not present:
-        raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor files of {', '.join(wanted)}")
+        raise FileNotFoundError(f"{folder} holds no {extension} files of {', '.join(datasets)}")
     return reduce(DataFrame.union, (_loose_files(spark, folder, dataset, extension) for dataset in present))
 
 
 def _loose_files(spark: SparkSession, folder: str, dataset: str, extension: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return reader.load(child(folder, f"{dataset}*")).select(
-        F.xxhash64("path").alias("file_id"),
+    def reader() -> DataFrameReader:
+        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+
+    paths = child(folder, f"{dataset}*")
+    files = reader().load(paths, format="binaryFile")
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_CSV_BYTES
+    if extension != "csv" or files.where(is_large).isEmpty():
+        return _whole_files(files, dataset)
+    pieces = cut_into_pieces(reader().text(paths, lineSep="\n").where(is_large), dataset in MULTILINE_DATASETS)
+    return _whole_files(files.where(~is_large), dataset).union(pieces_as_files(pieces, dataset))
+
+
+def _whole_files(files: DataFrame, dataset: str) -> DataFrame:
+    # Spark applies a filter on columns derived from _metadata to its list of files, and never opens the others.
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified).alias("arrived_at"),
+        F.col("_metadata.file_name"),
+        _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
         F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
     )
+
+
+def pieces_as_files(pieces: DataFrame, dataset: str) -> DataFrame:
+    """The pieces of large CSV files as delivered files, whose ids rise in the order of the pieces."""
+    return pieces.select(
+        (F.shiftright(F.xxhash64("path"), 1) + F.col("piece")).alias("file_id"),
+        F.lit(dataset).alias("dataset"),
+        F.format_string("%s#%d", F.substring_index("path", "/", -1), "piece").alias("file_name"),
+        _in_utc(F.col("modified")).alias("arrived_at"),
+        F.col("text").alias("file_text"),
+    )
+
+
+def _in_utc(instant: Column) -> Column:
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))

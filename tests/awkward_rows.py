@@ -112,6 +112,7 @@ CARDS = _rows(
     ("4444", "Plus", "5", None),
     ("5555", "Plus", "none", "c4"),
     (None, "Plus", "1", "c3"),
+    ("11-11", "Plus", "1", "C4"),
 )
 CARD_TRANSACTIONS = _rows(
     "transaction_id transaction_time credit_card_id transaction_value transaction_segment",
@@ -128,6 +129,8 @@ CARD_TRANSACTIONS = _rows(
     ("t10", "2021-03-05 14:07:09\n", "4444", "7", "HOME"),
     *[(None, "2021-03-05 14:07:09", "4444", "7", "HOME")] * 2,
     (None, None, "1111", None, None),
+    ("t11", None, "1111 ", None, None),
+    ("t12", None, "22-22", None, None),
     (None, None, None, None, None),
 )
 FRAUD_FLAGS = _rows(
@@ -240,6 +243,11 @@ CSV_FILES = delivered(
     ("weather", "day,rain\n1,2\n"),
     ("weather", ""),
 )
+CSV_FILES += [
+    {**CSV_FILES[11], "file_id": 30, "arrived_at": datetime(2022, 3, 1)},
+    {**CSV_FILES[11], "file_id": 31, "arrived_at": datetime(2022, 3, 2), "file_text": ""},
+    {**CSV_FILES[11], "file_id": 32, "arrived_at": datetime(2022, 3, 2), "file_name": "same text, new name"},
+]
 
 MISTYPED_PRIZES = [
     {"category": 7, "prize_year": "1990", "laureates": [{"id": 1, "share": 0.5, "surname": True}, 3, "x", [], None]},

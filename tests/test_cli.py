@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from quayside.cli import build_parser, find_jobs, main
@@ -25,6 +27,11 @@ def test_every_job_has_help(capsys):
     assert "title_country_report" in parser.format_help()
 
 
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_parameters_become_typed_options():
     parse = build_parser().parse_args
     extracts = parse("title_filter_extracts --input in --released-after 1999 --countries Peru Chile".split())

@@ -8,7 +8,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from quayside.jobs.convert import convert_csv, convert_json
+from quayside.jobs.convert import convert_csv, convert_json, convert_parquet, pack_json_files
+from quayside.jobs.json_loads import prize_topic_list
 from quayside.plans.cards import cards_with_holders
 from quayside.schemas import CSV_DATASETS, TABLES
 from quayside.sources.csv_deliveries import declared_records, named_records, rejected_files
@@ -80,6 +81,26 @@ def test_converted_exports_serve_as_tables(spark, tmp_path, file_with):
     assert_rows(cards_with_holders(spark, tables), [("c1", "1111", "Plus", "5", "30", None)])
 
 
+def test_exports_with_other_column_names_are_renamed(spark, tmp_path, file_with):
+    tables, flags = str(tmp_path / "tables"), file_with("ID;Fraud_Flag\nt1;1\n", "flags.csv")
+    converted = convert_csv(spark, flags, tables, "fraud_flags", rename=["ID=transaction_id"], separator=";")
+    assert converted.first().asDict() == {"transaction_id": "t1", "fraud_flag": "1", "corrupt_record": None}
+    prizes = file_with('{"year": 1990}', "prizes.json")
+    assert convert_json(spark, prizes, tables, "prizes", rename=["year=prize_year"]).first().prize_year == 1990.0
+    renamed = convert_parquet(spark, f"{tables}/fraud_flags.parquet", tables, "outcomes", ["fraud_flag=outcome"])
+    assert renamed.first().outcome == "1"
+    with pytest.raises(ValueError, match="OLD=NEW"):
+        convert_csv(spark, flags, tables, "fraud_flags", rename=["ID"])
+
+
+def test_loose_json_files_load_the_same_once_packed(spark, tmp_path, file_with):
+    file_with('[\n {"category": "optics", "prize_year": 1990}\n]', "prizes/a.json")
+    file_with('[{"cut', "prizes/b.json")
+    assert pack_json_files(spark, str(tmp_path), str(tmp_path / "packed")).count() == 2
+    for folder in (tmp_path, tmp_path / "packed"):
+        assert_rows(prize_topic_list(spark, str(folder)), [("optics", 1990.0, None)])
+
+
 @pytest.mark.parametrize("dataset", CSV_DATASETS)
 def test_declared_records_equal_those_of_the_csv_module(spark, folder, dataset):
     names, accepted, rejected = TABLES[dataset].names, [], []
@@ -104,7 +125,7 @@ def test_named_records_equal_those_of_the_csv_module(spark, folder):
 
 
 def test_loose_files_are_found_by_folder_or_by_name(spark, tmp_path, file_with):
-    for text, name in [("﻿a\n", "cards/2022/x.csv"), ("b\r\n", "cards-1.csv"), ("c", "cardholders-1.csv")]:
+    for text, name in [("\ufeffa\n", "cards/2022/x.csv"), ("b\r\n", "cards-1.csv"), ("c", "cardholders-1.csv")]:
         os.utime(file_with(text, name), (86_400, 86_400))
     file_with("not a delivery", "cards/notes.txt")
     files = read_csv_files(spark, str(tmp_path), "cards").drop("file_id")
@@ -113,3 +134,12 @@ def test_loose_files_are_found_by_folder_or_by_name(spark, tmp_path, file_with):
     assert read_csv_files(spark, str(tmp_path)).select("file_id").distinct().count() == 3
     with pytest.raises(FileNotFoundError):
         read_csv_files(spark, str(tmp_path), "titles")
+
+
+def test_loose_files_that_arrived_earlier_are_not_opened(spark, tmp_path, file_with):
+    earlier = file_with("a", "cards-1.csv")
+    os.utime(earlier, (86_400, 86_400))
+    file_with("b", "cards-2.csv")
+    files = read_csv_files(spark, str(tmp_path), "cards")
+    os.remove(earlier)
+    assert_rows(files.where("arrived_at >= TIMESTAMP_NTZ '2000-01-01'").select("file_text"), [("b",)])
