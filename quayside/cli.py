@@ -16,8 +16,6 @@ from quayside.session import build_session, object_store_settings
 from quayside.sinks.files import write_folder
 from quayside.storage import child
 
-log = logging.getLogger(__name__)
-
 Job = Callable[..., DataFrame]
 
 _SHARED_PARAMETERS = ("spark", "folder", "output")
@@ -108,4 +106,3 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(arguments.show, truncate=not arguments.wide)
         elif not getattr(job, "stores_result", False):
             write_folder(result, child(output, "result"), arguments.format)
-    log.info("%s finished%s", job.__name__, f"; its results are in {output}" if output else "")

@@ -1,7 +1,7 @@
 """Records and fields of CSV text that is held in a column.
 
 The dialect has commas between fields, double quotes around fields that need them, inner quotes doubled, and
-LF or CRLF after each record. A backslash is an ordinary character. The patterns are possessive throughout,
+LF or CRLF after each record. A backslash is an ordinary character. The patterns are atomic throughout,
 so Java matches them in a loop: they neither backtrack nor overflow the stack on long fields.
 """
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 # The same dialect as options for Spark's own CSV parser.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+_LINE = r"(?>[^\r\n]+|\r(?!\n))++"
 # Line breaks belong to a record inside quotes that open a field; a quote within a field is ordinary text.
-_MULTILINE_RECORD = r'(?:[^"\r\n]++|(?<![^,\n"])"[^"]*+"|"|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_MULTILINE_RECORD = r'(?>[^"\r\n]+|(?<![^,\n"])"(?>[^"]*)"|"|\r(?!\n))++'
+_FIELD_AND_COMMA = r'((?>"(?>[^"]*)")*+[^,]*),'
 
 
 def csv_records(text: Column, multiline: bool = True) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from quayside.functions.reuse import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Names that schema_of_variant gives to numbers, and to values whose cast to text keeps their spelling.
@@ -67,10 +69,14 @@ def json_record_count(text: Column) -> Column:
     """
     closing = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), _as_array(text), F.lit(',[{"_closing":'), closing, F.lit("}]]"))
-    lists = F.from_json(wrapped, "array<array<struct<_closing string>>>", _STRICT)
-    count = F.aggregate(F.get(lists, 0), F.lit(0).cast("bigint"), lambda n, item: F.when(item.isNotNull(), n + 1))
-    whole = (F.array_size(lists) == 2) & (F.get(lists, 1)["_closing"] == F.array(closing))
-    return F.when(whole & ((count == 1) | ~_opens_object(text)), count)
+
+    def count_objects(lists: Column) -> Column:
+        objects = F.get(lists, 0)
+        count = F.array_size(objects).cast("bigint")
+        closed = (F.array_size(lists) == 2) & (F.get(lists, 1)["_closing"] == F.array(closing))
+        return F.when(closed & F.forall(objects, F.isnotnull) & ((count == 1) | ~_opens_object(text)), count)
+
+    return let(F.from_json(wrapped, "array<array<struct<_closing string>>>", _STRICT), count_objects)
 
 
 def json_records(text: Column, schema: StructType) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from quayside.schemas import CSV_DATASETS, JSON_DATASETS, TABLES
-from quayside.sinks.files import replace_files, stores_result
+from quayside.sinks.files import replace_files, stores_result, write_folder
 from quayside.sources.deliveries import read_loose_files
 from quayside.sources.files import read_csv, read_json
-from quayside.sources.tables import table_path
+from quayside.sources.large_csv import WHOLE_FILE_ROWS
+from quayside.sources.tables import read_table, table_path
 
 
 def _new_names(rename: Sequence[str]) -> dict[str, str]:
@@ -34,6 +35,11 @@ def _store(rows: DataFrame, output: str, table: str, rename: Sequence[str]) -> D
     return replace_files(rows.withColumnsRenamed(_new_names(rename)), table_path(output, table))
 
 
+def _pack(files: DataFrame, output: str, table: str) -> DataFrame:
+    write_folder(files, table_path(output, table), **WHOLE_FILE_ROWS)
+    return read_table(files.sparkSession, output, table)
+
+
 @stores_result
 def convert_csv(
     spark: SparkSession,
@@ -96,10 +102,10 @@ def convert_parquet(spark: SparkSession, folder: str, output: str, table: str, r
 @stores_result
 def pack_csv_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pack loose CSV deliveries into ``<output>/csv_files.parquet``, so that later jobs need not list and cut them."""
-    return replace_files(read_loose_files(spark, folder, "csv", CSV_DATASETS), table_path(output, "csv_files"))
+    return _pack(read_loose_files(spark, folder, "csv", CSV_DATASETS), output, "csv_files")
 
 
 @stores_result
 def pack_json_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pack loose JSON deliveries into ``<output>/json_files.parquet``, so that later jobs need not list them."""
-    return replace_files(read_loose_files(spark, folder, "json", JSON_DATASETS), table_path(output, "json_files"))
+    return _pack(read_loose_files(spark, folder, "json", JSON_DATASETS), output, "json_files")

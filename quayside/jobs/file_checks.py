@@ -1,16 +1,12 @@
 """Checks of delivered files, to run before loading them."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import text_array
 from quayside.functions.csv_text import csv_header, csv_records
 from quayside.functions.json_text import is_blank_json, json_record_count
-from quayside.scratch import materialize
+from quayside.operators.json_paths import infer_path_types
 from quayside.sources.csv_deliveries import expected_header
 from quayside.sources.deliveries import read_csv_files, read_json_files
 from quayside.sources.files import CORRUPT_RECORD
@@ -70,48 +66,6 @@ def csv_resent_files(spark: SparkSession, folder: str) -> DataFrame:
 def json_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every path, such as ``laureates[].id``, in the sound files of each JSON dataset.
 
-    Whole and fractional numbers together are "double". Any other mix of kinds, and a path that is always
-    null, is "string", and hides the paths below it.
+    This shows members that the declared schema lacks, and members of mixed kinds, which come out as "string".
     """
-    files = sound_files(read_json_files(spark, folder)).select("dataset", "file_text")
-    sightings = materialize(_sight_paths(files).distinct(), "json-paths")
-
-    kinds = F.sort_array(F.collect_set("kind"))
-    inferred = (
-        F.when(F.array_size(kinds) == 1, F.get(kinds, 0))
-        .when(kinds == text_array(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
-    paths = sightings.groupBy("dataset", "path").agg(inferred.alias("inferred_type"), F.min("above").alias("above"))
-    opaque = paths.where(F.col("inferred_type") == "string").select("dataset", F.col("path").alias("ancestor"))
-    ancestry = paths.select("dataset", "path", F.explode("above").alias("ancestor"))
-    hidden = ancestry.join(opaque, ["dataset", "ancestor"], "left_semi")
-    return paths.join(hidden, ["dataset", "path"], "left_anti").drop("above")
-
-
-def _sight_paths(files: DataFrame) -> DataFrame:
-    """Each kind of value seen at each path, with the paths above it. SQL cannot descend to an unknown depth."""
-
-    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double", str: "string"}
-        schema = pa.schema(dict(dataset=pa.string(), path=pa.string(), above=pa.list_(pa.string()), kind=pa.string()))
-
-        def whole_number(digits: str) -> int | float:
-            return 0 if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else 0.0
-
-        for batch in batches:
-            seen = set()
-            for dataset, text in zip(batch["dataset"].to_pylist(), batch["file_text"]):
-                document = json.loads(text.as_py(), parse_int=whole_number)
-                records = document if isinstance(document, list) else [document]
-                pending = [(name, (), value) for item in records for name, value in item.items()]
-                while pending:
-                    path, above, value = pending.pop()
-                    seen.add((dataset, path, above, kinds.get(type(value))))
-                    if isinstance(value, dict):
-                        pending += [(f"{path}.{name}", (*above, path), member) for name, member in value.items()]
-                    elif isinstance(value, list):
-                        pending += [(f"{path}[]", (*above, path), element) for element in value or [None]]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in seen], schema)
-
-    return files.mapInArrow(sight, "dataset string, path string, above array<string>, kind string")
+    return infer_path_types(sound_files(read_json_files(spark, folder)), "file_text", by="dataset")

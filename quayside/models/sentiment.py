@@ -34,8 +34,9 @@ def review_sentiment_model(spark: SparkSession, folder: str, training_end: str =
     Scores 4 and 5 are label 1, scores 1 and 2 label 0. Labelled reviews before ``training_end`` are learned from.
     """
     label = F.when(F.col("score").isin(4, 5), 1).when(F.col("score").isin(1, 2), 0)
-    counter = HashingTF(numFeatures=HASHED_WORDS, inputCol="filtered_words", outputCol="features")
-    reviews = counter.transform(with_words(read_review_texts(spark, folder), "review_text")).select(
+    reviews = with_words(read_review_texts(spark, folder), "review_text")
+    counter = HashingTF(numFeatures=HASHED_WORDS, inputCol="terms", outputCol="features")
+    reviews = counter.transform(reviews.withColumn("terms", F.array_remove("filtered_words", ""))).select(
         "review_id",
         label.alias("label"),
         (label.isNotNull() & written_before(training_end)).alias("is_training"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
+from quayside.operators.joins import hot_keys, lookup_join, salted_join
+from quayside.operators.layout import fits_broadcast
 from quayside.operators.pairs import frequent_pairs
 from quayside.scratch import materialize
 

@@ -12,6 +12,7 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.layout import fits_broadcast
 from quayside.session import shuffle_partitions
 
 ROWS_PER_SLICE = 20_000
@@ -65,12 +66,6 @@ def join_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return rows.join(common, key).unionByName(tail)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[HotKey]:
     """The keys that have more than ``rows_per_slice`` rows, estimated from a sample of that one column.
 

@@ -1,12 +1,22 @@
-"""How rows are spread over tasks."""
+"""How large rows are thought to be, and how they are spread over tasks."""
 
 from pyspark.sql import DataFrame
 
+# Spark gives a scan one task per 4 MB, so below this it leaves more than half of the cores idle.
+SMALL_BYTES_PER_CORE = 2 * 1024**2
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, from the sizes of their files. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly work on each row.
 
-    A scan that already keeps half the cores busy is returned as it is, so large inputs are never shuffled.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast the rows in a join, going by ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan before costly work on each row. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * SMALL_BYTES_PER_CORE else scan

@@ -84,10 +84,9 @@ def repair_references(keys: DataFrame, references: DataFrame, normalize: Callabl
 
     Both inputs are one-column tables. ``row_count`` is the number of rows that have the written value.
     """
-    keys = keys.toDF("written").distinct()
-    counts = references.toDF("written").groupBy("written").agg(F.count("*").alias("row_count"))
-    orphans = counts.join(keys, "written", "left_anti").withColumn("form", normalize(F.col("written")))
-    forms = keys.groupBy(normalize(F.col("written")).alias("form")).agg(
-        F.min("written").alias("repaired"), F.count("*").alias("keys")
-    )
-    return orphans.join(forms.where(F.col("keys") == 1), "form").select("written", "repaired", "row_count")
+    key, written, repaired = F.col("key"), F.col("written"), F.col("repaired")
+    only_key = F.when(F.min(key) == F.max(key), F.min(key))
+    forms = keys.toDF("key").groupBy(normalize(key).alias("form")).agg(only_key.alias("repaired"))
+    counts = references.toDF("written").groupBy(written).agg(F.count("*").alias("row_count"))
+    matches = counts.withColumn("form", normalize(written)).join(forms, "form")
+    return matches.where(written != repaired).select(written, repaired, "row_count")

@@ -101,9 +101,8 @@ def title_genres_by_country(spark: SparkSession, folder: str) -> DataFrame:
     credits = (
         read_titles(spark, folder)
         .where(F.col("show_id").isNotNull())
-        .withColumn("genres", split_list(F.col("listed_in")))
         .withColumn("country", F.explode(split_list(F.col("country"))))
-        .withColumn("genre", F.explode("genres"))
+        .withColumn("genre", F.explode(split_list(F.col("listed_in"))))
     )
     shows = credits.groupBy("country", "genre", "show_id").agg(F.max(F.col("show_type") == "Movie").alias("is_movie"))
     return shows.groupBy("country", "genre").agg(

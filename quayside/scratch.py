@@ -32,15 +32,15 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
+    """Write ``rows`` to the shared folder, with any Parquet ``options``, and read them back.
 
     This cuts the lineage, so a lost executor costs only a re-read, and it gives the optimizer the true size
     of the rows when it decides whether to broadcast them.
     """
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, mode="errorifexists")
     _materialized.get([]).append(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """Managed tables in the session's catalog."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from quayside.scratch import work_folder
 from quayside.storage import any_match, child, exists, no_rows
 
+log = logging.getLogger(__name__)
+
 
 class SchemaConflict(ValueError):
     """A delivery gives a column another type than the table has."""
@@ -92,6 +95,7 @@ class CatalogTable:
             for column in [*stored, *added]
         ]
         rows.select(*aligned).write.insertInto(self.name, overwrite=True)
+        log.info("wrote table %s to %s", self.name, self.location())
 
     def _unregistered_folder(self) -> str | None:
         # An in-memory catalog forgets its tables but leaves their folders, and Spark refuses to create a

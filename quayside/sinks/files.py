@@ -23,17 +23,21 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     return str(output) if output else work_folder(spark, purpose)
 
 
-def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+def write_folder(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
+) -> None:
     """Write ``rows`` in place of any earlier output. A path that holds anything else is refused, not cleared."""
     if not is_replaceable(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the output of a job; choose another output folder")
-    writer = rows.write.options(**_format_options(file_format))
+    writer = rows.write.options(**_format_options(file_format) | options)
     writer.save(path, file_format, "overwrite", list(partition_by) or None, partitionOverwriteMode="static")
+    log.info("wrote %s", path)
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write those partitions of a Parquet table that ``rows`` fall in, and leave all others as they are."""
     rows.write.save(path, "parquet", "overwrite", list(partition_by), partitionOverwriteMode="dynamic")
+    log.info("wrote partitions of %s", path)
 
 
 def replace_files(rows: DataFrame, path: str, file_format: str = "parquet", files: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import text_array
 from quayside.functions.csv_text import DIALECT, csv_fields, csv_header, csv_records
+from quayside.functions.reuse import computed_once
 from quayside.operators.aggregates import column_values
 from quayside.schemas import MULTILINE_DATASETS, TABLES, text_record
 from quayside.sources.files import CORRUPT_RECORD, with_corrupt_record
@@ -39,7 +40,7 @@ def declared_records(files: DataFrame, dataset: str) -> DataFrame:
     records = _numbered_records(accepted, ["file_id"], multiline=dataset in MULTILINE_DATASETS)
     schema = with_corrupt_record(text_record(*columns)).simpleString()
     fields = F.from_csv("record", schema, {**DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD})
-    return records.select("file_id", fields.alias("fields")).select("file_id", "fields.*")
+    return records.select("file_id", computed_once(fields).alias("fields")).select("file_id", "fields.*")
 
 
 def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "") -> DataFrame:
@@ -58,7 +59,7 @@ def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "
         return F.when(~value.isin("", null_marker), value)
 
     fields = F.struct(*(field(index).alias(name) for index, name in enumerate(columns)))
-    split = records.withColumn("values", csv_fields(F.col("record")))
+    split = records.withColumn("values", computed_once(csv_fields(F.col("record"))))
     return split.select(*keys, "record_number", fields.alias("fields"))
 
 

@@ -6,14 +6,22 @@ which settles that for all blocks, and a second pass cuts the file at the first
 two-pass approach in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.scratch import materialize
 from quayside.session import scoped_settings
 
 SPLIT_BYTES = 32 * 1024**2
-LINES_PER_BLOCK = 5_000
+LINES_PER_BLOCK = 500
+
+# Parquet options for rows that hold whole files. With the defaults, which are meant for small values, writers
+# and readers keep hundreds of megabytes of text in memory.
+WHOLE_FILE_ROWS = {
+    "parquet.block.size": 16 * 1024**2,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
 
 _BLOCK = ["path", "split", "block"]
 
@@ -32,7 +40,7 @@ def cut_into_pieces(
         cuts = materialize(_find_cuts(numbered, multiline), "csv-cuts")
         if unclosed := cuts.where("ends_inside_quotes").first():
             raise ValueError(f"{unclosed.path} has a quote that is never closed")
-        return materialize(_gather_pieces(numbered, cuts), "csv-pieces")
+        return materialize(_gather_pieces(numbered, cuts), "csv-pieces", **WHOLE_FILE_ROWS)
 
 
 def _one_split_per_task(split_bytes: int) -> dict[str, str]:
@@ -41,30 +49,30 @@ def _one_split_per_task(split_bytes: int) -> dict[str, str]:
 
 
 def _numbered_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    text, split = F.col("value"), F.col("_metadata.file_block_start")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     numbered = lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_block_start").alias("split"),
+        split.alias("split"),
         # The lower 33 bits of this id count the rows of the task.
         (F.monotonically_increasing_id() % 2**33).alias("line"),
-        F.concat("value", F.lit("\n")).alias("text"),
+        F.concat(text, F.lit("\n")).alias("text"),
+        (quotes % 2 == 1).alias("is_odd"),
+        F.when((split == 0) & ~text.isin("", "\r"), F.concat(text, F.lit("\n"))).alias("early_text"),
     )
     return numbered.withColumn("block", F.floor(F.col("line") / lines_per_block))
 
 
-def _has_odd_quotes(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-
-
 def _find_cuts(lines: DataFrame, multiline: bool) -> DataFrame:
     """For each block: the line ``cut`` at which it opens a new piece, if it does, and that ``piece``."""
     # Lines with an odd number of quotes take turns to open and to close a record of several lines.
-    is_odd = _has_odd_quotes(F.col("text")) & F.lit(multiline)
+    is_odd = F.col("is_odd") & F.lit(multiline)
     blocks = lines.groupBy(*_BLOCK).agg(
         F.min("line").alias("first_line"),
         F.count_if(is_odd).alias("odd_lines"),
         F.min(F.when(is_odd, F.col("line"))).alias("first_odd_line"),
-        F.min_by("text", F.when(~F.col("text").isin("\n", "\r\n"), F.col("line"))).alias("first_text"),
+        F.min_by("early_text", F.when(F.col("early_text").isNotNull(), F.col("line"))).alias("first_text"),
     )
     in_file = Window.partitionBy("path").orderBy("split", "block")
     earlier_in_file = in_file.rowsBetween(Window.unboundedPreceding, -1)

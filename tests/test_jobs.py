@@ -63,6 +63,14 @@ def test_schema_discovery_equals_a_recursive_merge(spark, folder):
     assert_rows(json_schema_discovery(spark, folder), expected)
 
 
+def test_schema_discovery_survives_deep_nesting_and_broken_unicode(spark, tmp_path):
+    deep = '{"a":' * 900 + "1" + "}" * 900
+    folder = write_tables(tmp_path, json_files=delivered(("deep", deep), ("broken", '{"x\\ud800": {"y": 1}}')))
+    paths = json_schema_discovery(spark, folder).collect()
+    assert sum(row.dataset == "deep" for row in paths) == 900
+    assert_rows([row[1:] for row in paths if row.dataset == "broken"], [("x?", "struct"), ("x?.y", "bigint")])
+
+
 def test_answered_questions_equal_nested_loops(spark, folder):
     expected = []
     for article in (item for dataset, item in json_objects(folder) if dataset == "qa_articles"):

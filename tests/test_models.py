@@ -50,6 +50,14 @@ def test_sentiment_depends_only_on_word_counts_and_earlier_labels(spark, tmp_pat
     assert rows[1].probability < rows[-1].probability < rows[0].probability
 
 
+def test_spaces_and_empty_text_are_not_words_to_the_sentiment_model(spark, tmp_path):
+    training = [(5, EARLY, " good"), (1, EARLY, "bad")] * 5
+    others = [(3, LATE, text) for text in ["good", "1 good", "", " ", None]]
+    folder = reviews_folder(tmp_path, "score review_time review_text", training + others)
+    found = [row.probability for row in review_sentiment_model(spark, folder).sort("review_id").collect()]
+    assert found[-5] == found[-4] > found[-3] == found[-2] == found[-1]
+
+
 def test_fraud_risk_scores_each_different_valid_transaction(spark, awkward):
     scored = fraud_risk_model(spark, awkward)
     scored = scored.selectExpr("transaction_id", "label", "is_training", "risk BETWEEN 0 AND 1")
