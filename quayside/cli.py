@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from quayside import jobs, models, plans, streaming
 from quayside.scratch import discarding_intermediates
-from quayside.session import build_session, object_store_settings
+from quayside.session import DELTA_SETTINGS, build_session, object_store_settings
 from quayside.sinks.files import write_folder
 from quayside.storage import child
 
@@ -60,7 +60,7 @@ def _add_shared_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, help="rows in the preview (default: 20)")
     command.add_argument("--wide", action="store_true", help="do not shorten values in the preview")
     command.add_argument("--s3-endpoint", help="S3-compatible store that serves s3a:// paths")
-    command.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -86,6 +86,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _session_settings(arguments: argparse.Namespace) -> dict[str, str]:
+    store = object_store_settings(arguments.s3_endpoint) if arguments.s3_endpoint else {}
+    delta = DELTA_SETTINGS if "delta" in (arguments.format, getattr(arguments, "file_format", None)) else {}
+    return store | delta | dict(arguments.conf)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and store or preview its result."""
     arguments = build_parser().parse_args(argv)
@@ -93,8 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("quayside").setLevel(logging.INFO)
 
     job, output = arguments.job, arguments.output
-    store = object_store_settings(arguments.s3_endpoint) if arguments.s3_endpoint else {}
-    spark = build_session(job.__name__, {**store, **dict(arguments.conf)})
+    spark = build_session(job.__name__, _session_settings(arguments))
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(job)}
     if "output" in inspect.signature(job).parameters:
         options["output"] = output

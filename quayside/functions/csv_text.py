@@ -31,6 +31,11 @@ def csv_fields(record: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
+def leading_fields(record: Column, count: int) -> Column:
+    """The text of a record's first ``count`` fields and the comma after them, or all of a shorter record."""
+    return F.coalesce(F.regexp_substr(record, F.lit(rf"\A(?>{_FIELD_AND_COMMA}){{{count}}}")), record)
+
+
 def csv_header(text: Column) -> Column:
     """The lower-cased fields of a file's first record, or null if the file has no record."""
     return csv_fields(F.lower(F.regexp_substr(text, F.lit(_MULTILINE_RECORD))))

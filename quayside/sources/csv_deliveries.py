@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import text_array
-from quayside.functions.csv_text import DIALECT, csv_fields, csv_header, csv_records
+from quayside.functions.csv_text import DIALECT, csv_fields, csv_header, csv_records, leading_fields
 from quayside.functions.reuse import computed_once
 from quayside.operators.aggregates import column_values
 from quayside.schemas import MULTILINE_DATASETS, TABLES, text_record
 from quayside.sources.files import CORRUPT_RECORD, with_corrupt_record
 
+# Spark's CSV parser fails the job, even in permissive mode, on a record with more fields than this.
+_MAX_PARSER_FIELDS = 20_480
+
 
 def expected_header(dataset: Column) -> Column:
     """The declared column names of a dataset; none if it is unknown."""
@@ -39,8 +42,11 @@ def declared_records(files: DataFrame, dataset: str) -> DataFrame:
     accepted = files.where((F.col("dataset") == dataset) & (csv_header(F.col("file_text")) == text_array(columns)))
     records = _numbered_records(accepted, ["file_id"], multiline=dataset in MULTILINE_DATASETS)
     schema = with_corrupt_record(text_record(*columns)).simpleString()
-    fields = F.from_csv("record", schema, {**DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD})
-    return records.select("file_id", computed_once(fields).alias("fields")).select("file_id", "fields.*")
+    record = F.col("record")
+    safe = F.when(F.octet_length(record) < _MAX_PARSER_FIELDS, record).otherwise(leading_fields(record, len(columns)))
+    fields = F.from_csv(safe, schema, {**DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD})
+    parsed = records.withColumn("fields", computed_once(fields)).select("file_id", "fields.*", record)
+    return parsed.withColumn(CORRUPT_RECORD, F.when(F.col(CORRUPT_RECORD).isNotNull(), record)).drop("record")
 
 
 def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Entries that Spark leaves in a folder that it has written, or begun to write.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*}"
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
 
 
 def child(folder: str, *names: str) -> str:

@@ -68,6 +68,6 @@ def stream_profile_upsert(
     columns = ["user_id", "message_id", "sent_at", "json_data", F.col("user_info")["email"].alias("email")]
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
     messages = stream_table(spark, folder, "profile_messages", max_files).select(*columns, bucket)
-    table = MergedTable(child(output, "profiles"), messages.schema, "bucket", latest_profiles)
+    table = MergedTable(child(output, "profiles"), messages.schema, ["user_id"], "bucket", latest_profiles)
     run_stream(messages, table.merge, output, interval)
     return table.read(spark).drop("bucket")

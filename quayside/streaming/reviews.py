@@ -22,7 +22,7 @@ def _monthly_totals(folder: str, contributions: DataFrame, measures: Sequence[st
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
-    return MergedTable(folder, contributions.schema, "month_start", add_up)
+    return MergedTable(folder, contributions.schema, keys, "month_start", add_up)
 
 
 @stores_result

@@ -1,6 +1,6 @@
 """Parquet folders that a stream keeps current. Writing the same batch again leaves them as they were."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.aggregates import column_values
+from quayside.operators.layout import fits_broadcast
 from quayside.scratch import cached
 from quayside.sinks.files import write_folder, write_partitions
 from quayside.storage import child, exists, read_or_empty, touch
@@ -28,6 +29,7 @@ class MergedTable:
 
     folder: str
     schema: StructType
+    keys: Sequence[str]
     partition_by: str
     combine: Callable[[DataFrame], DataFrame]
 
@@ -56,7 +58,15 @@ class MergedTable:
             touched, partition = column_values(changes, self.partition_by), F.col(self.partition_by)
             affected = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
             stored = self.read(changes.sparkSession).where(affected)
-            write_folder(self.combine(stored.unionByName(changes)), staged)
+            write_folder(self._folded(stored, changes), staged)
+
+    def _folded(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if not fits_broadcast(changes):
+            return self.combine(stored.unionByName(changes))
+        # A small batch picks out the few stored rows that it changes, and the others pass by the aggregation.
+        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.keys]
+        changed = self.combine(stored.join(changes, same_key, "left_semi").unionByName(changes))
+        return stored.join(changes, same_key, "left_anti").unionByName(changed)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.

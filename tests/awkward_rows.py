@@ -247,6 +247,7 @@ CSV_FILES += [
     {**CSV_FILES[11], "file_id": 30, "arrived_at": datetime(2022, 3, 1)},
     {**CSV_FILES[11], "file_id": 31, "arrived_at": datetime(2022, 3, 2), "file_text": ""},
     {**CSV_FILES[11], "file_id": 32, "arrived_at": datetime(2022, 3, 2), "file_name": "same text, new name"},
+    *delivered(("fraud_flags", f'{header("fraud_flags")}\n"t2","1,"' + "," * 30_000), first_id=33),
 ]
 
 MISTYPED_PRIZES = [

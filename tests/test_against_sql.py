@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from quayside.cli import find_jobs
+from quayside.operators import joins
 from tests.helpers import assert_matches_sql
 
 
@@ -17,3 +19,21 @@ def _statement(job) -> str | None:
 @pytest.mark.parametrize("job", [job for job in find_jobs().values() if _statement(job)], ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, folder, job):
     assert_matches_sql(job(spark, folder), folder, _statement(job))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_fraud_exposure",
+        "fraud_rate_by_segment",
+        "product_variant_families",
+        "stream_fraud_alerts",
+        "title_corrections",
+        "title_table_upsert",
+        "transactions_with_flags",
+    ],
+)
+def test_job_matches_its_sql_when_every_repeated_key_is_salted(spark, awkward, fixed_partitions, monkeypatch, name):
+    monkeypatch.setattr(joins, "hot_keys", partial(joins.hot_keys, rows_per_slice=1))
+    job = find_jobs()[name]
+    assert_matches_sql(job(spark, awkward), awkward, _statement(job))

@@ -1,12 +1,15 @@
 """The command line."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from quayside.cli import build_parser, find_jobs, main
-from quayside.session import object_store_settings
-from tests.awkward_rows import header
+from quayside.jobs import title_tables
+from quayside.session import DELTA_SETTINGS, object_store_settings
+from quayside.sources.files import read_csv
+from tests.awkward_rows import TITLES, header
 from tests.helpers import assert_rows
 
 
@@ -58,3 +61,17 @@ def test_without_output_the_result_is_previewed(awkward, capsys, settings_used):
     main(["recipes_with_ingredient", "--input", awkward, "--ingredient", "pineapple", *store])
     assert "[pineapple]" in capsys.readouterr().out
     assert settings_used == {**object_store_settings("http://store.example"), "spark.executor.memory": "2g"}
+
+
+def test_delta_tables_get_their_session_settings(awkward, monkeypatch, settings_used):
+    monkeypatch.setattr(title_tables, "dataset_table", Mock())
+    main(["title_table_recreate", "--input", awkward, "--file-format", "delta"])
+    assert settings_used == DELTA_SETTINGS
+
+
+def test_intermediate_results_are_gone_when_the_command_ends(spark, awkward, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    main(["title_country_sequence", "--input", awkward, "--output", str(tmp_path), "--format", "csv"])
+    assert set(shared.iterdir()) == before
+    assert read_csv(spark, str(tmp_path / "result"), multiline=True).count() == len(TITLES)

@@ -1,5 +1,6 @@
 """Output folders, catalog tables, snapshot tables and the shared work folder."""
 
+import dataclasses
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -48,7 +49,9 @@ def test_schema_is_created_once(spark, table):
     assert spark.catalog.getDatabase(table.schema_name).description == "It's for a test"
 
 
-def test_overwrite_replaces_rows_and_merges_columns_by_name(spark, table):
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_overwrite_replaces_rows_and_merges_columns_by_name(spark, table, file_format):
+    table = dataclasses.replace(table, file_format=file_format)
     table.overwrite(spark.createDataFrame([(1, "old", "x")], "id int, name string, Location string"))
     for _ in range(2):
         table.overwrite(spark.createDataFrame([("y", "new", 2)], "`odd.name` string, NAME string, id int"))

@@ -1,6 +1,9 @@
 """Streams must end with the same tables whatever the batches, the order of arrival and the stops on the way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,24 +86,46 @@ def test_unusable_rows_are_quarantined_once_as_they_came(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{folder}/b/quarantine").drop("batch"), [("t", None, None, "n/a", None)])
 
 
-def test_merge_leaves_other_partitions_alone_and_repairs_a_half_replaced_one(spark, tmp_path):
+@pytest.mark.parametrize("small_batches", [True, False])
+def test_merge_leaves_other_partitions_alone_and_repairs_a_half_replaced_one(spark, tmp_path, request, small_batches):
     def counts(*rows):
         return spark.createDataFrame(rows, "part int, key string, n bigint")
 
     def add_up(rows):
         return rows.groupBy("part", "key").sum("n").toDF(*rows.columns)
 
-    table = MergedTable(str(tmp_path / "table"), counts().schema, "part", add_up)
-    table.merge(counts((1, "a", 1), (2, "b", 1), (2, "c", 1)), 0)
+    if not small_batches:
+        request.getfixturevalue("fixed_partitions")
+    table = MergedTable(str(tmp_path / "table"), counts().schema, ["part", "key"], "part", add_up)
+    table.merge(counts((1, "a", 1), (2, "b", 1), (2, "c", 1), (None, None, 1)), 0)
     untouched = set(tmp_path.glob("table/part=1/*"))
-    table.merge(counts((2, "b", 5)), 1)
+    table.merge(counts((2, "b", 5), (None, None, 2)), 1)
     for file in tmp_path.glob("table/part=2/*.parquet"):
         file.unlink()
-    table.merge(counts((2, "b", 5)), 1)
-    assert_rows(table.read(spark), [(1, "a", 1), (2, "b", 6), (2, "c", 1)])
+    table.merge(counts((2, "b", 5), (None, None, 2)), 1)
+    assert_rows(table.read(spark), [(1, "a", 1), (2, "b", 6), (2, "c", 1), (None, None, 3)])
     assert set(tmp_path.glob("table/part=1/*")) == untouched
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files_until_it_is_stopped(spark, tmp_path):
+    folder = write_tables(tmp_path, reviews=[{"review_id": 1, "review_time": "5", "score": 1}])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(reviews.stream_review_daily_scores, spark, folder, interval="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(tmp_path / "next", reviews=[{"review_id": 2, "review_time": "6", "score": 4}])
+            (tmp_path / "next/reviews.parquet/part-000.parquet").rename(tmp_path / "reviews.parquet/next.parquet")
+            # The first wait may be answered by a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(None, date(1970, 1, 1), 2, 1, 2.5)])
+
+
 def test_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table reviews"):
         reviews.stream_review_daily_scores(spark, str(tmp_path))
