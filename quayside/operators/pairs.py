@@ -15,6 +15,7 @@ from quayside.scratch import materialize
 from quayside.session import shuffle_partitions
 
 SHORT_BASKET = 128
+ITEMS_PER_TILE = 32
 
 
 def frequent_pairs(baskets: DataFrame, min_support: int, short_basket: int = SHORT_BASKET) -> DataFrame:
@@ -41,6 +42,36 @@ def frequent_pairs(baskets: DataFrame, min_support: int, short_basket: int = SHO
     return totals.agg(F.sum("support").alias("support")).where(F.col("support") >= min_support)
 
 
+def pair_lift(baskets: DataFrame, min_support: int) -> DataFrame:
+    """The ``frequent_pairs`` with their ``lift``: how many times more often they meet than chance would have it."""
+    baskets = materialize(baskets.select("items"), "baskets")
+    filled = baskets.agg(F.count_if(F.array_size("items") > 0)).scalar()
+    # Stored, the counts enter each join through a shuffle of their own, in which Spark can split a common item.
+    usage = materialize(baskets.select(F.explode("items").alias("item")).groupBy("item").count(), "item-usage")
+
+    pairs = frequent_pairs(baskets, min_support)
+    pairs = pairs.join(usage.toDF("item_a", "uses_a"), "item_a").join(usage.toDF("item_b", "uses_b"), "item_b")
+    lift = F.col("support").cast("double") * filled / (F.col("uses_a").cast("double") * F.col("uses_b"))
+    return pairs.select("item_a", "item_b", "support", lift.alias("lift"))
+
+
+def pairs_across_lists(rows: DataFrame, key: str, left: str, right: str, min_support: int) -> DataFrame:
+    """The items of the arrays ``left`` and ``right`` that stand in one row for ``min_support`` different keys.
+
+    The lists are cut into tiles before the shuffle that drops repeated rows, so a row with two long lists is
+    expanded by many tasks, each handling a bounded piece.
+    """
+    tiles = (
+        rows.select(key, left, right)
+        .withColumn(left, F.explode(chunks(F.col(left), ITEMS_PER_TILE)))
+        .withColumn(right, F.explode(chunks(F.col(right), ITEMS_PER_TILE)))
+        .distinct()
+    )
+    pairs = tiles.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
+    counts = pairs.groupBy(left, right).agg(F.count_distinct(key).alias("support"))
+    return counts.where(F.col("support") >= min_support)
+
+
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     pairs = tiles.withColumn("item_a", F.explode("left")).withColumn("item_b", F.explode("right"))
     ordered = pairs.where(F.col("item_a") < F.col("item_b"))

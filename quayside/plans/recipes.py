@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import distinct_items
 from quayside.operators.layout import spread
-from quayside.operators.pairs import frequent_pairs
-from quayside.scratch import materialize
+from quayside.operators.pairs import pair_lift
 from quayside.sources.tables import read_table
 
 
@@ -33,13 +32,5 @@ def recipe_ingredient_pairs(spark: SparkSession, folder: str, min_recipes: int =
     ``lift`` is how many times more often they meet than they would if they were chosen independently.
     """
     items = distinct_items(F.col("ingredient_parts"), lambda part: F.lower(F.trim(part)))
-    baskets = materialize(spread(read_table(spark, folder, "recipes")).select(items.alias("items")), "baskets")
-    recipes = baskets.agg(F.count_if(F.array_size("items") > 0)).scalar()
-    # Stored, the counts enter each join through a shuffle of their own, in which Spark can split a staple.
-    usage = materialize(baskets.select(F.explode("items").alias("item")).groupBy("item").count(), "ingredient-usage")
-
-    pairs = frequent_pairs(baskets, min_recipes)
-    pairs = pairs.join(usage.toDF("item_a", "uses_a"), "item_a").join(usage.toDF("item_b", "uses_b"), "item_b")
-    lift = F.col("support").cast("double") * recipes / (F.col("uses_a").cast("double") * F.col("uses_b"))
-    lifted = pairs.select("item_a", "item_b", "support", lift)
-    return lifted.toDF("ingredient_a", "ingredient_b", "recipe_count", "lift")
+    baskets = spread(read_table(spark, folder, "recipes")).select(items.alias("items"))
+    return pair_lift(baskets, min_recipes).toDF("ingredient_a", "ingredient_b", "recipe_count", "lift")

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_counts
-from quayside.operators.ranking import top_k, top_k_per_group
+from quayside.operators.ranking import top_k
 from quayside.operators.sketches import approx_frequent_items
+from quayside.operators.word_statistics import keywords, top_words, word_frequencies
 from quayside.operators.words import with_words, word_rows
 from quayside.plans.reviews import HIGHEST_SCORE, LOWEST_SCORE
-from quayside.scratch import materialize
 from quayside.sources.tables import read_review_texts
 
 
@@ -25,15 +24,8 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every word with its number of occurrences and the number of reviews that use it."""
-    words = F.col("filtered_words")
-    # Each review lists its words and then its different words, so one aggregation yields both counts and no
-    # review id has to be shuffled.
-    listed = with_words(read_review_texts(spark, folder), "review_text").withColumn("length", F.array_size(words))
-    listed = listed.select("length", F.posexplode(F.concat(words, F.array_distinct(words))).alias("place", "word"))
-    occurrence = F.col("place") < F.col("length")
-    return listed.groupBy("word").agg(
-        F.count_if(occurrence).alias("word_count"), F.count_if(~occurrence).alias("review_count")
-    )
+    reviews = with_words(read_review_texts(spark, folder), "review_text")
+    return word_frequencies(reviews, "filtered_words").withColumnRenamed("document_count", "review_count")
 
 
 def review_top_words(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
@@ -46,28 +38,13 @@ def review_top_words(spark: SparkSession, folder: str, top: int = 50) -> DataFra
 def review_top_words_by_score(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """The most frequent words under each score, with their share of all words under that score."""
     reviews = read_review_texts(spark, folder).where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
-    counts = word_rows(reviews, "review_text", ["score"]).groupBy("score", "word").agg(F.count("*").alias("word_count"))
-    # Both branches read the same shuffle, so the text is tokenized once.
-    leaders = top_k_per_group(counts, ["score"], [F.desc("word_count"), "word"], top, "word_rank")
-    totals = counts.groupBy("score").agg(F.sum("word_count").alias("total"))
-    share = (F.col("word_count") / F.col("total")).alias("word_share")
-    return leaders.join(totals, "score").select("score", "word_rank", "word", "word_count", share)
+    return top_words(word_rows(reviews, "review_text", ["score"]), "score", top)
 
 
 def review_product_keywords(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The words that set each product apart, by TF-IDF with all reviews of a product as one document."""
     reviews = read_review_texts(spark, folder).where(F.col("product_id").isNotNull())
-    words = word_rows(reviews, "review_text", ["product_id"])
-    usage = materialize(words.groupBy("product_id", "word").agg(F.count("*").alias("word_count")), "word-usage")
-
-    products = usage.agg(F.count_distinct("product_id")).scalar()
-    products_per_word = materialize(usage.groupBy("word").count(), "word-spread")
-    rarity = F.log((products + 1) / (F.col("count") + 1))
-    weighted = join_counts(usage, products_per_word, "word").withColumn("weight", F.col("word_count") * rarity)
-    # Rounding to six decimals keeps the last bits of a logarithm from deciding between words of equal weight.
-    heaviest_first = [F.rint(F.col("weight") * 1e6).desc(), "word"]
-    keywords = top_k_per_group(weighted, ["product_id"], heaviest_first, top, "word_rank")
-    return keywords.select("product_id", "word_rank", "word", "word_count", "weight")
+    return keywords(word_rows(reviews, "review_text", ["product_id"]), "product_id", top)
 
 
 def review_approx_frequent_words(

@@ -8,18 +8,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.arrays import chunks, split_list
+from quayside.functions.arrays import split_list
 from quayside.functions.parsing import is_blank, parse_written_date, without_null_marker
 from quayside.operators.aggregates import pivot_count
 from quayside.operators.graph import shared_group_pagerank
+from quayside.operators.pairs import pairs_across_lists
 from quayside.operators.profiling import profile_columns
 from quayside.operators.ranking import number_rows, top_k_per_group
 from quayside.sources.tables import read_table, read_titles
 
 log = logging.getLogger(__name__)
 
-NAMES_PER_TILE = 32
-
 
 def _dated_titles(spark: SparkSession, folder: str) -> DataFrame:
     return read_titles(spark, folder).withColumn("date_added", parse_written_date(F.col("date_added")))
@@ -112,19 +111,11 @@ def title_genres_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_director_cast_pairs(spark: SparkSession, folder: str, min_titles: int = 2) -> DataFrame:
     """Directors and performers who are credited together on at least ``min_titles`` different titles."""
-    # Credits are cut into tiles before the shuffle that drops repeated rows, so that a row with two long
-    # lists is expanded by many tasks, each handling a bounded piece.
-    tiles = (
-        read_titles(spark, folder)
-        .where(F.col("show_id").isNotNull())
-        .select("show_id", *(split_list(F.col(name)).alias(name) for name in ("director", "cast_members")))
-        .withColumn("director", F.explode(chunks(F.col("director"), NAMES_PER_TILE)))
-        .withColumn("cast_members", F.explode(chunks(F.col("cast_members"), NAMES_PER_TILE)))
-        .distinct()
+    credits = read_titles(spark, folder).where(F.col("show_id").isNotNull()).withColumns(
+        {"director": split_list(F.col("director")), "performer": split_list(F.col("cast_members"))}
     )
-    credits = tiles.withColumn("director", F.explode("director")).withColumn("performer", F.explode("cast_members"))
-    counts = credits.groupBy("director", "performer").agg(F.count_distinct("show_id").alias("title_count"))
-    return counts.where(F.col("title_count") >= min_titles)
+    pairs = pairs_across_lists(credits, "show_id", "director", "performer", min_titles)
+    return pairs.withColumnRenamed("support", "title_count")
 
 
 def cast_influence_rank(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:

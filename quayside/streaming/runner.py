@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import scoped_settings
 from quayside.storage import child
@@ -10,7 +10,7 @@ from quayside.storage import child
 BatchWriter = Callable[[DataFrame, int], None]
 
 # No row is ever too late for these jobs, so their state has no watermark and grows with the data. RocksDB
-# keeps it on disk, and uploads only each batch's changes to the checkpoint. The session's own settings win.
+# keeps it on disk, and uploads only each batch's changes to the checkpoint.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,11 +31,18 @@ def run_stream(stream: DataFrame, write_batch: BatchWriter, output: str, interva
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
-    spark = stream.sparkSession
-    defaults = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    with scoped_settings(spark, defaults):
+    with scoped_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start(checkpointLocation=child(output, "checkpoint"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for state that the session has not chosen itself."""
+    settings = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition opens a store of its own, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
