@@ -14,6 +14,7 @@ DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _LINE = r"(?>[^\r\n]+|\r(?!\n))++"
 # Line breaks belong to a record inside quotes that open a field; a quote within a field is ordinary text.
 _MULTILINE_RECORD = r'(?>[^"\r\n]+|(?<![^,\n"])"(?>[^"]*)"|"|\r(?!\n))++'
+_NO_OPEN_QUOTE = r'\A(?>[^"]+|(?<![^,"])"(?>[^"]*)"|(?<=[^,"])")*+\z'
 _FIELD_AND_COMMA = r'((?>"(?>[^"]*)")*+[^,]*),'
 
 
@@ -25,6 +26,11 @@ def csv_records(text: Column, multiline: bool = True) -> Column:
     return F.regexp_extract_all(text, F.lit(_MULTILINE_RECORD if multiline else _LINE), 0)
 
 
+def leaves_field_open(line: Column) -> Column:
+    """Whether the first line of a record ends inside a quoted field, so that the record goes on."""
+    return line.contains('"') & ~line.rlike(_NO_OPEN_QUOTE)
+
+
 def csv_fields(record: Column) -> Column:
     """The unquoted fields of one record, however many it has. Empty fields are empty text."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

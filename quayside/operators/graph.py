@@ -52,8 +52,8 @@ def shared_group_pagerank(groups: DataFrame, iterations: int, damping: float = 0
     """The ``degree`` and PageRank ``rank`` of each ``node``, where nodes are neighbours if they share a group.
 
     Each row of ``groups`` has ``items``, an array of different, non-null nodes. Nodes without a neighbour are
-    left out. The edges, which grow with the square of a group's size, are never built: rank flows from the
-    nodes into their groups and back out, so an iteration costs as much as there are memberships.
+    left out. The iterations do not go over edges, which grow with the square of a group's size: rank flows
+    from the nodes into their groups and back out, at a cost of one row per membership.
     """
     named = _relays(groups).withColumns({"others": F.array_size("items") - 1, "name": F.explode("items")})
     nodes = named.groupBy("name").agg(F.sum(F.col("weight") * F.col("others")).alias("degree"))

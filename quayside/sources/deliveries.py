@@ -5,7 +5,8 @@ a file in a row that verdict is a filter, and loading needs no shuffle. An input
 
 * packed into the Parquet tables ``csv_files`` and ``json_files``, which spares Spark from listing and
   opening millions of objects, or
-* loose, in or below entries whose name starts with the dataset: ``titles/a.csv`` or ``titles-0001.csv``.
+* loose, in or below entries whose name starts with the dataset: ``titles/a.csv`` or ``titles-0001.csv``. Such a
+  file is named by that whole path, so that each day's folder may use the same names.
 
 A loose CSV file that is too large for a row is cut into pieces, which count as files of their own named like
 ``a.csv#2``. A JSON document must fit in a task's memory; read larger ones with ``quayside.sources.files``.
@@ -21,7 +22,7 @@ from quayside.operators.layout import spread
 from quayside.schemas import CSV_DATASETS, JSON_DATASETS, MULTILINE_DATASETS
 from quayside.sources.large_csv import cut_into_pieces
 from quayside.sources.tables import read_table, table_path
-from quayside.storage import any_match, child, exists
+from quayside.storage import any_match, child, depth, exists
 
 MAX_WHOLE_CSV_BYTES = 32 * 1024**2
 
@@ -64,9 +65,12 @@ def _loose_files(spark: SparkSession, folder: str, dataset: str, extension: str)
     files = reader().load(paths, format="binaryFile")
     is_large = F.col("_metadata.file_size") > MAX_WHOLE_CSV_BYTES
     if extension != "csv" or files.where(is_large).isEmpty():
-        return _whole_files(files, dataset)
-    pieces = cut_into_pieces(reader().text(paths, lineSep="\n").where(is_large), dataset in MULTILINE_DATASETS)
-    return _whole_files(files.where(~is_large), dataset).union(pieces_as_files(pieces, dataset))
+        files = _whole_files(files, dataset)
+    else:
+        pieces = cut_into_pieces(reader().text(paths, lineSep="\n").where(is_large), dataset in MULTILINE_DATASETS)
+        files = _whole_files(files.where(~is_large), dataset).union(pieces_as_files(pieces, dataset))
+    up_to_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{depth(spark, folder)}}}/"
+    return files.withColumn("file_name", F.regexp_replace("file_name", up_to_folder, ""))
 
 
 def _whole_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -74,7 +78,7 @@ def _whole_files(files: DataFrame, dataset: str) -> DataFrame:
     return files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
-        F.col("_metadata.file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
         F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
     )
@@ -85,7 +89,7 @@ def pieces_as_files(pieces: DataFrame, dataset: str) -> DataFrame:
     return pieces.select(
         (F.shiftright(F.xxhash64("path"), 1) + F.col("piece")).alias("file_id"),
         F.lit(dataset).alias("dataset"),
-        F.format_string("%s#%d", F.substring_index("path", "/", -1), "piece").alias("file_name"),
+        F.format_string("%s#%d", "path", "piece").alias("file_name"),
         _in_utc(F.col("modified")).alias("arrived_at"),
         F.col("text").alias("file_text"),
     )

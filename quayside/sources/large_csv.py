@@ -1,19 +1,21 @@
 """Cutting large CSV files into small ones, with every task working on a different part of a file.
 
 Spark reads a file whose quoted fields may hold line breaks in a single task, since a task that starts in the
-middle cannot tell whether it stands inside quotes. Here a first pass counts the quotes in every block of lines,
-which settles that for all blocks, and a second pass cuts the file at the first record boundary of each (the
-two-pass approach in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
+middle cannot tell whether it stands inside quotes. Here a first pass sums up what each block of lines does to
+that state, which settles it for all blocks, and a second pass cuts the file at the first record boundary of each
+(the two-pass approach in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.csv_text import leaves_field_open
 from quayside.scratch import materialize
 from quayside.session import scoped_settings
 
 SPLIT_BYTES = 32 * 1024**2
 LINES_PER_BLOCK = 500
+MAX_BLOCKS_PER_RECORD = 500
 
 # Parquet options for rows that hold whole files. With the defaults, which are meant for small values, writers
 # and readers keep hundreds of megabytes of text in memory.
@@ -32,14 +34,14 @@ def cut_into_pieces(
     """Cut files at record boundaries into pieces that each start with their file's header line.
 
     ``lines`` is a scan of the files by ``spark.read.text(..., lineSep="\\n")``. Returns ``path``, ``modified``,
-    ``piece`` (from 1 within the file) and ``text``. A file is cut at the same places in every run. With
-    ``multiline``, quotes must come in pairs; a file in which they do not raises a ``ValueError``.
+    ``piece`` (from 1 within the file) and ``text``. A file is cut at the same places in every run. Without
+    ``multiline`` every line is a record; with it, a quoted field too long for any piece raises a ``ValueError``.
     """
     with scoped_settings(lines.sparkSession, _one_split_per_task(split_bytes)):
-        numbered = _numbered_lines(lines, lines_per_block)
-        cuts = materialize(_find_cuts(numbered, multiline), "csv-cuts")
-        if unclosed := cuts.where("ends_inside_quotes").first():
-            raise ValueError(f"{unclosed.path} has a quote that is never closed")
+        numbered = _numbered_lines(lines, lines_per_block, multiline)
+        cuts = materialize(_find_cuts(numbered), "csv-cuts")
+        if runaway := cuts.groupBy("path", "piece").count().where(F.col("count") > MAX_BLOCKS_PER_RECORD).first():
+            raise ValueError(f"{runaway.path} has a quote that stays open for too many lines")
         return materialize(_gather_pieces(numbered, cuts), "csv-pieces", **WHOLE_FILE_ROWS)
 
 
@@ -48,9 +50,10 @@ def _one_split_per_task(split_bytes: int) -> dict[str, str]:
     return dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(split_bytes))
 
 
-def _numbered_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
+def _numbered_lines(lines: DataFrame, lines_per_block: int, multiline: bool) -> DataFrame:
+    """Each line's place, and whether it ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
     text, split = F.col("value"), F.col("_metadata.file_block_start")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    stays = ~text.contains('"') | leaves_field_open(F.concat(F.lit('"'), text))
     numbered = lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
@@ -58,32 +61,40 @@ def _numbered_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
         # The lower 33 bits of this id count the rows of the task.
         (F.monotonically_increasing_id() % 2**33).alias("line"),
         F.concat(text, F.lit("\n")).alias("text"),
-        (quotes % 2 == 1).alias("is_odd"),
+        (F.lit(multiline) & leaves_field_open(text)).alias("opens"),
+        (F.lit(multiline) & stays).alias("stays"),
         F.when((split == 0) & ~text.isin("", "\r"), F.concat(text, F.lit("\n"))).alias("early_text"),
     )
     return numbered.withColumn("block", F.floor(F.col("line") / lines_per_block))
 
 
-def _find_cuts(lines: DataFrame, multiline: bool) -> DataFrame:
-    """For each block: the line ``cut`` at which it opens a new piece, if it does, and that ``piece``."""
-    # Lines with an odd number of quotes take turns to open and to close a record of several lines.
-    is_odd = F.col("is_odd") & F.lit(multiline)
+def _summarize_blocks(lines: DataFrame) -> DataFrame:
+    """What each block does to the state: whether it ``resets`` it to outside, and how often it then ``flips`` it."""
+    line, opens, stays = F.col("line"), F.col("opens"), F.col("stays")
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.min("line").alias("first_line"),
-        F.count_if(is_odd).alias("odd_lines"),
-        F.min(F.when(is_odd, F.col("line"))).alias("first_odd_line"),
-        F.min_by("early_text", F.when(F.col("early_text").isNotNull(), F.col("line"))).alias("first_text"),
+        F.min(line).alias("first_line"),
+        F.min(F.when(~stays, line)).alias("first_close"),
+        # A line that ends alike however it starts makes all earlier lines irrelevant.
+        F.max(F.when(opens == stays, line)).alias("last_reset"),
+        F.collect_list(F.when(opens, line)).alias("openings"),
+        F.min_by("early_text", F.when(F.col("early_text").isNotNull(), line)).alias("first_text"),
     )
+    flips = F.array_size(F.filter("openings", lambda opening: opening >= F.zeroifnull("last_reset")))
+    return blocks.withColumns({"resets": F.col("last_reset").isNotNull(), "flips": flips})
+
+
+def _find_cuts(lines: DataFrame) -> DataFrame:
+    """For each block: the line ``cut`` at which it opens a new piece, if it does, and that ``piece``."""
     in_file = Window.partitionBy("path").orderBy("split", "block")
-    earlier_in_file = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    odd_so_far = F.sum("odd_lines").over(in_file)
-    starts_inside = (odd_so_far - F.col("odd_lines")) % 2 == 1
-    cuts = blocks.select(
-        *_BLOCK,
-        F.when(starts_inside, F.col("first_odd_line") + 1).otherwise(F.col("first_line")).alias("cut"),
-        F.first("first_text", ignorenulls=True).over(earlier_in_file).alias("header"),
-        (F.lead("block").over(in_file).isNull() & (odd_so_far % 2 == 1)).alias("ends_inside_quotes"),
+    since_reset = Window.partitionBy("path", "resets_so_far").orderBy("split", "block")
+    blocks = (
+        _summarize_blocks(lines)
+        .withColumn("resets_so_far", F.count_if("resets").over(in_file))
+        .withColumn("ends_inside", F.sum("flips").over(since_reset) % 2 == 1)
     )
+    cut = F.when(F.lag("ends_inside").over(in_file), F.col("first_close") + 1).otherwise(F.col("first_line"))
+    header = F.first("first_text", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    cuts = blocks.select(*_BLOCK, cut.alias("cut"), header.alias("header"))
     return cuts.withColumn("piece", F.count("cut").over(in_file))
 
 

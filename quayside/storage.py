@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def depth(spark: SparkSession, folder: str) -> int:
+    """How many levels below the root of its file system a folder lies."""
+    file_system, location = locate(spark, folder)
+    return file_system.makeQualified(location).depth()
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()

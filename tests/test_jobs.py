@@ -180,6 +180,13 @@ def test_each_file_name_is_loaded_once_however_late_it_turns_up(spark, tmp_path)
     assert_rows(spark.read.parquet(f"{output}/rejected_files").select("file_name"), [("headless",)])
 
 
+def test_loose_files_of_one_name_in_different_folders_are_all_loaded(spark, tmp_path):
+    for days, day in enumerate(["monday", "tuesday"], 1):
+        (tmp_path / "card_transactions" / day).mkdir(parents=True)
+        (tmp_path / "card_transactions" / day / "part.csv").write_text(f"{header('card_transactions')}\n{day}")
+        assert load_transactions(spark, str(tmp_path), str(tmp_path / "output")).count() == days
+
+
 @pytest.mark.parametrize("unwritten_marker", ["PLANNED", "DONE"])
 def test_stopped_load_is_invisible_and_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, unwritten_marker):
     output, touch = str(tmp_path / "output"), incremental_load.touch

@@ -130,7 +130,7 @@ def test_loose_files_are_found_by_folder_or_by_name(spark, tmp_path, file_with):
     file_with("not a delivery", "cards/notes.txt")
     files = read_csv_files(spark, str(tmp_path), "cards").drop("file_id")
     arrival = datetime(1970, 1, 2)
-    assert_rows(files, [("cards", "x.csv", arrival, "a\n"), ("cards", "cards-1.csv", arrival, "b\r\n")])
+    assert_rows(files, [("cards", "cards/2022/x.csv", arrival, "a\n"), ("cards", "cards-1.csv", arrival, "b\r\n")])
     assert read_csv_files(spark, str(tmp_path)).select("file_id").distinct().count() == 3
     with pytest.raises(FileNotFoundError):
         read_csv_files(spark, str(tmp_path), "titles")
