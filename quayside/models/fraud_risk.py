@@ -66,8 +66,7 @@ def fraud_risk_model(
 
     The scorecard is saved in ``<output>/scorecard``.
     """
-    transactions = read_table(spark, folder, "card_transactions")
-    marked = mark_fraud(transactions.distinct(), read_table(spark, folder, "fraud_flags"), transactions)
+    marked = mark_fraud(read_table(spark, folder, "card_transactions"), read_table(spark, folder, "fraud_flags"))
     payments = describe_payments(marked).withColumns(
         {"label": F.col("is_fraud").cast("int"), "is_training": paid_at() < F.lit(training_end).cast("timestamp_ntz")}
     )

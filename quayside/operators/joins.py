@@ -46,6 +46,20 @@ def lookup_join(
     return salted_join(rows, lookup, key, how, left_hot=hot)
 
 
+def distinct_lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: JoinType = "inner", *, source: DataFrame | None = None
+) -> DataFrame:
+    """``lookup_join`` of the different ``rows``, shuffling each row once rather than twice."""
+    if fits_broadcast(lookup):
+        return rows.distinct().join(lookup, key, how)
+    is_hot = _slices(key, hot_keys(rows if source is None else source, key)) > 1
+    # Partitioning by the key brings copies together as well as partners.
+    ordinary = rows.where(~is_hot).repartition(key).distinct().join(lookup, key, how)
+    # Rows of hot keys are spread by all their columns, and meet a broadcast of at most MAX_HOT_KEYS rows.
+    hot = rows.where(is_hot).distinct().join(F.broadcast(lookup.where(is_hot)), key, how)
+    return ordinary.unionByName(hot)
+
+
 def expanding_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Left join in which one row may meet any number of ``details``."""
     hot = () if fits_broadcast(details) else hot_keys(details, key)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import parse_amount, parse_digits, parse_timestamp
-from quayside.operators.joins import expanding_join, lookup_join
+from quayside.operators.joins import distinct_lookup_join, expanding_join, lookup_join
 from quayside.operators.profiling import audit_foreign_key, repair_references
 from quayside.operators.sketches import approx_quantiles
 from quayside.schemas import CARD_DATASETS
@@ -60,14 +60,14 @@ def flagged_with_customers(
     return attach_holders(cards, holders).join(flagged, F.col("card_number") == F.col("credit_card_id"))
 
 
-def mark_fraud(rows: DataFrame, flags: DataFrame, source: DataFrame) -> DataFrame:
-    """Add ``is_fraud``, whether any flag confirms the row's transaction, without multiplying rows.
+def mark_fraud(rows: DataFrame, flags: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Each different row once, with ``is_fraud``: whether any flag confirms its transaction.
 
-    ``source`` is the scan that ``rows`` derive from, in which hot ids are cheap to find.
+    ``source`` is the scan of transactions that ``rows`` derive from, if they are costly to compute.
     """
     confirmed = flags.where(F.col("fraud_flag") == CONFIRMED).select("transaction_id").distinct()
-    marked = lookup_join(rows, confirmed.withColumn("is_fraud", F.lit(True)), "transaction_id", "left", source=source)
-    return marked.fillna({"is_fraud": False})
+    confirmed = confirmed.withColumn("is_fraud", F.lit(True))
+    return distinct_lookup_join(rows, confirmed, "transaction_id", "left", source=source).fillna({"is_fraud": False})
 
 
 def fraud_rates(holders: DataFrame, cards: DataFrame, transactions: DataFrame, flags: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def fraud_rates(holders: DataFrame, cards: DataFrame, transactions: DataFrame, f
 
     by = ["customer_segment", "transaction_segment"]
     transactions = transactions.where(F.col("transaction_id").isNotNull())
-    reached = transactions.join(card_segments, "credit_card_id").select(*by, "transaction_id").distinct()
+    reached = transactions.join(card_segments, "credit_card_id").select(*by, "transaction_id")
     counts = mark_fraud(reached, flags, transactions).groupBy(*by).agg(
         F.count("*").alias("transaction_count"), F.count_if("is_fraud").alias("fraud_count")
     )
@@ -87,8 +87,7 @@ def fraud_rates(holders: DataFrame, cards: DataFrame, transactions: DataFrame, f
 
 def fraud_exposure(holders: DataFrame, cards: DataFrame, transactions: DataFrame, flags: DataFrame) -> DataFrame:
     """Different cards, different transactions and confirmed fraud per customer; zeros where there are none."""
-    transactions = transactions.where(F.col("credit_card_id").isNotNull())
-    marked = mark_fraud(transactions.distinct(), flags, transactions)
+    marked = mark_fraud(transactions.where(F.col("credit_card_id").isNotNull()), flags)
     # Summing per card first reduces the busiest card to one row before the join on the card number.
     usage = marked.groupBy(F.col("credit_card_id").alias("card_number")).agg(
         F.count("*").alias("transactions"),

@@ -63,6 +63,15 @@ def test_large_lookup_is_joined_in_slices(spark, fixed_partitions, how):
     assert largest_partition_share(joined) < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_copies_are_dropped_for_hot_null_and_ordinary_keys(spark, fixed_partitions, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 5).when(number % 3 == 1, number % 100)
+    facts = spark.range(300_000, numPartitions=8).select(key.alias("key"), (number % 7).alias("detail"))
+    lookup = spark.range(50).select(number.alias("key"), (number * 2).alias("value"))
+    assert_rows(joins.distinct_lookup_join(facts, lookup, "key", how), facts.distinct().join(lookup, "key", how))
+
+
 def test_small_lookup_needs_no_search_for_hot_keys(spark, monkeypatch):
     monkeypatch.delattr(joins, "hot_keys")
     assert lookup_join(spark.range(100), spark.range(10), "id").count() == 10
