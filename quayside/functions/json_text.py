@@ -18,9 +18,9 @@ from quayside.functions.reuse import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Names that schema_of_variant gives to numbers, and to values whose cast to text keeps their spelling.
+# Names that schema_of_variant gives to numbers, and to those like 4.0, whose zero fraction a variant forgets.
 _NUMBER_KINDS = "^(BIGINT|DECIMAL|DOUBLE)"
-_VERBATIM_KINDS = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))"
+_ZERO_FRACTION_KINDS = r"^DECIMAL\(([0-9]|1[0-8]),0\)"
 
 
 def is_blank_json(text: Column) -> Column:
@@ -116,8 +116,9 @@ def _typed_leaf(value: Column, data_type: DataType) -> Column:
     kind = F.schema_of_variant(value)
     match data_type:
         case StringType():
-            fraction = F.when(kind.rlike(_NUMBER_KINDS), value.try_cast("double").cast("string"))
-            return F.when(kind.rlike(_VERBATIM_KINDS), value.try_cast("string")).otherwise(fraction)
+            text = value.try_cast("string")
+            number = F.concat(text, F.when(kind.rlike(_ZERO_FRACTION_KINDS), ".0").otherwise(""))
+            return F.when(kind == "STRING", text).when(kind.rlike(_NUMBER_KINDS), number)
         case IntegralType():
             return F.when(kind == "BIGINT", value.try_cast(data_type))
         case FractionalType():

@@ -1,17 +1,26 @@
-"""The first step of the jobs that load CSV files against a declared schema."""
+"""The first step of the jobs that load delivered files: report the unusable files, and read the others."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quayside.sinks.files import output_folder, set_aside
 from quayside.sources.csv_deliveries import declared_records, rejected_files
+from quayside.sources.json_deliveries import corrupt_files, typed_records
 
 
 def report_rejected(files: DataFrame, output: str | None) -> None:
-    """List the files that are empty or have the wrong header in ``<output>/rejected_files``."""
+    """List the CSV files that are empty or have the wrong header in ``<output>/rejected_files``."""
     set_aside(rejected_files(files), output_folder(files.sparkSession, output, "intake"), "rejected_files")
 
 
-def take_in(files: DataFrame, dataset: str, output: str | None) -> DataFrame:
+def take_in_csv(files: DataFrame, dataset: str, output: str | None) -> DataFrame:
     """Report the rejected files of a dataset, and return the records of the others as text."""
     report_rejected(files, output)
     return declared_records(files, dataset)
+
+
+def take_in_json(files: DataFrame, schema: StructType, output: str | None) -> DataFrame:
+    """The records of the sound files. Given an ``output``, the corrupt ones are kept in its ``corrupt_files``."""
+    if output:
+        set_aside(corrupt_files(files), output, "corrupt_files")
+    return typed_records(files, schema)

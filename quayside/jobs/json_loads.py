@@ -4,33 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.jobs.intake import take_in_json
 from quayside.plans.articles import first_answer, flatten_questions, prune_unanswered
 from quayside.plans.prizes import PRIZE_KEY
 from quayside.schemas import PRIZES, QA_ARTICLES
-from quayside.sinks.files import output_folder, replace_files, set_aside, stores_result
+from quayside.sinks.files import output_folder, replace_files, stores_result
 from quayside.sources.deliveries import read_json_files
-from quayside.sources.json_deliveries import corrupt_files, typed_records
 from quayside.sources.tables import read_table
 from quayside.storage import child
 
 
 def prize_laureate_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per laureate of each delivered prize. Corrupt files are kept in ``<output>/corrupt_files``."""
-    files = read_json_files(spark, folder, "prizes")
-    set_aside(corrupt_files(files), output_folder(spark, output, "prize-load"), "corrupt_files")
-    laureates = typed_records(files, PRIZES).select("category", "overall_motivation", F.inline("laureates"))
+    output = output_folder(spark, output, "prize-load")
+    prizes = take_in_json(read_json_files(spark, folder, "prizes"), PRIZES, output)
+    laureates = prizes.select("category", "overall_motivation", F.inline("laureates"))
     return laureates.select("category", "overall_motivation", "id", "firstname", "surname", "share", "motivation")
 
 
-def prize_topic_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Each different delivered prize, as ``topic``, ``year`` and ``motivation``. Corrupt files are skipped."""
-    prizes = typed_records(read_json_files(spark, folder, "prizes"), StructType([PRIZES[name] for name in PRIZE_KEY]))
+def prize_topic_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each different delivered prize, as ``topic``, ``year`` and ``motivation``.
+
+    Corrupt files give no rows; they are kept in ``<output>/corrupt_files`` if there is an output.
+    """
+    key_members = StructType([PRIZES[name] for name in PRIZE_KEY])
+    prizes = take_in_json(read_json_files(spark, folder, "prizes"), key_members, output)
     return prizes.select("category", "prize_year", "overall_motivation").distinct().toDF("topic", "year", "motivation")
 
 
-def qa_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered questions whose first answer has text, with their different answers. Corrupt files are skipped."""
-    articles = typed_records(read_json_files(spark, folder, "qa_articles"), QA_ARTICLES)
+def qa_answered_questions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The delivered questions whose first answer has text, with their different answers.
+
+    Corrupt files give no rows; they are kept in ``<output>/corrupt_files`` if there is an output.
+    """
+    articles = take_in_json(read_json_files(spark, folder, "qa_articles"), QA_ARTICLES, output)
     return flatten_questions(articles).where(first_answer().isNotNull())
 
 

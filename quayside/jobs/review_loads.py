@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import parse_integer
-from quayside.jobs.intake import take_in
+from quayside.jobs.intake import take_in_csv
 from quayside.operators.sketches import approx_quantiles
 from quayside.schemas import REVIEWS
 from quayside.sinks.files import output_folder, replace_files, stores_result
@@ -25,7 +25,7 @@ def review_csv_typed_load(spark: SparkSession, folder: str, output: str | None =
     malformed = F.col(CORRUPT_RECORD).isNotNull()
     for name, number in typed.items():
         malformed |= F.col(name).isNotNull() & number.isNull()
-    records = take_in(read_csv_files(spark, folder, "reviews"), "reviews", output)
+    records = take_in_csv(read_csv_files(spark, folder, "reviews"), "reviews", output)
     reviews = records.withColumns({**typed, "is_malformed": malformed})
     return replace_files(reviews.drop(CORRUPT_RECORD), child(output, "reviews"))
 
@@ -34,6 +34,6 @@ def review_score_quartiles(
     spark: SparkSession, folder: str, output: str | None = None, rank_error: float = 0.1
 ) -> DataFrame:
     """Estimated quartiles of the delivered scores, including those that are off the scale."""
-    records = take_in(read_csv_files(spark, folder, "reviews"), "reviews", output)
+    records = take_in_csv(read_csv_files(spark, folder, "reviews"), "reviews", output)
     scores = records.select(parse_integer(F.col("score")).alias("score"))
     return approx_quantiles(scores, "score", rank_error).select("probability", "quantile")

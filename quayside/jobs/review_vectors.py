@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.intake import take_in
+from quayside.jobs.intake import take_in_csv
 from quayside.operators.layout import spread
 from quayside.operators.vocabulary import DEFAULT_SIZE, learn_vocabulary, load_vocabulary, save_vocabulary, vectorize
 from quayside.operators.words import with_words, word_rows
@@ -38,7 +38,7 @@ def review_vectorize_export(
     to ``<output>/vocabulary``. Returns the written vectors with their entries in the order of their terms.
     """
     output = output_folder(spark, output, "review-vectors")
-    reviews = spread(take_in(read_csv_files(spark, folder, "reviews"), "reviews", output).select(*REVIEWS.names))
+    reviews = spread(take_in_csv(read_csv_files(spark, folder, "reviews"), "reviews", output).select(*REVIEWS.names))
     vocabulary = child(output, "vocabulary")
     save_vocabulary(learn_vocabulary(word_rows(reviews, "review_text", keep_empty=True), vocabulary_size), vocabulary)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import NULL_MARKER, parse_integer, parse_written_date
-from quayside.jobs.intake import take_in
+from quayside.jobs.intake import take_in_csv
 from quayside.operators.filters import label_matches
 from quayside.schemas import TITLES
 from quayside.sources.csv_deliveries import named_records
@@ -50,7 +50,7 @@ def title_csv_typed_load(spark: SparkSession, folder: str, output: str | None =
 
     A cell that cannot be read becomes null, and its record stays.
     """
-    records = take_in(read_csv_files(spark, folder, "titles"), "titles", output)
+    records = take_in_csv(read_csv_files(spark, folder, "titles"), "titles", output)
     return typed_titles(resolve_null_markers(records, TITLES.names)).select("file_id", *TITLES.names)
 
 

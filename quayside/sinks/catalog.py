@@ -25,10 +25,11 @@ def quoted(name: str) -> str:
 def ensure_schema(spark: SparkSession, name: str, location: str | None = None, comment: str = "") -> None:
     """Create a schema unless it exists. Its tables lie below ``location``, by default in the warehouse.
 
-    A catalog that ends with its session defaults to a folder of its own instead, since it could not tell
-    its tables from those that other sessions keep in the same warehouse.
+    A session with neither a metastore nor a warehouse of its own gets a folder in the shared scratch space,
+    since Spark's default warehouse lies in the working directory, which executors cannot reach.
     """
-    if location is None and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+    no_metastore = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if location is None and no_metastore and _has_default_warehouse(spark):
         location = work_folder(spark, "schema")
     statement = f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} COMMENT :comment"
     if location is None:
@@ -37,6 +38,11 @@ def ensure_schema(spark: SparkSession, name: str, location: str | None = None, c
         spark.sql(f"{statement} LOCATION :location", args={"comment": comment, "location": str(location)})
 
 
+def _has_default_warehouse(spark: SparkSession) -> bool:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return warehouse.startswith("file:") and warehouse.rstrip("/").endswith("/spark-warehouse")
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A table in an existing schema. ``file_format`` may name any installed source, such as "delta"."""

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from quayside.functions import parsing
 from quayside.functions.arrays import chunks, digest, split_list
 from quayside.functions.csv_text import csv_fields, csv_header, csv_records
-from quayside.functions.json_text import is_json, json_members, json_record_count
+from quayside.functions.json_text import is_json, json_members, json_record_count, json_records
 from quayside.functions.text import STOP_WORDS, STRICT_NOISE_PATTERN, clean_text
 from quayside.operators.words import with_words
+from quayside.schemas import text_record
 from quayside.session import scoped_settings
 from tests.awkward_rows import TEXTS
 from tests.helpers import assert_rows
@@ -128,6 +129,12 @@ def test_json_members_are_text(spark):
     assert members == [("Kim", "41"), ('{"b":1,"a":[2,3]}', None), (None, "1"), None]
 
 
+def test_numbers_in_text_members_keep_their_spelling(spark):
+    numbers = ["4", "-4", "4.0", "0.0", "0.5", "0.0001", "12345678.5", "20000000.0", "12345678901234567890123"]
+    documents = [f'{{"share": {number}}}' for number in numbers]
+    assert apply(spark, lambda text: json_records(text, text_record("share"))[0]["share"], documents) == numbers
+
+
 def test_only_objects_count_as_records(spark):
     texts = ["{}", "[]", "[{}, {}]", "[{}, null]", "[[{}]]", "1", None]
     assert apply(spark, json_record_count, texts) == [1, 0, 2, None, None, None, None]

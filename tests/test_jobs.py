@@ -11,7 +11,7 @@ from quayside.jobs import incremental_load
 from quayside.jobs.card_loads import card_csv_corrupt_records
 from quayside.jobs.file_checks import json_schema_discovery
 from quayside.jobs.incremental_load import load_transactions, loaded_transactions
-from quayside.jobs.json_loads import prize_laureate_load, qa_answered_questions, qa_nested_export
+from quayside.jobs.json_loads import prize_laureate_load, prize_topic_list, qa_answered_questions, qa_nested_export
 from quayside.jobs.review_vectors import review_term_counts, review_vectorize_export, review_vectors_saved_vocabulary
 from quayside.jobs.title_loads import title_csv_typed_load, title_filter_extracts
 from quayside.jobs.title_tables import title_table_publish, title_table_upsert
@@ -109,10 +109,14 @@ def test_malformed_card_lines_are_quarantined_verbatim(spark, awkward, tmp_path)
     assert_rows(lines.select("corrupt_record"), [("c2",), ("c4,1,a,",), ('2222,,,c2,"x""",y',)])
 
 
-def test_corrupt_prize_files_are_kept(spark, tmp_path):
-    folder = write_tables(tmp_path, json_files=delivered(("prizes", '[{"cut'), ("prizes", " "), ("prizes", "[]")))
-    assert prize_laureate_load(spark, folder, folder).isEmpty()
-    assert_rows(spark.read.parquet(f"{folder}/corrupt_files"), [(1, "prizes", "prizes-1", '[{"cut')])
+@pytest.mark.parametrize(
+    ("job", "dataset"),
+    [(prize_laureate_load, "prizes"), (prize_topic_list, "prizes"), (qa_answered_questions, "qa_articles")],
+)
+def test_corrupt_json_files_are_kept(spark, tmp_path, job, dataset):
+    folder = write_tables(tmp_path, json_files=delivered((dataset, '[{"cut'), (dataset, " "), (dataset, "[]")))
+    assert job(spark, folder, folder).isEmpty()
+    assert_rows(spark.read.parquet(f"{folder}/corrupt_files"), [(1, dataset, f"{dataset}-1", '[{"cut')])
 
 
 def test_exported_articles_are_json_lines_that_need_no_more_cleaning(spark, awkward, tmp_path):

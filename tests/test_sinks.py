@@ -49,6 +49,13 @@ def test_schema_is_created_once(spark, table):
     assert spark.catalog.getDatabase(table.schema_name).description == "It's for a test"
 
 
+def test_tables_lie_in_the_configured_warehouse(spark):
+    ensure_schema(spark, "at_home")
+    table = CatalogTable(spark, "at_home", "numbers")
+    table.overwrite(spark.range(1))
+    assert table.location() == f"{spark.conf.get('spark.sql.warehouse.dir')}/at_home.db/numbers"
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_overwrite_replaces_rows_and_merges_columns_by_name(spark, table, file_format):
     table = dataclasses.replace(table, file_format=file_format)
