@@ -18,6 +18,9 @@ from quayside.functions.reuse import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"((?>[^"\\]+|\\.)*+)"'
+_STRING_MARK = "_"
+
 # Names that schema_of_variant gives to numbers, and to those like 4.0, whose zero fraction a variant forgets.
 _NUMBER_KINDS = "^(BIGINT|DECIMAL|DOUBLE)"
 _ZERO_FRACTION_KINDS = r"^DECIMAL\(([0-9]|1[0-8]),0\)"
@@ -84,13 +87,31 @@ def json_records(text: Column, schema: StructType) -> Column:
 
     A member of the wrong kind becomes null on its own, at any depth, and numbers may stand in for text.
     ``from_json`` alone would lose the member's neighbours too, so the document is read as a variant first.
-    Variants refuse objects that repeat a member name; only those documents go through ``from_json``.
+    Variants refuse objects that repeat a member name; only those documents are read level by level.
     """
     records = ArrayType(schema)
     shape = _with_variant_leaves(records)
     document = _as_array(text)
-    untyped = F.coalesce(F.try_parse_json(document).try_cast(shape), F.from_json(document, shape, _STRICT))
-    return _typed(untyped, records)
+    marked = F.regexp_replace(document, _STRING, f'"{_STRING_MARK}$1"')
+    return _typed(F.coalesce(F.try_parse_json(document).try_cast(shape), _level_by_level(marked, shape)), records)
+
+
+def _level_by_level(text: Column, shape: DataType) -> Column:
+    """Parse JSON one level at a time. Each of its strings starts with a mark, which tells it from nested JSON."""
+
+    def parse_members(members: Column) -> Column:
+        fields = [_level_by_level(members[_STRING_MARK + f.name], f.dataType).alias(f.name) for f in shape]
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    match shape:
+        case ArrayType():
+            elements = F.from_json(F.when(text.startswith("["), text), "array<string>")
+            return F.transform(elements, lambda element: _level_by_level(element, shape.elementType))
+        case StructType():
+            names = StructType([StructField(_STRING_MARK + name, StringType()) for name in shape.names])
+            return let(F.from_json(F.when(text.startswith("{"), text), names), parse_members)
+    string = F.substr(text, F.lit(2)).cast("variant")
+    return F.when(text.startswith(_STRING_MARK), string).otherwise(F.try_parse_json(text))
 
 
 def _with_variant_leaves(data_type: DataType) -> DataType:
