@@ -3,12 +3,15 @@
 The dialect has commas between fields, double quotes around fields that need them, inner quotes doubled, and
 LF or CRLF after each record. A backslash is an ordinary character. The patterns are atomic throughout,
 so Java matches them in a loop: they neither backtrack nor overflow the stack on long fields.
+
+Spark's ``from_csv`` is not used: it needs the number of fields beforehand, drops NUL characters inside quotes,
+garbles the records that follow a U+FFFF, and fails the job on a record with more than 20,480 fields.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The same dialect as options for Spark's own CSV parser.
+# The same dialect as options for Spark's CSV file reader and writer.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 _LINE = r"(?>[^\r\n]+|\r(?!\n))++"
@@ -34,12 +37,7 @@ def leaves_field_open(line: Column) -> Column:
 def csv_fields(record: Column) -> Column:
     """The unquoted fields of one record, however many it has. Empty fields are empty text."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(fields, _unquote)
-
-
-def leading_fields(record: Column, count: int) -> Column:
-    """The text of a record's first ``count`` fields and the comma after them, or all of a shorter record."""
-    return F.coalesce(F.regexp_substr(record, F.lit(rf"\A(?>{_FIELD_AND_COMMA}){{{count}}}")), record)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
 def csv_header(text: Column) -> Column:

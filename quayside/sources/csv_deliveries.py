@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import text_array
-from quayside.functions.csv_text import DIALECT, csv_fields, csv_header, csv_records, leading_fields
+from quayside.functions.csv_text import csv_fields, csv_header, csv_records
 from quayside.functions.reuse import computed_once
 from quayside.operators.aggregates import column_values
-from quayside.schemas import MULTILINE_DATASETS, TABLES, text_record
-from quayside.sources.files import CORRUPT_RECORD, with_corrupt_record
-
-# Spark's CSV parser fails the job, even in permissive mode, on a record with more fields than this.
-_MAX_PARSER_FIELDS = 20_480
+from quayside.schemas import MULTILINE_DATASETS, TABLES
+from quayside.sources.files import CORRUPT_RECORD
 
 
 def expected_header(dataset: Column) -> Column:
@@ -41,12 +38,9 @@ def declared_records(files: DataFrame, dataset: str) -> DataFrame:
     columns = TABLES[dataset].names
     accepted = files.where((F.col("dataset") == dataset) & (csv_header(F.col("file_text")) == text_array(columns)))
     records = _numbered_records(accepted, ["file_id"], multiline=dataset in MULTILINE_DATASETS)
-    schema = with_corrupt_record(text_record(*columns)).simpleString()
-    record = F.col("record")
-    safe = F.when(F.octet_length(record) < _MAX_PARSER_FIELDS, record).otherwise(leading_fields(record, len(columns)))
-    fields = F.from_csv(safe, schema, {**DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD})
-    parsed = records.withColumn("fields", computed_once(fields)).select("file_id", "fields.*", record)
-    return parsed.withColumn(CORRUPT_RECORD, F.when(F.col(CORRUPT_RECORD).isNotNull(), record)).drop("record")
+    fields = [_field(F.lit(position)).alias(name) for position, name in enumerate(columns)]
+    corrupt = F.when(F.array_size("values") != len(columns), F.col("record"))
+    return records.select("file_id", *fields, corrupt.alias(CORRUPT_RECORD))
 
 
 def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "") -> DataFrame:
@@ -59,14 +53,8 @@ def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "
     positions = F.transform(text_array(columns), lambda name: F.array_position("header", name).cast("int") - 1)
     keys = ["file_id", "arrived_at"]
     records = _numbered_records(headers.withColumn("positions", positions), [*keys, "positions"], multiline=True)
-
-    def field(index: int) -> Column:
-        value = F.get("values", F.col("positions")[index])
-        return F.when(~value.isin("", null_marker), value)
-
-    fields = F.struct(*(field(index).alias(name) for index, name in enumerate(columns)))
-    split = records.withColumn("values", computed_once(csv_fields(F.col("record"))))
-    return split.select(*keys, "record_number", fields.alias("fields"))
+    fields = [_field(F.col("positions")[index], null_marker).alias(name) for index, name in enumerate(columns)]
+    return records.select(*keys, "record_number", F.struct(*fields).alias("fields"))
 
 
 def header_names(files: DataFrame) -> list[str]:
@@ -76,5 +64,12 @@ def header_names(files: DataFrame) -> list[str]:
 
 
 def _numbered_records(files: DataFrame, keep: Sequence[str], multiline: bool) -> DataFrame:
-    records = F.posexplode(csv_records(F.col("file_text"), multiline)).alias("record_number", "record")
-    return files.select(*keep, records).where(F.col("record_number") > 0)
+    """Each ``record`` after the header, with its ``record_number`` and the ``values`` of its fields."""
+    numbered = F.posexplode(csv_records(F.col("file_text"), multiline)).alias("record_number", "record")
+    records = files.select(*keep, numbered).where(F.col("record_number") > 0)
+    return records.withColumn("values", computed_once(csv_fields(F.col("record"))))
+
+
+def _field(position: Column, null_marker: str = "") -> Column:
+    value = F.get("values", position)
+    return F.when(~value.isin("", null_marker), value)

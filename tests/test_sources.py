@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 from datetime import date, datetime
 
 import pytest
@@ -15,8 +16,8 @@ from quayside.schemas import CSV_DATASETS, TABLES
 from quayside.sources.csv_deliveries import declared_records, named_records, rejected_files
 from quayside.sources.deliveries import read_csv_files
 from quayside.sources.files import read_csv, read_json
-from tests.awkward_rows import header
-from tests.helpers import assert_rows, table_rows
+from tests.awkward_rows import delivered, header
+from tests.helpers import assert_rows, table_rows, write_tables
 
 csv.field_size_limit(2**24)
 
@@ -124,6 +125,22 @@ def test_named_records_equal_those_of_the_csv_module(spark, folder):
     assert_rows(named_records(read_csv_files(spark, folder, "titles"), names).drop("arrived_at"), expected)
 
 
+def test_random_records_round_trip_through_both_readers(spark, tmp_path):
+    chance, names, written = random.Random(1), TABLES["titles"].names, io.StringIO()
+    signs = 'aé😀 ,""\\\n\r\t#\'\x00\x1a\x85\ufeff\uffff'
+    records = [
+        ["".join(chance.choices(signs, k=chance.randrange(4))) for _ in range(chance.choice([1, 11, 12, 12, 13]))]
+        for _ in range(5_000)
+    ]
+    csv.writer(written).writerows([names, *records])
+    files = read_csv_files(spark, write_tables(tmp_path, csv_files=delivered(("titles", written.getvalue()))))
+    cells = [[dict(zip(names, record)).get(name) or None for name in names] for record in records]
+
+    assert_rows(named_records(files, names).select("fields.*"), cells)
+    declared = declared_records(files, "titles").selectExpr(*names, "corrupt_record IS NULL")
+    assert_rows(declared, [(*row, len(record) == len(names)) for row, record in zip(cells, records)])
+
+
 def test_loose_files_are_found_by_folder_or_by_name(spark, tmp_path, file_with):
     for text, name in [("\ufeffa\n", "cards/2022/x.csv"), ("b\r\n", "cards-1.csv"), ("c", "cardholders-1.csv")]:
         os.utime(file_with(text, name), (86_400, 86_400))
