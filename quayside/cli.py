@@ -20,6 +20,22 @@ Job = Callable[..., DataFrame]
 
 _SHARED_PARAMETERS = ("spark", "folder", "output")
 
+# Help for the options that several jobs have. A job's docstring explains those that are its own.
+_OPTION_HELP = {
+    "columns": 'the schema, like "id bigint, name string"',
+    "file_format": "format of the table's files",
+    "files": "number of output files; by default every task writes its own",
+    "interval": 'keep looking for new files this often, like "1 minute"; by default stop when all are read',
+    "max_files": "most files in one batch; by default a batch is sized to fill the cluster",
+    "multiline": "records may span several lines",
+    "rank_error": "share of the rows by which a quantile's rank may be off",
+    "rename": "columns to rename, each as OLD=NEW",
+    "table": "name of the table",
+    "top": "length of each list",
+    "training_end": "first day that is not learned from",
+    "vocabulary_size": "most words in the vocabulary",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of the job packages whose first parameters are ``spark`` and ``folder``."""
@@ -72,17 +88,19 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, annotation = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+    about = _OPTION_HELP.get(parameter.name, "")
     if annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=about)
         return
     required = parameter.default is parameter.empty
+    default = None if required else parameter.default
     command.add_argument(
         flag,
         type=next(iter(typing.get_args(annotation)), annotation),
         nargs="+" if typing.get_origin(annotation) is Sequence else None,
         required=required,
-        default=None if required else parameter.default,
-        help=None if required else "default: %(default)s",
+        default=default,
+        help=f"{about} (default: %(default)s)" if default else about,
     )
 
 

@@ -54,10 +54,12 @@ def flagged_with_customers(
 ) -> DataFrame:
     """Every flagged transaction with its card and the card's holder.
 
-    Flags are joined first, so only the few flagged payments of a busy card reach the join on the card number.
+    Flags are joined first and holders last, so that only the few flagged payments reach the later joins, and a
+    customer with many rows multiplies nothing but those.
     """
-    flagged = keep_flagged(transactions, flags)
-    return attach_holders(cards, holders).join(flagged, F.col("card_number") == F.col("credit_card_id"))
+    paid = cards.join(keep_flagged(transactions, flags), F.col("card_number") == F.col("credit_card_id"))
+    columns = dict.fromkeys(["cust_id", *cards.columns, *holders.columns, *paid.columns])
+    return attach_holders(paid, holders).select(*columns)
 
 
 def mark_fraud(rows: DataFrame, flags: DataFrame, source: DataFrame | None = None) -> DataFrame:
