@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import hot_keys, lookup_join, salted_join
 from quayside.operators.layout import fits_broadcast
 from quayside.operators.pairs import frequent_pairs
-from quayside.scratch import materialize
+from quayside.scratch import materialize, release
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links.where(F.col("node") != F.col("parent")).distinct(), "components")
     unsettled = True
     while unsettled:
-        links = materialize(_contract(links.select("node", "parent")), "components")
+        earlier, links = links, materialize(_contract(links.select("node", "parent")), "components")
+        release(earlier)
         unsettled = not links.where("moved").isEmpty()
     return links.select("node", "parent")
 

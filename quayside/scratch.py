@@ -7,12 +7,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.session import scoped_settings
 from quayside.storage import child, locate
 
+# Once rows are stored, the shuffle files that led to them need not wait for a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,10 +44,25 @@ def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     This cuts the lineage, so a lost executor costs only a re-read, and it gives the optimizer the true size
     of the rows when it decides whether to broadcast them.
     """
-    folder = work_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    folder = work_folder(spark, purpose)
     _materialized.get([]).append(folder)
-    rows.write.options(**options).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with scoped_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.options(**options).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files behind results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _delete(rows.sparkSession, _folders.pop(rows))
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 @contextmanager
@@ -57,8 +78,7 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _materialized.reset(token)
         for folder in created:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+            _delete(spark, folder)
 
 
 @contextmanager
