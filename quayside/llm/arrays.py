@@ -57,3 +57,15 @@ def places_in_runs(*columns: np.ndarray) -> np.ndarray:
     """Each element's place, from 0, within its run of equal elements."""
     starts, sizes = runs(*columns)
     return ranges(np.zeros_like(starts), sizes)
+
+
+def occurs_more_than(hashes: np.ndarray, times: int) -> np.ndarray:
+    """Whether each hash occurs more than so many times."""
+    # Counting by the low bits rules most hashes out, and only the rest need to be sorted.
+    slots = (hashes & hashes.dtype.type((2 << len(hashes).bit_length()) - 1)).astype(np.int64)
+    found = (np.bincount(slots) > times)[slots]
+    doubtful = np.flatnonzero(found)
+    order = doubtful[np.argsort(hashes[doubtful])]
+    _, sizes = runs(hashes[order])
+    found[order] = np.repeat(sizes > times, sizes)
+    return found

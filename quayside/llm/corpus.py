@@ -47,7 +47,7 @@ class Corpus:
     def restore(self, rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
         """The documents' own columns from ``rows``, with ``results`` added or taking the place of their namesakes."""
         added = dict(results)
-        own = [added.pop(name, F.col(_stand_in(place))).alias(name) for place, name in enumerate(self.columns)]
+        own = [added.pop(name.lower(), F.col(_stand_in(place))).alias(name) for place, name in enumerate(self.columns)]
         return rows.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
@@ -72,3 +72,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
         holder += "_"
     rows = rows.withColumn(holder, record)
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
+
+
+def beside_row(rows: DataFrame, **inputs: Column) -> DataFrame:
+    """The named ``inputs`` beside a ``row`` that holds all the columns, out of the way of any working names."""
+    return rows.select(*(value.alias(name) for name, value in inputs.items()), F.struct("*").alias("row"))
+
+
+def back_in_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns that ``beside_row`` put away, followed by ``results``, which replace their namesakes."""
+    own = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    return rows.select(*own, *(value.alias(name) for name, value in results.items()))

@@ -31,8 +31,8 @@ def take(records: Records, index: np.ndarray) -> dict[str, np.ndarray]:
     return {name: values[index] for name, values in records.items()}
 
 
-def buffered(parts: Iterable[Records]) -> Iterator[dict[str, np.ndarray]]:
-    """The records of the parts in their order, gathered into buffers of about ``RECORDS_PER_BUFFER``."""
+def buffered(parts: Iterable[Records], buffer_size: int = RECORDS_PER_BUFFER) -> Iterator[dict[str, np.ndarray]]:
+    """The records of the parts in their order, gathered into buffers of about ``buffer_size``."""
     waiting, size = [], 0
 
     def drained() -> dict[str, np.ndarray]:
@@ -43,7 +43,7 @@ def buffered(parts: Iterable[Records]) -> Iterator[dict[str, np.ndarray]]:
     for part in parts:
         waiting.append(part)
         size += len(next(iter(part.values())))
-        if size >= RECORDS_PER_BUFFER:
+        if size >= buffer_size:
             size = 0
             yield drained()
     if size:

@@ -2,14 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.identifiers import KINDS
+from quayside.llm.line_dedup import remove_similar_lines
 from quayside.llm.mixing import plan_mix
+from quayside.llm.near_dedup import BagSimilarity, group_near_duplicates
+from quayside.llm.nearest_neighbours import nearest_neighbours
 from quayside.llm.packing import pack_documents
+from quayside.llm.quality_classifier import NeighbourVote, fit_neighbour_vote, score_quality
+from quayside.llm.quality_rules import AnomalyRule, with_rule_statistics
+from quayside.llm.sanitisation import sanitise
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.tables import read_corpus_table, read_documents
 from quayside.llm.url_filter import Rule, UrlModel, judge_urls, label_by_rules
+from quayside.scratch import materialize
 
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_BUDGET = 1.5
@@ -24,6 +32,72 @@ URL_RULES = (
 )
 
 
+def personal_data(spark: SparkSession, folder: str, threshold: float = 0.95, min_texts: int = 3) -> DataFrame:
+    """Find each document's identifiers, and the terms that disclose them.
+
+    A term goes if it reveals the threshold's share of an entity's information, in at least so many different texts.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return sanitise(read_documents(spark, folder).select("doc_id", "text"), threshold, min_texts).select(
+        "doc_id",
+        *(F.array_size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_lines(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Remove the lines that are equal or similar to an earlier one, and give what is left of each document."""
+    kept = remove_similar_lines(read_documents(spark, folder).select("doc_id", "text"), threshold)
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def embedding_neighbours(
+    spark: SparkSession, folder: str, top: int = 20, recall: float = 0.96, every: int = 20
+) -> DataFrame:
+    """Find the embeddings with the largest inner products, for the rows whose id is a multiple of ``every``."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), top, recall)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document's rule statistics, and keep it unless it fails a rule or is an anomaly."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    statistics = materialize(with_rule_statistics(docs).drop("text"), "rule-statistics")
+    rule = AnomalyRule.fit(statistics.join(read_corpus_table(spark, folder, "labels"), "doc_id"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rule.apply(statistics).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def is_held_out() -> Column:
+    """Marks the quarter of the documents whose labels are kept back to evaluate the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
+    """The quality classifier, learned from the labels that are not held out."""
+    return fit_neighbour_vote(docs, labels.where(~is_held_out()))
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Score the quality of every document by the labels of its nearest neighbours."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    scored = score_quality(docs, fit_quality_model(docs, read_corpus_table(spark, folder, "labels")), threshold)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Give each document the class of its exact and near copies, and keep the first of every class."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return group_near_duplicates(docs, BagSimilarity(threshold)).drop("text")
+
+
 def packed_pieces(spark: SparkSession, folder: str, window: int = 1024, tokenizer: str | None = None) -> DataFrame:
     """Pack the tokenized documents into sequences, and list where each piece lies with a checksum of its ids."""
     return pack_documents(read_documents(spark, folder), window, tokenizer, keep_ids=False)

@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import combine, mix, offsets_of, owners_of, places_in_runs, ranges, run_heads, runs
+from quayside.llm.arrays import (
+    combine,
+    mix,
+    occurs_more_than,
+    offsets_of,
+    owners_of,
+    places_in_runs,
+    ranges,
+    run_heads,
+    runs,
+)
 from quayside.llm.batches import lists, sliced, text_slices, unlisted
 from quayside.llm.corpus import Corpus, join_notes
 from quayside.llm.exchange import Exchange, Records, buffered, shard_count, take
@@ -86,7 +96,8 @@ def _repeated_runs(texts: DataFrame, shorter: int, length: int, shards: int, las
             yield by_window.pack(routes, windows)
 
     def judge(windows: Records) -> pa.RecordBatch:
-        found = take(windows, windows["settled"] | (_follows_copy(windows) if last else _has_copy(windows)))
+        repeats = _follows_copy(windows) if last else occurs_more_than(windows["digest"], 1)
+        found = take(windows, windows["settled"] | repeats)
         return by_document.pack(mix(found["key"]), found)
 
     found = by_window.reduce(texts.mapInArrow(send, by_window.schema), judge, by_document.schema)
@@ -111,18 +122,9 @@ def _candidates(rows: pa.RecordBatch, shorter: int, length: int, last: bool) ->
     return windows | {"proof": window_hashes(combine(hashes, 1), length)[firsts]} if last else windows
 
 
-def _has_copy(windows: Records, copies: int = 1) -> np.ndarray:
-    """Whether at least so many other windows have the same digest."""
-    order = np.argsort(windows["digest"])
-    _, sizes = runs(windows["digest"][order])
-    found = np.empty(len(order), bool)
-    found[order] = np.repeat(sizes > copies, sizes)
-    return found
-
-
 def _follows_copy(windows: Records, copies: int = 1) -> np.ndarray:
     """Whether at least so many equal windows start earlier."""
-    found = _has_copy(windows, copies)
+    found = occurs_more_than(windows["digest"], copies)
     index = np.flatnonzero(found)
     identity = [windows[name][index] for name in ("proof", "digest") if name in windows]
     order = np.lexsort((windows["start"][index], windows["key"][index], *identity))

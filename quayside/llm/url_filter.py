@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.corpus import back_in_row, beside_row
 from quayside.scratch import materialize, release
 
 # A suffix's share of blocked URLs is drawn towards the overall share as if by so many further examples.
@@ -95,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     host and path and is left to the model. Equal URLs get equal verdicts, the results replace columns of the
     same name, and the pages are not shuffled.
     """
-    urls = pages.select(F.coalesce("url", F.lit("")).alias("url"), F.struct("*").alias("row"))
+    urls = beside_row(pages, url=F.coalesce("url", F.lit("")))
     urls = model.score(urls).withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     urls = urls.withColumn("ruled", fitting_rule(F.col("host"), F.col("path"), rules))
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
@@ -106,8 +107,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
         "verdict": F.coalesce("ruled.verdict", learned),
         "block_score": F.col("block_score"),
     }
-    own = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in results]
-    return urls.select(*own, *(value.alias(name) for name, value in results.items()))
+    return back_in_row(urls, results)
 
 
 def _suffixes(host: Column, path: Column) -> list[Column]:

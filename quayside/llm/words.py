@@ -10,6 +10,7 @@ import xxhash
 from quayside.llm.arrays import combine, owners_of, ranges
 
 # A word is a run of anything but ASCII white space.
+WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 SPACE = ord(" ")
