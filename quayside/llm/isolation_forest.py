@@ -15,7 +15,7 @@ class IsolationForest:
     points_per_tree: int
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int = 200, points_per_tree: int = 256, seed: int = 0) -> "IsolationForest":
+    def fit(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int = 0) -> "IsolationForest":
         """Grow each tree on its own random subset of the points, of which there must be two or more."""
         random, size = np.random.default_rng(seed), min(points_per_tree, len(points))
         height = (size - 1).bit_length()

@@ -21,10 +21,13 @@ SHORT_WORD_BYTES = 3
 SYMBOLS = b"#*$%&|<>"
 # Scores are rounded to so many steps, which lets a bounded histogram stand for all labelled rows.
 SCORE_STEPS = 1_000
+# Junk of one kind is much alike. In a small subsample it still stands alone, rather than forming a cluster.
+POINTS_PER_TREE = 64
+TREES = 400
 
 STATISTICS = (
     *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-    *("n_lines", "n_capitals", "n_punctuation", "n_short_words"),
+    *("n_capitals", "n_punctuation", "n_short_words"),
 )
 
 _IS_SYMBOL = np.array([byte in SYMBOLS for byte in range(256)])
@@ -36,8 +39,8 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     """Add the ``STATISTICS`` of each whole ``text``, in place of columns of the same name. For null they are 0.
 
     They count words and the code points in them; ``SYMBOLS``; lines with a word that equal an earlier line; words
-    in a window of three that the text has twice or more; lines with a word; ASCII capitals and punctuation; and
-    words of up to three bytes that start with no punctuation, which in any language are mostly function words.
+    in a window of three that the text has twice or more; ASCII capitals and punctuation; and words of up to three
+    bytes that start with no punctuation, which in many languages are mostly function words.
     """
     return with_fields(docs, text_function(_statistics, ", ".join(f"{name} bigint" for name in STATISTICS))("text"))
 
@@ -66,7 +69,7 @@ class AnomalyRule:
         sample = rows.select(_features().alias("point")).orderBy(F.xxhash64("point")).limit(max_examples).toArrow()
         if len(sample) < 2:
             return cls(None)
-        rule = cls(IsolationForest.fit(_matrix(sample["point"].combine_chunks())))
+        rule = cls(IsolationForest.fit(_matrix(sample["point"].combine_chunks()), TREES, POINTS_PER_TREE))
         balance = F.sum(F.when(F.col(label) == 1, 1).otherwise(-1))
         histogram = rows.select(rule.score().alias("score"), label).groupBy("score").agg(balance).collect()
         return cls(rule.forest, _best_threshold(*np.array(sorted(histogram)).T))
@@ -99,11 +102,13 @@ def _best_threshold(scores: np.ndarray, good_minus_bad: np.ndarray) -> float:
 
 
 def _features() -> Column:
-    """The statistics as shares, so that a text is not anomalous merely for being long."""
+    """The statistics as shares, so that a text is not anomalous merely for being long.
+
+    Repeated lines are left out: they are common in good texts, and line deduplication mends them.
+    """
     shares = {
         "n_words": ("word_chars", "n_repeat_words", "n_short_words", "n_symbols"),
         "word_chars": ("n_capitals", "n_punctuation"),
-        "n_lines": ("n_dup_lines",),
     }
     return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for whole, parts in shares.items() for part in parts))
 
@@ -130,7 +135,6 @@ def _statistics(texts: pa.Array) -> pa.Array:
         "n_symbols": bytes_where(_IS_SYMBOL),
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_repeat_words": sum_over_words(_in_repeated_window(words)),
-        "n_lines": [len(own) for own in lines],
         "n_capitals": bytes_where(_IS_CAPITAL),
         "n_punctuation": bytes_where(_IS_PUNCTUATION),
         "n_short_words": sum_over_words((word_bytes <= SHORT_WORD_BYTES) & ~_IS_PUNCTUATION[words.data[words.starts]]),
