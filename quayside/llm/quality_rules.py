@@ -104,10 +104,10 @@ def _best_threshold(scores: np.ndarray, good_minus_bad: np.ndarray) -> float:
 def _features() -> Column:
     """The statistics as shares, so that a text is not anomalous merely for being long.
 
-    Repeated lines are left out: they are common in good texts, and line deduplication mends them.
+    Repetition is left to the base rule: a little of it is common in good texts, and deduplication mends it.
     """
     shares = {
-        "n_words": ("word_chars", "n_repeat_words", "n_short_words", "n_symbols"),
+        "n_words": ("word_chars", "n_short_words", "n_symbols"),
         "word_chars": ("n_capitals", "n_punctuation"),
     }
     return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for whole, parts in shares.items() for part in parts))
