@@ -13,6 +13,7 @@ DEPTH = 3
 # A combination is worth adding while it lacks this many pieces in all; rounding would undo anything finer.
 TOLERANCE = 0.25
 STEPS_PER_LENGTH = 4
+UPDATES_AT_ONCE = 64
 
 # The pieces of one sequence from its start, as pairs of a length and how many pieces of it follow each other.
 Pattern = tuple[tuple[int, int], ...]
@@ -27,10 +28,11 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Pattern]:
     combinations = filling_combinations(histogram)
     repeats = solve_repeats(combinations, histogram)
     plan: Counter[Pattern] = Counter()
-    rounded = np.rint(repeats).astype(np.int64)
+    # Rounding down leaves the short pieces of doubtful combinations to fill the gaps of the greedy step.
+    rounded = np.floor(repeats + 1e-6).astype(np.int64)
     for index in sorted(np.flatnonzero(rounded), key=lambda index: -repeats[index]):
         pieces = Counter(int(length) for length in combinations[:, index] if length)
-        # Rounding, and least squares itself, may ask for more pieces than there are.
+        # Least squares may ask for more pieces than there are.
         count = int(min(rounded[index], *(left[length] // copies for length, copies in pieces.items())))
         for length, copies in pieces.items():
             left[length] -= count * copies
@@ -56,74 +58,80 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
     lost in rounding. The inverse of their Gram matrix is updated as they enter and leave.
     """
     wanted = np.append(0.0, histogram[1:])
-    correlations = wanted[combinations].sum(axis=0)
     active = _ActiveSet(combinations, len(wanted))
-    values = np.empty(0)
     for _ in range(STEPS_PER_LENGTH * len(wanted) if combinations.size else 0):
-        lacking = wanted - np.bincount(combinations[:, active.members].ravel(), np.tile(values, DEPTH), len(wanted))
-        lacking[0] = 0
-        gradient = sum(lacking.take(lengths) for lengths in combinations)
-        best = int(gradient.argmax())
-        if gradient[best] <= TOLERANCE or not active.add(best):
+        used = np.bincount(combinations[:, active.members].ravel(), np.tile(active.solution, DEPTH), len(wanted))
+        lacking = np.append(0.0, (wanted - used)[1:])
+        gradient = lacking.take(combinations).sum(axis=0)
+        best, values = int(gradient.argmax()), np.append(active.solution, 0.0)
+        if gradient[best] <= TOLERANCE or not active.add(best, gradient[best]):
             break
-        values = np.append(values, 0.0)
-        while (solution := active.solve(correlations)).min(initial=1) <= 0:
+        while len(falling := np.flatnonzero(active.solution <= 0)):
             # Move towards the solution until the first count reaches zero, and drop that combination.
-            falling = np.flatnonzero(solution <= 0)
-            steps = values[falling] / np.maximum(values[falling] - solution[falling], np.finfo(float).tiny)
-            values += steps.min() * (solution - values)
+            steps = values[falling] / np.maximum(values[falling] - active.solution[falling], np.finfo(float).tiny)
             place = falling[steps.argmin()]
+            values = _without(values + steps.min() * (active.solution - values), place)
             active.remove(place)
-            values[place] = values[-1]
-            values = values[:-1]
-        values = solution
     repeats = np.zeros(combinations.shape[1])
-    repeats[active.members] = values
+    repeats[active.members] = active.solution
     return repeats
 
 
 class _ActiveSet:
-    """Linearly independent ``members`` among the combinations, with the inverse of their Gram matrix."""
+    """Linearly independent ``members`` among the combinations, and their least squares ``solution`` of any sign.
+
+    Each change adds an outer product to the inverse Gram matrix. Those are put off, and then applied together.
+    """
 
     def __init__(self, combinations: np.ndarray, lengths: int):
         self.combinations, self.lengths = combinations, lengths
-        self.members = np.empty(0, np.int64)
-        self._storage = np.zeros((lengths, lengths))
-
-    def _inverse(self) -> np.ndarray:
-        return self._storage[: len(self.members), : len(self.members)]
-
-    def _update(self, direction: np.ndarray, scale: float) -> None:
-        rows = np.flatnonzero(np.abs(direction) > 1e-12)
-        self._inverse()[rows] += np.outer(direction[rows] * scale, direction)
+        self.members, self.solution = np.empty(0, np.int64), np.empty(0)
+        self._inverse = np.zeros((lengths, lengths))
+        self._directions, self._scales = np.zeros((UPDATES_AT_ONCE, lengths)), np.zeros(UPDATES_AT_ONCE)
+        self._put_off = 0
 
-    def solve(self, correlations: np.ndarray) -> np.ndarray:
-        """The least squares repeat counts of the members, without regard to their signs."""
-        return self._inverse() @ correlations[self.members]
-
-    def add(self, candidate: int) -> bool:
+    def add(self, candidate: int, gradient: float) -> bool:
         """Add a combination as the last member, unless the members already span it."""
         pieces = np.bincount(self.combinations[:, candidate], minlength=self.lengths).astype(float)
         pieces[0] = 0
         overlaps = pieces[self.combinations[:, self.members]].sum(axis=0)
-        touched = np.flatnonzero(overlaps)
-        projection = overlaps[touched] @ self._inverse()[touched]
+        projection = self._times_inverse(overlaps)
         remainder = pieces @ pieces - overlaps @ projection
         if remainder < 1e-9:
             return False
+        direction = np.append(-projection, 1.0)
         self.members = np.append(self.members, candidate)
-        self._inverse()[-1] = self._inverse()[:, -1] = 0
-        self._update(np.append(projection, -1.0), 1 / remainder)
+        self.solution = np.append(self.solution, 0.0) + direction * gradient / remainder
+        self._update(direction, 1 / remainder)
         return True
 
     def remove(self, place: int) -> None:
         """Drop a member, and move the last one into its place."""
-        inverse = self._inverse()
-        self._update(inverse[place].copy(), -1 / inverse[place, place])
-        inverse[place] = inverse[-1]
-        inverse[:, place] = inverse[:, -1]
-        self.members[place] = self.members[-1]
-        self.members = self.members[:-1]
+        last = len(self.members) - 1
+        direction = self._times_inverse(np.arange(last + 1) == place)
+        self.solution = _without(self.solution - direction * self.solution[place] / direction[place], place)
+        self.members = _without(self.members, place)
+        self._update(direction, -1 / direction[place])
+        for matrix in (self._inverse, self._inverse.T, self._directions):
+            matrix[:, place] = matrix[:, last]
+            matrix[:, last] = 0
+
+    def _times_inverse(self, sparse: np.ndarray) -> np.ndarray:
+        used = np.flatnonzero(sparse)
+        put_off = (self._directions[:, used] @ sparse[used] * self._scales) @ self._directions
+        return (sparse[used] @ self._inverse[used] + put_off)[: len(sparse)]
+
+    def _update(self, direction: np.ndarray, scale: float) -> None:
+        if self._put_off == UPDATES_AT_ONCE:
+            self._inverse += (self._directions.T * self._scales) @ self._directions
+            self._directions[:], self._put_off = 0, 0
+        self._directions[self._put_off, : len(direction)], self._scales[self._put_off] = direction, scale
+        self._put_off += 1
+
+
+def _without(values: np.ndarray, place: int) -> np.ndarray:
+    values[place] = values[-1]
+    return values[:-1]
 
 
 def pack_greedily(histogram: np.ndarray) -> Counter[Pattern]:
