@@ -8,6 +8,8 @@ Spark's ``from_csv`` is not used: it needs the number of fields beforehand, drop
 garbles the records that follow a U+FFFF, and fails the job on a record with more than 20,480 fields.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,19 @@ def csv_records(text: Column, multiline: bool = True) -> Column:
     return F.regexp_extract_all(text, F.lit(_MULTILINE_RECORD if multiline else _LINE), 0)
 
 
+def in_standard_dialect(line: Column, separator: str, escape: str) -> Column:
+    """A line of another dialect, rewritten just far enough that ``leaves_field_open`` can judge it."""
+    if escape != DIALECT["escape"]:
+        line = F.regexp_replace(line, f'{re.escape(escape)}["{re.escape(escape)}]', "_")
+    if separator != DIALECT["sep"]:
+        line = F.array_join(F.transform(F.split(line, re.escape(separator)), _without_commas), ",")
+    return line
+
+
+def _without_commas(text: Column) -> Column:
+    return F.translate(text, ",", "_")
+
+
 def leaves_field_open(line: Column) -> Column:
     """Whether the first line of a record ends inside a quoted field, so that the record goes on."""
     return line.contains('"') & ~line.rlike(_NO_OPEN_QUOTE)

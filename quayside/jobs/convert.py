@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -12,8 +13,8 @@ from quayside.schemas import CSV_DATASETS, JSON_DATASETS, TABLES
 from quayside.sinks.files import replace_files, stores_result, write_folder
 from quayside.sources.deliveries import read_loose_files
 from quayside.sources.files import read_csv, read_json
-from quayside.sources.large_csv import WHOLE_FILE_ROWS
-from quayside.sources.tables import read_table, table_path
+from quayside.sources.large_csv import WHOLE_FILE_ROWS, read_in_parallel
+from quayside.sources.tables import table_path
 
 
 def _new_names(rename: Sequence[str]) -> dict[str, str]:
@@ -37,7 +38,7 @@ def _store(rows: DataFrame, output: str, table: str, rename: Sequence[str]) -> D
 
 def _pack(files: DataFrame, output: str, table: str) -> DataFrame:
     write_folder(files, table_path(output, table), **WHOLE_FILE_ROWS)
-    return read_table(files.sparkSession, output, table)
+    return files.sparkSession.read.schema(files.schema).parquet(table_path(output, table))
 
 
 @stores_result
@@ -57,13 +58,14 @@ def convert_csv(
     """Store CSV files that share one header as the table ``<output>/<table>.parquet``.
 
     The schema is ``columns`` (like "id bigint, name string"), or the declared one of a known table; then
-    malformed records keep their text in ``corrupt_record``. Without either, all columns are text.
+    malformed records keep their text in ``corrupt_record``. Without either, all columns are text. A large file
+    is read by many tasks, even if its fields hold line breaks.
     """
     schema = _export_schema(table, columns, rename)
-    rows = read_csv(
+    read = partial(
+        read_csv,
         spark,
-        folder,
-        schema,
+        schema=schema,
         multiline=multiline,
         null_marker=null_marker,
         keep_corrupt=schema is not None,
@@ -71,6 +73,7 @@ def convert_csv(
         escape=escape,
         date_format=date_format,
     )
+    rows = read_in_parallel(spark, folder, read, separator, escape) if multiline else read(folder)
     return _store(rows, output, table, rename)
 
 

@@ -14,21 +14,24 @@ from quayside.sources.json_deliveries import sound_files
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each CSV file's status ("ok", "mismatch" or "empty"), how its header differs, and its number of records."""
+    """Each CSV file's status, how its header differs, and its number of records.
+
+    The status is "ok", "mismatch", "empty", or "unreadable" for a large file in which a quote never closes.
+    """
     text = F.col("file_text")
-    files = read_csv_files(spark, folder).withColumns(
-        {
-            "header": F.coalesce(csv_header(text), text_array([])),
-            "expected": expected_header(F.col("dataset")),
-            "records": F.array_size(csv_records(text)).cast("bigint"),
-        }
+    files = read_csv_files(spark, folder).groupBy("file_id", "dataset").agg(
+        F.coalesce(F.max(csv_header(text)), text_array([])).alias("header"),
+        # Every piece but the first repeats the header.
+        F.sum(F.array_size(csv_records(text)) - (F.col("piece") > 1).cast("int")).alias("records"),
     )
+    files = files.withColumn("expected", expected_header(F.col("dataset")))
     header, expected, records = F.col("header"), F.col("expected"), F.col("records")
     extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
+    status = F.when(records.isNull(), "unreadable").when(records == 0, "empty")
     return files.select(
         "file_id",
         "dataset",
-        F.when(records == 0, "empty").when(header == expected, "ok").otherwise("mismatch").alias("status"),
+        status.when(header == expected, "ok").otherwise("mismatch").alias("status"),
         F.array_except(expected, header).alias("missing_columns"),
         F.array_size(extra).cast("bigint").alias("extra_count"),
         F.greatest(records - 1, F.lit(0)).alias("record_count"),
@@ -52,11 +55,14 @@ def json_file_check(spark: SparkSession, folder: str) -> DataFrame:
 def csv_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV file names that arrived more than once, whose records a full load therefore repeats.
 
-    A ``version_count`` above 1 means that the text changed, which a load that takes each name once would miss.
+    A name counts without its folders. A ``version_count`` above 1 means that the text changed between arrivals.
     """
-    arrivals = read_csv_files(spark, folder).groupBy("dataset", "file_name").agg(
+    name = F.substring_index("file_name", "/", -1).alias("file_name")
+    files = read_csv_files(spark, folder).groupBy("file_id", "dataset", name, "arrived_at")
+    files = files.agg(F.bit_xor(F.xxhash64("piece", "file_text")).alias("digest"))
+    arrivals = files.groupBy("dataset", "file_name").agg(
         F.count("*").alias("arrival_count"),
-        F.count_distinct(F.sha2("file_text", 256)).alias("version_count"),
+        F.count_distinct("digest").alias("version_count"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     )

@@ -31,7 +31,9 @@ _TABLE = StructType(
 @stores_result
 def load_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append the transaction files that no earlier run has loaded to a table laid out by month."""
-    return append_new_files(read_csv_files(spark, folder, DATASET), output_folder(spark, output, "transactions"))
+    output = output_folder(spark, output, "transactions")
+    loaded = _ledger(spark, output).where(F.col("load") <= highest_marker(spark, _marker(output, "DONE")))
+    return append_new_files(read_csv_files(spark, folder, DATASET, unwanted=loaded), output)
 
 
 def append_new_files(files: DataFrame, output: str) -> DataFrame:
@@ -83,4 +85,6 @@ def _carry_out(files: DataFrame, output: str, load: int) -> None:
 def _write_records(files: DataFrame, table: str, load: int) -> None:
     month = F.when(paid_at().isNotNull(), F.substring("transaction_time", 1, 7)).otherwise("unknown")
     records = declared_records(files, DATASET).withColumns({"transaction_month": month, "load": F.lit(load)})
-    write_partitions(records.select(*_TABLE.names), table, ["transaction_month", "load"])
+    # Rebalancing spares every task a file in every month, and still splits a large month.
+    records = records.select(*_TABLE.names).hint("rebalance", "transaction_month")
+    write_partitions(records, table, ["transaction_month", "load"])

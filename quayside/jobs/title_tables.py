@@ -11,7 +11,7 @@ from quayside.scratch import materialize
 from quayside.sinks.catalog import CatalogTable, ensure_schema
 from quayside.sinks.files import output_folder, set_aside, stores_result
 from quayside.sinks.snapshots import SnapshotTable
-from quayside.sources.csv_deliveries import header_names, named_records
+from quayside.sources.csv_deliveries import header_names, incomplete_files, named_records
 from quayside.sources.deliveries import read_csv_files
 from quayside.sources.tables import read_titles
 from quayside.storage import child
@@ -19,7 +19,7 @@ from quayside.storage import child
 SCHEMA_NAME = "datasets"
 SCHEMA_COMMENT = "Tables loaded from delivered files"
 
-ARRIVAL_ORDER = ("arrived_at", "file_id", "record_number")
+ARRIVAL_ORDER = ("arrived_at", "file_id", "piece", "record_number")
 
 TITLE_DETAILS = text_record(*(name for name in TITLES.names if name != "title"))
 
@@ -38,11 +38,13 @@ def title_table_publish(
 ) -> DataFrame:
     """Replace a managed table's rows with all delivered title records, and read them back by the table's path.
 
-    Every column that some header names is stored; the standard ones are returned.
+    Every column that some header names is stored; the standard ones are returned. Files that cannot be read, or
+    that name more columns than a table can have, are listed in ``<output>/incomplete_files``.
     """
     files = read_csv_files(spark, folder, "titles")
     columns = list(dict.fromkeys([*TITLES.names, *header_names(files)]))
     target = dataset_table(spark, table, output, file_format)
+    set_aside(incomplete_files(files, columns), output_folder(spark, output, "intake"), "incomplete_files")
     target.overwrite(named_records(files, columns, NULL_MARKER).select("fields.*"))
     return target.read_by_path().select(*TITLES.names)
 

@@ -38,6 +38,13 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``work_folder`` that ``discarding_intermediates`` will delete."""
+    folder = work_folder(spark, purpose)
+    _materialized.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     """Write ``rows`` to the shared folder, with any Parquet ``options``, and read them back.
 
@@ -45,8 +52,7 @@ def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     of the rows when it decides whether to broadcast them.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    _materialized.get([]).append(folder)
+    folder = intermediate_folder(spark, purpose)
     with scoped_settings(spark, _DROP_SHUFFLE_FILES):
         rows.write.options(**options).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
@@ -67,7 +73,7 @@ def _delete(spark: SparkSession, own_folder: str) -> None:
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, delete the folders that ``materialize`` created within it, and nothing else.
+    """On leaving the block, delete the intermediate folders that were created within it, and nothing else.
 
     DataFrames that were built in the block may read those folders, so store their rows before it ends.
     """

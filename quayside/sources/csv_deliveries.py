@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import text_array
 from quayside.functions.csv_text import csv_fields, csv_header, csv_records
 from quayside.functions.reuse import computed_once
-from quayside.operators.aggregates import column_values
 from quayside.schemas import MULTILINE_DATASETS, TABLES
 from quayside.sources.files import CORRUPT_RECORD
 
+# The most columns that headers may ask of a table.
+MAX_COLUMNS = 10_000
+
 
 def expected_header(dataset: Column) -> Column:
     """The declared column names of a dataset; none if it is unknown."""
@@ -22,10 +24,19 @@ def expected_header(dataset: Column) -> Column:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that ``declared_records`` passes over, with the reason and the header that was found."""
-    headers = files.select("file_id", "dataset", "file_name", csv_header(F.col("file_text")).alias("header"))
-    reason = F.when(F.col("header").isNull(), "empty").otherwise("header mismatch")
-    differs = ~F.col("header").eqNullSafe(expected_header(F.col("dataset")))
-    return headers.where(differs).withColumn("reason", reason)
+    return _report(files, ~F.col("header").eqNullSafe(expected_header(F.col("dataset"))), "header mismatch")
+
+
+def incomplete_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The files of which ``named_records`` does not give everything with these columns, like ``rejected_files``."""
+    left_out = F.array_except("header", text_array([*columns, ""]))
+    return _report(files, F.col("file_text").isNull() | (F.array_size(left_out) > 0), "too many columns")
+
+
+def _report(files: DataFrame, is_faulty: Column, header_fault: str) -> DataFrame:
+    faulty = files.where(F.col("piece") == 1).withColumn("header", csv_header(F.col("file_text"))).where(is_faulty)
+    reason = F.when(F.col("file_text").isNull(), "unclosed quote").when(F.col("header").isNull(), "empty")
+    return faulty.select("file_id", "dataset", "file_name", "header", reason.otherwise(header_fault).alias("reason"))
 
 
 def declared_records(files: DataFrame, dataset: str) -> DataFrame:
@@ -46,21 +57,26 @@ def declared_records(files: DataFrame, dataset: str) -> DataFrame:
 def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "") -> DataFrame:
     """The records of all files, with each of the lower-case ``columns`` looked up in the file's own header.
 
-    Returns ``file_id``, ``arrived_at``, ``record_number`` (from 1 within the file) and ``fields``, a struct
-    of the columns as text. Absent and empty fields are null, as are those that equal ``null_marker``.
+    Returns ``file_id``, ``arrived_at``, ``piece``, ``record_number`` (from 1 within the piece) and ``fields``, a
+    struct of the columns as text. Absent and empty fields are null, as are those that equal ``null_marker``.
     """
     headers = files.withColumn("header", csv_header(F.col("file_text")))
     positions = F.transform(text_array(columns), lambda name: F.array_position("header", name).cast("int") - 1)
-    keys = ["file_id", "arrived_at"]
+    keys = ["file_id", "arrived_at", "piece"]
     records = _numbered_records(headers.withColumn("positions", positions), [*keys, "positions"], multiline=True)
     fields = [_field(F.col("positions")[index], null_marker).alias(name) for index, name in enumerate(columns)]
     return records.select(*keys, "record_number", F.struct(*fields).alias("fields"))
 
 
 def header_names(files: DataFrame) -> list[str]:
-    """Every lower-cased name that occurs in some file's header, sorted."""
-    names = files.select(F.explode(csv_header(F.col("file_text"))).alias("name"))
-    return column_values(names.where(F.col("name") != ""), "name")
+    """Every lower-cased name that occurs in some file's header, sorted.
+
+    If those are more than ``MAX_COLUMNS``, the widest headers are passed over; ``incomplete_files`` finds them.
+    """
+    headers = files.select(computed_once(csv_header(F.col("file_text"))).alias("header"))
+    names = headers.select(F.array_size("header").alias("width"), F.explode("header").alias("name")).where("name != ''")
+    found = names.groupBy("name").agg(F.min("width").alias("width")).orderBy("width").take(MAX_COLUMNS + 1)
+    return sorted(name for name, width in found if len(found) <= MAX_COLUMNS or width < found[-1].width)
 
 
 def _numbered_records(files: DataFrame, keep: Sequence[str], multiline: bool) -> DataFrame:

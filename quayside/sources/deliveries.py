@@ -8,69 +8,90 @@ a file in a row that verdict is a filter, and loading needs no shuffle. An input
 * loose, in or below entries whose name starts with the dataset: ``titles/a.csv`` or ``titles-0001.csv``. Such a
   file is named by that whole path, so that each day's folder may use the same names.
 
-A loose CSV file that is too large for a row is cut into pieces, which count as files of their own named like
-``a.csv#2``. A JSON document must fit in a task's memory; read larger ones with ``quayside.sources.files``.
+A loose CSV file that is too large for a row takes several. They all have its id and name, start with its header,
+and are numbered from 1 as ``piece``; any other CSV file is its own piece 1. A large file in which a quote never
+closes has one row without text. A JSON document must fit in a task's memory.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.operators.layout import spread
-from quayside.schemas import CSV_DATASETS, JSON_DATASETS, MULTILINE_DATASETS
+from quayside.schemas import CSV_DATASETS, DELIVERED_FILES, JSON_DATASETS, MULTILINE_DATASETS
 from quayside.sources.large_csv import cut_into_pieces
 from quayside.sources.tables import read_table, table_path
 from quayside.storage import any_match, child, depth, exists
 
+log = logging.getLogger(__name__)
+
 MAX_WHOLE_CSV_BYTES = 32 * 1024**2
 
 _BYTE_ORDER_MARK = "\ufeff"
+_PACKED_CSV_FILES = StructType([*DELIVERED_FILES, StructField("piece", LongType())])
+
 
+def read_csv_files(spark: SparkSession, folder: str, *datasets: str, unwanted: DataFrame | None = None) -> DataFrame:
+    """The delivered CSV files of the given datasets, or of all.
 
-def read_csv_files(spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
-    """The delivered CSV files of the given datasets, or of all."""
-    return _read_files(spark, folder, "csv", datasets, CSV_DATASETS)
+    Large loose files whose ``file_name`` is ``unwanted`` are left out, which saves reading and cutting them.
+    """
+    if not exists(spark, packed := table_path(folder, "csv_files")):
+        return read_loose_files(spark, folder, "csv", datasets or CSV_DATASETS, unwanted)
+    return _of_datasets(spark.read.schema(_PACKED_CSV_FILES).parquet(packed).fillna({"piece": 1}), datasets)
 
 
 def read_json_files(spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
     """The delivered JSON files of the given datasets, or of all."""
-    return spread(_read_files(spark, folder, "json", datasets, JSON_DATASETS))
+    if not exists(spark, table_path(folder, "json_files")):
+        return spread(read_loose_files(spark, folder, "json", datasets or JSON_DATASETS))
+    return spread(_of_datasets(read_table(spark, folder, "json_files"), datasets))
 
 
-def _read_files(
-    spark: SparkSession, folder: str, extension: str, datasets: Sequence[str], known: Sequence[str]
-) -> DataFrame:
-    table = f"{extension}_files"
-    if exists(spark, table_path(folder, table)):
-        files = read_table(spark, folder, table)
-        return files.where(F.col("dataset").isin(*datasets)) if datasets else files
-    return read_loose_files(spark, folder, extension, datasets or known)
+def _of_datasets(files: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    return files.where(F.col("dataset").isin(*datasets)) if datasets else files
 
 
-def read_loose_files(spark: SparkSession, folder: str, extension: str, datasets: Sequence[str]) -> DataFrame:
+def read_loose_files(
+    spark: SparkSession, folder: str, extension: str, datasets: Sequence[str], unwanted: DataFrame | None = None
+) -> DataFrame:
     """The loose files of the given datasets, of which at least one must be present."""
     present = [dataset for dataset in datasets if any_match(spark, child(folder, f"{dataset}*"))]
     if not present:
         raise FileNotFoundError(f"{folder} holds no {extension} files of {', '.join(datasets)}")
-    return reduce(DataFrame.union, (_loose_files(spark, folder, dataset, extension) for dataset in present))
+    return reduce(DataFrame.union, (_loose_files(spark, folder, dataset, extension, unwanted) for dataset in present))
 
 
-def _loose_files(spark: SparkSession, folder: str, dataset: str, extension: str) -> DataFrame:
+def _loose_files(
+    spark: SparkSession, folder: str, dataset: str, extension: str, unwanted: DataFrame | None
+) -> DataFrame:
     def reader() -> DataFrameReader:
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
 
+    def within_folder(path: str) -> Column:
+        return F.regexp_replace(path, f"^[^/]*(//[^/]*)?(/[^/]+){{{depth(spark, folder)}}}/", "")
+
     paths = child(folder, f"{dataset}*")
-    files = reader().load(paths, format="binaryFile")
-    is_large = F.col("_metadata.file_size") > MAX_WHOLE_CSV_BYTES
-    if extension != "csv" or files.where(is_large).isEmpty():
-        files = _whole_files(files, dataset)
-    else:
-        pieces = cut_into_pieces(reader().text(paths, lineSep="\n").where(is_large), dataset in MULTILINE_DATASETS)
-        files = _whole_files(files.where(~is_large), dataset).union(pieces_as_files(pieces, dataset))
-    up_to_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{depth(spark, folder)}}}/"
-    return files.withColumn("file_name", F.regexp_replace("file_name", up_to_folder, ""))
+    listing = reader().load(paths, format="binaryFile")
+    if extension != "csv":
+        return _whole_files(listing, dataset).withColumn("file_name", within_folder("file_name"))
+
+    is_large, path = F.col("_metadata.file_size") > MAX_WHOLE_CSV_BYTES, "_metadata.file_path"
+    files = _whole_files(listing.where(~is_large), dataset).withColumn("piece", F.lit(1).cast("bigint"))
+    large = listing.where(is_large).select(path, within_folder(path).alias("file_name"))
+    large = large if unwanted is None else large.join(unwanted, "file_name", "left_anti")
+    # These paths are part of a listing that Spark holds in memory anyway.
+    if large_paths := [row.file_path for row in large.collect()]:
+        lines = reader().text(paths, lineSep="\n").where(F.col(path).isin(large_paths))
+        pieces = cut_into_pieces(lines, dataset in MULTILINE_DATASETS)
+        for row in pieces.where(F.col("text").isNull()).select("path").collect():
+            log.warning("%s has a quote that does not close, and gives no records", row.path)
+        files = files.union(pieces_as_files(pieces, dataset))
+    return files.withColumn("file_name", within_folder("file_name"))
 
 
 def _whole_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -85,13 +106,14 @@ def _whole_files(files: DataFrame, dataset: str) -> DataFrame:
 
 
 def pieces_as_files(pieces: DataFrame, dataset: str) -> DataFrame:
-    """The pieces of large CSV files as delivered files, whose ids rise in the order of the pieces."""
+    """The pieces of large CSV files as rows of delivered files."""
     return pieces.select(
-        (F.shiftright(F.xxhash64("path"), 1) + F.col("piece")).alias("file_id"),
+        F.xxhash64("path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
-        F.format_string("%s#%d", "path", "piece").alias("file_name"),
+        F.col("path").alias("file_name"),
         _in_utc(F.col("modified")).alias("arrived_at"),
         F.col("text").alias("file_text"),
+        "piece",
     )
 
 

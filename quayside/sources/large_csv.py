@@ -6,16 +6,20 @@ that state, which settles it for all blocks, and a second pass cuts the file at
 (the two-pass approach in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_text import leaves_field_open
-from quayside.scratch import materialize
+from quayside.functions.csv_text import DIALECT, in_standard_dialect, leaves_field_open
+from quayside.scratch import intermediate_folder, materialize, release
 from quayside.session import scoped_settings
 
 SPLIT_BYTES = 32 * 1024**2
 LINES_PER_BLOCK = 500
-MAX_BLOCKS_PER_RECORD = 500
+# Pieces that become files of their own are larger than those that become rows.
+LINES_PER_FILE = 20_000
+MAX_LINES_PER_RECORD = 250_000
 
 # Parquet options for rows that hold whole files. With the defaults, which are meant for small values, writers
 # and readers keep hundreds of megabytes of text in memory.
@@ -29,20 +33,48 @@ _BLOCK = ["path", "split", "block"]
 
 
 def cut_into_pieces(
-    lines: DataFrame, multiline: bool = True, split_bytes: int = SPLIT_BYTES, lines_per_block: int = LINES_PER_BLOCK
+    lines: DataFrame,
+    multiline: bool = True,
+    split_bytes: int = SPLIT_BYTES,
+    lines_per_block: int = LINES_PER_BLOCK,
+    separator: str = DIALECT["sep"],
+    escape: str = DIALECT["escape"],
 ) -> DataFrame:
     """Cut files at record boundaries into pieces that each start with their file's header line.
 
     ``lines`` is a scan of the files by ``spark.read.text(..., lineSep="\\n")``. Returns ``path``, ``modified``,
     ``piece`` (from 1 within the file) and ``text``. A file is cut at the same places in every run. Without
-    ``multiline`` every line is a record; with it, a quoted field too long for any piece raises a ``ValueError``.
+    ``multiline`` every line is a record. With it, a file in which a quote stays open for more lines than a piece
+    can hold has just one piece, whose text is null.
     """
     with scoped_settings(lines.sparkSession, _one_split_per_task(split_bytes)):
-        numbered = _numbered_lines(lines, lines_per_block, multiline)
-        cuts = materialize(_find_cuts(numbered), "csv-cuts")
-        if runaway := cuts.groupBy("path", "piece").count().where(F.col("count") > MAX_BLOCKS_PER_RECORD).first():
-            raise ValueError(f"{runaway.path} has a quote that stays open for too many lines")
-        return materialize(_gather_pieces(numbered, cuts), "csv-pieces", **WHOLE_FILE_ROWS)
+        judged = in_standard_dialect(F.col("value"), separator, escape)
+        numbered = _numbered_lines(lines, judged, lines_per_block, multiline)
+        cuts = materialize(_find_cuts(numbered, MAX_LINES_PER_RECORD // lines_per_block), "csv-cuts")
+        uncut = cuts.where("runaway").select("path", F.lit(1).alias("piece"), "modified").distinct()
+        pieces = _gather_pieces(numbered, cuts.where("NOT runaway")).unionByName(uncut, allowMissingColumns=True)
+        pieces = materialize(pieces, "csv-pieces", **WHOLE_FILE_ROWS)
+    release(cuts)
+    return pieces
+
+
+def read_in_parallel(
+    spark: SparkSession, path: str, read: Callable[[str], DataFrame], separator: str, escape: str
+) -> DataFrame:
+    """The rows of ``read(path)``, for a reader of CSV that gives each file to one task.
+
+    Files larger than a split are first rewritten as many small ones. One that cannot be cut is read whole.
+    """
+    is_large = F.col("_metadata.file_size") > SPLIT_BYTES
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if lines.isEmpty():
+        return read(path)
+    pieces = cut_into_pieces(lines, True, SPLIT_BYTES, LINES_PER_FILE, separator, escape)
+    uncut = [row.path for row in pieces.where(F.col("text").isNull()).select("path").collect()]
+    small_files = intermediate_folder(spark, "csv-files")
+    pieces.select("text").dropna().write.option("maxRecordsPerFile", 1).text(small_files)
+    release(pieces)
+    return read(path).where(~is_large | F.col("_metadata.file_path").isin(uncut)).union(read(small_files))
 
 
 def _one_split_per_task(split_bytes: int) -> dict[str, str]:
@@ -50,10 +82,10 @@ def _one_split_per_task(split_bytes: int) -> dict[str, str]:
     return dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(split_bytes))
 
 
-def _numbered_lines(lines: DataFrame, lines_per_block: int, multiline: bool) -> DataFrame:
+def _numbered_lines(lines: DataFrame, judged: Column, lines_per_block: int, multiline: bool) -> DataFrame:
     """Each line's place, and whether it ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
     text, split = F.col("value"), F.col("_metadata.file_block_start")
-    stays = ~text.contains('"') | leaves_field_open(F.concat(F.lit('"'), text))
+    stays = ~judged.contains('"') | leaves_field_open(F.concat(F.lit('"'), judged))
     numbered = lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
@@ -61,7 +93,7 @@ def _numbered_lines(lines: DataFrame, lines_per_block: int, multiline: bool) ->
         # The lower 33 bits of this id count the rows of the task.
         (F.monotonically_increasing_id() % 2**33).alias("line"),
         F.concat(text, F.lit("\n")).alias("text"),
-        (F.lit(multiline) & leaves_field_open(text)).alias("opens"),
+        (F.lit(multiline) & leaves_field_open(judged)).alias("opens"),
         (F.lit(multiline) & stays).alias("stays"),
         F.when((split == 0) & ~text.isin("", "\r"), F.concat(text, F.lit("\n"))).alias("early_text"),
     )
@@ -71,7 +103,7 @@ def _numbered_lines(lines: DataFrame, lines_per_block: int, multiline: bool) ->
 def _summarize_blocks(lines: DataFrame) -> DataFrame:
     """What each block does to the state: whether it ``resets`` it to outside, and how often it then ``flips`` it."""
     line, opens, stays = F.col("line"), F.col("opens"), F.col("stays")
-    blocks = lines.groupBy(*_BLOCK).agg(
+    blocks = lines.groupBy(*_BLOCK, "modified").agg(
         F.min(line).alias("first_line"),
         F.min(F.when(~stays, line)).alias("first_close"),
         # A line that ends alike however it starts makes all earlier lines irrelevant.
@@ -83,8 +115,11 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
     return blocks.withColumns({"resets": F.col("last_reset").isNotNull(), "flips": flips})
 
 
-def _find_cuts(lines: DataFrame) -> DataFrame:
-    """For each block: the line ``cut`` at which it opens a new piece, if it does, and that ``piece``."""
+def _find_cuts(lines: DataFrame, most_blocks: int) -> DataFrame:
+    """For each block: the line ``cut`` at which it opens a new piece, if it does, and that ``piece``.
+
+    All blocks of a file are marked ``runaway`` if any of its pieces has more than ``most_blocks``.
+    """
     in_file = Window.partitionBy("path").orderBy("split", "block")
     since_reset = Window.partitionBy("path", "resets_so_far").orderBy("split", "block")
     blocks = (
@@ -94,13 +129,18 @@ def _find_cuts(lines: DataFrame) -> DataFrame:
     )
     cut = F.when(F.lag("ends_inside").over(in_file), F.col("first_close") + 1).otherwise(F.col("first_line"))
     header = F.first("first_text", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    cuts = blocks.select(*_BLOCK, cut.alias("cut"), header.alias("header"))
-    return cuts.withColumn("piece", F.count("cut").over(in_file))
+    # Empty lines before the header stay with it, so that the first piece always tells what the header is.
+    cut = F.when(header.isNotNull() | (F.row_number().over(in_file) == 1), cut)
+    cuts = blocks.select(*_BLOCK, "modified", cut.alias("cut"), header.alias("header"))
+    cuts = cuts.withColumn("piece", F.count("cut").over(in_file))
+    cuts = cuts.withColumn("blocks", F.count("*").over(Window.partitionBy("path", "piece")))
+    return cuts.withColumn("runaway", F.max("blocks").over(Window.partitionBy("path")) > most_blocks)
 
 
 def _gather_pieces(lines: DataFrame, cuts: DataFrame) -> DataFrame:
     piece = F.when(F.col("line") < F.col("cut"), F.col("piece") - 1).otherwise(F.col("piece"))
-    placed = lines.join(cuts, _BLOCK).select("path", "modified", piece.alias("piece"), "split", "line", "text")
+    placed = lines.join(cuts.drop("modified"), _BLOCK)
+    placed = placed.select("path", "modified", piece.alias("piece"), "split", "line", "text")
     # Lacking a split and a line, a header sorts before all lines of its piece.
     headers = cuts.where(F.col("cut").isNotNull()).select("path", "piece", F.col("header").alias("text"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]

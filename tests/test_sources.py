@@ -122,7 +122,7 @@ def test_named_records_equal_those_of_the_csv_module(spark, folder):
         for file_id, found, records in parsed_by_python(folder, "titles")
         for number, record in enumerate(records, 1)
     ]
-    assert_rows(named_records(read_csv_files(spark, folder, "titles"), names).drop("arrived_at"), expected)
+    assert_rows(named_records(read_csv_files(spark, folder, "titles"), names).drop("arrived_at", "piece"), expected)
 
 
 def test_random_records_round_trip_through_both_readers(spark, tmp_path):
@@ -145,7 +145,7 @@ def test_loose_files_are_found_by_folder_or_by_name(spark, tmp_path, file_with):
     for text, name in [("\ufeffa\n", "cards/2022/x.csv"), ("b\r\n", "cards-1.csv"), ("c", "cardholders-1.csv")]:
         os.utime(file_with(text, name), (86_400, 86_400))
     file_with("not a delivery", "cards/notes.txt")
-    files = read_csv_files(spark, str(tmp_path), "cards").drop("file_id")
+    files = read_csv_files(spark, str(tmp_path), "cards").drop("file_id", "piece")
     arrival = datetime(1970, 1, 2)
     assert_rows(files, [("cards", "cards/2022/x.csv", arrival, "a\n"), ("cards", "cards-1.csv", arrival, "b\r\n")])
     assert read_csv_files(spark, str(tmp_path)).select("file_id").distinct().count() == 3
