@@ -30,6 +30,7 @@ _OPTION_HELP = {
     "multiline": "records may span several lines",
     "rank_error": "share of the rows by which a quantile's rank may be off",
     "rename": "columns to rename, each as OLD=NEW",
+    "schema": "name of the catalog schema; its tables all lie in one output folder",
     "table": "name of the table",
     "top": "length of each list",
     "training_end": "first day that is not learned from",

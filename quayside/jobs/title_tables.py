@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import NULL_MARKER
+from quayside.functions.parsing import NULL_MARKER, parse_written_date
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.profiling import changed_cells
 from quayside.schemas import TITLES, text_record
@@ -13,7 +13,7 @@ from quayside.sinks.files import output_folder, set_aside, stores_result
 from quayside.sinks.snapshots import SnapshotTable
 from quayside.sources.csv_deliveries import header_names, incomplete_files, named_records
 from quayside.sources.deliveries import read_csv_files
-from quayside.sources.tables import read_titles
+from quayside.sources.tables import read_table, read_titles
 from quayside.storage import child
 
 SCHEMA_NAME = "datasets"
@@ -25,16 +25,21 @@ TITLE_DETAILS = text_record(*(name for name in TITLES.names if name != "title"))
 
 
 def dataset_table(
-    spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"
+    spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet", schema: str = SCHEMA_NAME
 ) -> CatalogTable:
-    """A table of the schema ``datasets``, which is first created at ``location`` if it is absent."""
-    ensure_schema(spark, SCHEMA_NAME, location, SCHEMA_COMMENT)
-    return CatalogTable(spark, SCHEMA_NAME, name, file_format)
+    """A table of the given schema, which is first created at ``location`` if it is absent."""
+    ensure_schema(spark, schema, location, SCHEMA_COMMENT)
+    return CatalogTable(spark, schema, name, file_format)
 
 
 @stores_result
 def title_table_publish(
-    spark: SparkSession, folder: str, output: str | None = None, table: str = "titles", file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    table: str = "titles",
+    file_format: str = "parquet",
+    schema: str = SCHEMA_NAME,
 ) -> DataFrame:
     """Replace a managed table's rows with all delivered title records, and read them back by the table's path.
 
@@ -43,7 +48,7 @@ def title_table_publish(
     """
     files = read_csv_files(spark, folder, "titles")
     columns = list(dict.fromkeys([*TITLES.names, *header_names(files)]))
-    target = dataset_table(spark, table, output, file_format)
+    target = dataset_table(spark, table, output, file_format, schema)
     set_aside(incomplete_files(files, columns), output_folder(spark, output, "intake"), "incomplete_files")
     target.overwrite(named_records(files, columns, NULL_MARKER).select("fields.*"))
     return target.read_by_path().select(*TITLES.names)
@@ -56,14 +61,39 @@ def title_table_recreate(
     output: str | None = None,
     table: str = "title_details",
     file_format: str = "parquet",
+    schema: str = SCHEMA_NAME,
 ) -> DataFrame:
     """Rebuild the table of title details from its declared columns, whatever had that name before."""
-    target = dataset_table(spark, table, output, file_format)
+    target = dataset_table(spark, table, output, file_format, schema)
     target.recreate(TITLE_DETAILS)
     target.overwrite(read_titles(spark, folder).select(*TITLE_DETAILS.names))
     return target.read()
 
 
+@stores_result
+def title_table_rewrite(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    table: str = "titles_clean",
+    file_format: str = "parquet",
+    schema: str = SCHEMA_NAME,
+) -> DataFrame:
+    """Save the raw catalogue as a managed table, then clean it in place. If that fails, the raw table stays."""
+    target = dataset_table(spark, table, output, file_format, schema)
+    target.recreate(TITLES)
+    target.overwrite(read_table(spark, folder, "titles"))
+    target.overwrite(clean_titles(target.read()))
+    return target.read()
+
+
+def clean_titles(titles: DataFrame) -> DataFrame:
+    """The different titles that have an id, trimmed and with true nulls, and the date they were ``added_on``."""
+    tidy = (F.when(~F.trim(name).isin("", NULL_MARKER), F.trim(name)).alias(name) for name in TITLES.names)
+    different = titles.select(*tidy).dropna(subset="show_id").distinct()
+    return different.withColumn("added_on", parse_written_date(F.col("date_added")))
+
+
 @stores_result
 def title_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge delivered corrections and new titles into the stored catalogue, by ``show_id``.

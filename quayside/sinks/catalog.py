@@ -1,17 +1,20 @@
 """Managed tables in the session's catalog."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.scratch import work_folder
-from quayside.storage import any_match, child, exists, no_rows
+from quayside.storage import any_match, child, exists, locate, move_folder, require_replaceable, same_place
 
 log = logging.getLogger(__name__)
 
+# The columns under which the folder of a table that never got any rows is handed back to the catalog.
+_PLACEHOLDER = StructType().add("placeholder", "string")
+
 
 class SchemaConflict(ValueError):
     """A delivery gives a column another type than the table has."""
@@ -26,8 +29,14 @@ def ensure_schema(spark: SparkSession, name: str, location: str | None = None, c
     """Create a schema unless it exists. Its tables lie below ``location``, by default in the warehouse.
 
     A session with neither a metastore nor a warehouse of its own gets a folder in the shared scratch space,
-    since Spark's default warehouse lies in the working directory, which executors cannot reach.
+    since Spark's default warehouse lies in the working directory, which executors cannot reach. If the schema
+    exists at another place than ``location``, that is a ``ValueError``.
     """
+    if spark.catalog.databaseExists(quoted(name)):
+        existing = spark.catalog.getDatabase(quoted(name)).locationUri
+        if location is not None and not same_place(spark, existing, str(location)):
+            raise ValueError(f"schema {name} keeps its tables in {existing}, not in {location}; name another schema")
+        return
     no_metastore = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     if location is None and no_metastore and _has_default_warehouse(spark):
         location = work_folder(spark, "schema")
@@ -45,7 +54,10 @@ def _has_default_warehouse(spark: SparkSession) -> bool:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in an existing schema. ``file_format`` may name any installed source, such as "delta"."""
+    """A managed table in an existing schema. ``file_format`` may name any installed source, such as "delta".
+
+    If its folder holds anything but job output, writing raises ``FileExistsError`` and changes nothing.
+    """
 
     spark: SparkSession
     schema_name: str
@@ -72,42 +84,88 @@ class CatalogTable:
 
     def recreate(self, columns: StructType) -> None:
         """Drop whatever table or view has this name, and create an empty table with the given columns."""
-        catalog = self.spark.catalog
-        is_view = catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "VIEW"
-        self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {self.name}")
-        folder = self._unregistered_folder()
-        catalog.createTable(self.name, path=folder, source=self.file_format, schema=columns)
-        if folder:
-            no_rows(self.spark, columns).write.insertInto(self.name, overwrite=True)
+        self._drop()
+        self.spark.catalog.createTable(self.name, source=self.file_format, schema=columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, creating the table if need be. Columns match by name, in any letter case.
 
-        The table keeps its columns, null where ``rows`` lacks them, and gains new ones at the end. A column
-        of another type raises ``SchemaConflict`` before anything is changed.
+        The table keeps its columns, null where ``rows`` lacks them, and gains new ones at the end. A column of
+        another type raises ``SchemaConflict``. The rows go to a second table, which takes this one's name once it
+        is complete. So they may be read from this table, and a write that fails leaves it as it was.
+        """
+        staged, replaced = self._sibling("staged"), self._sibling("replaced")
+        if not self._kind() and replaced._kind():
+            replaced._rename_to(self)
+        if (kind := self._kind()) not in (None, "MANAGED"):
+            raise ValueError(f"{self.name} is not a managed table")
+        stored = self.read().schema if kind else StructType()
+        columns = [*stored, *_new_columns(stored, rows.schema)]
+        described = self.spark.catalog.listColumns(self.name) if kind else []
+        partitions = [column.name for column in described if column.isPartition]
+
+        staged._drop()
+        _aligned(rows, columns).write.saveAsTable(staged.name, self.file_format, partitionBy=partitions or None)
+        replaced._drop()
+        if kind:
+            self._rename_to(replaced)
+        staged._rename_to(self)
+        replaced._drop()
+        log.info("wrote table %s to %s", self.name, self._folder())
+
+    def _sibling(self, role: str) -> "CatalogTable":
+        return replace(self, table_name=f"{self.table_name}__{role}")
+
+    def _folder(self) -> str:
+        return child(self.spark.catalog.getDatabase(quoted(self.schema_name)).locationUri, self.table_name.lower())
+
+    def _rename_to(self, other: "CatalogTable") -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {other.name}")
+
+    def _drop(self) -> None:
+        # Dropping a view or an external table may uncover a folder that an earlier session left.
+        while kind := self._kind():
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
+
+    def _kind(self) -> str | None:
+        """The catalog's type of this table, if it exists or can be registered again. Its folder is checked first."""
+        folder = self._folder()
+        require_replaceable(self.spark, folder)
+        if not self.spark.catalog.tableExists(self.name) and not self._register_again(folder):
+            return None
+        return self.spark.catalog.getTable(self.name).tableType
+
+    def _register_again(self, folder: str) -> bool:
+        """Make a managed table of the files that an earlier session left, if there are any.
+
+        An in-memory catalog forgets its tables but leaves their folders, and Spark refuses to create a managed
+        table over one. So the folder steps aside while the table is created, and then returns with all its files.
         """
-        if not self.spark.catalog.tableExists(self.name):
-            folder = self._unregistered_folder()
-            has_files = folder and any_match(self.spark, child(folder, "part-*"))
-            columns = None if has_files else rows.schema
-            self.spark.catalog.createTable(self.name, path=folder, source=self.file_format, schema=columns)
-
-        stored = self.read().schema
-        if added := _new_columns(stored, rows.schema):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
-        delivered = {name.lower() for name in rows.columns}
-        aligned = [
-            F.col(quoted(column.name)) if column.name.lower() in delivered else F.lit(None).cast(column.dataType)
-            for column in [*stored, *added]
-        ]
-        rows.select(*aligned).write.insertInto(self.name, overwrite=True)
-        log.info("wrote table %s to %s", self.name, self.location())
-
-    def _unregistered_folder(self) -> str | None:
-        # An in-memory catalog forgets its tables but leaves their folders, and Spark refuses to create a
-        # managed table over one. Such a table is registered again at the place where it lies.
-        folder = child(self.spark.catalog.getDatabase(self.schema_name).locationUri, self.table_name.lower())
-        return folder if exists(self.spark, folder) else None
+        spark, aside = self.spark, f"{folder}.registering"
+        if exists(spark, folder):
+            move_folder(spark, folder, aside)
+        if not exists(spark, aside):
+            return False
+        try:
+            has_rows = any_match(spark, child(aside, "{part-*,*=*}"))
+            columns = spark.read.load(aside, format=self.file_format).schema if has_rows else _PLACEHOLDER
+            spark.catalog.createTable(self.name, source=self.file_format, schema=columns)
+            file_system, just_created = locate(spark, folder)
+            file_system.delete(just_created, True)
+        finally:
+            move_folder(spark, aside, folder)
+        if not has_rows:
+            spark.sql(f"DROP TABLE {self.name}")
+        return has_rows
+
+
+def _aligned(rows: DataFrame, columns: list[StructField]) -> DataFrame:
+    delivered = {name.lower() for name in rows.columns}
+    values = [
+        F.col(quoted(column.name)) if column.name.lower() in delivered else F.lit(None).cast(column.dataType)
+        for column in columns
+    ]
+    return rows.select(*values).toDF(*(column.name for column in columns))
 
 
 def _new_columns(stored: StructType, delivered: StructType) -> list[StructField]:

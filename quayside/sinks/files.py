@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.csv_text import DIALECT
 from quayside.scratch import work_folder
-from quayside.storage import child, is_replaceable
+from quayside.storage import child, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,7 @@ def write_folder(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
 ) -> None:
     """Write ``rows`` in place of any earlier output. A path that holds anything else is refused, not cleared."""
-    if not is_replaceable(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds files that are not the output of a job; choose another output folder")
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.options(**_format_options(file_format) | options)
     writer.save(path, file_format, "overwrite", list(partition_by) or None, partitionOverwriteMode="static")
     log.info("wrote %s", path)

@@ -1,10 +1,16 @@
 """Paths on any Hadoop file system: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Entries that Spark leaves in a folder that it has written, or begun to write.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+# What a job leaves in its folder: Spark's data files, their checksums, and markers such as _SUCCESS or _DONE_3.
+_DATA_FILE = "part-[0-9][0-9][0-9][0-9][0-9]*-????????-????-????-????-????????????*"
+_JOB_FILES = f"{_DATA_FILE},.*.crc,_SUCCESS,_[A-Z]*_[0-9]*"
+# Folders that writers keep for themselves, and those of partitions.
+_WRITER_FOLDERS = "_temporary,.spark-staging-*,_delta_log"
+_PARTITION = "*=*"
 
 
 def child(folder: str, *names: str) -> str:
@@ -30,6 +36,12 @@ def depth(spark: SparkSession, folder: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same once their scheme and folder are spelled out."""
+    first, second = (system.makeQualified(place) for system, place in (locate(spark, path), locate(spark, other)))
+    return first.equals(second)
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()
@@ -41,13 +53,31 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def is_replaceable(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is free, an empty folder, or the output of an earlier Spark job."""
+    """Whether ``path`` is free, or a folder in which every entry, at any depth, is the output of an earlier job."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return True
-    if file_system.getFileStatus(location).isFile():
-        return False
-    return any_match(spark, child(path, _SPARK_OUTPUT)) or not any_match(spark, child(path, "*"))
+    level, folders = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path)), [file_system.getFileStatus(location)]
+    while folders:
+        known = _matches(spark, child(level, f"{{{_JOB_FILES},{_WRITER_FOLDERS},{_PARTITION}}}"))
+        if any(folder.isFile() for folder in folders) or len(known) < len(_matches(spark, child(level, "*"))):
+            return False
+        level = child(level, _PARTITION)
+        folders = list(_matches(spark, level))
+    return True
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path ``is_replaceable``."""
+    if not is_replaceable(spark, path):
+        raise FileExistsError(f"{path} holds files that are not the output of a job; choose another output folder")
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path, which must be free."""
+    file_system, location = locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def highest_marker(spark: SparkSession, prefix: str) -> int:

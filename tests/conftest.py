@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # The folders of the tests once more, under a scheme that only Hadoop can open.
+        "spark.hadoop.fs.viewfs.mounttable.store.link./bucket": tmp_path_factory.getbasetemp().as_uri(),
         # A zone far from UTC, with daylight saving, shows any result that depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

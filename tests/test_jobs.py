@@ -3,7 +3,7 @@
 import json
 import logging
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -14,7 +14,7 @@ from quayside.jobs.incremental_load import load_transactions, loaded_transaction
 from quayside.jobs.json_loads import prize_laureate_load, prize_topic_list, qa_answered_questions, qa_nested_export
 from quayside.jobs.review_vectors import review_term_counts, review_vectorize_export, review_vectors_saved_vocabulary
 from quayside.jobs.title_loads import title_csv_typed_load, title_filter_extracts
-from quayside.jobs.title_tables import title_table_publish, title_table_upsert
+from quayside.jobs.title_tables import clean_titles, title_table_publish, title_table_rewrite, title_table_upsert
 from quayside.plans.articles import prune_unanswered
 from quayside.schemas import REVIEWS
 from tests.awkward_rows import delivered, header
@@ -156,6 +156,36 @@ def test_publishing_again_keeps_columns_but_no_rows(spark, awkward, tmp_path):
     assert spark.table("datasets.published_twice").columns[12:] == ["audio_language", "odd.name", "studio"]
 
 
+def test_header_with_too_many_names_is_reported_and_stops_no_publication(spark, tmp_path):
+    junk = ",".join(["show_id", *map(str, range(10_001))])
+    folder = write_tables(tmp_path, csv_files=delivered(("titles", "show_id,studio\ns1,Big"), ("titles", f"{junk}\ns2")))
+    published = title_table_publish(spark, folder, f"{folder}/output", schema="with_junk")
+    assert_rows(published.select("show_id"), [("s1",), ("s2",)])
+    assert spark.table("with_junk.titles").columns[12:] == ["studio"]
+    assert_rows(spark.read.parquet(f"{folder}/output/incomplete_files").select("file_id"), [(2,)])
+
+
+def test_load_and_publication_work_through_another_file_system(spark, tmp_path):
+    for dataset, record in (("titles", "s1,Movie"), ("card_transactions", "t1,2022-01-01 00:00:00")):
+        (tmp_path / dataset).mkdir()
+        (tmp_path / dataset / "a.csv").write_text(f"{header(dataset)}\n{record}")
+    store = f"viewfs://store/bucket/{tmp_path.name}"
+    for _ in range(2):
+        published = title_table_publish(spark, store, f"{store}/lake", schema="in_store")
+        assert_rows(published.select("show_id", "show_type"), [("s1", "Movie")])
+        assert_rows(load_transactions(spark, store, f"{store}/loads").select("transaction_month"), [("2022-01",)])
+    assert all(file.startswith(store) for file in published.inputFiles())
+    assert_rows(spark.read.parquet(f"{store}/loads/loaded_files").select("file_name"), [("card_transactions/a.csv",)])
+
+
+def test_rewritten_titles_are_trimmed_merged_and_need_no_more_cleaning(spark, tmp_path):
+    raw = [(" s1", "null ", " MAY 05, 2020"), ("s1", "", "MAY 05, 2020"), ("s1", "\tNull", "soon"), (" null", "x", None)]
+    folder = write_tables(tmp_path, titles=[dict(zip(("show_id", "title", "date_added"), row)) for row in raw])
+    table = title_table_rewrite(spark, folder)
+    assert_rows(table.select("show_id", "title", "added_on"), [("s1", None, date(2020, 5, 5)), ("s1", "\tNull", None)])
+    assert_rows(clean_titles(table), table)
+
+
 def test_merging_the_same_files_again_changes_no_title(spark, awkward, tmp_path):
     first = title_table_upsert(spark, awkward, str(tmp_path)).drop("merge_action").collect()
     assert_rows(title_table_upsert(spark, awkward, str(tmp_path)).drop("merge_action"), first)

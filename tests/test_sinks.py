@@ -39,6 +39,24 @@ def test_output_never_replaces_files_that_no_job_wrote(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["part-list.txt", "2022/a.csv", "a=b.csv", "day=1/notes.txt", ".hidden"])
+def test_one_foreign_file_among_job_output_protects_a_folder_or_table(spark, tmp_path, table, name):
+    table.overwrite(spark.range(3))
+    forgotten = dataclasses.replace(table, table_name="forgotten")
+    spark.range(3).write.parquet(str(tmp_path / "forgotten"))
+    for target in (table, forgotten):
+        (foreign := tmp_path / target.table_name / name).parent.mkdir(exist_ok=True)
+        foreign.write_text("keep me")
+        before = set(tmp_path.rglob("*"))
+        with pytest.raises(FileExistsError):
+            target.overwrite(spark.range(1))
+        with pytest.raises(FileExistsError):
+            target.recreate(spark.range(1).schema)
+        with pytest.raises(FileExistsError):
+            replace_files(spark.range(1), str(tmp_path / target.table_name))
+        assert set(tmp_path.rglob("*")) == before
+
+
 def test_csv_output_keeps_padding_quotes_and_line_breaks(spark, tmp_path):
     rows = spark.createDataFrame([(1, ' a "b",\r\nc\\ '), (2, None)], "id int, note string")
     assert_rows(replace_files(rows, str(tmp_path), "csv"), rows)
@@ -49,6 +67,12 @@ def test_schema_is_created_once(spark, table):
     assert spark.catalog.getDatabase(table.schema_name).description == "It's for a test"
 
 
+def test_another_location_for_a_schema_is_refused(spark, tmp_path, table):
+    ensure_schema(spark, table.schema_name, f"{tmp_path.as_uri()}/")
+    with pytest.raises(ValueError, match="name another schema"):
+        ensure_schema(spark, table.schema_name, str(tmp_path / "elsewhere"))
+
+
 def test_tables_lie_in_the_configured_warehouse(spark):
     ensure_schema(spark, "at_home")
     table = CatalogTable(spark, "at_home", "numbers")
@@ -74,7 +98,24 @@ def test_conflicting_type_leaves_the_table_intact(spark, table):
     assert_rows(table.read(), [(1,)])
 
 
-@pytest.mark.parametrize("before", ["nothing", "table", "view", "forgotten folder"])
+def test_failed_write_keeps_rows_and_columns_and_a_table_can_be_rewritten_from_itself(spark, tmp_path, table):
+    table.overwrite(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        table.overwrite(table.read().withColumn("extra", F.raise_error("stopped").cast("int")))
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    table.overwrite(table.read().where("id > 0").withColumn("twice", F.col("id") * 2))
+    assert_rows(table.read(), [(1, 2), (2, 4)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["things"]
+
+
+def test_table_that_a_stop_left_under_its_interim_name_keeps_its_columns(spark, table):
+    table.overwrite(spark.range(3))
+    spark.sql(f"ALTER TABLE {table.name} RENAME TO {table.schema_name}.things__replaced")
+    table.overwrite(spark.createDataFrame([("a",)], "name string"))
+    assert_rows(table.read(), [(None, "a")])
+
+
+@pytest.mark.parametrize("before", ["nothing", "table", "view", "forgotten folder", "empty folder"])
 def test_recreate_leaves_nothing_of_what_had_the_name(spark, tmp_path, table, before):
     if before == "table":
         table.overwrite(spark.range(3))
@@ -82,7 +123,10 @@ def test_recreate_leaves_nothing_of_what_had_the_name(spark, tmp_path, table, be
         spark.sql(f"CREATE VIEW {table.name} AS SELECT 1 AS id")
     elif before == "forgotten folder":
         spark.range(3).write.parquet(str(tmp_path / "things"))
+    elif before == "empty folder":
+        (tmp_path / "things").mkdir()
     table.recreate(StructType.fromDDL("name string"))
+    assert spark.catalog.getTable(table.name).tableType == "MANAGED"
     assert table.read().columns == ["name"]
     assert table.read().isEmpty()
 
@@ -91,6 +135,7 @@ def test_table_of_an_earlier_session_keeps_its_columns(spark, tmp_path, table):
     spark.range(3).write.parquet(str(tmp_path / "things"))
     table.overwrite(spark.createDataFrame([("a",)], "name string"))
     assert_rows(table.read_by_path(), [(None, "a")])
+    assert spark.catalog.getTable(table.name).tableType == "MANAGED"
 
 
 def test_upsert_replaces_every_row_of_a_key(spark, tmp_path):
