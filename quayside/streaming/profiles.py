@@ -8,13 +8,11 @@ from quayside.plans.profiles import PERSON_MEMBERS, latest_profiles
 from quayside.scratch import cached
 from quayside.sinks.files import output_folder, stores_result
 from quayside.sources.tables import stream_table
-from quayside.storage import child, highest_marker, read_or_empty, touch
+from quayside.storage import child, read_or_empty
 from quayside.streaming.runner import run_stream
 from quayside.streaming.state import first_arrivals
 from quayside.streaming.tables import MergedTable, append_batch
 
-MAX_BUCKETS = 4096
-
 
 @stores_result
 def stream_profile_ingest(
@@ -46,28 +44,17 @@ def stream_profile_ingest(
     return read_or_empty(spark, table, profiles(messages).schema)
 
 
-@stores_result
 def stream_profile_upsert(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
     max_files: int | None = None,
     interval: str | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep each user's newest message and its e-mail address in ``<output>/profiles``.
-
-    Users are hashed into ``buckets`` partitions, by default one per core, and a batch rewrites only those of
-    its users. The first run fixes the number for the life of the table.
-    """
+    """Keep each user's newest message and its e-mail address in ``<output>/profiles``, and return those."""
     output = output_folder(spark, output, "profile-upsert")
-    marker = child(output, "_BUCKETS_")
-    buckets = highest_marker(spark, marker) or buckets or min(spark.sparkContext.defaultParallelism, MAX_BUCKETS)
-    touch(spark, f"{marker}{buckets}")
-
     columns = ["user_id", "message_id", "sent_at", "json_data", F.col("user_info")["email"].alias("email")]
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
-    messages = stream_table(spark, folder, "profile_messages", max_files).select(*columns, bucket)
-    table = MergedTable(child(output, "profiles"), messages.schema, ["user_id"], "bucket", latest_profiles)
+    messages = stream_table(spark, folder, "profile_messages", max_files).select(*columns)
+    table = MergedTable(child(output, "profiles"), messages.schema, latest_profiles)
     run_stream(messages, table.merge, output, interval)
-    return table.read(spark).drop("bucket")
+    return table.read(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.words import word_rows
 from quayside.plans.reviews import review_day, valid_score
-from quayside.sinks.files import output_folder, stores_result
+from quayside.sinks.files import output_folder
 from quayside.sources.tables import stream_table
 from quayside.storage import child
 from quayside.streaming.runner import run_stream
@@ -16,16 +16,15 @@ from quayside.streaming.tables import MergedTable
 HIGHEST_LOW_SCORE = 2
 
 
-def _monthly_totals(folder: str, contributions: DataFrame, measures: Sequence[str]) -> MergedTable:
+def _totals(folder: str, contributions: DataFrame, measures: Sequence[str]) -> MergedTable:
     keys = [name for name in contributions.columns if name not in measures]
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
-    return MergedTable(folder, contributions.schema, keys, "month_start", add_up)
+    return MergedTable(folder, contributions.schema, add_up)
 
 
-@stores_result
 def stream_review_word_counts(
     spark: SparkSession,
     folder: str,
@@ -38,12 +37,11 @@ def stream_review_word_counts(
     reviews = stream_table(spark, folder, "reviews", max_files)
     reviews = reviews.withColumn("month_start", F.trunc(review_day(), "month"))
     words = word_rows(reviews, "review_text", ["month_start"]).withColumn("word_count", F.lit(1).cast("bigint"))
-    table = _monthly_totals(child(output, "word_counts"), words, ["word_count"])
+    table = _totals(child(output, "word_counts"), words, ["word_count"])
     run_stream(words, table.merge, output, interval)
     return table.read(spark)
 
 
-@stores_result
 def stream_review_daily_scores(
     spark: SparkSession,
     folder: str,
@@ -69,7 +67,7 @@ def stream_review_daily_scores(
         F.trunc("review_day", "month").alias("month_start"),
         *(F.coalesce(value.cast("bigint"), F.lit(0)).alias(name) for name, value in measures.items()),
     )
-    table = _monthly_totals(child(output, "daily_scores"), contributions, list(measures))
+    table = _totals(child(output, "daily_scores"), contributions, list(measures))
     run_stream(contributions, table.merge, output, interval)
     mean = F.try_divide("score_sum", "score_count").alias("avg_score")
     return table.read(spark).select("product_id", "review_day", "review_count", "low_count", mean)

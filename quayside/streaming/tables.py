@@ -1,17 +1,17 @@
 """Parquet folders that a stream keeps current. Writing the same batch again leaves them as they were."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.aggregates import column_values
-from quayside.operators.layout import fits_broadcast
-from quayside.scratch import cached
-from quayside.sinks.files import write_folder, write_partitions
-from quayside.storage import child, exists, read_or_empty, touch
+from quayside.sinks.files import write_folder
+from quayside.storage import child, highest_marker, no_rows, touch
+
+FAN_IN = 8
+
+_MARKER = "_BATCHES_"
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -21,53 +21,47 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A partitioned table with one row per key, of which a batch rewrites only the partitions it touches.
+    """A table with one row per key, to which a batch only appends its own rows. Reading combines them.
 
-    ``combine`` reduces rows of the table's ``schema`` to one per key, and a key must always fall in the same
-    partition. The table is the stream's only state, so there is no state store that grows without bound.
+    ``combine`` reduces rows of the table's ``schema`` to one per key, in any order and grouping. Every
+    ``FAN_IN``-th batch is compacted with the parts before it into one part of the next level, like the carry in
+    counting. So a row is rewritten once per level, and a reader meets fewer than ``FAN_IN`` parts on each. Parts
+    that were compacted are later written over. The table is the stream's only state.
     """
 
     folder: str
     schema: StructType
-    keys: Sequence[str]
-    partition_by: str
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows."""
-        return read_or_empty(spark, self.folder, self.schema)
+        """The rows of all batches that were written in full."""
+        parts = self._parts(self._batches(spark))
+        return self.combine(self._scan(spark, parts)) if len(parts) > 1 else self._scan(spark, parts)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold a batch into the table.
+        """Add a batch, unless it is there already.
 
-        The new partitions are staged in full before any stored one is replaced. An attempt that finds them
-        staged only copies them again, so a stop at any point neither loses rows nor counts the batch twice.
+        It goes to a part that no reader uses yet, and counts once that part is marked. So a stop at any point
+        neither loses rows nor counts the batch twice.
         """
-        if batch_id == 0:
-            write_folder(self._laid_out(self.combine(batch)), self.folder, partition_by=[self.partition_by])
+        spark, count = batch.sparkSession, batch_id + 1
+        if (stored := self._batches(spark)) == count:
             return
-        spark, staged = batch.sparkSession, f"{self.folder}_staged"
-        marker = child(staged, f"_BATCH_{batch_id}")
-        if not exists(spark, marker):
-            self._stage(self.combine(batch), staged)
-            touch(spark, marker)
-        write_partitions(self._laid_out(read_or_empty(spark, staged, self.schema)), self.folder, [self.partition_by])
-
-    def _stage(self, changes: DataFrame, staged: str) -> None:
-        with cached(changes):
-            touched, partition = column_values(changes, self.partition_by), F.col(self.partition_by)
-            affected = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-            stored = self.read(changes.sparkSession).where(affected)
-            write_folder(self._folded(stored, changes), staged)
-
-    def _folded(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        if not fits_broadcast(changes):
-            return self.combine(stored.unionByName(changes))
-        # A small batch picks out the few stored rows that it changes, and the others pass by the aggregation.
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.keys]
-        changed = self.combine(stored.join(changes, same_key, "left_semi").unionByName(changes))
-        return stored.join(changes, same_key, "left_anti").unionByName(changed)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        return rows.hint("rebalance", self.partition_by)
+        if stored != batch_id:
+            raise ValueError(f"{self.folder} holds {stored} batches, but the stream's checkpoint has seen {batch_id}")
+        before, (*kept, part) = self._parts(stored), self._parts(count)
+        write_folder(self.combine(batch.unionByName(self._scan(spark, before[len(kept) :]))), part)
+        touch(spark, child(part, f"{_MARKER}{count}"))
+
+    def _batches(self, spark: SparkSession) -> int:
+        return highest_marker(spark, child(self.folder, "level-*", _MARKER))
+
+    def _parts(self, batches: int, level: int = 0) -> list[str]:
+        """The folders that hold so many batches, oldest first: on each level, one digit of that number."""
+        if not batches:
+            return []
+        own = [child(self.folder, f"level-{level}-part-{part}") for part in range(batches % FAN_IN)]
+        return self._parts(batches // FAN_IN, level + 1) + own
+
+    def _scan(self, spark: SparkSession, parts: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*parts) if parts else no_rows(spark, self.schema)

@@ -9,7 +9,7 @@ from quayside.schemas import CARD_TRANSACTIONS
 from quayside.scratch import cached
 from quayside.sinks.files import output_folder, stores_result, write_folder
 from quayside.sources.tables import read_table, stream_table
-from quayside.storage import child, read_or_empty
+from quayside.storage import child, highest_marker, read_or_empty, touch
 from quayside.streaming.runner import run_stream
 from quayside.streaming.state import drop_nearby_copies, first_arrivals, join_streams
 from quayside.streaming.tables import append_batch
@@ -56,13 +56,18 @@ def stream_fraud_alerts(
     output: str | None = None,
     max_files: int | None = None,
     interval: str | None = None,
+    slices: int = TRANSACTION_ID_SLICES,
 ) -> DataFrame:
     """Append an alert to ``<output>/alerts`` once both a transaction and its flag are in, naming the customer.
 
     No alert is raised twice. Repeated transactions are dropped after the join, where few are left to remember.
+    The rows of one transaction id are spread over ``slices`` tasks; the first run fixes that number.
     """
     output = output_folder(spark, output, "fraud-alerts")
     table, staged = child(output, "alerts"), child(output, "alerts_staged")
+    marker = child(output, "_SLICES_")
+    slices = highest_marker(spark, marker) or slices
+    touch(spark, f"{marker}{slices}")
     payment = ["transaction_id", "transaction_time", "transaction_value"]
     transactions = stream_table(spark, folder, "card_transactions", max_files)
     transactions = transactions.select(*payment, F.col("credit_card_id").alias("card_number"))
@@ -70,7 +75,7 @@ def stream_fraud_alerts(
         drop_nearby_copies(transactions.dropna(subset=["transaction_id", "card_number"])),
         first_arrivals(stream_table(spark, folder, "fraud_flags", max_files).dropna()),
         "transaction_id",
-        TRANSACTION_ID_SLICES,
+        slices,
     ).dropDuplicates()
     cards = read_table(spark, folder, "cards").select("card_number", "cust_id")
     holders = read_table(spark, folder, "cardholders").select("cust_id").distinct()

@@ -8,8 +8,16 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.streaming import profiles, profiles_sql, reviews, reviews_sql, runner, transactions, transactions_sql
-from quayside.streaming.tables import MergedTable
+from quayside.streaming import (
+    profiles,
+    profiles_sql,
+    reviews,
+    reviews_sql,
+    runner,
+    tables,
+    transactions,
+    transactions_sql,
+)
 from tests.awkward_rows import AWKWARD_TABLES
 from tests.helpers import assert_matches_sql, assert_rows, write_tables
 
@@ -86,25 +94,41 @@ def test_unusable_rows_are_quarantined_once_as_they_came(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{folder}/b/quarantine").drop("batch"), [("t", None, None, "n/a", None)])
 
 
-@pytest.mark.parametrize("small_batches", [True, False])
-def test_merge_leaves_other_partitions_alone_and_repairs_a_half_replaced_one(spark, tmp_path, request, small_batches):
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    def deliver(first_id: int, count: int) -> str:
+        messages = [{"message_id": first_id + n, "user_id": f"u{n}"} for n in range(count)]
+        return write_tables(tmp_path / "input", profile_messages=messages)
+
+    profiles.stream_profile_upsert(spark, deliver(0, 2_000), str(tmp_path))
+    before = set(tmp_path.glob("profiles/*/*.parquet"))
+    table = profiles.stream_profile_upsert(spark, deliver(5_000, 20), str(tmp_path))
+    after = set(tmp_path.glob("profiles/*/*.parquet"))
+    assert before < after
+    assert spark.read.parquet(*map(str, after - before)).count() == 20
+    assert (table.count(), table.where("message_id >= 5000").count()) == (2_000, 20)
+
+
+def test_compaction_keeps_few_parts_and_survives_stops_and_repeats(spark, tmp_path, monkeypatch):
     def counts(*rows):
-        return spark.createDataFrame(rows, "part int, key string, n bigint")
+        values = spark.sql(f"VALUES {', '.join(map(str, rows))}")
+        return values.selectExpr("nullif(col1, 0) AS key", "bigint(col2) AS n")
 
     def add_up(rows):
-        return rows.groupBy("part", "key").sum("n").toDF(*rows.columns)
-
-    if not small_batches:
-        request.getfixturevalue("fixed_partitions")
-    table = MergedTable(str(tmp_path / "table"), counts().schema, ["part", "key"], "part", add_up)
-    table.merge(counts((1, "a", 1), (2, "b", 1), (2, "c", 1), (None, None, 1)), 0)
-    untouched = set(tmp_path.glob("table/part=1/*"))
-    table.merge(counts((2, "b", 5), (None, None, 2)), 1)
-    for file in tmp_path.glob("table/part=2/*.parquet"):
-        file.unlink()
-    table.merge(counts((2, "b", 5), (None, None, 2)), 1)
-    assert_rows(table.read(spark), [(1, "a", 1), (2, "b", 6), (2, "c", 1), (None, None, 3)])
-    assert set(tmp_path.glob("table/part=1/*")) == untouched
+        return rows.groupBy("key").sum("n").toDF(*rows.columns)
+
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    table = tables.MergedTable(str(tmp_path), counts((0, 0)).schema, add_up)
+    for batch_id in range(7):
+        with monkeypatch.context() as stopped_before_the_marker:
+            stopped_before_the_marker.setattr(tables, "touch", lambda *_: None)
+            table.merge(counts((0, 1_000)), batch_id)
+        assert table.read(spark).where("n >= 1000").isEmpty()
+        for _ in range(2):
+            table.merge(counts((0, 1), (batch_id + 1, 5)), batch_id)
+        assert_rows(table.read(spark), [(None, batch_id + 1), *((key + 1, 5) for key in range(batch_id + 1))])
+        assert len({file.rpartition("/")[0] for file in table.read(spark).inputFiles()}) == (batch_id + 1).bit_count()
+    with pytest.raises(ValueError, match="holds 7 batches"):
+        table.merge(counts((0, 1)), 0)
 
 
 def test_with_an_interval_a_stream_keeps_taking_new_files_until_it_is_stopped(spark, tmp_path):
