@@ -1,10 +1,12 @@
 """Values from JSON text that is held in a column. Text that is not strictly valid JSON gives null."""
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     FractionalType,
     IntegralType,
@@ -21,9 +23,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"((?>[^"\\]+|\\.)*+)"'
 _STRING_MARK = "_"
 
-# Names that schema_of_variant gives to numbers, and to those like 4.0, whose zero fraction a variant forgets.
-_NUMBER_KINDS = "^(BIGINT|DECIMAL|DOUBLE)"
-_ZERO_FRACTION_KINDS = r"^DECIMAL\(([0-9]|1[0-8]),0\)"
+# Each pattern passes over whole strings and other tokens, up to the next number, or the next number or null.
+_UP_TO_NUMBER = r'\G((?>"(?>[^"\\]+|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+_UP_TO_NUMBER_OR_NULL = r'\G((?>"(?>[^"\\]+|\\.)*+"|[^"n0-9-]++)*+)(null|[0-9-][0-9.eE+-]*+)'
+
+_PATH = re.compile(r"\$(\.[^.\[*\s][^.\[]*|\[[0-9]+])*")
 
 
 def is_blank_json(text: Column) -> Column:
@@ -51,13 +55,46 @@ def is_json_object(text: Column) -> Column:
     return _opens_object(text) & is_json(text)
 
 
-def json_members(text: Column, members: str) -> Column:
-    """A struct of the top-level members declared in ``members``, such as "name string, age string".
+def json_values(text: Column, paths: Mapping[str, str]) -> Column:
+    """A struct with a field for each named path, such as ``$.address.city`` or ``$.interests[0]``.
 
-    Names are case-sensitive. A member declared as string gives decoded text, or compact JSON if it holds
-    another kind of value. The struct is null unless the text is a JSON object.
+    A string gives its decoded text, and any other value its JSON text without white space, numbers exactly as
+    written. A field is null for JSON null, a missing member or element, or a step into another kind of value.
+    Member names are case-sensitive. The struct is null unless the text is a JSON object.
     """
-    return F.from_json(F.when(is_json_object(text), text), members, _STRICT)
+    if malformed := [path for path in paths.values() if not _PATH.fullmatch(path)]:
+        raise ValueError(f"expected $ followed by steps like .member or [0], got {malformed[0]!r}")
+    mark = _number_mark(text)
+
+    def value_at(document: Column, path: str) -> Column:
+        found = F.get_json_object(document, path)
+        return let(found, lambda value: F.when(value != F.concat(mark, F.lit("<null>"), mark), _unquoted(value, mark)))
+
+    def values(document: Column) -> Column:
+        return F.struct(*(value_at(document, path).alias(name) for name, path in paths.items()))
+
+    return F.when(is_json_object(text), let(_quoted(text, _UP_TO_NUMBER_OR_NULL, mark), values))
+
+
+def json_members(text: Column, names: Sequence[str]) -> Column:
+    """The ``json_values`` of the named top-level members."""
+    return json_values(text, {name: f"$.{name}" for name in names})
+
+
+def _number_mark(text: Column) -> Column:
+    """Text that the given one cannot be made to hold, being derived from it."""
+    return F.concat(F.lit("#"), F.hex(F.xxhash64(text)))
+
+
+def _quoted(text: Column, up_to_token: str, mark: Column) -> Column:
+    """Turn tokens into marked strings, since Spark's parsers would round numbers and respell them."""
+    return F.regexp_replace(text, F.lit(up_to_token), F.concat(F.lit('$1"'), mark, F.lit("<$2>"), mark, F.lit('"')))
+
+
+def _unquoted(text: Column, mark: Column) -> Column:
+    for before, after in (('"', "<"), (">", '"'), ("", "<"), (">", "")):
+        text = F.replace(text, F.concat(F.lit(before), mark, F.lit(after)))
+    return text
 
 
 def _as_array(text: Column) -> Column:
@@ -85,15 +122,21 @@ def json_record_count(text: Column) -> Column:
 def json_records(text: Column, schema: StructType) -> Column:
     """The objects of a valid document, which is one object or an array of them, typed by ``schema``.
 
-    A member of the wrong kind becomes null on its own, at any depth, and numbers may stand in for text.
-    ``from_json`` alone would lose the member's neighbours too, so the document is read as a variant first.
-    Variants refuse objects that repeat a member name; only those documents are read level by level.
+    A member of the wrong kind becomes null on its own, at any depth, and a number that stands in for text stays
+    as written. ``from_json`` alone would lose the member's neighbours too, so the document is read as a variant
+    first. Variants refuse objects that repeat a member name; only those documents are read level by level.
     """
     records = ArrayType(schema)
     shape = _with_variant_leaves(records)
-    document = _as_array(text)
-    marked = F.regexp_replace(document, _STRING, f'"{_STRING_MARK}$1"')
-    return _typed(F.coalesce(F.try_parse_json(document).try_cast(shape), _level_by_level(marked, shape)), records)
+
+    def parsed(document: Column) -> Column:
+        marked = F.regexp_replace(document, _STRING, f'"{_STRING_MARK}$1"')
+        return F.coalesce(F.try_parse_json(document).try_cast(shape), _level_by_level(marked, shape))
+
+    def typed(mark: Column) -> Column:
+        return _typed(let(_quoted(_as_array(text), _UP_TO_NUMBER, mark), parsed), records, mark)
+
+    return let(_number_mark(text), typed)
 
 
 def _level_by_level(text: Column, shape: DataType) -> Column:
@@ -123,27 +166,21 @@ def _with_variant_leaves(data_type: DataType) -> DataType:
     return VariantType()
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
+def _typed(value: Column, data_type: DataType, mark: Column) -> Column:
     match data_type:
         case ArrayType():
-            return F.transform(value, lambda element: _typed(element, data_type.elementType))
+            return F.transform(value, lambda element: _typed(element, data_type.elementType, mark))
         case StructType():
-            fields = [_typed(value[field.name], field.dataType).alias(field.name) for field in data_type]
+            fields = [_typed(value[field.name], field.dataType, mark).alias(field.name) for field in data_type]
             return F.when(value.isNotNull(), F.struct(*fields))
-    return _typed_leaf(value, data_type)
+        case StringType() | IntegralType() | FractionalType():
+            string = F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+            return let(string, lambda text: _typed_string(text, data_type, mark))
+    # Spark's own reader knows how dates, maps and the like are written.
+    member = F.concat(F.lit('{"value":'), _unquoted(F.to_json(value), mark), F.lit("}"))
+    return F.from_json(member, StructType([StructField("value", data_type)]))["value"]
 
 
-def _typed_leaf(value: Column, data_type: DataType) -> Column:
-    kind = F.schema_of_variant(value)
-    match data_type:
-        case StringType():
-            text = value.try_cast("string")
-            number = F.concat(text, F.when(kind.rlike(_ZERO_FRACTION_KINDS), ".0").otherwise(""))
-            return F.when(kind == "STRING", text).when(kind.rlike(_NUMBER_KINDS), number)
-        case IntegralType():
-            return F.when(kind == "BIGINT", value.try_cast(data_type))
-        case FractionalType():
-            return F.when(kind.rlike(_NUMBER_KINDS), value.try_cast(data_type))
-        case BooleanType():
-            return F.when(kind == "BOOLEAN", value.try_cast(data_type))
-    raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
+def _typed_string(text: Column, data_type: DataType, mark: Column) -> Column:
+    number = F.when(text.startswith(mark), F.substring_index(F.substring_index(text, "<", -1), ">", 1))
+    return F.coalesce(number, text) if isinstance(data_type, StringType) else number.try_cast(data_type)

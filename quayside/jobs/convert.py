@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.schemas import CSV_DATASETS, JSON_DATASETS, TABLES
-from quayside.sinks.files import replace_files, stores_result, write_folder
-from quayside.sources.deliveries import read_loose_files
-from quayside.sources.files import read_csv, read_json
+from quayside.sinks.files import replace_files, set_aside, stores_result, write_folder
+from quayside.sources.deliveries import BYTE_ORDER_MARK, read_loose_files
+from quayside.sources.files import CORRUPT_RECORD, read_csv, read_json
+from quayside.sources.json_deliveries import corrupt_files, typed_records
 from quayside.sources.large_csv import WHOLE_FILE_ROWS, read_in_parallel
 from quayside.sources.tables import table_path
 
@@ -89,11 +91,20 @@ def convert_json(
 ) -> DataFrame:
     """Store JSON lines or documents as the table ``<output>/<table>.parquet``.
 
-    The schema is ``columns``, or the declared one of a known table, or else inferred. Malformed documents
-    keep their text in ``corrupt_record``.
+    The schema is ``columns``, or the declared one of a known table, or else inferred. A member of the wrong kind
+    is null. A line or document that is not valid gives no rows, and is kept once in ``<output>/<table>_corrupt``.
+    A document must fit in a task's memory; lines may fill files of any size.
     """
-    rows = read_json(spark, folder, _export_schema(table, columns, rename), multiline=multiline, keep_corrupt=True)
-    return _store(rows, output, table, rename)
+    schema = _export_schema(table, columns, rename)
+    schema = schema or read_json(spark, folder, multiline=multiline).drop(CORRUPT_RECORD).schema
+    documents = spark.read.text(folder, wholetext=multiline).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(table).alias("dataset"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("file_text"),
+    )
+    set_aside(corrupt_files(documents), output, f"{table}_corrupt")
+    return _store(typed_records(documents, schema), output, table, rename)
 
 
 @stores_result

@@ -1,15 +1,20 @@
 """The feed of reviewers' profile versions, with its JSON text, attribute maps and nested lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import sorted_entries
-from quayside.functions.json_text import json_members
+from quayside.functions.json_text import json_members, json_values
+from quayside.functions.reuse import computed_once
 from quayside.operators.aggregates import collect_in_order, latest_per_key
 from quayside.operators.ranking import number_rows
 from quayside.sources.tables import read_table
 
-PERSON_MEMBERS = "name string, age string"
+PERSON_MEMBERS = ("name", "age")
+ADDRESS_AND_INTEREST = {"city": "$.address.city", "first_interest": "$.interests[0]", "address_json": "$.address"}
+EXAMPLE_PATHS = ("$.name", "$.age", "$.name.first", "$.address.zone", "$.interests", "$.interests[1]")
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,22 +26,29 @@ def latest_profiles(messages: DataFrame) -> DataFrame:
     return latest_per_key(messages.where(F.col("user_id").isNotNull()), ["user_id"], ["sent_at", "message_id"])
 
 
-def profile_json_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Each message's name and age as text; both are null unless its JSON is a valid object."""
-    person = json_members(F.col("json_data"), PERSON_MEMBERS)
+def profile_json_fields(spark: SparkSession, folder: str, members: Sequence[str] = PERSON_MEMBERS) -> DataFrame:
+    """Top-level members of each message's JSON as text; all are null unless the JSON is a valid object."""
+    person = computed_once(json_members(F.col("json_data"), members))
     return _messages(spark, folder).withColumn("person", person).select("message_id", "person.*")
 
 
 def profile_json_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's city, first interest and whole address, from below the top level of its JSON."""
-    profile = F.col("profile")
-    members = json_members(F.col("json_data"), "address string, interests array<string>")
-    return _messages(spark, folder).withColumn("profile", members).select(
-        "message_id",
-        F.when(profile["address"].isNotNull(), F.get_json_object("json_data", "$.address.city")).alias("city"),
-        F.get(profile["interests"], 0).alias("first_interest"),
-        profile["address"].alias("address_json"),
-    )
+    values = computed_once(json_values(F.col("json_data"), ADDRESS_AND_INTEREST))
+    return _messages(spark, folder).withColumn("values", values).select("message_id", "values.*")
+
+
+def profile_json_extract(
+    spark: SparkSession, folder: str, paths: Sequence[str] = EXAMPLE_PATHS, column: str = "json_data"
+) -> DataFrame:
+    """One row per message and path, with the value that the path reaches in a column of JSON text.
+
+    A path is $ followed by any number of steps like .member or [0].
+    """
+    values = json_values(F.col(column), {f"at_{place}": path for place, path in enumerate(paths)})
+    rows = (F.struct(F.lit(path).alias("path"), F.col(f"values.at_{n}").alias("value")) for n, path in enumerate(paths))
+    messages = _messages(spark, folder).withColumn("values", computed_once(values))
+    return messages.select("message_id", F.inline(F.array(*rows)))
 
 
 def profile_map_keys_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The profile reports in DuckDB SQL."""
 
 from quayside.functions.expressions_sql import json_member
+from quayside.plans.profiles import EXAMPLE_PATHS
 
 LATEST_PROFILES = """(
     SELECT * FROM profile_messages WHERE user_id IS NOT NULL
@@ -19,6 +20,11 @@ PROFILE_JSON_PATHS = f"""
     FROM profile_messages
 """
 
+PROFILE_JSON_EXTRACT = " UNION ALL ".join(
+    f"SELECT message_id, '{path}' AS path, {json_member('json_data', path)} AS value FROM profile_messages"
+    for path in EXAMPLE_PATHS
+)
+
 PROFILE_MAP_KEYS_VALUES = """
     SELECT message_id, list_sort(map_keys(user_info)) AS extracted_keys,
            [user_info[name] FOR name IN list_sort(map_keys(user_info))] AS extracted_values

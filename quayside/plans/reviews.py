@@ -117,7 +117,7 @@ def product_variant_families(spark: SparkSession, folder: str) -> DataFrame:
 def review_scores_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, reviewers and mean score per decade of age, as stated in each reviewer's latest profile."""
     messages = read_table(spark, folder, "profile_messages").select("user_id", "sent_at", "message_id", "json_data")
-    ages = latest_profiles(messages).withColumn("age", json_members(F.col("json_data"), "age string")["age"])
+    ages = latest_profiles(messages).withColumn("age", json_members(F.col("json_data"), ["age"])["age"])
     band = (F.floor(parse_digits(F.col("age"), 3) / 10) * 10).cast("int")
     # Summing per reviewer first leaves one row per key on both sides of the join.
     reviewers = read_table(spark, folder, "reviews").groupBy("user_id").agg(

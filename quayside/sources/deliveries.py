@@ -30,8 +30,8 @@ from quayside.storage import any_match, child, depth, exists
 log = logging.getLogger(__name__)
 
 MAX_WHOLE_CSV_BYTES = 32 * 1024**2
+BYTE_ORDER_MARK = "\ufeff"
 
-_BYTE_ORDER_MARK = "\ufeff"
 _PACKED_CSV_FILES = StructType([*DELIVERED_FILES, StructField("piece", LongType())])
 
 
@@ -101,7 +101,7 @@ def _whole_files(files: DataFrame, dataset: str) -> DataFrame:
         F.lit(dataset).alias("dataset"),
         F.col("_metadata.file_path").alias("file_name"),
         _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-        F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
+        F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK)).alias("file_text"),
     )
 
 

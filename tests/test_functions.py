@@ -125,7 +125,7 @@ def test_json_validity_agrees_with_python(spark):
 
 def test_json_members_are_text(spark):
     texts = ['{"name": "Kim", "age": 41}', '{"name": {"b": 1, "a": [2, 3]}}', '{"age": 1, "age": 1}', "[{}]"]
-    members = apply(spark, lambda text: json_members(text, "name string, age string"), texts)
+    members = apply(spark, lambda text: json_members(text, ["name", "age"]), texts)
     assert members == [("Kim", "41"), ('{"b":1,"a":[2,3]}', None), (None, "1"), None]
 
 

@@ -3,11 +3,13 @@
 import json
 import random
 
+import pytest
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
-from quayside.plans.profiles import profile_json_fields, profile_json_paths
+from quayside.plans.profiles import profile_json_extract, profile_json_fields, profile_json_paths
 from quayside.schemas import PRIZES, QA_ARTICLES
 from quayside.sources.json_deliveries import typed_records
+from quayside.streaming.profiles import stream_profile_ingest
 from tests.helpers import assert_rows, write_tables
 
 PROFILE = "name string, age string, address struct<city string, zone string>, interests array<string>"
@@ -66,6 +68,37 @@ def test_profile_members(spark, tmp_path):
     assert_rows(profile_json_paths(spark, folder), expected(("address", "city"), ("interests", 0), ("address",)))
 
 
+def test_any_paths(spark, tmp_path):
+    chance, shape = random.Random(3), StructType.fromDDL(PROFILE)
+    profiles = dict(enumerate(roughly(shape, chance) for _ in range(2_000)))
+    messages = [{"message_id": n, "json_data": json.dumps(profile)} for n, profile in profiles.items()]
+    folder = write_tables(tmp_path, profile_messages=messages)
+    paths = {"$": (), "$.name.city": ("name", "city"), "$.interests[1]": ("interests", 1), "$.age[0][0]": ("age", 0, 0)}
+    expected = [
+        (n, path, text_at(profile, *steps) if isinstance(profile, dict) else None)
+        for n, profile in profiles.items()
+        for path, steps in paths.items()
+    ]
+    assert_rows(profile_json_extract(spark, folder, list(paths)), expected)
+    with pytest.raises(ValueError, match="steps like"):
+        profile_json_extract(spark, folder, ["$.interests[*]"])
+
+
+def test_numbers_stay_as_written(spark, tmp_path):
+    numbers = dict(enumerate(["31.50", "12345678.9", "1e999", "-0", "1E+2", "0.12345678901234567890123"]))
+    template = '{"name": "7 \\" 8", "age": N, "address": {"city": N, "at": [N, null, "N"]}, "interests": [N]}'
+    messages = [{"message_id": n, "json_data": template.replace("N", number)} for n, number in numbers.items()]
+    folder = write_tables(tmp_path, profile_messages=messages)
+
+    people = [(n, '7 " 8', number) for n, number in numbers.items()]
+    assert_rows(profile_json_fields(spark, folder), people)
+    assert_rows(stream_profile_ingest(spark, folder).select("message_id", "name", "age"), people)
+    nested = [(n, number, number, '{"city":N,"at":[N,null,"N"]}'.replace("N", number)) for n, number in numbers.items()]
+    assert_rows(profile_json_paths(spark, folder), nested)
+    files = spark.createDataFrame([(f'{{"category": {number}}}',) for number in numbers.values()], "file_text string")
+    assert_rows(typed_records(files, PRIZES).select("category"), zip(numbers.values()))
+
+
 def test_delivered_records(spark):
     chance = random.Random(2)
     for schema in (PRIZES, QA_ARTICLES):

@@ -94,6 +94,16 @@ def test_exports_with_other_column_names_are_renamed(spark, tmp_path, file_with)
         convert_csv(spark, flags, tables, "fraud_flags", rename=["ID"])
 
 
+def test_converted_json_keeps_sound_records_and_sets_each_corrupt_file_aside_once(spark, tmp_path, file_with):
+    file_with('[\n{"n": "unknown", "day": "2020-05-05", "tags": {"a": 1}},\n{"n": 2, "day": "soon"}]', "export/a.json")
+    file_with('[{"n": 3}, {"n": 4}, {"cut', "export/b.json")
+    columns = "n int, day date, tags map<string, int>"
+    table = convert_json(spark, str(tmp_path / "export"), str(tmp_path), "things", columns, multiline=True)
+    assert_rows(table, [(None, date(2020, 5, 5), {"a": 1}), (2, None, None)])
+    corrupt = spark.read.parquet(str(tmp_path / "things_corrupt"))
+    assert_rows(corrupt.select("corrupt_record"), [('[{"n": 3}, {"n": 4}, {"cut',)])
+
+
 def test_loose_json_files_load_the_same_once_packed(spark, tmp_path, file_with):
     file_with('[\n {"category": "optics", "prize_year": 1990}\n]', "prizes/a.json")
     file_with('[{"cut', "prizes/b.json")
