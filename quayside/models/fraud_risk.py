@@ -4,10 +4,10 @@ The model is a naive Bayes scorecard: each value of each trait is worth points,
 to its log odds of fraud. It is fitted in one aggregation, and stored as a small table that analysts can read.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.ranking import top_k_per_group
+from quayside.operators.joins import lookup_join
 from quayside.plans.cards import amount, mark_fraud, paid_at
 from quayside.schemas import CARD_TRANSACTIONS
 from quayside.scratch import materialize
@@ -17,9 +17,8 @@ from quayside.storage import child
 
 # Every payment has the same baseline, whose points are the log odds of fraud among all payments.
 TRAITS = ["baseline", "amount_from", "hour", "merchant"]
-
-# This bounds the scorecard, which is broadcast. Rarer values score no points, like values never seen.
-MAX_VALUES_PER_TRAIT = 1_000
+# These have 1, at most 40, and 24 values. Merchants may be any number.
+BOUNDED_TRAITS = ("baseline", "amount_from", "hour")
 
 
 def describe_payments(transactions: DataFrame) -> DataFrame:
@@ -40,21 +39,23 @@ def fit_scorecard(payments: DataFrame) -> DataFrame:
     """
     sightings = payments.unpivot("label", TRAITS, "trait", "value")
     counts = sightings.groupBy("trait", "value").agg(F.count("*").alias("payments"), F.sum("label").alias("frauds"))
-    counts = top_k_per_group(counts, ["trait"], [F.desc("payments"), "value"], MAX_VALUES_PER_TRAIT, "place")
 
-    frauds, others, trait = F.col("frauds"), F.col("payments") - F.col("frauds"), Window.partitionBy("trait")
-    overall_odds = (F.sum(frauds).over(trait) + 1) / (F.sum(others).over(trait) + 1)
+    frauds, others, label = F.col("frauds"), F.col("payments") - F.col("frauds"), F.col("label")
+    overall_odds = payments.agg((F.sum(label) + 1) / (F.sum(1 - label) + 1)).scalar()
     odds_ratio = (frauds + 1) / (others * overall_odds + 1)
     points = F.log(F.when(F.col("trait") == "baseline", overall_odds).otherwise(odds_ratio))
     return counts.select("trait", "value", "payments", "frauds", points.alias("points"))
 
 
 def with_risk(payments: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Add ``risk``, from 0 to 1, to described payments. They are not shuffled, and may be a stream."""
+    """Add ``risk``, from 0 to 1, to described payments. They are shuffled only if the scorecard is large."""
     scored = payments.withColumn("log_odds", F.lit(0.0))
     for trait in TRAITS:
         points = scorecard.where(F.col("trait") == trait).select(F.col("value").alias(trait), "points")
-        scored = scored.join(F.broadcast(points), trait, "left")
+        if trait in BOUNDED_TRAITS:
+            scored = scored.join(F.broadcast(points), trait, "left")
+        else:
+            scored = lookup_join(scored, points, trait, "left", source=payments)
         scored = scored.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("points")).drop("points")
     return scored.select(*payments.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk"))
 

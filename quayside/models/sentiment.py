@@ -28,14 +28,17 @@ def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def review_sentiment_model(spark: SparkSession, folder: str, training_end: str = TRAINING_END) -> DataFrame:
+def review_sentiment_model(
+    spark: SparkSession, folder: str, training_end: str = TRAINING_END, hashed_words: int = HASHED_WORDS
+) -> DataFrame:
     """Each review's probability of being positive, from a logistic regression on its hashed word counts.
 
     Scores 4 and 5 are label 1, scores 1 and 2 label 0. Labelled reviews before ``training_end`` are learned from.
+    Words share ``hashed_words`` weights, so raise that number with the size of the vocabulary.
     """
     label = F.when(F.col("score").isin(4, 5), 1).when(F.col("score").isin(1, 2), 0)
     reviews = with_words(read_review_texts(spark, folder), "review_text")
-    counter = HashingTF(numFeatures=HASHED_WORDS, inputCol="terms", outputCol="features")
+    counter = HashingTF(numFeatures=hashed_words, inputCol="terms", outputCol="features")
     reviews = counter.transform(reviews.withColumn("terms", F.array_remove("filtered_words", ""))).select(
         "review_id",
         label.alias("label"),

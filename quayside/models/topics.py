@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.layout import spread
-from quayside.operators.vocabulary import learn_vocabulary, terms_by_index, vectorize
-from quayside.operators.words import with_words, word_rows
-from quayside.scratch import materialize
+from quayside.operators.vocabulary import DEFAULT_SIZE, learn_vocabulary, terms_by_index, vectorize
+from quayside.operators.words import with_words
+from quayside.scratch import materialize, release
 from quayside.sinks.files import output_folder, replace_files
 from quayside.sources.tables import read_review_texts
 from quayside.storage import child
 
 # Both priors are flatter than Spark's defaults, with which a few topics absorb the words that all reviews use.
 CONCENTRATION = 0.5
-MIN_REVIEWS_PER_STEP = 2_000
 
 _TOPIC_WORDS = pa.schema({"topic": pa.int32(), "topic_words": pa.list_(pa.string())})
 
@@ -28,19 +27,22 @@ def review_topics(
     output: str | None = None,
     topics: int = 16,
     leading_words: int = 10,
-    vocabulary_size: int = 5_000,
+    vocabulary_size: int = DEFAULT_SIZE,
     steps: int = 15,
 ) -> DataFrame:
     """Each review's mixture of topics, with its main topic and that topic's leading words.
 
-    The words of all topics go to ``<output>/topics``. A review without any vocabulary word has an even
-    mixture and no main topic.
+    Each of the ``steps`` of the fit goes over every review. The words of all topics go to ``<output>/topics``. A
+    review without any vocabulary word has an even mixture and no main topic.
     """
-    reviews = read_review_texts(spark, folder)
-    vocabulary = materialize(learn_vocabulary(word_rows(reviews, "review_text"), vocabulary_size), "vocabulary")
-    vectors = vectorize(with_words(reviews, "review_text"), "filtered_words", vocabulary)
+    reviews = with_words(read_review_texts(spark, folder), "review_text")
+    reviews = materialize(reviews.select("review_id", F.array_remove("filtered_words", "").alias("words")), "words")
+    vocabulary = learn_vocabulary(reviews.select(F.explode("words").alias("word")), vocabulary_size)
+    vocabulary = materialize(vocabulary, "vocabulary")
+    vectors = vectorize(reviews, "words", vocabulary)
     vectors = vectors.select("review_id", "features", (F.array_size("terms") > 0).alias("has_words"))
     vectors = spread(materialize(vectors, "review-vectors"))
+    release(reviews)
 
     mixture, described = F.array_repeat(F.lit(1 / topics), topics), []
     if terms := terms_by_index(vocabulary).to_pylist():
@@ -60,12 +62,10 @@ def review_topics(
 
 
 def _fit(vectors: DataFrame, topics: int, steps: int) -> LDAModel:
-    # The online optimizer's mini-batches add up to one pass over a large collection and several over a small one.
-    batch_share = min(1.0, max(1 / steps, MIN_REVIEWS_PER_STEP / vectors.count()))
     return LDA(
         k=topics,
         maxIter=steps,
-        subsamplingRate=batch_share,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[CONCENTRATION],
         topicConcentration=CONCENTRATION,

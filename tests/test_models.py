@@ -1,9 +1,12 @@
 """Models must predict held-out rows well, learn nothing from them, and cope with having nothing to learn."""
 
 import random
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 
 from quayside.models.fraud_risk import fraud_risk_model, fraud_risk_scores
 from quayside.models.score_prediction import review_score_prediction
@@ -78,6 +81,19 @@ def test_saved_scorecard_ignores_later_fraud_and_scores_new_payments(spark, tmp_
     assert_rows(fraud_risk_scores(spark, folder, f"{folder}/scorecard").select("transaction_id", "risk"), risks.items())
 
 
+def test_rare_merchant_keeps_its_points_among_any_number_of_others(spark, tmp_path, fixed_partitions):
+    segments = [*(f"M{n % 1_500}" for n in range(15_000)), *["RARE"] * 9]
+    rows = [(f"t{n}", "2021-01-01 03:00:00", None, "9", segment) for n, segment in enumerate(segments)]
+    rows.append(("later", "2021-12-01 03:00:00", None, "9", "UNSEEN"))
+    folder = write_tables(
+        tmp_path,
+        card_transactions=[dict(zip(CARD_TRANSACTIONS.names, row)) for row in rows],
+        fraud_flags=[{"transaction_id": row[0], "fraud_flag": "1"} for row in rows if row[-1] == "RARE"],
+    )
+    risks = {row.transaction_segment: row.risk for row in fraud_risk_model(spark, folder).collect()}
+    assert risks["RARE"] > 9 * risks["UNSEEN"]
+
+
 def test_unseen_reviewers_and_products_get_the_mean_score(spark, tmp_path):
     rows = [("u", "p", 5, EARLY), ("v", "q", 2, EARLY), ("u", "p", 1, LATE), ("new", "new", 1, None)]
     unusable = [(None, "p", 5, EARLY), ("u", None, 5, EARLY), ("u", "p", 47, EARLY)]
@@ -101,6 +117,14 @@ def test_topics_recover_separate_subjects(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/topics").count() == 2
 
 
+def test_topics_are_fitted_on_every_review_and_every_word(spark, tmp_path, monkeypatch):
+    fitted, fit = [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda lda, rows: fitted.append(fit(lda, rows)) or fitted[0])
+    words = ["zz" + "".join(letters) for letters in product(ascii_lowercase, repeat=3)][:6_000]
+    review_topics(spark, reviews_folder(tmp_path, "review_text", list(zip(words))), topics=2, steps=2)
+    assert (fitted[0].vocabSize(), fitted[0].getSubsamplingRate()) == (6_000, 1.0)
+
+
 @pytest.mark.parametrize("model", [review_sentiment_model, review_topics])
 def test_every_awkward_review_is_scored(spark, awkward, model):
     expected = [(row["review_id"],) for row in table_rows(awkward, "reviews")]
