@@ -10,6 +10,8 @@ from quayside.scratch import materialize, release
 
 ITERATIONS_PER_CHECKPOINT = 5
 
+_HALVES = ("high", "low")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` that is not the lowest of its component, with that lowest node as its ``parent``.
@@ -54,26 +56,40 @@ def shared_group_pagerank(groups: DataFrame, iterations: int, damping: float = 0
 
     Each row of ``groups`` has ``items``, an array of different, non-null nodes. Nodes without a neighbour are
     left out. The iterations do not go over edges, which grow with the square of a group's size: rank flows
-    from the nodes into their groups and back out, at a cost of one row per membership.
+    from the nodes into their groups and back out, at a cost of one row per membership. Nodes that are in exactly
+    the same groups have the same rank, and go through the iterations as one class of ``size`` nodes.
     """
-    named = _relays(groups).withColumns({"others": F.array_size("items") - 1, "name": F.explode("items")})
-    nodes = named.groupBy("name").agg(F.sum(F.col("weight") * F.col("others")).alias("degree"))
-    # The iterations shuffle numbers in place of names.
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    members = materialize(lookup_join(named, nodes, "name").select("node", "degree", "relay", "weight"), "members")
+    groups = groups.where(F.array_size("items") > 1).select(F.sort_array("items").alias("items")).distinct()
+    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
+    memberships = groups.select("group", F.explode("items").alias("name"))
+    # Together the two sums are a 128-bit fingerprint of a node's groups.
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in _HALVES]
+    names = materialize(memberships.groupBy("name").agg(*fingerprint), "names")
+    classes = names.groupBy(*_HALVES).agg(F.min("name").alias("name"), F.count("*").alias("size"))
+    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
+
+    size, weight, sent, in_relay = F.col("size"), F.col("weight"), F.col("sent"), Window.partitionBy("relay")
+    of_classes = memberships.join(classes, "name").groupBy("group").agg(F.collect_list("node").alias("items"))
+    members = _relays(of_classes).select("relay", weight, F.explode("items").alias("node"))
+    members = materialize(members.join(classes.select("node", size), "node"), "members")
     hubs = () if fits_broadcast(members) else hot_keys(members, "node")
 
-    even_share = 1 / max(nodes.count(), 1)
-    sent = F.col("sent")
-    received = F.col("weight") * (F.sum(sent).over(Window.partitionBy("relay")) - sent)
-    ranks = nodes.select("node", F.lit(even_share).alias("rank"))
+    def from_neighbours(senders: DataFrame, *keep: str) -> DataFrame:
+        """What a node ``received`` when every node has ``sent`` its value to each neighbour, classmates included."""
+        relayed = senders.withColumn("share", weight * (F.sum(size * sent).over(in_relay) - size * sent))
+        return relayed.groupBy("node", *keep).agg((F.sum("share") + F.max((size - 1) * sent)).alias("received"))
+
+    even_share = 1 / max(names.count(), 1)
+    degrees = from_neighbours(members.withColumn("sent", F.lit(1))).toDF("node", "degree")
+    ranks = degrees.withColumn("rank", F.lit(even_share))
     for iteration in range(1, iterations + 1):
-        senders = salted_join(members, ranks, "node", left_hot=hubs)
-        shares = senders.withColumn("sent", F.col("rank") / F.col("degree")).select("node", received.alias("share"))
-        ranks = shares.groupBy("node").agg(((1 - damping) * even_share + damping * F.sum("share")).alias("rank"))
+        senders = salted_join(members, ranks, "node", left_hot=hubs).withColumn("sent", F.col("rank") / F.col("degree"))
+        rank = (1 - damping) * even_share + damping * F.col("received")
+        ranks = from_neighbours(senders, "degree").select("node", "degree", rank.alias("rank"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks, "ranks")
-    return nodes.join(ranks, "node").select(F.col("name").alias("node"), "degree", "rank")
+    ranked = names.join(classes.select("node", *_HALVES).join(ranks, "node"), list(_HALVES))
+    return ranked.select(F.col("name").alias("node"), "degree", "rank")
 
 
 def _relays(groups: DataFrame) -> DataFrame:
@@ -82,8 +98,7 @@ def _relays(groups: DataFrame) -> DataFrame:
     Every group has weight 1. That counts a pair once per group it shares, so each pair that shares several is
     added with the negative weight that cancels the excess. No set is larger than one row of ``groups``.
     """
-    groups = groups.where(F.array_size("items") > 1).select(F.sort_array("items").alias("items"))
-    groups = materialize(groups.distinct(), "groups")
+    groups = materialize(groups, "class-groups")
     repeated = frequent_pairs(groups, min_support=2).select(F.array("item_a", "item_b"), 1 - F.col("support"))
-    relays = groups.withColumn("weight", F.lit(1)).union(repeated)
+    relays = groups.select("items", F.lit(1).alias("weight")).union(repeated)
     return materialize(relays.withColumn("relay", F.monotonically_increasing_id()), "relays")

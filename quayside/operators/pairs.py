@@ -58,11 +58,11 @@ def pair_lift(baskets: DataFrame, min_support: int) -> DataFrame:
 def pairs_across_lists(rows: DataFrame, key: str, left: str, right: str, min_support: int) -> DataFrame:
     """The items of the arrays ``left`` and ``right`` that stand in one row for ``min_support`` different keys.
 
-    The lists are cut into tiles before the shuffle that drops repeated rows, so a row with two long lists is
-    expanded by many tasks, each handling a bounded piece.
+    A row with two long lists first loses the items that have too few keys to be in any such pair. What is left is
+    cut into tiles before the shuffle that drops repeated rows, so that many tasks each expand a bounded piece.
     """
     tiles = (
-        rows.select(key, left, right)
+        _without_rare_items(rows.select(key, left, right), min_support)
         .withColumn(left, F.explode(chunks(F.col(left), ITEMS_PER_TILE)))
         .withColumn(right, F.explode(chunks(F.col(right), ITEMS_PER_TILE)))
         .distinct()
@@ -72,6 +72,21 @@ def pairs_across_lists(rows: DataFrame, key: str, left: str, right: str, min_sup
     return counts.where(F.col("support") >= min_support)
 
 
+def _without_rare_items(rows: DataFrame, min_support: int) -> DataFrame:
+    key, *sides = rows.columns
+    is_long = F.least(*(F.zeroifnull(F.array_size(side)) for side in sides)) > ITEMS_PER_TILE
+    if rows.where(is_long).isEmpty():
+        return rows
+    long_rows = materialize(rows.where(is_long).distinct().withColumn("_row", F.monotonically_increasing_id()), "lists")
+    pruned = long_rows.select("_row", key)
+    for side in sides:
+        keys = rows.select(key, F.explode(side).alias(side)).groupBy(side).agg(F.count_distinct(key).alias("_keys"))
+        frequent = materialize(keys.where(F.col("_keys") >= min_support), "frequent-items")
+        kept = long_rows.select("_row", F.explode(side).alias(side)).join(frequent, side, "left_semi")
+        pruned = pruned.join(kept.groupBy("_row").agg(F.collect_list(side).alias(side)), "_row")
+    return rows.where(~is_long).unionByName(pruned.drop("_row"))
+
+
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     pairs = tiles.withColumn("item_a", F.explode("left")).withColumn("item_b", F.explode("right"))
     ordered = pairs.where(F.col("item_a") < F.col("item_b"))
