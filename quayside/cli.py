@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ from quayside.storage import child
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (jobs, plans, models, streaming)
+
 _SHARED_PARAMETERS = ("spark", "folder", "output")
 
 # Help for the options that several jobs have. A job's docstring explains those that are its own.
@@ -38,10 +41,10 @@ _OPTION_HELP = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
     """The public functions of the job packages whose first parameters are ``spark`` and ``folder``."""
     found = {}
-    for package in (jobs, plans, models, streaming):
+    for package in packages:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
                 takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
@@ -50,11 +53,11 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="quayside", description="Load, check, clean and analyse data.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -111,9 +114,9 @@ def _session_settings(arguments: argparse.Namespace) -> dict[str, str]:
     return store | delta | dict(arguments.conf)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
     """Run the job that the arguments name, and store or preview its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(packages).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
 

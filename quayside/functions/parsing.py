@@ -60,3 +60,16 @@ def parse_amount(text: Column) -> Column:
 def parse_epoch_day(text: Column) -> Column:
     """The UTC day of a time in seconds since 1970. Times in milliseconds are too long and give null."""
     return F.date_from_unix_date(F.floor(parse_digits(text, 10) / SECONDS_PER_DAY).cast("int"))
+
+
+def epoch_second(time: Column) -> Column:
+    """The seconds from 1970 to a time without zone, rounded up."""
+    days = F.unix_date(time.cast("date")).cast("bigint")
+    within_day = F.hour(time) * 3_600 + F.minute(time) * 60 + F.ceil(F.extract(F.lit("second"), time)).cast("int")
+    return days * SECONDS_PER_DAY + within_day
+
+
+def time_at_second(seconds: Column) -> Column:
+    """The time without zone that lies so many seconds after the start of 1970."""
+    days = F.floor(seconds / SECONDS_PER_DAY).cast("int")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(days, secs=F.pmod(seconds, SECONDS_PER_DAY))

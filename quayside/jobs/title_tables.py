@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from quayside.functions.parsing import NULL_MARKER, parse_written_date
 from quayside.operators.aggregates import latest_per_key
 from quayside.operators.profiling import changed_cells
+from quayside.operators.timelines import version_history
 from quayside.schemas import TITLES, text_record
 from quayside.scratch import materialize
 from quayside.sinks.catalog import CatalogTable, ensure_schema
 from quayside.sinks.files import output_folder, set_aside, stores_result
 from quayside.sinks.snapshots import SnapshotTable
-from quayside.sources.csv_deliveries import header_names, incomplete_files, named_records
+from quayside.sources.csv_deliveries import ARRIVAL_ORDER, header_names, incomplete_files, named_records
 from quayside.sources.deliveries import read_csv_files
 from quayside.sources.tables import read_table, read_titles
 from quayside.storage import child
@@ -19,8 +20,6 @@ from quayside.storage import child
 SCHEMA_NAME = "datasets"
 SCHEMA_COMMENT = "Tables loaded from delivered files"
 
-ARRIVAL_ORDER = ("arrived_at", "file_id", "piece", "record_number")
-
 TITLE_DETAILS = text_record(*(name for name in TITLES.names if name != "title"))
 
 
@@ -112,6 +111,26 @@ def title_table_upsert(spark: SparkSession, folder: str, output: str | None = No
     return catalogue.read()
 
 
+@stores_result
+def title_table_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep every version of each title in ``<output>/history``, with the times between which it held.
+
+    Of a title's records that arrived together, the last counts. Those are kept in ``<output>/records``, so a later
+    run needs only the further files, and a late one takes its place among them. Rows and records without an id go
+    to ``<output>/records_without_id``.
+    """
+    output = output_folder(spark, output, "title-history")
+    known, history = SnapshotTable(spark, child(output, "records")), SnapshotTable(spark, child(output, "history"))
+    titles, records = read_titles(spark, folder), materialize(_delivered_records(spark, folder), "title-records")
+    has_id = F.col("show_id").isNotNull()
+    set_aside(records.unionByName(titles, allowMissingColumns=True).where(~has_id), output, "records_without_id")
+
+    records = records.unionByName(known.read()) if known.version() else records
+    known.replace(latest_per_key(records.where(has_id), ["show_id", "arrived_at"], ARRIVAL_ORDER))
+    history.replace(version_history(titles.where(has_id), known.read(), "show_id", "arrived_at"))
+    return history.read()
+
+
 def title_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the delivered records would change: each stored value beside the one that would replace it.
 

@@ -1,5 +1,6 @@
 """The contents of the stored catalogue tables in DuckDB SQL."""
 
+from quayside.functions.expressions_sql import written_date
 from quayside.plans.titles_sql import CLEAN_TITLES
 from quayside.schemas import TITLES
 from quayside.sources.deliveries_sql import named_title_records
@@ -26,3 +27,31 @@ TITLE_TABLE_UPSERT = f"""
     UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN {CLEAN_TITLES} USING (show_id)
     UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN {CLEAN_TITLES} USING (show_id)
 """
+
+TITLE_TABLE_REWRITE = f"""
+    SELECT DISTINCT *, {written_date("date_added")} AS added_on
+    FROM (SELECT nullif(nullif(trim(COLUMNS(*), ' '), ''), 'null') FROM titles) WHERE show_id IS NOT NULL
+"""
+
+_NAMES = ", ".join(TITLES.names)
+
+TITLE_TABLE_HISTORY = f"""
+    WITH originals AS (SELECT DISTINCT * FROM {CLEAN_TITLES} WHERE show_id IS NOT NULL),
+    sole AS (SELECT show_id, first([{_NAMES}]) AS original FROM originals GROUP BY show_id HAVING count(*) = 1),
+    records AS (
+        SELECT * FROM {named_title_records(TITLES.names)} WHERE show_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY show_id, arrived_at ORDER BY file_id DESC, line_number DESC) = 1
+    ),
+    changes AS (
+        SELECT * FROM records LEFT JOIN sole USING (show_id)
+        QUALIFY [{_NAMES}] IS DISTINCT FROM lag([{_NAMES}], 1, original) OVER (PARTITION BY show_id ORDER BY arrived_at)
+    ),
+    versions AS (
+        SELECT {_NAMES}, row_number() OVER later AS version, arrived_at AS valid_from,
+               lead(arrived_at) OVER later AS valid_to
+        FROM changes WINDOW later AS (PARTITION BY show_id ORDER BY arrived_at)
+        UNION ALL
+        SELECT *, 0, NULL, (SELECT min(arrived_at) FROM changes WHERE show_id = originals.show_id) FROM originals
+    )
+    SELECT *, valid_to IS NULL AS is_current FROM versions
+"""

@@ -9,11 +9,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import parse_amount, parse_digits, parse_timestamp
+from quayside.functions.parsing import SECONDS_PER_DAY, epoch_second, parse_amount, parse_digits, parse_timestamp
 from quayside.operators.joins import distinct_lookup_join, expanding_join, lookup_join
 from quayside.operators.profiling import audit_foreign_key, repair_references
 from quayside.operators.sketches import approx_quantiles
-from quayside.schemas import CARD_DATASETS
+from quayside.operators.timelines import with_trailing_totals
+from quayside.schemas import CARD_DATASETS, CARD_TRANSACTIONS
 from quayside.sources.tables import read_table
 
 # The flag of confirmed fraud. "0" means cleared, and null that the investigation is still open.
@@ -21,6 +22,8 @@ CONFIRMED = "1"
 
 MONEY_TOTAL = "decimal(28,2)"
 
+VELOCITY_SPANS = {"24h": SECONDS_PER_DAY, "30d": 30 * SECONDS_PER_DAY}
+
 # Each key, and the column that refers to it.
 FOREIGN_KEYS = (
     ("cardholders.cust_id", "cards.cust_id"),
@@ -183,3 +186,21 @@ def transaction_quartiles_by_segment(spark: SparkSession, folder: str, rank_erro
     amounts = read_table(spark, folder, "card_transactions").withColumn("amount", amount())
     quartiles = approx_quantiles(amounts, "amount", rank_error, by=["transaction_segment"])
     return quartiles.withColumnRenamed("value_count", "amount_count")
+
+
+def transaction_card_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Set each payment against its card's earlier ones: the time since the last, and the past day and thirty days.
+
+    A payment is a different transaction row with a card, a readable amount and a readable time. Those of the same
+    second do not precede each other.
+    """
+    payments = read_table(spark, folder, "card_transactions").distinct()
+    parsed = F.struct(paid_at().alias("time"), amount().alias("amount"))
+    payments = payments.select("*", F.inline(F.array(parsed))).dropna(subset=["credit_card_id", "time", "amount"])
+    payments = payments.withColumn("second", epoch_second(F.col("time")))
+    totals = [(f"count_{span}", F.col(f"amount_{span}").cast(MONEY_TOTAL)) for span in VELOCITY_SPANS]
+    return with_trailing_totals(payments, "credit_card_id", "amount", VELOCITY_SPANS).select(
+        *CARD_TRANSACTIONS.names,
+        (F.col("second") - F.col("previous_second")).alias("seconds_since_previous"),
+        *(column for pair in totals for column in pair),
+    )

@@ -86,3 +86,14 @@ CARD_KEY_REPAIRS = " UNION ALL ".join(
         _key_repairs("fraud_flags", "transaction_id", "SELECT transaction_id FROM card_transactions"),
     ]
 )
+
+TRANSACTION_CARD_VELOCITY = f"""
+    SELECT * EXCLUDE (paid, amount), paid - max(paid) OVER ever AS seconds_since_previous,
+           count(*) OVER one_day AS count_24h, coalesce(sum(amount) OVER one_day, 0) AS amount_24h,
+           count(*) OVER thirty_days AS count_30d, coalesce(sum(amount) OVER thirty_days, 0) AS amount_30d
+    FROM (SELECT DISTINCT *, epoch({PAID_AT})::BIGINT AS paid, {AMOUNT} AS amount FROM card_transactions)
+    WHERE credit_card_id IS NOT NULL AND paid IS NOT NULL AND amount IS NOT NULL
+    WINDOW ever AS (PARTITION BY credit_card_id ORDER BY paid RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           one_day AS (PARTITION BY credit_card_id ORDER BY paid RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING),
+           thirty_days AS (PARTITION BY credit_card_id ORDER BY paid RANGE BETWEEN 2592000 PRECEDING AND 1 PRECEDING)
+"""

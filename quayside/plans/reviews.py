@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import digest
 from quayside.functions.json_text import json_members
-from quayside.functions.parsing import parse_digits, parse_epoch_day
+from quayside.functions.parsing import epoch_second, parse_digits, parse_epoch_day, time_at_second
 from quayside.operators.graph import connected_components
 from quayside.operators.joins import lookup_join
 from quayside.operators.sketches import approx_distinct
+from quayside.operators.timelines import join_as_of
 from quayside.plans.profiles import latest_profiles
 from quayside.scratch import materialize
 from quayside.sources.tables import read_table
@@ -132,3 +133,18 @@ def review_scores_by_age(spark: SparkSession, folder: str) -> DataFrame:
             F.try_divide(F.sum("points"), F.sum("scores")).alias("avg_score"),
         )
     )
+
+
+def review_profile_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review with the last profile message that its author had sent by then; the higher id wins a tie."""
+    written = parse_digits(F.col("review_time"), 10).alias("second")
+    reviews = read_table(spark, folder, "reviews").select("review_id", "user_id", written)
+    versions = read_table(spark, folder, "profile_messages").withColumns(
+        {"second": epoch_second(F.col("sent_at")), "version": F.struct("sent_at", "message_id", "json_data")}
+    )
+    return join_as_of(reviews, versions, "user_id").select(
+        "review_id",
+        "user_id",
+        time_at_second(F.col("second")).alias("reviewed_at"),
+        *("version.message_id", "version.sent_at", "version.json_data"),
+    )

@@ -44,3 +44,10 @@ REVIEW_SCORES_BY_AGE = f"""
     LEFT JOIN (SELECT user_id, {json_member("json_data", "$.age")} AS age FROM {LATEST_PROFILES}) USING (user_id)
     GROUP BY 1
 """
+
+REVIEW_PROFILE_AS_OF = f"""
+    SELECT review_id, r.user_id, reviewed_at, message_id, sent_at, json_data
+    FROM (SELECT *, TIMESTAMP '1970-01-01' + to_seconds({digits("review_time", 10)}) AS reviewed_at FROM reviews) AS r
+    LEFT JOIN profile_messages AS m ON m.user_id = r.user_id AND sent_at <= reviewed_at
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY sent_at DESC, message_id DESC) = 1
+"""

@@ -14,6 +14,10 @@ from quayside.sources.files import CORRUPT_RECORD
 # The most columns that headers may ask of a table.
 MAX_COLUMNS = 10_000
 
+ARRIVAL_ORDER = ("arrived_at", "file_id", "piece", "record_number")
+
+_FILE_COLUMNS = ("file_id", "arrived_at", "piece")
+
 
 def expected_header(dataset: Column) -> Column:
     """The declared column names of a dataset; none if it is unknown."""
@@ -39,19 +43,20 @@ def _report(files: DataFrame, is_faulty: Column, header_fault: str) -> DataFrame
     return faulty.select("file_id", "dataset", "file_name", "header", reason.otherwise(header_fault).alias("reason"))
 
 
-def declared_records(files: DataFrame, dataset: str) -> DataFrame:
+def declared_records(files: DataFrame, dataset: str, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The records of the dataset's files whose header is the declared one, letter case aside.
 
     Fields bind by position, so any other header would shift values into the wrong columns. Returns
     ``file_id``, the declared columns as text, and ``corrupt_record``: the text of a record with too few or
-    too many fields, whose other columns are still filled as far as it goes. Empty fields are null.
+    too many fields, whose other columns are still filled as far as it goes. Empty fields are null. ``keep`` may
+    ask for more than the id: any of ``ARRIVAL_ORDER``, and each ``record`` as written.
     """
     columns = TABLES[dataset].names
     accepted = files.where((F.col("dataset") == dataset) & (csv_header(F.col("file_text")) == text_array(columns)))
-    records = _numbered_records(accepted, ["file_id"], multiline=dataset in MULTILINE_DATASETS)
+    records = _numbered_records(accepted, _FILE_COLUMNS, multiline=dataset in MULTILINE_DATASETS)
     fields = [_field(F.lit(position)).alias(name) for position, name in enumerate(columns)]
     corrupt = F.when(F.array_size("values") != len(columns), F.col("record"))
-    return records.select("file_id", *fields, corrupt.alias(CORRUPT_RECORD))
+    return records.select(*keep, *fields, corrupt.alias(CORRUPT_RECORD))
 
 
 def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "") -> DataFrame:
@@ -62,10 +67,10 @@ def named_records(files: DataFrame, columns: Sequence[str], null_marker: str = "
     """
     headers = files.withColumn("header", csv_header(F.col("file_text")))
     positions = F.transform(text_array(columns), lambda name: F.array_position("header", name).cast("int") - 1)
-    keys = ["file_id", "arrived_at", "piece"]
-    records = _numbered_records(headers.withColumn("positions", positions), [*keys, "positions"], multiline=True)
+    placed = headers.withColumn("positions", positions)
+    records = _numbered_records(placed, [*_FILE_COLUMNS, "positions"], multiline=True)
     fields = [_field(F.col("positions")[index], null_marker).alias(name) for index, name in enumerate(columns)]
-    return records.select(*keys, "record_number", F.struct(*fields).alias("fields"))
+    return records.select(*_FILE_COLUMNS, "record_number", F.struct(*fields).alias("fields"))
 
 
 def header_names(files: DataFrame) -> list[str]:

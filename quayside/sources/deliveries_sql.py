@@ -36,12 +36,12 @@ JSON_FILES = r"""(
 )"""
 
 
-def declared_records(dataset: str) -> str:
+def declared_records(dataset: str, keep: str = "file_id") -> str:
     """The records of a dataset's CSV files with the declared header, bound by position."""
     names = TABLES[dataset].names
     columns = ", ".join(f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(names, 1))
     return f"""(
-        SELECT file_id, {columns}, CASE WHEN len(fields) <> len(header) THEN line END AS corrupt_record
+        SELECT {keep}, {columns}, CASE WHEN len(fields) <> len(header) THEN line END AS corrupt_record
         FROM {CSV_RECORDS} WHERE dataset = '{dataset}' AND header = {names}
     )"""
 

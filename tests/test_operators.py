@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
+from pathlib import Path
 
 import pytest
 from pyspark.ml.feature import CountVectorizerModel
@@ -161,6 +162,7 @@ def test_components_follow_long_chains_and_hubs(spark, monkeypatch, fixed_partit
 def test_pagerank_equals_the_sum_over_explicit_neighbours(spark, monkeypatch, fixed_partitions):
     monkeypatch.setattr(graph, "hot_keys", lambda rows, key: hot_keys(rows, key, 3))
     groups = [[1, 2, 3], [3, 2, 1], [1, 2], [1, 2, 4, 5], [5, 6], [7], [], None, [8, 9], [1, 9]]
+    groups += [[10, 11, 12], [6, *range(20, 30)], list(range(22, 33)), list(range(26, 36))]
     neighbours = defaultdict(set)
     for group in groups:
         for a, b in combinations(group or [], 2):
@@ -175,6 +177,49 @@ def test_pagerank_equals_the_sum_over_explicit_neighbours(spark, monkeypatch, fi
     assert_rows(graph.shared_group_pagerank(baskets_of(spark, groups), 3), expected)
 
 
+def test_two_huge_groups_that_nearly_agree_need_only_a_few_relays(spark, monkeypatch):
+    relays, build = [], graph._relays
+    monkeypatch.setattr(graph, "_relays", lambda groups: relays.append(build(groups)) or relays[0])
+    ranks = graph.shared_group_pagerank(baskets_of(spark, [list(range(20_000)), list(range(1, 20_001))]), 2).collect()
+    assert Counter(row.degree for row in ranks) == {20_000: 19_999, 19_999: 2}
+    assert sum(row.rank for row in ranks) == pytest.approx(1)
+    assert relays[0].select(F.explode("items")).count() == 4
+
+
+def test_a_long_chain_keeps_at_most_two_edge_lists(spark, monkeypatch):
+    shared, store, kept = Path(spark.conf.get("spark.checkpoint.dir")), graph.materialize, []
+    earlier = set(shared.glob("components-*"))
+
+    def counting(rows, purpose):
+        stored = store(rows, purpose)
+        kept.append(len(set(shared.glob("components-*")) - earlier))
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    assert graph.connected_components(spark.range(40).selectExpr("id", "id + 1 AS next")).count() == 40
+    assert len(kept) > 4
+    assert max(kept) == 2
+
+
+def test_pairs_across_long_and_short_lists_equal_brute_force(spark):
+    chance, keys = random.Random(4), defaultdict(set)
+    rows = [(n // 2, *(chance.sample(range(300), chance.choice([0, 3, 40, 90])) for _ in "ab")) for n in range(24)]
+    for key, left, right in rows:
+        for pair in product(left, right):
+            keys[pair].add(key)
+    lists = spark.createDataFrame([*rows, *rows[:5], (1, None, [1])], "key int, a array<int>, b array<int>")
+    expected = [(*pair, len(found)) for pair, found in keys.items() if len(found) > 1]
+    assert expected
+    assert_rows(pairs.pairs_across_lists(lists, "key", "a", "b", 2), expected)
+
+
+def test_names_of_a_single_huge_row_are_dropped_before_pairing(spark):
+    rows = [(1, list(range(3_000)), list(range(3_000))), (2, [7], [8, 9])]
+    lists = spark.createDataFrame(rows, "key int, a array<int>, b array<int>")
+    assert pairs._without_rare_items(lists, 2).selectExpr("sum(size(a) * size(b))").first()[0] == 4
+    assert_rows(pairs.pairs_across_lists(lists, "key", "a", "b", 2), [(7, 8, 2), (7, 9, 2)])
+
+
 def test_quantiles_ignore_nulls_and_groups_without_values(spark):
     values = [("a", n) for n in [1, 2, 3, 4, 5, 5, 5, 5, None]] + [("b", None)]
     quartiles = approx_quantiles(spark.createDataFrame(values, "key string, n int"), "n", 0.01, by=["key"])
