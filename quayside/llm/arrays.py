@@ -69,3 +69,12 @@ def occurs_more_than(hashes: np.ndarray, times: int) -> np.ndarray:
     _, sizes = runs(hashes[order])
     found[order] = np.repeat(sizes > times, sizes)
     return found
+
+
+def follows_copies(hashes: np.ndarray, copies: int) -> np.ndarray:
+    """Whether at least so many equal hashes stand before each one."""
+    found = occurs_more_than(hashes, copies)
+    crowded = np.flatnonzero(found)
+    order = crowded[np.argsort(hashes[crowded], kind="stable")]
+    found[order] = places_in_runs(hashes[order]) >= copies
+    return found

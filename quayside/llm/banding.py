@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import mix, occurs_more_than, places_in_runs, run_heads, runs
+from quayside.llm.arrays import combine, follows_copies, mix, occurs_more_than, run_heads, runs
 from quayside.llm.batches import lists, sliced
 from quayside.llm.corpus import join_notes
 from quayside.llm.exchange import RECORDS_PER_BUFFER, Exchange, Records, buffered, shard_count, take
@@ -17,6 +17,9 @@ from quayside.llm.signatures import band_hashes
 from quayside.llm.words import hash_ranges, utf8_bytes
 from quayside.scratch import materialize, release
 
+# So many members of a bucket go from one buffer to the bucket's shard, which no crowd can therefore overload.
+WITNESSES = 6
+
 _PLACE = {"key": np.int64, "part": np.int32}
 _NOTES = "key bigint, parts array<int>, buckets array<array<bigint>>"
 # Spark's increasing ids leave the bits from here on free.
@@ -32,6 +35,9 @@ class Measure(Protocol):
     def parts(self, text: Column) -> Column:
         """The array of the parts of a text."""
 
+    def split(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``key``, ``part`` number and ``text`` of those of the same parts that are to be compared."""
+
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One signature per part, of a length that is a multiple of ``bands``."""
 
@@ -39,14 +45,19 @@ class Measure(Protocol):
         """The sets whose Jaccard similarity decides."""
 
 
-def banded_candidates(texts: DataFrame, parts: DataFrame, count: int, measure: Measure) -> DataFrame:
+def sliced_parts(batches: Iterable[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    """The parts of some texts, in slices of bounded size."""
+    return sliced(map(measure.split, batches), "text")
+
+
+def banded_candidates(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
     """Store those of the ``count`` parts that share a bucket with a different part.
 
-    ``texts`` has a ``key`` and a ``text``; ``parts`` has a ``key``, a ``part`` number and that part's ``text``. The
-    result adds the shared ``buckets`` and a unique ``node``. Parts that share more buckets get lower nodes, so the
-    lowest node of a bucket is its most typical member. Of equal parts the first is listed, and seldom any other.
+    ``texts`` has a ``key`` and a ``text``. The result has each part's ``key``, ``part`` number and ``text``, its
+    shared ``buckets`` and a unique ``node``. Parts that share more buckets get lower nodes, so the lowest node of
+    a bucket is its most typical member. Of equal parts the first is listed, and seldom any other.
     """
-    notes = materialize(_shared_buckets(parts, count, measure), "buckets")
+    notes = materialize(_shared_buckets(texts, count, measure), "buckets")
     listed = F.arrays_zip(F.col("parts").alias("part"), F.col("texts").alias("text"), "buckets")
     split = join_notes(texts, notes).withColumn("all", F.explode(F.array(measure.parts(F.col("text")))))
     picked = split.withColumn("texts", F.transform("parts", lambda part: F.get("all", part)))
@@ -57,8 +68,8 @@ def banded_candidates(texts: DataFrame, parts: DataFrame, count: int, measure: M
     return candidates
 
 
-def _shared_buckets(parts: DataFrame, count: int, measure: Measure) -> DataFrame:
-    bands, shards = measure.bands, shard_count(parts.sparkSession, count * measure.bands)
+def _shared_buckets(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
+    bands, shards = measure.bands, shard_count(texts.sparkSession, count * measure.bands)
     by_bucket = Exchange({"bucket": np.uint64, "content": np.uint32, "settled": np.bool_, **_PLACE}, shards)
     by_document = Exchange({"bucket": np.uint64, **_PLACE}, shards)
 
@@ -72,12 +83,11 @@ def _shared_buckets(parts: DataFrame, count: int, measure: Measure) -> DataFrame
         }
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for signed in buffered(map(sign, sliced(batches, "text")), RECORDS_PER_BUFFER // bands):
+        for signed in buffered(map(sign, sliced_parts(batches, measure)), RECORDS_PER_BUFFER // bands):
             signed = _earliest(signed, "content")
             members = {name: np.repeat(signed[name], bands) for name in ("key", "part", "content")}
             members["bucket"] = buckets = signed["bucket"].ravel()
-            # Two members prove that a bucket is shared. The others bypass its shard, which no crowd can overload.
-            members["settled"] = settled = _beyond_second(buckets)
+            members["settled"] = settled = follows_copies(buckets, WITNESSES)
             routes = buckets.copy()
             routes[settled] = mix(members["key"][settled])
             yield by_bucket.pack(routes, members)
@@ -85,10 +95,15 @@ def _shared_buckets(parts: DataFrame, count: int, measure: Measure) -> DataFrame
     def keep_shared(members: Records) -> pa.RecordBatch:
         members = take(members, members["settled"] | occurs_more_than(members["bucket"], 1))
         members = _earliest(members, "content", "bucket")
-        members = take(members, members["settled"] | occurs_more_than(members["bucket"], 1))
+        starts, sizes = runs(members["bucket"])
+        seen_whole = np.repeat(sizes < WITNESSES, sizes) & ~members["settled"]
+        # Named after their members, the buckets that a few texts share in many bands become a single one.
+        names = np.add.reduceat(combine(mix(members["key"]), members["part"] + 1), starts)
+        members["bucket"] = np.where(seen_whole, np.repeat(names, sizes), members["bucket"])
+        members = take(members, members["settled"] | np.repeat(sizes > 1, sizes))
         return by_document.pack(mix(members["key"]), members)
 
-    shared = by_bucket.reduce(parts.mapInArrow(send, by_bucket.schema), keep_shared, by_document.schema)
+    shared = by_bucket.reduce(texts.mapInArrow(send, by_bucket.schema), keep_shared, by_document.schema)
     return by_document.reduce(shared, _per_document, _NOTES)
 
 
@@ -97,16 +112,8 @@ def _earliest(records: Records, *identity: str) -> Records:
     return take(records, order[run_heads(*(records[name][order] for name in identity))])
 
 
-def _beyond_second(buckets: np.ndarray) -> np.ndarray:
-    found = occurs_more_than(buckets, 2)
-    crowded = np.flatnonzero(found)
-    order = crowded[np.argsort(buckets[crowded], kind="stable")]
-    found[order] = places_in_runs(buckets[order]) >= 2
-    return found
-
-
 def _per_document(members: Records) -> pa.RecordBatch:
-    members = take(members, np.lexsort((members["part"], members["key"])))
+    members = _earliest(members, "bucket", "part", "key")
     firsts, sizes = runs(members["key"], members["part"])
     heads, counts = runs(members["key"][firsts])
     columns = {

@@ -1,6 +1,6 @@
 """Documents with one unique number per row, by which a verdict that was reached elsewhere finds its way back."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,25 +16,24 @@ class Corpus:
 
     rows: DataFrame
     columns: tuple[str, ...]
-    size: int
-    text_bytes: int
+    extent: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Corpus":
-        """Key and measure documents that have an integer ``doc_id`` and a ``text``.
+    def of(cls, docs: DataFrame, measure: Callable[[Column], Column] = F.octet_length) -> "Corpus":
+        """Key documents that have an integer ``doc_id``, and add up the ``measure`` of each ``text`` as ``extent``.
 
         Keys are ordered like the ids. Every row is a document of its own: rows that share an id are ordered by
         their content, and rows without an id come last. Where the ids are sound, they are the keys.
         """
         doc_id = F.col("doc_id")
-        size, ids, text_bytes = docs.agg(F.count("*"), F.count_distinct(doc_id), F.sum(F.octet_length("text"))).first()
+        size, ids, extent = docs.agg(F.count("*"), F.count_distinct(doc_id), F.sum(measure(F.col("text")))).first()
         names = [_stand_in(place) for place in range(len(docs.columns))]
         rows = docs.select(doc_id.cast("bigint"), "*").toDF("key", *names)
         if ids < size:
             rows = rows.withColumns({"missing": F.isnull("key"), "content": content_hash(*names)})
             rows = number_rows(rows, ["missing"], ["key", "content"], "number")
             rows = rows.select((F.col("missing").cast("bigint") * size + F.col("number")).alias("key"), *names)
-        return cls(rows, tuple(docs.columns), size, text_bytes or 0)
+        return cls(rows, tuple(docs.columns), extent or 0)
 
     def column(self, name: str) -> Column:
         """One of the documents' own columns."""

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import owners_of, ranges, runs
-from quayside.llm.banding import Measure
+from quayside.llm.arrays import follows_copies, mix, occurs_more_than, owners_of, ranges, runs
+from quayside.llm.banding import Measure, sliced_parts
 from quayside.llm.batches import slice_bounds, sliced, unlisted
+from quayside.llm.exchange import Exchange, Records, buffered, shard_count, take
 from quayside.llm.shingles import ShingleSets
 from quayside.llm.union_find import LINKS, links_to_roots, union_find, unite
 from quayside.scratch import materialize, release
@@ -24,12 +26,35 @@ PAIRS_PER_STEP = 1 << 13
 
 # The two lowest bits of a seat in a tile. A tile pairs the members of one block, or a left block with a right one.
 _ALONE, _LEFT, _RIGHT = range(3)
+_MEMBERS = "key bigint, part int, class binary"
 
 
-def exact_copies(parts: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``key`` and ``part`` whose ``text`` occurs earlier, with the ``first_key`` that has it; and the row count."""
-    digests = materialize(parts.select("key", "part", F.unhex(F.md5("text")).alias("class")), "digests")
-    return _all_but_first(digests), digests.count()
+def exact_copies(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
+    """Each ``key`` and ``part``, of ``count`` parts, whose text occurs earlier, with the ``first_key`` that has it.
+
+    Texts are compared by 128-bit hashes.
+    """
+    fields = {"digest": np.uint64, "proof": np.uint64, "settled": np.bool_, "key": np.int64, "part": np.int32}
+    by_digest = Exchange(fields, shard_count(texts.sparkSession, count))
+
+    def hashed(parts: pa.RecordBatch) -> Records:
+        digests = b"".join(map(xxhash.xxh3_128_digest, parts["text"].cast(pa.binary()).to_numpy(False)))
+        digest, proof = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        return {"digest": digest, "proof": proof, "key": parts["key"].to_numpy(), "part": parts["part"].to_numpy()}
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in buffered(map(hashed, sliced_parts(batches, measure))):
+            # Two copies show their shard that a text repeats. Further ones are dealt out by document.
+            parts["settled"] = follows_copies(parts["digest"], 2)
+            yield by_digest.pack(np.where(parts["settled"], mix(parts["key"]), parts["digest"]), parts)
+
+    def keep_repeated(parts: Records) -> pa.RecordBatch:
+        parts = take(parts, parts["settled"] | occurs_more_than(parts["digest"], 1))
+        classes = np.column_stack((parts["digest"], parts["proof"])).view("V16").ravel().tolist()
+        return pa.record_batch({"key": parts["key"], "part": parts["part"], "class": pa.array(classes, pa.binary())})
+
+    repeated = by_digest.reduce(texts.mapInArrow(send, by_digest.schema), keep_repeated, _MEMBERS)
+    return _all_but_first(materialize(repeated, "repeated-parts"))
 
 
 def near_copies(candidates: DataFrame, measure: Measure) -> DataFrame:
@@ -93,16 +118,16 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
     The inner blocks hold the heaviest class of a large bucket, and need not be compared with one another.
     """
-    weight, heaviest = F.col("weight"), F.col("heaviest")
-    classes = _memberships(members).groupBy("bucket", "class").agg(F.sum(weight).alias("weight"), F.count("*").alias("n"))
+    weight, heaviest, total = F.col("weight"), F.col("heaviest"), F.sum("weight").alias("weight")
+    classes = _memberships(members).groupBy("bucket", "class").agg(total, F.count("*").alias("n"))
     buckets = classes.groupBy("bucket").agg(
-        F.sum(weight).alias("weight"), F.sum("n").alias("n"), F.max(F.struct(weight, "class")).alias("heaviest")
+        total, F.sum("n").alias("n"), F.max(weight).alias("heaviest"), F.max_by("class", weight).alias("main_class")
     )
-    inner_weight = F.when(weight > BLOCK_WEIGHT, heaviest["weight"]).otherwise(0)
+    inner_weight = F.when(weight > BLOCK_WEIGHT, heaviest).otherwise(0)
     outer, inner = F.ceil((weight - inner_weight) / BLOCK_WEIGHT), F.ceil(inner_weight / BLOCK_WEIGHT)
-    return buckets.where((F.col("n") > 2) & (weight > heaviest["weight"])).select(
+    return buckets.where((F.col("n") > 2) & (weight > heaviest)).select(
         "bucket",
-        heaviest["class"].alias("main_class"),
+        "main_class",
         outer.alias("outer"),
         inner.alias("inner"),
         (weight * outer + (weight - inner_weight) * inner).alias("tiled_weight"),

@@ -2,15 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.arrays import places_in_runs
 from quayside.llm.banding import banded_candidates
 from quayside.llm.corpus import Corpus, join_notes
 from quayside.llm.duplicates import exact_copies, near_copies
 from quayside.llm.shingles import Bags, character_shingles
 from quayside.llm.signatures import MinHash
-from quayside.llm.words import WHITE_SPACE
+from quayside.llm.words import WORD_PATTERN
 from quayside.scratch import materialize, release
 
 
@@ -24,9 +26,16 @@ class LineSimilarity:
         """The lines of a text."""
         return F.split(text, "\n")
 
+    def split(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The lines that are not blank."""
+        lines = pc.split_pattern(rows["text"], "\n")
+        owners = pc.list_parent_indices(lines).to_numpy()
+        parts = {"key": rows["key"].take(owners), "part": places_in_runs(owners), "text": lines.flatten()}
+        return pa.record_batch(parts).filter(pc.match_substring_regex(parts["text"], WORD_PATTERN))
+
     def signatures(self, texts: pa.Array) -> np.ndarray:
-        """MinHash signatures of lines that have at least one shingle."""
-        return self.minhash(*character_shingles(texts, self.width))
+        """MinHash signatures."""
+        return self.minhash(*character_shingles(texts, self.width, np.uint32))
 
     def sets(self, texts: pa.Array) -> Bags:
         """The different shingles of each line."""
@@ -47,11 +56,9 @@ def remove_similar_lines(
     lines becomes empty. A null text stays null and has no lines; an empty one has one. Rows that repeat or lack an
     id are documents of their own, in the order of ``Corpus.of``. An empty table gives an empty result.
     """
-    corpus, measure = Corpus.of(docs), LineSimilarity(threshold, width, bands, band_size)
-    lines = corpus.texts().select("key", F.posexplode(measure.parts(F.col("text"))).alias("part", "text"))
-    lines = lines.where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
-    equal, count = exact_copies(lines)
-    candidates = banded_candidates(corpus.texts(), lines.where(F.length("text") >= width), count, measure)
+    corpus, measure = Corpus.of(docs, _line_count), LineSimilarity(threshold, width, bands, band_size)
+    equal = exact_copies(corpus.texts(), corpus.extent, measure)
+    candidates = banded_candidates(corpus.texts(), corpus.extent, measure)
     removed = equal.union(near_copies(candidates, measure))
     release(candidates)
     notes = materialize(removed.groupBy("key").agg(F.collect_set("part").alias("removed")), "removed-lines")
@@ -66,3 +73,7 @@ def remove_similar_lines(
         "n_removed": F.zeroifnull(F.array_size(removed)).cast("bigint"),
     }
     return corpus.restore(rows, results)
+
+
+def _line_count(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1

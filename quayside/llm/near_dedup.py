@@ -28,6 +28,10 @@ class BagSimilarity:
         """A text is compared whole."""
         return F.array(text)
 
+    def split(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Each text as its own part 0."""
+        return rows.append_column("part", pa.array(np.zeros(len(rows), np.int32)))
+
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """BagMinHash signatures."""
         return bag_minhash(Bags.count(*word_shingles(texts, self.width)), self.bands * self.band_size)
@@ -48,10 +52,9 @@ def group_near_duplicates(docs: DataFrame, measure: BagSimilarity = BagSimilarit
     lack an id are documents of their own, in the order of ``Corpus.of``, so exactly one row of a group is kept; if
     that row has no id, the ``class_id`` is null. An empty table gives an empty result.
     """
-    corpus = Corpus.of(docs)
-    texts = corpus.texts().withColumn("part", F.lit(0))
-    equal, count = exact_copies(texts)
-    candidates = banded_candidates(corpus.texts(), texts, count, measure)
+    corpus = Corpus.of(docs, lambda _: F.lit(1))
+    equal = exact_copies(corpus.texts(), corpus.extent, measure)
+    candidates = banded_candidates(corpus.texts(), corpus.extent, measure)
     similar = near_copies(candidates, measure).select("key", "first_key")
     release(candidates)
 

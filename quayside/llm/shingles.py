@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.arrays import GOLDEN, combine, mix, offsets_of, owners_of, places_in_runs, ranges, runs
+from quayside.llm.arrays import GOLDEN, combine, offsets_of, owners_of, places_in_runs, ranges, runs
 from quayside.llm.batches import slice_bounds, text_slices
 from quayside.llm.words import Words, utf8_bytes, window_hashes
 
@@ -19,19 +19,29 @@ _HASH_BITS = np.uint64(48)
 _HASH_MASK = np.uint64((1 << 48) - 1)
 
 
-def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many runs of ``width`` code points each text has, and their hashes end to end."""
-    data, _ = utf8_bytes(texts)
-    points = np.frombuffer((str(data, "utf-8") + " " * width).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    hashes = points[:-width].copy()
-    for shift in range(1, width):
-        hashes *= GOLDEN
-        hashes += points[shift : shift - width]
+def character_shingles(texts: pa.Array, width: int, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs of ``width`` code points each text has, and their hashes of an unsigned ``kind``, end to end.
+
+    A shorter text is filled up with line feeds, and so has one shingle.
+    """
     lengths = pc.utf8_length(texts).to_numpy()
-    counts = np.maximum(lengths - width + 1, 0)
+    if lengths.min() < width:
+        texts, lengths = pc.utf8_rpad(texts, width, "\n"), np.maximum(lengths, width)
+    data, _ = utf8_bytes(texts)
+    points = np.frombuffer((str(data, "utf-8") + " " * width).encode("utf-32-le"), np.uint32)
+    bits = np.iinfo(kind).bits
+    factor = kind(GOLDEN >> np.uint64(64 - bits))
+    hashes = np.zeros(len(points) - width, kind)
+    for shift in range(width):
+        hashes ^= points[shift : shift - width]
+        hashes *= factor
+    hashes ^= hashes >> kind(bits // 2)
+    hashes *= factor
+
+    counts = lengths - width + 1
     within = np.ones(lengths.sum(), bool)
     within[ranges(offsets_of(lengths)[:-1] + counts, lengths - counts)] = False
-    return counts, mix(hashes[: len(within)][within])
+    return counts, hashes[: len(within)][within]
 
 
 def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

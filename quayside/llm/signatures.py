@@ -6,6 +6,7 @@ from quayside.llm.arrays import GOLDEN, combine, mix, owners_of, places_in_runs
 from quayside.llm.shingles import Bags
 
 _HALF = np.uint64(32)
+_COLUMNS_PER_STEP = 256
 _EMPTY = np.iinfo(np.uint32).max
 
 
@@ -18,23 +19,29 @@ class MinHash:
 
     def __init__(self, size: int):
         self.size = size
-        self.donors = np.argsort(mix(np.arange(size * size) + 1).reshape(size, size), axis=1).astype(np.int16)
+        # A cell keeps its highest bits for the turn at which it was borrowed, so the earliest offer is the lowest.
+        self.turn_bits = np.uint32(size.bit_length())
+        self.turns = np.arange(1, size + 1, dtype=np.uint32)[:, None, None] << 32 - self.turn_bits
+        self.donors = np.argsort(mix(np.arange(size * size) + 1).reshape(size, size), axis=0)
 
     def __call__(self, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The signatures of texts that have ``counts`` shingles, one at least, with the given hashes."""
-        size = self.size
-        cells = np.full(len(counts) * size, _EMPTY, np.uint32)
-        bins = _scaled(hashes >> _HALF, size) + np.repeat(np.arange(len(counts)) * size, counts)
-        np.minimum.at(cells, bins, hashes.astype(np.uint32) >> 1)
-
-        signatures = cells.copy()
-        empty, tried = np.flatnonzero(cells == _EMPTY), 0
-        while len(empty) and tried < size:
-            own = empty % size
-            offered = cells[(empty - own)[:, None] + self.donors[own, tried : 2 * tried + 1]]
-            signatures[empty] = offered[np.arange(len(empty)), (offered != _EMPTY).argmax(axis=1)]
-            empty, tried = empty[signatures[empty] == _EMPTY], 2 * tried + 1
-        return signatures.reshape(-1, size)
+        """The signatures of texts that have ``counts`` shingles, one at least, with the given 32-bit hashes."""
+        size, texts = self.size, len(counts)
+        # With a column per text, shortest first, the texts that still have empty bins lie side by side.
+        columns = np.argsort(np.argsort(counts)).astype(np.uint32)
+        places = ((hashes >> self.turn_bits) * np.uint32(size) >> 32 - self.turn_bits) * np.uint32(texts)
+        places += np.repeat(columns, counts)
+        cells = np.full((size, texts), _EMPTY, np.uint32)
+        np.minimum.at(cells.reshape(-1), places, hashes & _EMPTY >> self.turn_bits)
+
+        signatures, turn = cells.copy(), 0
+        while texts and turn < size:
+            turns = slice(turn, turn := turn + 1 + _COLUMNS_PER_STEP // texts)
+            offers, unfilled = cells[self.donors[turns], :texts], signatures[:, :texts]
+            offers |= self.turns[turns]
+            np.minimum(unfilled, offers.min(axis=0) if len(offers) > 1 else offers[0], out=unfilled)
+            texts = np.flatnonzero(unfilled.max(axis=0) == _EMPTY).max(initial=-1) + 1
+        return signatures.T[columns]
 
 
 def bag_minhash(bags: Bags, size: int) -> np.ndarray:

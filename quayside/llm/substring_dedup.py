@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     lack an id are documents of their own, in the order of ``Corpus.of``. An empty table gives an empty result.
     """
     corpus = Corpus.of(docs)
-    shards = shard_count(docs.sparkSession, corpus.text_bytes / BYTES_PER_WORD)
+    shards = shard_count(docs.sparkSession, corpus.extent / BYTES_PER_WORD)
     survivors, shorter = None, 0
     for length in level_lengths(window):
         texts = corpus.texts() if survivors is None else join_notes(corpus.texts(), survivors)

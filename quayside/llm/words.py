@@ -48,7 +48,8 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         left = sizes[longer] - done
         hashes[longer] = combine(hashes[longer], blocks[starts[longer] + done] & _BLOCK_MASKS[np.minimum(left, _BLOCK)])
         longer = longer[left > _BLOCK]
-    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]]) for i in longer), np.uint64)
+    view, bounds = memoryview(data), zip(starts[longer].tolist(), ends[longer].tolist())
+    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(view[start:end]) for start, end in bounds), np.uint64)
     return hashes
 
 

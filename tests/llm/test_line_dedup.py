@@ -43,7 +43,7 @@ def expected_rows(texts: dict[int, str | None]) -> list[tuple]:
 def test_lines_at_the_threshold_are_estimated_fairly_and_nearly_always_share_a_band(characters):
     longer = [prose(seed, characters)[:characters] for seed in range(1_000)]
     shorter = [line[: 4 + (characters - 4) * 4 // 5] for line in longer]
-    a, b = (MinHash(196)(*character_shingles(pa.array(lines), 5)) for lines in (longer, shorter))
+    a, b = (MinHash(196)(*character_shingles(pa.array(lines), 5, np.uint32)) for lines in (longer, shorter))
     assert (a == b).mean() == pytest.approx(0.8, abs=0.01)
     assert np.any(band_hashes(a, 28) == band_hashes(b, 28), axis=1).mean() > 0.99
 
