@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.layout import fits_broadcast
 from quayside.operators.ranking import number_rows
 
 
@@ -60,8 +59,11 @@ def content_hash(*columns: Column | str) -> Column:
 
 
 def join_notes(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join bulky rows to stored, much smaller ``notes`` with one row per ``key``, without sorting the bulk."""
-    return texts.join(notes if fits_broadcast(notes) else notes.hint("shuffle_hash"), "key", how)
+    """Join bulky rows to much smaller ``notes`` with one row per ``key``, without sorting the bulk.
+
+    Notes grow with the corpus, so they are never broadcast, and the plan is the same at every size.
+    """
+    return texts.join(notes.hint("shuffle_hash"), "key", how)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
