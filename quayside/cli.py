@@ -42,13 +42,14 @@ _OPTION_HELP = {
 
 
 def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
-    """The public functions of the job packages whose first parameters are ``spark`` and ``folder``."""
+    """The public functions of the given packages or modules whose first parameters are ``spark`` and ``folder``."""
     found = {}
     for package in packages:
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+        entries = pkgutil.iter_modules(getattr(package, "__path__", []), f"{package.__name__}.")
+        for module in [package, *(importlib.import_module(entry.name) for entry in entries)]:
+            for name, function in inspect.getmembers(module, inspect.isfunction):
                 takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-                if takes_folder and function.__module__ == entry.name and not name.startswith("_"):
+                if takes_folder and function.__module__ == module.__name__ and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
 

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -51,8 +51,18 @@ def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     This cuts the lineage, so a lost executor costs only a re-read, and it gives the optimizer the true size
     of the rows when it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
+    return _store(rows, intermediate_folder(rows.sparkSession, purpose), **options)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the rows that ``build`` gives, and delete the intermediate results that it stored on the way."""
     folder = intermediate_folder(spark, purpose)
+    with discarding_intermediates(spark):
+        return _store(build(), folder)
+
+
+def _store(rows: DataFrame, folder: str, **options: object) -> DataFrame:
+    spark = rows.sparkSession
     with scoped_settings(spark, _DROP_SHUFFLE_FILES):
         rows.write.options(**options).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)

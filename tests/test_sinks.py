@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.scratch import discarding_intermediates, materialize, work_folder
+from quayside.scratch import discarding_intermediates, materialize, materialize_only, work_folder
 from quayside.sinks.catalog import CatalogTable, SchemaConflict, ensure_schema
 from quayside.sinks.files import replace_files
 from quayside.sinks.snapshots import SnapshotTable
@@ -173,6 +173,12 @@ def test_only_the_intermediate_results_of_a_block_are_discarded(spark):
     assert earlier.count() == report.count() == 5
 
 
+def test_a_result_can_outlive_the_steps_that_led_to_it(spark):
+    result = materialize_only(spark, lambda: materialize(spark.range(5), "step").where("id > 2"), "result")
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("step-*"))
+    assert_rows(result, [(3,), (4,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
