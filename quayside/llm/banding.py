@@ -103,7 +103,7 @@ def _shared_buckets(texts: DataFrame, count: int, measure: Measure) -> DataFrame
         members = take(members, members["settled"] | np.repeat(sizes > 1, sizes))
         return by_document.pack(mix(members["key"]), members)
 
-    shared = by_bucket.reduce(texts.mapInArrow(send, by_bucket.schema), keep_shared, by_document.schema)
+    shared = by_bucket.reduce(by_bucket.send(texts, send), keep_shared, by_document.schema)
     return by_document.reduce(shared, _per_document, _NOTES)
 
 

@@ -53,7 +53,7 @@ def exact_copies(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
         classes = np.column_stack((parts["digest"], parts["proof"])).view("V16").ravel().tolist()
         return pa.record_batch({"key": parts["key"], "part": parts["part"], "class": pa.array(classes, pa.binary())})
 
-    repeated = by_digest.reduce(texts.mapInArrow(send, by_digest.schema), keep_repeated, _MEMBERS)
+    repeated = by_digest.reduce(by_digest.send(texts, send), keep_repeated, _MEMBERS)
     return _all_but_first(materialize(repeated, "repeated-parts"))
 
 

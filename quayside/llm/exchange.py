@@ -79,6 +79,14 @@ class Exchange:
         """The records that some packed rows hold."""
         return {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in self.fields.items()}
 
+    def send(self, rows: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
+        """The packed rows that ``pack`` makes of each partition, which it gets in the order of a unique ``key``.
+
+        A record's route may then depend on the records before it: a task that is run again, after its executor was
+        lost, still sends every record to the shard that the first attempt chose.
+        """
+        return rows.sortWithinPartitions("key").mapInArrow(pack, self.schema)
+
     def reduce(self, packed: DataFrame, compute: Callable[[Records], pa.RecordBatch], schema: str) -> DataFrame:
         """Shuffle packed rows, and call ``compute`` on the records of each shard, which come in any order."""
 

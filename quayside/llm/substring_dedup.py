@@ -100,7 +100,7 @@ def _repeated_runs(texts: DataFrame, shorter: int, length: int, shards: int, las
         found = take(windows, windows["settled"] | repeats)
         return by_document.pack(mix(found["key"]), found)
 
-    found = by_window.reduce(texts.mapInArrow(send, by_window.schema), judge, by_document.schema)
+    found = by_window.reduce(by_window.send(texts, send), judge, by_document.schema)
     return by_document.reduce(found, _as_runs, _RUNS)
 
 

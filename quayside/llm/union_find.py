@@ -29,7 +29,8 @@ def union_find(links: DataFrame) -> DataFrame:
     Each task first reduces its own links to stars, a buffer at a time. The stars are then merged by joins, so no
     task ever holds a whole component.
     """
-    return connected_components(links.mapInArrow(_stars, LINKS))
+    # In a fixed order, the links give the same stars when a lost task runs again.
+    return connected_components(links.sortWithinPartitions("node", "parent").mapInArrow(_stars, LINKS))
 
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
