@@ -57,7 +57,7 @@ class Terms:
 
 
 def disclosing_terms(texts: DataFrame, threshold: float, min_texts: int) -> DataFrame:
-    """Store, per ``text_id``, the ``terms`` and stems that disclose ``threshold`` or more of one of its entities.
+    """Per ``text_id``, the ``terms`` and stems that disclose ``threshold`` or more of one of its entities.
 
     All frequencies count documents of the whole corpus. A pair of a term and an entity must also occur in
     ``min_texts`` different texts, since any rare word seems to give away whatever it happens to stand beside.
@@ -86,10 +86,7 @@ def disclosing_terms(texts: DataFrame, threshold: float, min_texts: int) -> Data
     disclosed = content + F.log2(F.col("shared_docs") / F.col("term_docs"))
     is_risky = (F.col("texts") >= min_texts) & (disclosed > 1e-9) & (disclosed >= threshold * content - 1e-9)
     risky = materialize(pairs.where(is_risky).select("circle", "term"), "risky-pairs")
-    found = meetings.join(risky, ["circle", "term"]).groupBy("text_id").agg(F.collect_set("term").alias("terms"))
-    found = materialize(found, "disclosing-terms")
-    release(circles, exposed, terms, risky)
-    return found
+    return meetings.join(risky, ["circle", "term"]).groupBy("text_id").agg(F.collect_set("term").alias("terms"))
 
 
 def text_id(text: str) -> Column:

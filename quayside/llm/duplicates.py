@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import follows_copies, mix, occurs_more_than, owners_of, ranges, runs
-from quayside.llm.banding import Measure, sliced_parts
+from quayside.llm.banding import Measure, banded_candidates, sliced_parts
 from quayside.llm.batches import slice_bounds, sliced, unlisted
 from quayside.llm.exchange import Exchange, Records, buffered, shard_count, take
 from quayside.llm.shingles import ShingleSets
 from quayside.llm.union_find import LINKS, links_to_roots, union_find, unite
-from quayside.scratch import materialize, release
+from quayside.scratch import materialize
 from quayside.session import shuffle_partitions
 
 # A member of a bucket weighs its bytes and a fixed amount, which bounds both the text and the members of a block.
@@ -57,7 +57,7 @@ def exact_copies(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
     return _all_but_first(materialize(repeated, "repeated-parts"))
 
 
-def near_copies(candidates: DataFrame, measure: Measure) -> DataFrame:
+def near_copies(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
     """Each ``key`` and ``part`` that is not the first of its class, with the ``first_key`` of that class.
 
     Two of the ``banded_candidates`` are linked if they share a bucket and their exact similarity reaches the
@@ -65,16 +65,15 @@ def near_copies(candidates: DataFrame, measure: Measure) -> DataFrame:
     groups of copies at linear cost. Only the buckets that still span several classes after that are searched in
     full, in tiles of bounded size, so no link between classes is lost.
     """
-    texts = candidates.select("node", "text")
+    candidates = banded_candidates(texts, count, measure)
+    parts = candidates.select("node", "text")
     members = candidates.select("key", "part", "node", "buckets", F.octet_length("text").alias("bytes"))
-    members = _merge_classes(members.withColumn("class", F.col("node")), _pivot_links(members, texts, measure))
+    members = _merge_classes(members.withColumn("class", F.col("node")), _pivot_links(members, parts, measure))
     open_buckets = materialize(_open_buckets(members), "open-buckets")
     if weight := open_buckets.agg(F.sum("tiled_weight")).first()[0]:
         shards = max(shuffle_partitions(candidates.sparkSession), math.ceil(weight / SHARD_WEIGHT))
-        links = _tile_links(_seats(members, open_buckets, shards), texts, measure)
-        earlier, members = members, _merge_classes(members.select("key", "part", "class"), links)
-        release(earlier)
-    release(open_buckets)
+        links = _tile_links(_seats(members, open_buckets, shards), parts, measure)
+        members = _merge_classes(members.select("key", "part", "class"), links)
     return _all_but_first(members)
 
 
@@ -119,15 +118,19 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     The inner blocks hold the heaviest class of a large bucket, and need not be compared with one another.
     """
     weight, heaviest, total = F.col("weight"), F.col("heaviest"), F.sum("weight").alias("weight")
-    classes = _memberships(members).groupBy("bucket", "class").agg(total, F.count("*").alias("n"))
+    classes = _memberships(members).groupBy("bucket", "class")
+    classes = classes.agg(total, F.count("*").alias("n"), F.min("node").alias("pivot"))
     buckets = classes.groupBy("bucket").agg(
-        total, F.sum("n").alias("n"), F.max(weight).alias("heaviest"), F.max_by("class", weight).alias("main_class")
+        total,
+        F.sum("n").alias("n"),
+        F.min("pivot").alias("pivot"),
+        F.max(weight).alias("heaviest"),
+        F.max_by("class", weight).alias("main_class"),
     )
     inner_weight = F.when(weight > BLOCK_WEIGHT, heaviest).otherwise(0)
     outer, inner = F.ceil((weight - inner_weight) / BLOCK_WEIGHT), F.ceil(inner_weight / BLOCK_WEIGHT)
     return buckets.where((F.col("n") > 2) & (weight > heaviest)).select(
-        "bucket",
-        "main_class",
+        *("bucket", "pivot", "main_class"),
         outer.alias("outer"),
         inner.alias("inner"),
         (weight * outer + (weight - inner_weight) * inner).alias("tiled_weight"),
@@ -137,7 +140,8 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 def _seats(members: DataFrame, open_buckets: DataFrame, shards: int) -> DataFrame:
     """Per ``shard`` and ``node``, the node's ``seats`` in the tiles of that shard.
 
-    Tiles go to shards by their bucket's main class, so buckets with much the same members share one copy of each.
+    Tiles go to shards by their bucket's pivot, so buckets with much the same members share one copy of each. No
+    node is the pivot of more buckets than there are bands.
     """
     outer, inner, block, other = F.col("outer"), F.col("inner"), F.col("block"), F.col("other")
 
@@ -147,10 +151,11 @@ def _seats(members: DataFrame, open_buckets: DataFrame, shards: int) -> DataFram
     is_inner = (inner > 0) & (F.col("class") == F.col("main_class"))
     seated = _memberships(members).join(open_buckets, "bucket")
     seated = seated.withColumn("block", F.when(is_inner, outer + one_of(inner)).otherwise(one_of(outer)))
-    seated = seated.withColumn("other", F.explode(F.sequence(F.lit(0), outer + F.when(is_inner, 0).otherwise(inner) - 1)))
+    faced_blocks = F.when(is_inner, outer).otherwise(outer + inner)
+    seated = seated.withColumn("other", F.explode(F.sequence(F.lit(0), faced_blocks - 1)))
     tile = F.least(block, other), F.greatest(block, other)
     side = F.when(block == other, _ALONE).when(block < other, _LEFT).otherwise(_RIGHT)
-    shard = F.pmod(F.xxhash64("main_class", *tile), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("pivot", *tile), F.lit(shards)).alias("shard")
     seat = F.shiftleft(F.xxhash64("bucket", *tile), 2) + side
     return seated.groupBy(shard, "node", "class").agg(F.collect_list(seat).alias("seats"))
 

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import places_in_runs
-from quayside.llm.banding import banded_candidates
 from quayside.llm.corpus import Corpus, join_notes
 from quayside.llm.duplicates import exact_copies, near_copies
 from quayside.llm.shingles import Bags, character_shingles
 from quayside.llm.signatures import MinHash
 from quayside.llm.words import WORD_PATTERN
-from quayside.scratch import materialize, release
+from quayside.scratch import materialize_only
 
 
 class LineSimilarity:
@@ -57,12 +56,12 @@ def remove_similar_lines(
     id are documents of their own, in the order of ``Corpus.of``. An empty table gives an empty result.
     """
     corpus, measure = Corpus.of(docs, _line_count), LineSimilarity(threshold, width, bands, band_size)
-    equal = exact_copies(corpus.texts(), corpus.extent, measure)
-    candidates = banded_candidates(corpus.texts(), corpus.extent, measure)
-    removed = equal.union(near_copies(candidates, measure))
-    release(candidates)
-    notes = materialize(removed.groupBy("key").agg(F.collect_set("part").alias("removed")), "removed-lines")
 
+    def removed_lines() -> DataFrame:
+        equal, similar = (find(corpus.texts(), corpus.extent, measure) for find in (exact_copies, near_copies))
+        return equal.union(similar).groupBy("key").agg(F.collect_set("part").alias("removed"))
+
+    notes = materialize_only(docs.sparkSession, removed_lines, "removed-lines")
     text, lines, removed = corpus.column("text"), F.col("lines"), F.col("removed")
     rows = join_notes(corpus.rows, notes, "left").withColumn("lines", F.explode(F.array(measure.parts(text))))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)

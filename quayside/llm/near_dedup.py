@@ -7,12 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.banding import banded_candidates
 from quayside.llm.corpus import Corpus, join_notes
 from quayside.llm.duplicates import exact_copies, near_copies
 from quayside.llm.shingles import Bags, word_shingles
 from quayside.llm.signatures import bag_minhash
-from quayside.scratch import materialize, release
+from quayside.scratch import materialize_only
 
 
 @dataclass(frozen=True)
@@ -53,18 +52,17 @@ def group_near_duplicates(docs: DataFrame, measure: BagSimilarity = BagSimilarit
     that row has no id, the ``class_id`` is null. An empty table gives an empty result.
     """
     corpus = Corpus.of(docs, lambda _: F.lit(1))
-    equal = exact_copies(corpus.texts(), corpus.extent, measure)
-    candidates = banded_candidates(corpus.texts(), corpus.extent, measure)
-    similar = near_copies(candidates, measure).select("key", "first_key")
-    release(candidates)
+    notes = materialize_only(docs.sparkSession, lambda: _duplicates(corpus, measure), "duplicates")
+    kept = F.col("first_key").isNull()
+    results = {"class_id": F.when(kept, corpus.column("doc_id")).otherwise(F.col("first_id")), "kept": kept}
+    return corpus.restore(join_notes(corpus.rows, notes, "left"), results)
+
 
+def _duplicates(corpus: Corpus, measure: BagSimilarity) -> DataFrame:
+    """The ``key`` of each document but the first of its group, with that one's ``first_key`` and ``first_id``."""
+    copies = exact_copies(corpus.texts(), corpus.extent, measure).select("key", F.col("first_key").alias("original"))
+    similar = near_copies(corpus.texts(), corpus.extent, measure).select("key", "first_key")
     # A copy belongs wherever its original does.
-    copies = equal.select("key", F.col("first_key").alias("original"))
     copies = copies.join(similar.withColumnRenamed("key", "original"), "original", "left")
     dropped = copies.select("key", F.coalesce("first_key", "original").alias("first_key")).union(similar).distinct()
-    leaders = corpus.rows.select(F.col("key").alias("first_key"), corpus.column("doc_id").alias("leader"))
-    notes = materialize(dropped.join(leaders, "first_key"), "duplicates")
-
-    kept = F.col("first_key").isNull()
-    results = {"class_id": F.when(kept, corpus.column("doc_id")).otherwise(F.col("leader")), "kept": kept}
-    return corpus.restore(join_notes(corpus.rows, notes, "left"), results)
+    return dropped.join(corpus.rows.select("key", corpus.column("doc_id")).toDF("first_key", "first_id"), "first_key")

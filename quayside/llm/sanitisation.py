@@ -1,6 +1,7 @@
 """Sanitisation of personal data: direct identifiers are masked, and so are the terms that would give them away."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from quayside.llm.batches import text_function
 from quayside.llm.corpus import back_in_row, beside_row
 from quayside.llm.disclosure import STEM_LENGTH, Terms, disclosing_terms, text_id
 from quayside.llm.identifiers import Span, find_identifiers
+from quayside.scratch import materialize_only
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -31,7 +33,8 @@ def sanitise(docs: DataFrame, threshold: float = 0.95, min_texts: int = 3) -> Da
     get equal results, and an empty table gives an empty result.
     """
     rows = beside_row(docs, text=F.col("text"))
-    notes = disclosing_terms(rows.select("text"), threshold, min_texts)
+    find_terms = partial(disclosing_terms, rows.select("text"), threshold, min_texts)
+    notes = materialize_only(docs.sparkSession, find_terms, "disclosing-terms")
 
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def masked(texts: pa.Array, terms: pa.Array) -> pa.Array:
