@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of, owners_of, places_in_runs
 from quayside.llm.batches import lists, sliced
+from quayside.llm.corpus import join_notes
 from quayside.llm.packing_plan import Pattern, plan_sequences
 from quayside.llm.tokens import Encoder, WordCachingEncoder, encodes_words_alone, read_tokenizer
 from quayside.operators.ranking import number_rows
-from quayside.scratch import materialize, release
+from quayside.scratch import materialize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 _SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "first_sequence", "first_offset", "copies")
@@ -36,23 +37,12 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window needs room for at least one id")
-    pieces = materialize(_cut_pieces(docs, window, read_tokenizer(tokenizer), end_id, keep_ids), "pieces")
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        histogram[length] = count
-    slots = _slots(docs.sparkSession, plan_sequences(histogram))
-    ranked = number_rows(pieces, ["length"], ["doc_id", "start", "ids_crc32", "doc_tokens"], "rank")
-    release(pieces)
-
-    # The slots are bounded by the window, whatever the size of the corpus.
-    rank, length = F.col("rank"), F.col("length")
-    has_slot = (length == F.col("slot_length")) & rank.between(F.col("first_rank"), F.col("last_rank"))
-    placed = ranked.join(F.broadcast(slots), has_slot).withColumn("turn", rank - F.col("first_rank"))
-    return placed.select(
-        *pieces.columns,
-        F.expr("first_sequence + turn div copies").alias("sequence_id"),
-        (F.col("first_offset") + F.col("turn") % F.col("copies") * length).alias("offset"),
-    )
+    pieces = _cut_pieces(docs, window, read_tokenizer(tokenizer), end_id, keep_ids)
+    stored = materialize(pieces.withColumn("key", F.monotonically_increasing_id()), "pieces")
+    # The ids, which are nearly all of the bytes, stay out of the ranking.
+    placed = _place(stored.drop("ids"), window)
+    placed = join_notes(stored.select("key", "ids"), placed) if keep_ids else placed
+    return placed.select(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -93,6 +83,23 @@ def _cut_pieces(docs: DataFrame, window: int, definition: str, end_id: int, keep
     return texts.mapInArrow(cut, f"{_PIECES}, ids array<int>" if keep_ids else _PIECES)
 
 
+def _place(pieces: DataFrame, window: int) -> DataFrame:
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in pieces.groupBy("length").count().collect():
+        histogram[length] = count
+    # The slots are bounded by the window, whatever the size of the corpus.
+    slots = F.broadcast(_slots(pieces.sparkSession, plan_sequences(histogram)))
+
+    ranked = number_rows(pieces, ["length"], ["doc_id", "start", "ids_crc32", "doc_tokens"], "rank")
+    rank, length = F.col("rank"), F.col("length")
+    has_slot = (length == F.col("slot_length")) & rank.between(F.col("first_rank"), F.col("last_rank"))
+    places = {
+        "sequence_id": F.expr("first_sequence + turn div copies"),
+        "offset": F.col("first_offset") + F.col("turn") % F.col("copies") * length,
+    }
+    return ranked.join(slots, has_slot).withColumn("turn", rank - F.col("first_rank")).withColumns(places)
+
+
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
     """One row per length in a pattern: the ranks of the pieces that it takes, and where the first of them goes."""
     slots, placed, sequence = [], Counter(), 0
