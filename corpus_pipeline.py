@@ -34,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Shortened documents get a new ``n_chars``. Null and empty texts lose nothing, and so they stay.
     """
     shortened = F.col("n_removed") > 0
-    kept = remove_similar_lines(docs.select(*COLUMNS)).where(~shortened | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
+    kept = remove_similar_lines(docs.select(*COLUMNS)).where(~shortened | (F.ltrim("text", F.lit(WHITE_SPACE)) != ""))
     return kept.withColumn("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
 
 
@@ -49,8 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, each copy on its own and null as empty, and list the pieces of the sequences."""
-    return pack_documents(docs, keep_ids=False)
+    """Tokenize every row, each copy on its own and null as empty, and give each piece of ids its place."""
+    return pack_documents(docs)
 
 
 STAGES = [
