@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import combine, follows_copies, mix, occurs_more_than, run_heads, runs
-from quayside.llm.batches import lists, sliced
+from quayside.llm.batches import SLICE_BYTES, lists, sliced
 from quayside.llm.corpus import join_notes
 from quayside.llm.exchange import RECORDS_PER_BUFFER, Exchange, Records, buffered, shard_count, take
 from quayside.llm.shingles import Bags
@@ -47,7 +47,7 @@ class Measure(Protocol):
 
 def sliced_parts(batches: Iterable[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     """The parts of some texts, in slices of bounded size."""
-    return sliced(map(measure.split, batches), "text")
+    return sliced(map(measure.split, sliced(batches, "text", budget=8 * SLICE_BYTES)), "text")
 
 
 def banded_candidates(texts: DataFrame, count: int, measure: Measure) -> DataFrame:

@@ -20,16 +20,16 @@ def slice_bounds(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(edges.tolist()))
 
 
-def text_slices(*texts: pa.Array) -> Iterator[slice]:
-    """Slices of at most ``SLICE_ROWS`` rows and about ``SLICE_BYTES`` of text. A text is never cut."""
+def text_slices(*texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of at most ``SLICE_ROWS`` rows and about ``budget`` bytes of text. A text is never cut."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in texts)
-    return slice_bounds(sizes + SLICE_BYTES // SLICE_ROWS, SLICE_BYTES)
+    return slice_bounds(sizes + budget // SLICE_ROWS, budget)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], *texts: str, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, in slices that are sized by the named columns."""
     for batch in batches:
-        for rows in text_slices(*(batch[name] for name in text_columns)):
+        for rows in text_slices(*(batch[name] for name in texts), budget=budget):
             yield batch[rows]
 
 
