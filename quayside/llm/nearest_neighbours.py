@@ -23,20 +23,26 @@ MIN_SAMPLED_PER_LEAF = 16
 
 _MATCH = {"query": np.int64, "query_id": np.int64, "vec_id": np.int64, "score": np.float64, "leaf": np.int32}
 _RANKED = "query bigint, query_id bigint, vec_id bigint, score double, leaf int, rank int"
-_PROBES = "cell bigint, queries binary, query_ids binary, query_vectors binary"
+_CELLS = "cell bigint, leaves binary, ids binary, vectors binary"
+_PROBES = "cell bigint, queries binary, query_ids binary, query_vectors binary, visitors binary, visited binary"
 
 
-@dataclass(frozen=True)
 class Router:
-    """A tree whose node ``n`` holds ``sizes[n]`` rows."""
+    """Where the rows of a tree lie, given that node ``n`` holds ``sizes[n]`` of them.
+
+    A crowded leaf is divided into shares. Neighbouring leaves and shares make up cells of about ``ROWS_PER_CELL``
+    rows, so a query travels once to a cell however many of its leaves it visits.
+    """
 
-    tree: KMeansTree
-    sizes: np.ndarray
+    def __init__(self, tree: KMeansTree, sizes: np.ndarray):
+        self.tree, self.sizes, self.width = tree, sizes, tree.centres.shape[1]
+        self.shares = -(-sizes // ROWS_PER_CELL)
+        self.first_shares = offsets_of(self.shares)
+        self.cell_of_share = offsets_of(np.repeat(sizes // self.shares.clip(1), self.shares))[:-1] // ROWS_PER_CELL
 
-    @property
-    def cell_counts(self) -> np.ndarray:
-        """The number of cells that each node is stored in, so that a crowded leaf spreads over tasks."""
-        return -(-self.sizes // ROWS_PER_CELL)
+    def cells(self, leaves: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The cell of each row, given its leaf and any hash."""
+        return self.cell_of_share[self.first_shares[leaves] + hashes % self.shares[leaves]]
 
     def leaves(self, query: np.ndarray, k: int = 0, visits: float = np.inf) -> list[int]:
         """The first ``visits`` leaves with any rows, and further ones until there are ``k`` rows beside the query."""
@@ -50,27 +56,33 @@ class Router:
         return leaves
 
     def probes(self, queries: pa.RecordBatch, k: int, visits: int | None) -> Iterator[pa.RecordBatch]:
-        """One row per cell, with all the queries that visit it; without a number of ``visits``, every cell."""
-        vectors = _matrix(queries["vector"], self.tree.centres.shape[1])
-        fields = (queries["query"].to_numpy(), queries["id"].to_numpy(), vectors)
+        """One row per cell with the queries that visit it, and which of those ``visitors`` ``visited`` which leaf.
+
+        Without a number of ``visits`` every query goes to every cell, and the two lists are empty.
+        """
+        vectors = _matrix(queries["vector"], self.width)
+        numbers, ids = queries["query"].to_numpy(), queries["id"].to_numpy()
+        fields = {"queries": numbers, "query_ids": ids, "query_vectors": vectors}
+
+        def probe(cell: int, chosen: np.ndarray | slice, visitors: np.ndarray, visited: np.ndarray) -> pa.RecordBatch:
+            return _packed_row(cell, take(fields, chosen) | {"visitors": visitors, "visited": visited})
+
         if visits is None:
-            visitors = ((leaf, slice(None)) for leaf in np.flatnonzero(self.sizes))
-        else:
-            paths = [self.leaves(vector, k, visits) for vector in vectors]
-            visited, owners = np.concatenate(paths), owners_of([len(path) for path in paths])
-            order = np.argsort(visited, kind="stable")
-            starts, _ = runs(visited[order])
-            visitors = zip(visited[order[starts]], np.split(owners[order], starts[1:]))
-        first_cells = offsets_of(self.cell_counts)
-        for leaf, chosen in visitors:
-            packed = [pa.array([field[chosen].tobytes()], pa.binary()) for field in fields]
-            for cell in range(first_cells[leaf], first_cells[leaf + 1]):
-                yield pa.record_batch([pa.array([cell]), *packed], ["cell", "queries", "query_ids", "query_vectors"])
+            yield from (probe(cell, slice(None), np.empty(0), np.empty(0)) for cell in np.unique(self.cell_of_share))
+            return
+        paths = [self.leaves(vector, k, visits) for vector in vectors]
+        leaves = np.concatenate(paths).astype(np.int32)
+        cells = self.cell_of_share[ranges(self.first_shares[leaves], self.shares[leaves])]
+        owners, leaves = (np.repeat(part, self.shares[leaves]) for part in (owners_of(list(map(len, paths))), leaves))
+        order = np.lexsort((leaves, cells))
+        for own in np.split(order, runs(cells[order])[0])[1:]:
+            chosen, visitors = np.unique(owners[own], return_inverse=True)
+            yield probe(cells[own[0]], chosen, visitors.astype(np.int32), leaves[own])
 
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """All rows of a table in stored ``cells`` of bounded size, each of which belongs to one leaf of the tree."""
+    """All rows of a table in stored ``cells`` of bounded size, in the order of the leaves of a tree."""
 
     router: Router
     cells: DataFrame
@@ -93,10 +105,11 @@ class TreeIndex:
             return pa.array(tree.leaf_of(_matrix(vectors, width)))
 
         placed = materialize(rows.withColumn("leaf", leaf_of("vector")), "leaves")
-        router = Router(tree, np.zeros(len(tree.centres), np.int64))
+        sizes = np.zeros(len(tree.centres), np.int64)
         for leaf, size in placed.groupBy("leaf").count().collect():
-            router.sizes[leaf] = size
-        cells = materialize(_cells(placed, router.cell_counts, width), "cells")
+            sizes[leaf] = size
+        router = Router(tree, sizes)
+        cells = materialize(_cells(placed, router), "cells")
         release(placed)
         return cls(router, cells)
 
@@ -111,12 +124,12 @@ class TreeIndex:
         release(sample)
         found_at = []
         for batch in answers.to_batches():
-            for vector, leaves in zip(_matrix(batch["vector"], self.router.tree.centres.shape[1]), batch["leaves"]):
+            for vector, leaves in zip(_matrix(batch["vector"], self.router.width), batch["leaves"]):
                 turn = {leaf: visit for visit, leaf in enumerate(self.router.leaves(vector), 1)}
                 found_at += [turn[leaf] for leaf in leaves.as_py()]
         reached = np.cumsum(np.bincount(found_at or [1])) / max(len(found_at), 1)
         visits = max(int(np.searchsorted(reached, recall)), 1)
-        log.info("visiting %d of %d leaves", visits, np.count_nonzero(self.router.cell_counts))
+        log.info("visiting %d of %d leaves", visits, np.count_nonzero(self.router.sizes))
         return visits
 
     def search(self, queries: DataFrame, k: int, visits: int | None) -> DataFrame:
@@ -125,8 +138,8 @@ class TreeIndex:
         return found.select("query_id", "rank", "vec_id", "score")
 
     def _search(self, queries: DataFrame, k: int, visits: int | None) -> DataFrame:
-        router, width = self.router, self.router.tree.centres.shape[1]
-        cells_per_query = np.sort(router.cell_counts)[::-1][:visits].sum()
+        router = self.router
+        cells_per_query = min(np.sort(router.shares)[::-1][:visits].sum(), len(np.unique(router.cell_of_share)))
         by_query = Exchange(_MATCH, shard_count(queries.sparkSession, queries.count() * k * int(cells_per_query)))
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +149,7 @@ class TreeIndex:
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             meetings = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-            for matches in buffered(_scan_cell(meeting, width, k) for meeting in meetings):
+            for matches in buffered(_scan_cell(meeting, router.width, k) for meeting in meetings):
                 best = _ranked(matches, k)
                 yield by_query.pack(mix(best["query"]), best)
 
@@ -178,42 +191,45 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
-def _cells(placed: DataFrame, cell_counts: np.ndarray, width: int) -> DataFrame:
-    first_cells = offsets_of(cell_counts)
+def _packed_row(cell: int, arrays: Records) -> pa.RecordBatch:
+    return pa.record_batch({"cell": [cell]} | {name: [values.tobytes()] for name, values in arrays.items()})
+
 
+def _cells(placed: DataFrame, router: Router) -> DataFrame:
     @F.arrow_udf("bigint")
     def cell_of(leaves: pa.Array, hashes: pa.Array) -> pa.Array:
-        return pa.array(first_cells[leaves.to_numpy()] + hashes.to_numpy() % cell_counts[leaves.to_numpy()])
+        return pa.array(router.cells(leaves.to_numpy(), hashes.to_numpy()))
 
     def pack(rows: pa.Table) -> pa.Table:
-        ids, vectors = rows["id"].to_numpy().tobytes(), _matrix(rows["vector"].combine_chunks(), width).tobytes()
-        return pa.table({"cell": rows["cell"][:1], "leaf": rows["leaf"][:1], "ids": [ids], "vectors": [vectors]})
+        rows = rows.sort_by("leaf")
+        vectors = _matrix(rows["vector"].combine_chunks(), router.width)
+        arrays = {"leaves": rows["leaf"].to_numpy(), "ids": rows["id"].to_numpy(), "vectors": vectors}
+        return pa.Table.from_batches([_packed_row(rows["cell"][0].as_py(), arrays)])
 
     celled = placed.withColumn("cell", cell_of("leaf", F.xxhash64("id", F.monotonically_increasing_id())))
-    return celled.groupBy("cell").applyInArrow(pack, "cell bigint, leaf int, ids binary, vectors binary")
+    return celled.groupBy("cell").applyInArrow(pack, _CELLS)
 
 
 def _scan_cell(meeting: dict, width: int, k: int) -> Records:
-    """The matches of a block of queries in one cell that may be among their best ``k``."""
-    ids, query_ids = np.frombuffer(meeting["ids"], np.int64), np.frombuffer(meeting["query_ids"], np.int64)
+    """The matches of a block of queries, in the leaves they visit of one cell, that may be among their best ``k``."""
+    ids, query_ids, numbers = (np.frombuffer(meeting[name], np.int64) for name in ("ids", "query_ids", "queries"))
+    leaves, visitors, visited = (np.frombuffer(meeting[name], np.int32) for name in ("leaves", "visitors", "visited"))
     vectors, queries = (np.frombuffer(meeting[name]).reshape(-1, width) for name in ("vectors", "query_vectors"))
-    allowed = query_ids[:, None] != ids
-    products = np.where(allowed, queries @ vectors.T, -np.inf)
+    products = np.full((len(queries), len(ids)), -np.inf) if len(visited) else queries @ vectors.T
+    for start, size in zip(*runs(visited)):
+        asking, rows = visitors[start : start + size], slice(*np.searchsorted(leaves, visited[start] + np.arange(2)))
+        products[asking, rows] = queries[asking] @ vectors[rows].T
+    products[query_ids[:, None] == ids] = -np.inf
 
     # A matrix product may round equal vectors differently, so it only picks the pairs to add up in a fixed order.
     count = min(k, len(ids))
     error = 1e-12 * np.abs(queries).sum(axis=1, keepdims=True) * np.abs(vectors).max()
-    asking, found = np.nonzero(allowed & ~(products < np.partition(products, -count)[:, [-count]] - error))
+    asking, found = np.nonzero((products > -np.inf) & (products >= np.partition(products, -count)[:, [-count]] - error))
     scores = np.zeros(len(found))
     for query_values, values in zip(queries.T, vectors.T):
         scores += query_values[asking] * values[found]
-    return {
-        "query": np.frombuffer(meeting["queries"], np.int64)[asking],
-        "query_id": query_ids[asking],
-        "vec_id": ids[found],
-        "score": scores,
-        "leaf": np.full(len(found), meeting["leaf"], np.int32),
-    }
+    matches = numbers[asking], query_ids[asking], ids[found], scores, leaves[found]
+    return dict(zip(_MATCH, matches))
 
 
 def _ranked(matches: Records, k: int) -> Records:

@@ -53,7 +53,7 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves_and_a_crowd_is_spli
     queries = spark.createDataFrame(rows[::7], COLUMNS)
     visits, expected = index.calibrate(queries, 10, 0.96), brute_force(rows, rows[::7], 10)
     assert index.router.sizes.sum() == len(rows)
-    assert index.router.cell_counts.max() > 5
+    assert index.router.shares.max() > 5
     assert visits < np.count_nonzero(index.router.sizes) / 3
     assert recall(index.search(queries, 10, visits).collect(), expected) >= 0.9
     assert_rows(index.search(queries, 10, None), expected)
