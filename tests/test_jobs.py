@@ -158,7 +158,8 @@ def test_publishing_again_keeps_columns_but_no_rows(spark, awkward, tmp_path):
 
 def test_header_with_too_many_names_is_reported_and_stops_no_publication(spark, tmp_path):
     junk = ",".join(["show_id", *map(str, range(10_001))])
-    folder = write_tables(tmp_path, csv_files=delivered(("titles", "show_id,studio\ns1,Big"), ("titles", f"{junk}\ns2")))
+    files = delivered(("titles", "show_id,studio\ns1,Big"), ("titles", f"{junk}\ns2"))
+    folder = write_tables(tmp_path, csv_files=files)
     published = title_table_publish(spark, folder, f"{folder}/output", schema="with_junk")
     assert_rows(published.select("show_id"), [("s1",), ("s2",)])
     assert spark.table("with_junk.titles").columns[12:] == ["studio"]
@@ -179,7 +180,8 @@ def test_load_and_publication_work_through_another_file_system(spark, tmp_path):
 
 
 def test_rewritten_titles_are_trimmed_merged_and_need_no_more_cleaning(spark, tmp_path):
-    raw = [(" s1", "null ", " MAY 05, 2020"), ("s1", "", "MAY 05, 2020"), ("s1", "\tNull", "soon"), (" null", "x", None)]
+    raw = [(" s1", "null ", " MAY 05, 2020"), ("s1", "", "MAY 05, 2020")]
+    raw += [("s1", "\tNull", "soon"), (" null", "x", None)]
     folder = write_tables(tmp_path, titles=[dict(zip(("show_id", "title", "date_added"), row)) for row in raw])
     table = title_table_rewrite(spark, folder)
     assert_rows(table.select("show_id", "title", "added_on"), [("s1", None, date(2020, 5, 5)), ("s1", "\tNull", None)])
