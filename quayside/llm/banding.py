@@ -17,7 +17,8 @@ from quayside.llm.signatures import band_hashes
 from quayside.llm.words import hash_ranges, utf8_bytes
 from quayside.scratch import materialize, release
 
-# So many members of a bucket go from one buffer to the bucket's shard, which no crowd can therefore overload.
+# So many members of a bucket go from one buffer to the bucket's shard, which no crowd can therefore overload. For
+# any further ones it is settled that they share the bucket, and they are dealt out by document.
 WITNESSES = 6
 
 _PLACE = {"key": np.int64, "part": np.int32}

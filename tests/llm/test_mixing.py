@@ -30,7 +30,8 @@ def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 
 def assert_meets_targets(plan: list, rows: list[tuple]) -> None:
-    assert_rows([(row.doc_id, row.source, row.size) for row in plan], [(*row[:2], len(words_of(row[2]))) for row in rows])
+    sized = [(doc_id, source, len(words_of(text))) for doc_id, source, text in rows]
+    assert_rows([(row.doc_id, row.source, row.size) for row in plan], sized)
     by_source = defaultdict(list)
     for row in plan:
         by_source[row.source].append(row)

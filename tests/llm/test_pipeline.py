@@ -44,8 +44,8 @@ def test_every_stage_takes_effect_and_a_rerun_agrees(spark, sample, sample_label
 )
 def test_stages_take_odd_rows_and_empty_tables(spark, sample, name, expected_ids):
     rows = [*enumerate(ODD_TEXTS), (9, prose(1, 80)), (9, prose(1, 80)), (None, prose(2, 80))]
-    docs = with_clashing_columns(spark.createDataFrame([(*row, None, None, None) for row in rows], SCHEMAS["documents"]))
-    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in rows], SCHEMAS["documents"])
+    docs, stage = with_clashing_columns(docs), dict(corpus_pipeline.STAGES)[name]
     ids = Counter(row.doc_id for row in stage(spark, docs, sample).collect())
     assert ids == Counter(expected_ids) if expected_ids else ids.keys() <= dict(rows).keys()
     assert stage(spark, docs.limit(0), sample).isEmpty()

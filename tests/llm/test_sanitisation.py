@@ -17,6 +17,8 @@ from quayside.llm.sanitisation import sanitise
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
 
+FRAGMENTS = [*"@.+- (a😀0", "a@b.c", "@b.c", "1.2.", "0255.", "256", "0000", "4242 4242 ", "+1 23"]
+
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     def digits(match: str) -> list[int]:
@@ -36,7 +38,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(st.lists(st.sampled_from([*"@.+- (a😀0", "a@b.c", "@b.c", "1.2.", "0255.", "256", "0000", "4242 4242 ", "+1 23"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_identifiers_are_those_of_the_plain_patterns(parts):
     assert find_identifiers("".join(parts)) == plain_spans("".join(parts))
 

@@ -28,7 +28,8 @@ EXAMPLES = {
 
 
 def test_longest_rule_wins_and_every_other_url_gets_a_verdict(spark):
-    pages = with_clashing_columns(spark.createDataFrame([(url, "old") for url in EXAMPLES] * 2, "url string, host string"))
+    pages = spark.createDataFrame([(url, "old") for url in EXAMPLES] * 2, "url string, host string")
+    pages = with_clashing_columns(pages)
     rows = judge_urls(pages, URL_RULES, UrlModel.fit(label_by_rules(pages, URL_RULES), rounds=2)).collect()
     found = [(row.url, row.host, row.path, row.rule, row.rule and row.verdict) for row in rows]
     assert_rows(found, [(url, *expected) for url, expected in EXAMPLES.items()] * 2)
