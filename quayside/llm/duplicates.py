@@ -1,6 +1,5 @@
 """Classes of equal and of similar texts, without ever listing all pairs of a group."""
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,7 +15,6 @@ from quayside.llm.exchange import Exchange, Records, buffered, shard_count, take
 from quayside.llm.shingles import ShingleSets
 from quayside.llm.union_find import LINKS, links_to_roots, union_find, unite
 from quayside.scratch import materialize
-from quayside.session import shuffle_partitions
 
 # A member of a bucket weighs its bytes and a fixed amount, which bounds both the text and the members of a block.
 MEMBER_WEIGHT = 1 << 10
@@ -71,7 +69,7 @@ def near_copies(texts: DataFrame, count: int, measure: Measure) -> DataFrame:
     members = _merge_classes(members.withColumn("class", F.col("node")), _pivot_links(members, parts, measure))
     open_buckets = materialize(_open_buckets(members), "open-buckets")
     if weight := open_buckets.agg(F.sum("tiled_weight")).first()[0]:
-        shards = max(shuffle_partitions(candidates.sparkSession), math.ceil(weight / SHARD_WEIGHT))
+        shards = shard_count(texts.sparkSession, weight, SHARD_WEIGHT)
         links = _tile_links(_seats(members, open_buckets, shards), parts, measure)
         members = _merge_classes(members.select("key", "part", "class"), links)
     return _all_but_first(members)

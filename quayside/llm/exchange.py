@@ -17,13 +17,15 @@ from quayside.session import shuffle_partitions
 
 RECORDS_PER_SHARD = 500_000
 RECORDS_PER_BUFFER = 500_000
+SHARDS_PER_CORE = 8
 
 Records = Mapping[str, np.ndarray]
 
 
-def shard_count(spark: SparkSession, records: float) -> int:
-    """Enough shards to keep each small, and to give every shuffle partition some work."""
-    return max(shuffle_partitions(spark), math.ceil(records / RECORDS_PER_SHARD))
+def shard_count(spark: SparkSession, records: float, per_shard: int = RECORDS_PER_SHARD) -> int:
+    """Enough shards to keep each small, and to give every core some work."""
+    least = min(shuffle_partitions(spark), SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(records / per_shard))
 
 
 def take(records: Records, index: np.ndarray) -> dict[str, np.ndarray]:

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.llm.exchange import buffered
+from quayside.llm.exchange import RECORDS_PER_BUFFER, buffered
 from quayside.operators.graph import connected_components
+from quayside.scratch import materialize, release
 
 LINKS = "node bigint, parent bigint"
 
@@ -26,11 +27,15 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def union_find(links: DataFrame) -> DataFrame:
     """Every ``node`` that is not the lowest of its component, with that lowest one as its ``parent``.
 
-    Each task first reduces its own links to stars, a buffer at a time. The stars are then merged by joins, so no
-    task ever holds a whole component.
+    Each task first reduces a buffer full of links to stars. The stars are then merged by joins, so no task ever has
+    to hold a whole component.
     """
-    # In a fixed order, the links give the same stars when a lost task runs again.
-    return connected_components(links.sortWithinPartitions("node", "parent").mapInArrow(_stars, LINKS))
+    stored = materialize(links, "links")
+    # The fuller the buffers, the fewer rounds of joins are left. Sorted, they give the same stars in every attempt.
+    buffers = stored.coalesce(1 + stored.count() // RECORDS_PER_BUFFER).sortWithinPartitions("node", "parent")
+    components = connected_components(buffers.mapInArrow(_stars, LINKS))
+    release(stored)
+    return components
 
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
