@@ -18,12 +18,16 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
     The status is "ok", "mismatch", "empty", or "unreadable" for a large file in which a quote never closes.
     """
-    text = F.col("file_text")
-    files = read_csv_files(spark, folder).groupBy("file_id", "dataset").agg(
-        F.coalesce(F.max(csv_header(text)), text_array([])).alias("header"),
-        # Every piece but the first repeats the header.
-        F.sum(F.array_size(csv_records(text)) - (F.col("piece") > 1).cast("int")).alias("records"),
+    text, repeats_header = F.col("file_text"), F.col("piece") > 1
+    files = read_csv_files(spark, folder).withColumns(
+        {
+            "header": F.coalesce(csv_header(text), text_array([])),
+            "records": F.array_size(csv_records(text)) - repeats_header.cast("bigint"),
+        }
     )
+    if not files.where(repeats_header).isEmpty():
+        files = files.groupBy("file_id", "dataset")
+        files = files.agg(F.max("header").alias("header"), F.sum("records").alias("records"))
     files = files.withColumn("expected", expected_header(F.col("dataset")))
     header, expected, records = F.col("header"), F.col("expected"), F.col("records")
     extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
