@@ -14,7 +14,7 @@ Fold = Callable[[str], Column]
 
 
 def accumulate(events: DataFrame, key: str, folds: Mapping[str, Fold]) -> DataFrame:
-    """For each ``key`` and ``second`` with events, the named columns folded over all its events up to that second.
+    """For each ``key`` and ``second`` with a ``wanted`` event, the named columns folded over all events so far.
 
     A task sorts only the seconds of one day of a key, or that key's totals per day, so a hot key does no harm.
     """
@@ -22,14 +22,15 @@ def accumulate(events: DataFrame, key: str, folds: Mapping[str, Fold]) -> DataFr
     def folded(window: WindowSpec | None = None) -> list[Column]:
         return [(fold(name) if window is None else fold(name).over(window)).alias(name) for name, fold in folds.items()]
 
-    day = F.floor(F.col("second") / SECONDS_PER_DAY).alias("day")
-    seconds = events.groupBy(key, day, "second").agg(*folded())
+    day, wanted = F.floor(F.col("second") / SECONDS_PER_DAY).alias("day"), F.max("wanted").alias("wanted")
+    seconds = events.groupBy(key, day, "second").agg(wanted, *folded())
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = seconds.groupBy(key, "day").agg(*folded()).select(key, "day", *folded(earlier_days))
+    days = seconds.groupBy(key, "day").agg(wanted, *folded())
+    carried = days.select(key, "day", "wanted", *folded(earlier_days)).where("wanted").drop("wanted")
     # Lacking a second, what is carried over sorts before the events of its day.
     so_far = Window.partitionBy(key, "day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-    running = seconds.unionByName(carried, allowMissingColumns=True).select(key, "second", *folded(so_far))
-    return running.where(F.col("second").isNotNull())
+    running = seconds.unionByName(carried, allowMissingColumns=True).select(key, "second", "wanted", *folded(so_far))
+    return running.where("wanted").drop("wanted")
 
 
 def with_trailing_totals(rows: DataFrame, key: str, value: str, spans: Mapping[str, int]) -> DataFrame:
@@ -46,14 +47,13 @@ def with_trailing_totals(rows: DataFrame, key: str, value: str, spans: Mapping[s
     def event(delay: int, signs: Mapping[str, int], previous: bool = False) -> Column:
         changes = ((measure * signs.get(span, 0)).alias(name) for name, (measure, span) in totals.items())
         latest = F.when(F.lit(previous), second).alias("previous_second")
-        return F.struct((second + delay).alias("second"), latest, *changes)
+        return F.struct((second + delay).alias("second"), F.lit(delay == 0).alias("wanted"), latest, *changes)
 
     expiries = (event(length + 1, {span: -1}) for span, length in spans.items())
     events = own.select(key, F.inline(F.array(event(0, {}), event(1, dict.fromkeys(spans, 1), True), *expiries)))
     running = accumulate(events, key, {"previous_second": F.max} | dict.fromkeys(totals, F.sum))
     # Stored, the totals meet the rows in a join that adaptive execution can split if one second is crowded.
-    running = materialize(running.join(own, [key, "second"], "left_semi"), "trailing-totals")
-    return rows.join(running, [key, "second"])
+    return rows.join(materialize(running, "trailing-totals"), [key, "second"])
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
@@ -62,7 +62,8 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     It is null if there is none. Null keys and seconds never match, and every row is kept.
     """
     moment = [key, "second"]
-    events = versions.select(*moment, "version").unionByName(rows.select(*moment), allowMissingColumns=True)
+    questions = rows.select(*moment, F.lit(True).alias("wanted"))
+    events = versions.select(*moment, "version").unionByName(questions, allowMissingColumns=True)
     in_force = accumulate(events.dropna(subset=moment), key, {"version": F.max}).dropna(subset="version")
     return rows.join(materialize(in_force, "versions-in-force"), moment, "left")
 
