@@ -50,7 +50,8 @@ def assert_clashing_columns_survive(rows: list) -> None:
 
 def weighted_jaccard(a: Counter, b: Counter) -> float:
     """The sum of the lower counts over the sum of the higher."""
-    return (a & b).total() / (a | b).total()
+    shared = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
+    return shared / (a.total() + b.total() - shared)
 
 
 def first_of_component(bags: Mapping[Hashable, Counter], threshold: float = 0.8) -> dict:
@@ -66,8 +67,10 @@ def first_of_component(bags: Mapping[Hashable, Counter], threshold: float = 0.8)
             key = parents[key]
         return key
 
+    sizes = {key: bag.total() for key, bag in bags.items()}
     for a, b in {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}:
-        if root(a) != root(b) and weighted_jaccard(bags[a], bags[b]) >= threshold:
+        possible = min(sizes[a], sizes[b]) / max(sizes[a], sizes[b]) >= threshold
+        if possible and root(a) != root(b) and weighted_jaccard(bags[a], bags[b]) >= threshold:
             lower, higher = sorted((root(a), root(b)))
             parents[higher] = lower
     return {key: root(key) for key in bags}
