@@ -31,7 +31,7 @@ def union_find(links: DataFrame) -> DataFrame:
     to hold a whole component.
     """
     stored = materialize(links, "links")
-    # The fuller the buffers, the fewer rounds of joins are left. Sorted, they give the same stars in every attempt.
+    # The fuller the buffers, the fewer joins are left. Sorted, they give the same stars in every attempt.
     buffers = stored.coalesce(1 + stored.count() // RECORDS_PER_BUFFER).sortWithinPartitions("node", "parent")
     components = connected_components(buffers.mapInArrow(_stars, LINKS))
     release(stored)

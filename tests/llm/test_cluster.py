@@ -10,13 +10,14 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quayside.cli import main
-from quayside.llm import jobs
+from quayside.llm import jobs, union_find
 from quayside.llm.banding import banded_candidates
 from quayside.llm.duplicates import exact_copies
 from quayside.llm.exchange import Exchange
 from quayside.llm.near_dedup import BagSimilarity
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.session import scoped_settings
+from tests.helpers import assert_rows
 from tests.llm.corpora import prose
 
 SEARCHES = {
@@ -50,6 +51,13 @@ def test_a_crowd_overloads_no_shard_and_routes_do_not_depend_on_the_order_of_row
     assert max(loads.values()) < 2 * loads.total() / 40
 
 
+def test_components_that_span_many_tasks_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(union_find, "RECORDS_PER_BUFFER", 10)
+    links = spark.range(60).where("id != 29").selectExpr("id + 1 AS node", "id AS parent").repartition(6)
+    expected = [(node, 0) for node in range(1, 30)] + [(node, 30) for node in range(31, 61)]
+    assert_rows(union_find.union_find(links), expected)
+
+
 def test_task_code_runs_where_the_package_cannot_be_imported():
     task = cloudpickle.dumps((BagSimilarity().signatures, pa.array([prose(1, 30)])))
     script = "import sys, pickle; sys.modules['quayside'] = None"
