@@ -104,6 +104,11 @@ def test_converted_json_keeps_sound_records_and_sets_each_corrupt_file_aside_onc
     assert_rows(corrupt.select("corrupt_record"), [('[{"n": 3}, {"n": 4}, {"cut',)])
 
 
+def test_json_lines_without_a_schema_are_inferred(spark, tmp_path, file_with):
+    lines = file_with('{"a.b": 1, "ok": true, "c": [{"d": 0.5}]}\n\n{"a.b": "x"}\n{"cut')
+    assert_rows(convert_json(spark, lines, str(tmp_path), "things"), [("1", [(0.5,)], True), ("x", None, None)])
+
+
 def test_loose_json_files_load_the_same_once_packed(spark, tmp_path, file_with):
     file_with('[\n {"category": "optics", "prize_year": 1990}\n]', "prizes/a.json")
     file_with('[{"cut', "prizes/b.json")
