@@ -2,6 +2,10 @@
 
 As rows of their own, such records would cost several times their size and most of a job's time. Here a task
 puts its records for one shard into a single row of binary columns, and Spark groups those rows by shard.
+
+Shards grow in number with the corpus, until a buffer has hardly a record for each. Then the records travel twice:
+first in one row per range of shards, and from there in one row per shard. With n shards, a buffer thus makes about
+the square root of n rows, each of which stays well filled.
 """
 
 import math
@@ -11,14 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of, runs
+from quayside.llm.batches import sliced
 from quayside.session import shuffle_partitions
 
 RECORDS_PER_SHARD = 500_000
 RECORDS_PER_BUFFER = 500_000
 SHARDS_PER_CORE = 8
+# With more shards than this, a full buffer would put fewer than 16 records in a row.
+MAX_DIRECT_SHARDS = RECORDS_PER_BUFFER // 16
 
+Fields = Mapping[str, type]
 Records = Mapping[str, np.ndarray]
 
 
@@ -56,30 +65,32 @@ def buffered(parts: Iterable[Records], buffer_size: int = RECORDS_PER_BUFFER) ->
 class Exchange:
     """The layout of one shuffle: the NumPy type of each field of a record, and the number of shards."""
 
-    fields: Mapping[str, type]
+    fields: Fields
     shards: int
 
+    @property
+    def range_size(self) -> int:
+        """How many neighbouring shards share one of the rows that ``pack`` makes."""
+        return 1 if self.shards <= MAX_DIRECT_SHARDS else math.isqrt(self.shards)
+
+    @property
+    def sent_fields(self) -> Fields:
+        """What those rows hold of a record. In a row for several shards, that includes its ``target``."""
+        return self.fields if self.range_size == 1 else {**self.fields, "target": np.int32}
+
     @property
     def schema(self) -> str:
         """The columns of the rows that ``pack`` makes."""
-        return ", ".join(["shard int", *(f"{name} binary" for name in self.fields)])
+        return _schema(self.sent_fields)
 
     def pack(self, routes: np.ndarray, records: Records) -> pa.RecordBatch:
-        """One row per shard. Records with equal ``routes``, which are 64-bit hashes, meet in one shard."""
+        """One row per range of shards. Records with equal ``routes``, which are 64-bit hashes, meet in one shard."""
         shards = ((routes >> np.uint64(32)) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        starts, sizes = runs(shards[order])
-        columns = {"shard": shards[order[starts]].astype(np.int32)}
-        for name, kind in self.fields.items():
-            values = records[name].astype(kind, copy=False)[order]
-            offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-            columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-        return pa.record_batch(columns)
+        return _pack(self.sent_fields, shards // self.range_size, {**records, "target": shards})
 
     def unpack(self, rows: pa.Table) -> dict[str, np.ndarray]:
         """The records that some packed rows hold."""
-        return {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in self.fields.items()}
+        return _unpack(self.fields, rows)
 
     def send(self, rows: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
         """The packed rows that ``pack`` makes of each partition, which it gets in the order of a unique ``key``.
@@ -89,10 +100,43 @@ class Exchange:
         """
         return rows.sortWithinPartitions("key").mapInArrow(pack, self.schema)
 
+    def by_shard(self, packed: DataFrame) -> DataFrame:
+        """The same records in rows for a single shard. Rows for ranges are shuffled together and packed anew."""
+        if self.range_size == 1:
+            return packed
+
+        def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in buffered(_unpack(self.sent_fields, rows) for rows in sliced(batches, "target")):
+                yield _pack(self.fields, records["target"], records)
+
+        # Split by sender, a range has as many parts as shards, and a task that is run again feeds the same parts.
+        parts = packed.withColumn("sender", F.spark_partition_id() % self.range_size).repartition("shard", "sender")
+        return parts.sortWithinPartitions("shard").mapInArrow(repack, _schema(self.fields))
+
     def reduce(self, packed: DataFrame, compute: Callable[[Records], pa.RecordBatch], schema: str) -> DataFrame:
         """Shuffle packed rows, and call ``compute`` on the records of each shard, which come in any order."""
 
         def on_shard(rows: pa.Table) -> pa.Table:
             return pa.Table.from_batches([compute(self.unpack(rows))])
 
-        return packed.groupBy("shard").applyInArrow(on_shard, schema)
+        return self.by_shard(packed).groupBy("shard").applyInArrow(on_shard, schema)
+
+
+def _schema(fields: Fields) -> str:
+    return ", ".join(["shard int", *(f"{name} binary" for name in fields)])
+
+
+def _pack(fields: Fields, shards: np.ndarray, records: Records) -> pa.RecordBatch:
+    order = np.argsort(shards, kind="stable")
+    starts, sizes = runs(shards[order])
+    columns = {"shard": shards[order[starts]].astype(np.int32)}
+    for name, kind in fields.items():
+        values = records[name].astype(kind, copy=False)[order]
+        offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch(columns)
+
+
+def _unpack(fields: Fields, rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in fields.items()}
