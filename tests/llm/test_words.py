@@ -14,10 +14,13 @@ from quayside.llm.union_find import unite
 from quayside.llm.words import Words
 from tests.llm.corpora import words_of
 
+# Arrow loads further modules with its first array, which must not count against the deadline of an example.
+SKIPPED = pa.array(["skipped"])
+
 
 @given(st.lists(st.none() | st.text("ab é😀\t\n\x00\x1c", max_size=90), min_size=1))
 def test_words_are_split_at_ascii_white_space_and_hashed_apart(texts):
-    words = Words.split(pa.array(["skipped", *texts], pa.string())[1:])
+    words = Words.split(pa.concat_arrays([SKIPPED, pa.array(texts, pa.string())])[1:])
     expected = [word for text in texts for word in words_of(text)]
     assert [bytes(words.data[start:end]).decode() for start, end in zip(words.starts, words.ends)] == expected
     assert words.counts().tolist() == [len(words_of(text)) for text in texts]
