@@ -23,7 +23,7 @@ MIN_SAMPLED_PER_LEAF = 16
 
 _MATCH = {"query": np.int64, "query_id": np.int64, "vec_id": np.int64, "score": np.float64, "leaf": np.int32}
 _RANKED = "query bigint, query_id bigint, vec_id bigint, score double, leaf int, rank int"
-_CELLS = "cell bigint, leaves binary, ids binary, vectors binary"
+_CELLS = "cell bigint, leaves binary, ids binary, vectors binary, seniors binary"
 _PROBES = "cell bigint, queries binary, query_ids binary, query_vectors binary, visitors binary, visited binary"
 
 
@@ -204,17 +204,27 @@ def _cells(placed: DataFrame, router: Router) -> DataFrame:
         rows = rows.sort_by("leaf")
         vectors = _matrix(rows["vector"].combine_chunks(), router.width)
         arrays = {"leaves": rows["leaf"].to_numpy(), "ids": rows["id"].to_numpy(), "vectors": vectors}
-        return pa.Table.from_batches([_packed_row(rows["cell"][0].as_py(), arrays)])
+        return pa.Table.from_batches([_packed_row(rows["cell"][0].as_py(), arrays | {"seniors": _seniors(**arrays)})])
 
     celled = placed.withColumn("cell", cell_of("leaf", F.xxhash64("id", F.monotonically_increasing_id())))
     return celled.groupBy("cell").applyInArrow(pack, _CELLS)
 
 
+def _seniors(leaves: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many different smaller ids have the same vector in its leaf, and so win every tie with it."""
+    _, copies = np.unique(np.column_stack((leaves, vectors)), axis=0, return_inverse=True)
+    different, own = np.unique(np.column_stack((copies, ids)), axis=0, return_inverse=True)
+    return places_in_runs(different[:, 0])[own.ravel()].astype(np.int32)
+
+
 def _scan_cell(meeting: dict, width: int, k: int) -> Records:
     """The matches of a block of queries, in the leaves they visit of one cell, that may be among their best ``k``."""
     ids, query_ids, numbers = (np.frombuffer(meeting[name], np.int64) for name in ("ids", "query_ids", "queries"))
     leaves, visitors, visited = (np.frombuffer(meeting[name], np.int32) for name in ("leaves", "visitors", "visited"))
     vectors, queries = (np.frombuffer(meeting[name]).reshape(-1, width) for name in ("vectors", "query_vectors"))
+    # Of a row's seniors at most one is the query itself, so with more than k it cannot be among the best.
+    contends = np.frombuffer(meeting["seniors"], np.int32) <= k
+    ids, leaves, vectors = ids[contends], leaves[contends], vectors[contends]
     products = np.full((len(queries), len(ids)), -np.inf) if len(visited) else queries @ vectors.T
     for start, size in zip(*runs(visited)):
         asking, rows = visitors[start : start + size], slice(*np.searchsorted(leaves, visited[start] + np.arange(2)))

@@ -59,6 +59,14 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves_and_a_crowd_is_spli
     assert_rows(index.search(queries, 10, None), expected)
 
 
+@pytest.mark.parametrize("repeats", [1, 5])
+def test_copies_of_a_vector_rank_by_id_even_where_the_query_is_the_first_of_them(spark, repeats):
+    rows = [(vec_id, [1.0, float(vec_id % 2)]) for vec_id in reversed(range(40))] * repeats
+    queries = [(0, [1.0, -1.0]), (1, [1.0, 1.0]), (2, [1.0, 0.0]), (39, [1.0, 1.0])]
+    index = TreeIndex.build(spark.createDataFrame(rows, COLUMNS))
+    assert_rows(index.search(spark.createDataFrame(queries, COLUMNS), 3, None), brute_force(rows, queries, 3))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 1.0]), (3, [2.0]), (2, [0.0, 2.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (None, [5.0, 5.0])]
