@@ -32,7 +32,8 @@ def review_topics(
 ) -> DataFrame:
     """Each review's mixture of topics, with its main topic and that topic's leading words.
 
-    Each of the ``steps`` of the fit goes over every review. The words of all topics go to ``<output>/topics``. A
+    For each of the ``steps`` of the fit, Spark draws about as many reviews as there are, with replacement. At any
+    size, a review misses them all with a chance of exp(-steps). The words of all topics go to ``<output>/topics``. A
     review without any vocabulary word has an even mixture and no main topic.
     """
     reviews = with_words(read_review_texts(spark, folder), "review_text")
