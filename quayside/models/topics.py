@@ -2,12 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.layout import spread
+from quayside.models.lda import FullBatchLDA, FullBatchLDAModel
+from quayside.operators.layout import estimated_bytes
 from quayside.operators.vocabulary import DEFAULT_SIZE, learn_vocabulary, terms_by_index, vectorize
 from quayside.operators.words import with_words
 from quayside.scratch import materialize, release
@@ -18,6 +17,8 @@ from quayside.storage import child
 # Both priors are flatter than Spark's defaults, with which a few topics absorb the words that all reviews use.
 CONCENTRATION = 0.5
 
+FILE_BYTES = 64 * 1024**2
+
 _TOPIC_WORDS = pa.schema({"topic": pa.int32(), "topic_words": pa.list_(pa.string())})
 
 
@@ -32,8 +33,7 @@ def review_topics(
 ) -> DataFrame:
     """Each review's mixture of topics, with its main topic and that topic's leading words.
 
-    For each of the ``steps`` of the fit, Spark draws about as many reviews as there are, with replacement. At any
-    size, a review misses them all with a chance of exp(-steps). The words of all topics go to ``<output>/topics``. A
+    Each of the ``steps`` of the fit learns from every review. The words of all topics go to ``<output>/topics``. A
     review without any vocabulary word has an even mixture and no main topic.
     """
     reviews = with_words(read_review_texts(spark, folder), "review_text")
@@ -42,14 +42,17 @@ def review_topics(
     vocabulary = materialize(vocabulary, "vocabulary")
     vectors = vectorize(reviews, "words", vocabulary)
     vectors = vectors.select("review_id", "features", (F.array_size("terms") > 0).alias("has_words"))
-    vectors = spread(materialize(vectors, "review-vectors"))
+    # Every step waits for its slowest task, so the vectors are stored in even files, equally many for each core.
+    cores = spark.sparkContext.defaultParallelism
+    files = cores * (estimated_bytes(reviews) // (cores * FILE_BYTES) + 1)
+    vectors = materialize(vectors.repartition(files), "review-vectors")
     release(reviews)
 
     mixture, described = F.array_repeat(F.lit(1 / topics), topics), []
     if terms := terms_by_index(vocabulary).to_pylist():
         model = _fit(vectors.where("has_words"), topics, steps)
         vectors = model.transform(vectors)
-        mixture = F.when(F.col("has_words"), vector_to_array(F.col("topicDistribution"))).otherwise(mixture)
+        mixture = F.when(F.col("has_words"), F.col("topicDistribution")).otherwise(mixture)
         described = _leading_words(model, terms, leading_words)
     listing = pa.table({"topic": range(len(described)), "topic_words": described}, _TOPIC_WORDS)
     words = spark.createDataFrame(listing)
@@ -62,8 +65,8 @@ def review_topics(
     return labelled.select("review_id", "topic_mixture", "topic", "topic_words")
 
 
-def _fit(vectors: DataFrame, topics: int, steps: int) -> LDAModel:
-    return LDA(
+def _fit(vectors: DataFrame, topics: int, steps: int) -> FullBatchLDAModel:
+    return FullBatchLDA(
         k=topics,
         maxIter=steps,
         subsamplingRate=1.0,
@@ -75,7 +78,7 @@ def _fit(vectors: DataFrame, topics: int, steps: int) -> LDAModel:
     ).fit(vectors)
 
 
-def _leading_words(model: LDAModel, terms: list[str], count: int) -> list[list[str]]:
+def _leading_words(model: FullBatchLDAModel, terms: list[str], count: int) -> list[list[str]]:
     """Each topic's words by how much they add to its divergence from the collection, so common words sink."""
     weights = model.topicsMatrix().toArray()
     in_topic = weights / weights.sum(axis=0)

@@ -125,6 +125,15 @@ def test_topics_are_fitted_on_every_review_and_every_word(spark, tmp_path, monke
     assert (fitted[0].vocabSize(), fitted[0].getSubsamplingRate()) == (6_000, 1.0)
 
 
+def test_a_step_of_the_topic_fit_counts_each_review_once(spark, tmp_path, monkeypatch):
+    fitted, fit = [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda lda, rows: fitted.append(fit(lda, rows)) or fitted[0])
+    texts = [f"zz{letter} " * 100 for letter in ascii_lowercase]
+    review_topics(spark, reviews_folder(tmp_path, "review_text", list(zip(texts))), topics=2, steps=1)
+    start, target, rate = 2, 100 + 2 * 0.5, 2**-0.51
+    assert fitted[0].topicsMatrix().toArray().sum(axis=1) == pytest.approx(start + rate * (target - start), abs=0.5)
+
+
 @pytest.mark.parametrize("model", [review_sentiment_model, review_topics])
 def test_every_awkward_review_is_scored(spark, awkward, model):
     expected = [(row["review_id"],) for row in table_rows(awkward, "reviews")]
