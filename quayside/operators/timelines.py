Shuffle far less in transaction_card_velocity

Symptom: transaction_card_velocity wrote 876 MB of shuffle and read 1,051 MB for a 16 MB table of a million payments.
Evidence: Every payment became four events that were grouped by second, by day and by card and then joined back; two of those stages alone wrote 146 and 220 MB. Only very busy cards need that split.
Fix: with_trailing_totals stores its rows once and totals ordinary keys in a single window, as differences of running sums. Hot keys keep the day-by-day plan, and no broadcast is asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1157 -> 638 s, shuffle 9.16 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.35 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 5619 -> 1825 s, shuffle 53.45 -> 8.31 GB, spill 8.76 -> 0.00 GB, read 5.12 -> 8.07 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 3020 -> 537 MB; with hot keys, at 1 GB of input CPU 1294 -> 654 s, shuffle 8.36 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.31 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -1,4 +1,4 @@
-"""Running totals, as-of lookups and versions per key, without sorting the whole history of a key in one task."""
+"""Running totals, as-of lookups and versions per key, without sorting a hot key's whole history in one task."""
 
 from collections.abc import Callable, Mapping
 
@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import SECONDS_PER_DAY
+from quayside.operators.joins import hot_keys
 from quayside.operators.ranking import number_rows
 from quayside.scratch import materialize
 
 # An aggregate that may also be applied to its own partial results, such as ``F.sum`` or ``F.max``.
 Fold = Callable[[str], Column]
 
+# As many rows of one key as Spark's window operator buffers before it needs a sorter that can spill.
+ROWS_PER_WINDOW = 4_096
+
 
 def accumulate(events: DataFrame, key: str, folds: Mapping[str, Fold]) -> DataFrame:
     """For each ``key`` and ``second`` with a ``wanted`` event, the named columns folded over all events so far.
@@ -37,9 +41,35 @@ def with_trailing_totals(rows: DataFrame, key: str, value: str, spans: Mapping[s
     """Add what came before each row under its ``key``, going by its ``second``. Neither may be null.
 
     ``previous_second`` is that of the latest earlier row. For each named span, ``count_<name>`` and
-    ``<value>_<name>`` cover the earlier rows that are at most so many seconds older. A row is added to a running
-    total when it happens and taken off again when it expires, so the cost does not depend on the span.
+    ``<value>_<name>`` cover the earlier rows that are at most so many seconds older. The cost does not depend on
+    the span. The rows of an ordinary key are shuffled once; only hot keys are taken apart by day.
     """
+    rows = materialize(rows.where(F.col(key).isNotNull()), "timeline")
+    is_hot = F.col(key).isin([hot.value for hot in hot_keys(rows, key, ROWS_PER_WINDOW)])
+    by_day = _totals_by_day(rows.where(is_hot), key, value, spans)
+    return by_day.unionByName(_totals_in_one_window(rows.where(~is_hot), key, value, spans))
+
+
+def _totals_in_one_window(rows: DataFrame, key: str, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """A span is the difference of two running totals, since Spark adds up a sliding frame anew for every row."""
+
+    def older_by(seconds: int) -> WindowSpec:
+        return Window.partitionBy(key).orderBy("second").rangeBetween(Window.unboundedPreceding, -seconds)
+
+    earlier = older_by(1)
+    # Sums are null until the key has had a value.
+    zero = F.sum(value).over(older_by(0)) * 0
+    totals = {"previous_second": F.max("second").over(earlier)}
+    for span, length in spans.items():
+        expired = older_by(length + 1)
+        added, taken_off = (F.coalesce(F.sum(value).over(frame), zero) for frame in (earlier, expired))
+        totals[f"count_{span}"] = F.count("*").over(earlier) - F.count("*").over(expired)
+        totals[f"{value}_{span}"] = added - taken_off
+    return rows.withColumns(totals).where(F.col("second").isNotNull())
+
+
+def _totals_by_day(rows: DataFrame, key: str, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """A row is added to a running total when it happens, and taken off again when it expires."""
     second = F.col("second")
     own = materialize(rows.groupBy(key, second).agg(F.count("*").alias("count"), F.sum(value).alias(value)), "seconds")
     totals = {f"{measure}_{span}": (F.col(measure), span) for span in spans for measure in ("count", value)}
