Shuffle fewer short windows in repeated_passages

Symptom: repeated_passages wrote and read 784 MB of shuffle for 0.10 GB of documents.
Evidence: The 5- and 10-word levels sent a record for every candidate word position and one back for every repeat, 311 MB in all, although they only rule windows out.
Fix: A window is now extended from its anchor, the half-length window with the least hash inside it, and neighbours with one anchor travel as one record. Equal windows have equal anchors, so no repeat is missed; the levels and the final 128-bit comparison stay.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 530 -> 584 s, shuffle 4.93 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.69 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 3585 -> 2748 s, shuffle 55.16 -> 22.92 GB, spill 0.00 -> 0.00 GB, read 30.44 -> 36.82 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 239 -> 237 MB; with hot keys, at 0.6 GB of input CPU 312 -> 435 s, shuffle 1.54 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -1,12 +1,17 @@
 """Removal of passages that occurred earlier in the corpus, found by level-wise doubling.
 
-A window of words can only be repeated if all the shorter windows inside it are. So the search starts with every
-short window, and each level extends only the repeated ones to twice their length (Karp, Miller and Rosenberg,
-"Rapid identification of repeated patterns in strings, trees and arrays", 1972). The first level, which alone sees
-all the text, gets by with four bytes of hash per window, because a false survivor merely drops out later.
+A window of words can only be repeated if all the shorter windows inside it are. So the search starts with short
+windows, and each level extends only the repeated ones to twice their length (Karp, Miller and Rosenberg,
+"Rapid identification of repeated patterns in strings, trees and arrays", 1972). The levels before the last get by
+with four bytes of hash per window, because a false survivor merely drops out later.
+
+A window is extended from its anchor: of the windows of half its length inside it, the first with the least hash.
+Equal windows have equal anchors at the same offset, so no repeat is missed. Neighbouring windows mostly share their
+anchor, so one record stands for several of them in a shuffle. The last level compares every remaining window itself.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +41,11 @@ SHORTEST_LEVEL = 4
 BYTES_PER_WORD = 6
 
 _PLACE = {"key": np.int64, "start": np.int32}
-_SCREENED = {"digest": np.uint32, "settled": np.bool_, **_PLACE}
+# So many consecutive full windows that share an anchor.
+_STRETCH = {**_PLACE, "size": np.int32}
+_SCREENED = {"digest": np.uint32, "settled": np.bool_, **_STRETCH}
 _JUDGED = {"digest": np.uint64, "proof": np.uint64, "settled": np.bool_, **_PLACE}
-# Per document, the runs of consecutive word positions at which a window of some length starts.
+# Per document, the runs of consecutive word positions at which a full window starts.
 _RUNS = "key bigint, starts array<int>, sizes array<int>"
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 
@@ -56,13 +63,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     corpus = Corpus.of(docs)
     shards = shard_count(docs.sparkSession, corpus.extent / BYTES_PER_WORD)
-    survivors, shorter = None, 0
-    for length in level_lengths(window):
+    survivors, lengths = None, level_lengths(window)
+    for level, length in enumerate(lengths):
         texts = corpus.texts() if survivors is None else join_notes(corpus.texts(), survivors)
-        repeated = materialize(_repeated_runs(texts, shorter, length, shards, length == window), "repeated-windows")
+        repeated = materialize(_repeated_runs(texts, lengths[level:], shards), "repeated-windows")
         if survivors is not None:
             release(survivors)
-        survivors, shorter = repeated, length
+        survivors = repeated
         if length < window and survivors.isEmpty():
             break
 
@@ -82,12 +89,17 @@ def level_lengths(window: int) -> list[int]:
     return [window] if half < SHORTEST_LEVEL else [*level_lengths(half), window]
 
 
-def _repeated_runs(texts: DataFrame, shorter: int, length: int, shards: int, last: bool) -> DataFrame:
-    """One level: where its candidates repeat or, on the ``last`` level, where they repeat an earlier window."""
-    by_window, by_document = Exchange(_JUDGED if last else _SCREENED, shards), Exchange(_PLACE, shards)
+def _repeated_runs(texts: DataFrame, lengths: Sequence[int], shards: int) -> DataFrame:
+    """One level: the full windows whose anchor repeats or, on the last level, that repeat an earlier window.
+
+    ``lengths`` are those of this level and of the ones still to come.
+    """
+    last = len(lengths) == 1
+    by_window = Exchange(_JUDGED if last else _SCREENED, shards)
+    by_document = Exchange(_PLACE if last else _STRETCH, shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in buffered(_candidates(rows, shorter, length, last) for rows in sliced(batches, "text")):
+        for windows in buffered(_candidates(rows, lengths) for rows in sliced(batches, "text")):
             # A shard needs to see only the first two occurrences that a buffer holds. The others are known to be
             # repeats and are dealt out evenly, so a window that fills much of the corpus overloads no shard.
             windows["settled"] = settled = _follows_copy(windows, copies=2)
@@ -104,22 +116,41 @@ def _repeated_runs(texts: DataFrame, shorter: int, length: int, shards: int, las
     return by_document.reduce(found, _as_runs, _RUNS)
 
 
-def _candidates(rows: pa.RecordBatch, shorter: int, length: int, last: bool) -> Records:
-    """The windows of ``length`` words in which every window of ``shorter`` words survived the level before."""
-    words = Words.split(rows["text"])
-    if shorter:
+def _candidates(rows: pa.RecordBatch, lengths: Sequence[int]) -> Records:
+    """The full windows that survived the level before or, until the last level, their anchors of the first length."""
+    words, window = Words.split(rows["text"]), lengths[-1]
+    if "starts" in rows.schema.names:
         (counts, starts), (_, sizes) = unlisted(rows["starts"]), unlisted(rows["sizes"])
-        owners, sizes = owners_of(counts), np.maximum(sizes - (length - shorter), 0)
-        owners, firsts = np.repeat(owners, sizes), ranges(words.offsets[owners] + starts, sizes)
+        firsts = ranges(words.offsets[owners_of(counts)] + starts, sizes)
     else:
-        owners, firsts = words.windows(length)
+        firsts = words.windows(window)[1]
     hashes = words.hashes()
-    windows = {
-        "key": rows["key"].to_numpy()[owners],
-        "start": (firsts - words.offsets[owners]).astype(np.int32),
-        "digest": window_hashes(hashes, length)[firsts],
-    }
-    return windows | {"proof": window_hashes(combine(hashes, 1), length)[firsts]} if last else windows
+    if len(lengths) == 1:
+        windows = {
+            "digest": window_hashes(hashes, window)[firsts],
+            "proof": window_hashes(combine(hashes, 1), window)[firsts],
+        }
+    else:
+        anchors = firsts
+        for longer, shorter in pairwise(reversed(lengths)):
+            digests = window_hashes(hashes, shorter)
+            anchors = anchors + _offsets_of_least(digests, longer - shorter + 1)[anchors]
+        heads, sizes = runs(anchors, firsts - np.arange(len(firsts)))
+        firsts = firsts[heads]
+        windows = {"digest": digests[anchors[heads]], "size": sizes.astype(np.int32)}
+    owners = np.searchsorted(words.offsets, firsts, "right") - 1
+    return {"key": rows["key"].to_numpy()[owners], "start": (firsts - words.offsets[owners]).astype(np.int32)} | windows
+
+
+def _offsets_of_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every ``width`` consecutive values stands among them. Of equal ones, the first counts."""
+    offsets, covered = np.zeros(len(values), np.int32), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        offsets = np.where(values[step:] < values[:-step], offsets[step:] + step, offsets[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        covered += step
+    return offsets
 
 
 def _follows_copy(windows: Records, copies: int = 1) -> np.ndarray:
@@ -134,21 +165,22 @@ def _follows_copy(windows: Records, copies: int = 1) -> np.ndarray:
 
 def _as_runs(found: Records) -> pa.RecordBatch:
     found = take(found, np.lexsort((found["start"], found["key"])))
-    firsts, sizes = runs(found["key"], found["start"] - np.arange(len(found["start"])))
-    keys = found["key"][firsts]
+    keys, starts, ends = _merged(found["key"], found["start"], found["start"] + found.get("size", 1))
     heads, counts = runs(keys)
-    starts, sizes = lists(counts, found["start"][firsts]), lists(counts, sizes.astype(np.int32))
-    return pa.record_batch({"key": keys[heads], "starts": starts, "sizes": sizes})
+    return pa.record_batch({"key": keys[heads], "starts": lists(counts, starts), "sizes": lists(counts, ends - starts)})
+
+
+def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join each owner's ranges where they overlap or touch. Both their starts and their ends must ascend."""
+    opens = run_heads(owners) | (starts > np.roll(ends, 1))
+    return owners[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
 def _cut(window: int, texts: pa.Array, run_starts: pa.Array, run_sizes: pa.Array) -> pa.Array:
     words = Words.split(texts)
     (counts, starts), (_, sizes) = unlisted(run_starts), unlisted(run_sizes)
-    owners, ends = owners_of(counts), starts + sizes + np.int32(window - 1)
-
     # Runs whose windows overlap or touch make one passage.
-    opens = run_heads(owners) | (starts > np.roll(ends, 1))
-    owners, starts, ends = owners[opens], starts[opens], ends[np.roll(opens, -1)]
+    owners, starts, ends = _merged(owners_of(counts), starts, starts + sizes + np.int32(window - 1))
 
     next_word = np.append(words.starts, len(words.data))[words.offsets[owners] + ends]
     first_byte = words.starts[words.offsets[owners] + starts]

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from quayside.llm.exchange import Exchange
 from quayside.llm.jobs import repeated_passages
 from quayside.llm.substring_dedup import level_lengths, remove_repeated_passages
 from tests.helpers import assert_rows
@@ -69,3 +70,35 @@ def test_repeated_and_null_ids_are_later_documents_and_other_columns_survive(spa
 @pytest.mark.parametrize("texts", [[], [prose(3, 100)]])
 def test_search_ends_when_no_window_repeats(spark, texts):
     assert_rows(remove_repeated_passages(documents(spark, enumerate(texts))), [(0, text, 100, 0, []) for text in texts])
+
+
+@pytest.mark.parametrize("window", [7, 20, 50])
+def test_repeats_of_just_one_window_are_found_wherever_they_stand(spark, window):
+    generator = random.Random(window)
+
+    def fresh(count: int) -> list[str]:
+        return [f"w{generator.getrandbits(48)}" for _ in range(count)]
+
+    texts = []
+    for size in range(window + 2):
+        passage, too_short = fresh(window), fresh(window - 1)
+        texts += [fresh(size) + passage, passage + fresh(size), fresh(size) + too_short, too_short + fresh(size)]
+        # The last window of a periodic text repeats the first one, which it may overlap.
+        texts.append((fresh(size + 1) * (window + 1))[: window + size + 1])
+    texts = dict(enumerate([None, "", *map(" ".join, texts)]))
+    rows = remove_repeated_passages(documents(spark, texts.items()), window).collect()
+    assert {row.doc_id: words_of(row.text) for row in rows} == kept_words(texts, window)
+
+
+def test_far_fewer_records_than_words_are_shuffled(spark, monkeypatch):
+    reduce, sent = Exchange.reduce, []
+
+    def counting(exchange, packed, *arguments):
+        sent.append(len(exchange.unpack(packed.toArrow())["key"]))
+        return reduce(exchange, packed, *arguments)
+
+    monkeypatch.setattr(Exchange, "reduce", counting)
+    texts = [prose(number % 49, 400) for number in range(50)]
+    rows = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.n_removed for row in rows if row.n_removed} == {49: 400}
+    assert sum(sent) < 50 * 400 / 3
