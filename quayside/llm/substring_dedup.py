Shuffle the text once in repeated_passages

Symptom: repeated_passages still wrote and read 561 MB of shuffle for 0.10 GB of documents.
Evidence: The whole text was shuffled three times, 113 MB each, to meet a few MB of positions at the second level, the third level and the final cut.
Fix: The documents are stored once in the scratch folder, in buckets whose number grows with the text, so each join shuffles only the positions and nothing is broadcast. This briefly registers an external table; a corpus under 1 MB per partition is joined as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 530 -> 584 s, shuffle 4.93 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.69 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 3585 -> 2748 s, shuffle 55.16 -> 22.92 GB, spill 0.00 -> 0.00 GB, read 30.44 -> 36.82 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 239 -> 237 MB; with hot keys, at 0.6 GB of input CPU 312 -> 435 s, shuffle 1.54 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -11,6 +11,7 @@ anchor, so one record stands for several of them in a shuffle. The last level co
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -34,11 +35,15 @@ from quayside.llm.batches import lists, sliced, text_slices, unlisted
 from quayside.llm.corpus import Corpus, join_notes
 from quayside.llm.exchange import Exchange, Records, buffered, shard_count, take
 from quayside.llm.words import Words, window_hashes
-from quayside.scratch import materialize, release
+from quayside.scratch import materialize, materialize_bucketed, release
+from quayside.session import shuffle_partitions
 
 # Shorter windows than this repeat by chance too often to rule much out.
 SHORTEST_LEVEL = 4
 BYTES_PER_WORD = 6
+# A bucket of stored text is one file and one task. With less than the minimum, those cost more than the shuffles saved.
+MIN_BUCKET_BYTES = 1024**2
+MAX_BUCKET_BYTES = 32 * 1024**2
 
 _PLACE = {"key": np.int64, "start": np.int32}
 # So many consecutive full windows that share an anchor.
@@ -61,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     A null text counts as empty and stays null, and texts shorter than a window stay whole. Rows that repeat or
     lack an id are documents of their own, in the order of ``Corpus.of``. An empty table gives an empty result.
     """
-    corpus = Corpus.of(docs)
+    corpus = _stored_by_key(Corpus.of(docs))
     shards = shard_count(docs.sparkSession, corpus.extent / BYTES_PER_WORD)
     survivors, lengths = None, level_lengths(window)
     for level, length in enumerate(lengths):
@@ -89,6 +94,14 @@ def level_lengths(window: int) -> list[int]:
     return [window] if half < SHORTEST_LEVEL else [*level_lengths(half), window]
 
 
+def _stored_by_key(corpus: Corpus) -> Corpus:
+    """The corpus in buckets, so that its text is shuffled once rather than to meet the survivors of every level."""
+    buckets = max(shuffle_partitions(corpus.rows.sparkSession), corpus.extent // MAX_BUCKET_BYTES + 1)
+    if corpus.extent < buckets * MIN_BUCKET_BYTES:
+        return corpus
+    return replace(corpus, rows=materialize_bucketed(corpus.rows, "key", buckets, "documents-by-key"))
+
+
 def _repeated_runs(texts: DataFrame, lengths: Sequence[int], shards: int) -> DataFrame:
     """One level: the full windows whose anchor repeats or, on the last level, that repeat an earlier window.
 

@@ -61,6 +61,22 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpos
         return _store(build(), folder)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """Materialize ``rows`` in buckets, so that joins on ``key`` shuffle only their other side.
+
+    Spark knows buckets only through its catalog, so the files are an external table until they are read back.
+    """
+    spark, table = rows.sparkSession, f"spark_catalog.default.quayside_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    with scoped_settings(spark, _DROP_SHUFFLE_FILES):
+        writer.saveAsTable(table, "parquet", path=intermediate_folder(spark, purpose))
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def _store(rows: DataFrame, folder: str, **options: object) -> DataFrame:
     spark = rows.sparkSession
     with scoped_settings(spark, _DROP_SHUFFLE_FILES):

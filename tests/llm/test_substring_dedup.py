@@ -5,10 +5,11 @@ import random
 
 import pytest
 
+from quayside.llm import substring_dedup
 from quayside.llm.exchange import Exchange
 from quayside.llm.jobs import repeated_passages
 from quayside.llm.substring_dedup import level_lengths, remove_repeated_passages
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -102,3 +103,23 @@ def test_far_fewer_records_than_words_are_shuffled(spark, monkeypatch):
     rows = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
     assert {row.doc_id: row.n_removed for row in rows if row.n_removed} == {49: 400}
     assert sum(sent) < 50 * 400 / 3
+
+
+def test_stored_texts_meet_the_survivors_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MIN_BUCKET_BYTES", 0)
+    tables = spark.catalog.listTables()
+    rows = remove_repeated_passages(documents(spark, [(1, "a b c"), (2, "a b c")]), 3)
+    assert final_plan(rows).count("Exchange hashpartitioning") == 1
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [[], [*enumerate(ODD_TEXTS), *((doc_id, prose(4, 30)) for doc_id in (None, None, 70, 70)), (None, None)]],
+    ids=["empty", "odd"],
+)
+def test_storing_the_texts_changes_no_row(spark, monkeypatch, texts):
+    docs = documents(spark, texts).selectExpr("*", "NULL AS nothing", "map('id', doc_id) AS `odd name.`")
+    expected = remove_repeated_passages(docs, 7).collect()
+    monkeypatch.setattr(substring_dedup, "MIN_BUCKET_BYTES", 0)
+    assert_rows(remove_repeated_passages(docs, 7), expected)
